@@ -1,0 +1,245 @@
+"""The risk models: a random forest and a logistic baseline, each with its own feature preparation."""
+
+import logging
+import math
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Any, Self
+
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortwatch.errors import InputError
+from cohortwatch.functions.literals import small_table
+from cohortwatch.ml.dataset import SEED, balanced_weight, class_counts
+from cohortwatch.ml.preparation import VECTOR, Encoder, Imputer, Scaler
+from cohortwatch.runtime import checkpoint, run_together, spread
+from cohortwatch.schema import (
+    CATEGORICAL_FEATURES,
+    INT,
+    KEY,
+    LABEL,
+    LOOK_AHEAD,
+    NUMBER,
+    NUMERIC_FEATURES,
+    SCORE,
+    TEXT,
+    struct_of,
+)
+from cohortwatch.sources.store import Table
+
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 2000
+
+# While a forest grows, each row carries about 8 bytes per tree, so partitions are sized by rows.
+MIN_ROWS_PER_TASK = 2_000
+MAX_ROWS_PER_TASK = 100_000
+
+_TARGET, _WEIGHT, _PROBABILITY = "_target", "_weight", "_probability"
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_CLASSIFIER_COLUMNS = {
+    "featuresCol": VECTOR,
+    "labelCol": _TARGET,
+    "weightCol": _WEIGHT,
+    "probabilityCol": _PROBABILITY,
+}
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The size of a forest. Each further level of depth costs a pass over the rows and doubles the model."""
+
+    trees: int = 500
+    max_depth: int = 7
+    min_rows_per_leaf: int = 2
+    bins: int = 32
+    seed: int = SEED
+
+    def parameters(self) -> dict[str, Any]:
+        """These settings under MLlib's names."""
+        return {
+            "numTrees": self.trees,
+            "maxDepth": self.max_depth,
+            "minInstancesPerNode": self.min_rows_per_leaf,
+            "maxBins": self.bins,
+            "seed": self.seed,
+            "cacheNodeIds": True,
+        }
+
+
+RISK_FOREST = ForestSettings()
+REGRESSION_FOREST = ForestSettings(trees=300, max_depth=6, min_rows_per_leaf=1)
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """Fill, optionally scale, and encode: the way from a row to its feature vector."""
+
+    imputer: Imputer
+    scaler: Scaler
+    encoder: Encoder
+
+    @classmethod
+    def fit(
+        cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scale: bool = False
+    ) -> Self:
+        """Learn all steps from ``training``. A feature without any value there is left out."""
+        leaking = sorted({*numeric, *categorical} & {LABEL, *LOOK_AHEAD})
+        if leaking:
+            raise InputError(f"these columns are not known at scoring time: {', '.join(leaking)}")
+        imputer = Imputer.fit(training, numeric, categorical)
+        numeric, categorical = list(imputer.medians), list(imputer.modes)
+        scaler = Scaler.fit(imputer.transform(training), numeric) if scale else Scaler({})
+        return cls(imputer, scaler, Encoder.fit(training, numeric, categorical))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the feature vector. The rows' own columns keep their values, nulls included."""
+        features = [*self.imputer.medians, *self.imputer.modes]
+        working = rows.select(F.struct("*").alias("_row"), *features)
+        encoded = self.encoder.transform(self.scaler.transform(self.imputer.transform(working)))
+        return encoded.select("_row.*", VECTOR)
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    """A fitted model together with the preparation that it was fitted behind."""
+
+    preparation: Preparation
+    fitted: Transformer
+
+    def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
+        """Add the probability of risk to a stored table or a stream. It is never null."""
+        predicted = self.fitted.transform(self.preparation.transform(spread(rows)))
+        kept = [name for name in rows.columns if name != output]
+        return predicted.select(*kept, vector_to_array(F.col(_PROBABILITY))[1].alias(output))
+
+    def importances(self) -> DataFrame:
+        """A forest's share of impurity reduction (``importancia``) for each input (``feature``)."""
+        inputs = self.preparation.encoder.input_names()
+        shares = self.fitted.featureImportances.toArray()
+        used = [(int(position), float(shares[position])) for position in shares.nonzero()[0]]
+        weights = small_table(inputs.sparkSession, used, struct_of(position=INT, importancia=NUMBER))
+        named = inputs.join(weights, "position", "left").select(F.col("name").alias("feature"), "importancia")
+        return named.fillna({"importancia": 0.0})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model. It replaces an earlier one only once all of its parts are written."""
+        folder = f"parts-{uuid.uuid4().hex}"
+        parts, steps = f"{path}/{folder}", self.preparation
+        run_together(
+            spark,
+            lambda: PipelineModel([self.fitted]).save(f"{parts}/fitted"),
+            lambda: steps.imputer.save(spark, f"{parts}/fill_values"),
+            lambda: steps.scaler.save(spark, f"{parts}/moments"),
+            lambda: steps.encoder.save(spark, f"{parts}/vocabulary"),
+        )
+        _manifest(spark, path).replace(small_table(spark, [[folder]], struct_of(folder=TEXT)))
+
+    @classmethod
+    def is_saved(cls, spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` holds a completely saved model."""
+        return _manifest(spark, path).exists()
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` stored."""
+        parts = f"{path}/{_manifest(spark, path).read().first().folder}"
+        fitted, *steps = run_together(
+            spark,
+            lambda: PipelineModel.load(f"{parts}/fitted").stages[0],
+            lambda: Imputer.load(spark, f"{parts}/fill_values"),
+            lambda: Scaler.load(spark, f"{parts}/moments"),
+            lambda: Encoder.load(spark, f"{parts}/vocabulary"),
+        )
+        return cls(Preparation(*steps), fitted)
+
+
+def fit_forest(
+    training: DataFrame,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    settings: ForestSettings = RISK_FOREST,
+) -> RiskModel:
+    """Fit a class-balanced random forest on all of ``training``, which is read several times."""
+    counts = class_counts(training)
+    if not counts:
+        raise InputError("there are no labelled rows to learn from")
+    preparation = Preparation.fit(training, numeric, categorical)
+    forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **settings.parameters(), **_CLASSIFIER_COLUMNS)
+    return _fit(forest, preparation, _weighted(training, counts), sum(counts.values()))
+
+
+def fit_logistic(
+    training: DataFrame,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    categorical: Sequence[str] = CATEGORICAL_FEATURES,
+    max_iterations: int = MAX_ITERATIONS,
+) -> RiskModel:
+    """Fit the baseline: the minimum of the class-weighted logistic loss plus half the squared coefficients."""
+    counts = class_counts(training)
+    if len(counts) < 2:
+        raise InputError("the logistic baseline needs training rows of both classes")
+    rows = sum(counts.values())
+    preparation = Preparation.fit(training, numeric, categorical, scale=True)
+    # MLlib averages the loss, so the penalty is divided by the total weight too. Without a tolerance
+    # the solver stops only when no step lowers the loss, which rare categories need in order to settle.
+    solver = LogisticRegression(
+        regParam=1 / rows, standardization=False, maxIter=max_iterations, tol=0.0, **_CLASSIFIER_COLUMNS
+    )
+    model = _fit(solver, preparation, _weighted(training, counts), rows)
+    iterations, converged = convergence(model)
+    level = logging.INFO if converged else logging.WARNING
+    log.log(level, "logistic baseline: converged=%s after %d iterations", converged, iterations)
+    return model
+
+
+def convergence(baseline: RiskModel) -> tuple[int, bool]:
+    """The iterations that a freshly fitted baseline took, and whether it stopped before their limit."""
+    iterations = baseline.fitted.summary.totalIterations
+    return iterations, iterations < baseline.fitted.getMaxIter()
+
+
+def regression_importances(
+    rows: DataFrame, outcome: str, numeric: Sequence[str], settings: ForestSettings = REGRESSION_FOREST
+) -> DataFrame:
+    """Each feature's share (``importancia``) of the error in ``outcome`` that a regression forest removes."""
+    training = rows.where(F.isnotnull(outcome)).withColumn(_TARGET, F.col(outcome))
+    preparation = Preparation.fit(training, numeric, [])
+    shares = dict.fromkeys(numeric, 0.0)
+    if preparation.encoder.width:
+        forest = RandomForestRegressor(
+            featuresCol=VECTOR, labelCol=_TARGET, featureSubsetStrategy="all", **settings.parameters()
+        )
+        shares.update(_fit(forest, preparation, training, training.count()).importances().collect())
+    return small_table(rows.sparkSession, shares.items(), struct_of(feature=TEXT, importancia=NUMBER))
+
+
+def _weighted(training: DataFrame, counts: dict[int, int]) -> DataFrame:
+    target = F.col(LABEL).cast("double").alias(_TARGET, metadata=_TWO_CLASSES)
+    labelled = training.where(F.col(LABEL).isin(0, 1))
+    return labelled.select("*", target, balanced_weight(counts).alias(_WEIGHT))
+
+
+def _fit(estimator: Estimator, preparation: Preparation, training: DataFrame, row_count: int) -> RiskModel:
+    """Fit on rows laid out by key and checkpointed.
+
+    MLlib draws each tree's sample by partition and position. A fixed layout makes the model
+    independent of the input's order, and lets a lost executor's rows be reread with the same draw.
+    """
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(row_count / (cores * MAX_ROWS_PER_TASK))
+    tasks = min(cores * waves, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    inputs = [name for name in (_TARGET, _WEIGHT) if name in training.columns]
+    examples = preparation.transform(training).select(*KEY, VECTOR, *inputs)
+    examples = examples.repartition(tasks, *KEY).sortWithinPartitions(*KEY).drop(*KEY)
+    return RiskModel(preparation, estimator.fit(checkpoint(examples)))
+
+
+def _manifest(spark: SparkSession, path: str) -> Table:
+    return Table(spark, f"{path}/manifest", struct_of(folder=TEXT))
