@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.text import strip
+from cohortwatch.functions.text import WHITE_SPACE, strip
 
 # Spark's casts are more lenient than these patterns: they accept '7d', 'NaN' and '2023-1'.
 _PADDING = r"\p{IsWhite_Space}*+"
@@ -16,14 +16,17 @@ _SECONDS_PER_DAY = 86_400
 
 
 def _matching(text: Column | str, pattern: str) -> Column:
-    """The stripped text if it is exactly ``pattern``, else null."""
-    return F.when(F.regexp_like(text, F.lit(rf"^{_PADDING}{pattern}{_PADDING}\z")), strip(text))
+    """The text without its white space if, padding aside, it is exactly ``pattern``; else null."""
+    matches = F.regexp_like(text, F.lit(rf"^{_PADDING}{pattern}{_PADDING}\z"))
+    return F.when(matches, F.translate(text, WHITE_SPACE, ""))
 
 
 def parse_number(text: Column | str) -> Column:
     """A finite decimal with optional sign, point and exponent. A decimal comma is unreadable."""
     number = _matching(text, _DECIMAL).cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    # The remainder by infinity is the number itself, or NaN if it overflowed. Unlike a comparison,
+    # this mentions the number once, so the text is parsed once.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def parse_whole_number(text: Column | str) -> Column:

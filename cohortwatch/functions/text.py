@@ -60,7 +60,12 @@ def student_key(name: Column | str) -> Column:
     return F.regexp_replace(strip(name), ANONYMISED_NAME, "RA-$1")
 
 
-def one_decimal(number: Column, signed: bool = False) -> Column:
-    """A number as text with one decimal, ties to even; ``signed`` also shows a plus sign."""
+def one_decimal(number: Column) -> Column:
+    """A number as text with one decimal, ties to even."""
+    return F.call_function("format_number", number, F.lit("0.0"))
+
+
+def signed_one_decimal(number: Column) -> Column:
+    """``one_decimal`` with a sign in front, which is a plus for zero."""
     without_negative_zero = number + 0.0
-    return F.call_function("format_number", without_negative_zero, F.lit("+0.0;-0.0" if signed else "0.0"))
+    return F.call_function("format_number", without_negative_zero, F.lit("+0.0;-0.0"))

@@ -11,6 +11,7 @@ from cohortwatch.errors import require_columns
 from cohortwatch.operators.phases import with_phase_parts
 from cohortwatch.operators.ranking import keys_at_ranks
 from cohortwatch.operators.reshape import conform, in_years, stack
+from cohortwatch.runtime import checkpoint
 from cohortwatch.schema import (
     COHORT,
     CURRENT_COHORT,
@@ -92,12 +93,18 @@ def with_stratified_split(
     last_ranks = {label: [quota] for label, quota in _test_quotas(counts, test_share).items() if quota}
     order = ["_draw", *key]
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
-    cuts = keys_at_ranks(drawn, LABEL, order, last_ranks, sum(counts.values()))
+    cuts = keys_at_ranks(drawn, LABEL, order, last_ranks, counts.values())
     draw = F.struct(*order)
     in_test = [F.when((F.col(LABEL) == label) & (draw <= cut), TEST) for (label, _), cut in cuts.items()]
     return drawn.withColumn(SIDE, F.coalesce(*in_test, F.lit(TRAIN))).drop("_draw")
 
 
+def with_student_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """A stricter split that keeps all years of a student on one side, stratified by ever being at risk."""
+    students = checkpoint(rows.groupBy(STUDENT).agg(F.max(LABEL).alias(LABEL)))
+    return rows.join(with_stratified_split(students, test_share, seed, key=[STUDENT]).drop(LABEL), STUDENT)
+
+
 def split_summary(split: DataFrame) -> DataFrame:
     """Rows and risk rate on each side of a split."""
     return split.groupBy(SIDE).agg(F.count("*").alias("registros"), (F.avg(LABEL) * 100).alias("taxa_risco"))

@@ -2,13 +2,16 @@
 
 import logging
 import math
+import random
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Self
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +20,13 @@ from pyspark.sql import functions as F
 from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import small_table
 from cohortwatch.ml.dataset import SEED, balanced_weight, class_counts
-from cohortwatch.ml.preparation import VECTOR, Encoder, Imputer, Scaler
+from cohortwatch.ml.preparation import VECTOR, Preparation
 from cohortwatch.runtime import checkpoint, run_together, spread
 from cohortwatch.schema import (
     CATEGORICAL_FEATURES,
     INT,
     KEY,
     LABEL,
-    LOOK_AHEAD,
     NUMBER,
     NUMERIC_FEATURES,
     SCORE,
@@ -37,18 +39,15 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 2000
 
-# While a forest grows, each row carries about 8 bytes per tree, so partitions are sized by rows.
-MIN_ROWS_PER_TASK = 2_000
-MAX_ROWS_PER_TASK = 100_000
+# Every pass of a fit pays per partition, so a small table is cut into few of them.
+FEW_PARTITIONS = 4
+MIN_ROWS_PER_PARTITION = 10_000
+MAX_ROWS_PER_PARTITION = 200_000
 
-_TARGET, _WEIGHT, _PROBABILITY = "_target", "_weight", "_probability"
+_TARGET, _WEIGHT = "_target", "_weight"
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_CLASSIFIER_COLUMNS = {
-    "featuresCol": VECTOR,
-    "labelCol": _TARGET,
-    "weightCol": _WEIGHT,
-    "probabilityCol": _PROBABILITY,
-}
+_INPUTS = {"featuresCol": VECTOR, "labelCol": _TARGET}
+_OUTPUTS = {"rawPredictionCol": "_votes", "probabilityCol": "_probability", "predictionCol": "_class"}
 
 
 @dataclass(frozen=True)
@@ -60,104 +59,94 @@ class ForestSettings:
     min_rows_per_leaf: int = 2
     bins: int = 32
     seed: int = SEED
+    trees_per_part: int = 64
 
-    def parameters(self) -> dict[str, Any]:
-        """These settings under MLlib's names."""
-        return {
-            "numTrees": self.trees,
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_rows_per_leaf,
-            "maxBins": self.bins,
-            "seed": self.seed,
-            "cacheNodeIds": True,
-        }
+    def parts(self) -> list[dict[str, Any]]:
+        """MLlib parameters for the smaller forests that together are this one. Each learns from all rows.
 
+        Trees are independent, so the parts grow side by side. Their split statistics then fit the
+        processor's cache, which those of hundreds of trees do not.
+        """
+        count, seeds = math.ceil(self.trees / self.trees_per_part), random.Random(self.seed)
+        shape = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_rows_per_leaf, "maxBins": self.bins}
+        sizes = [len(range(first, self.trees, count)) for first in range(count)]
+        return [{"numTrees": size, "seed": seeds.getrandbits(31), **shape} for size in sizes]
 
-RISK_FOREST = ForestSettings()
-REGRESSION_FOREST = ForestSettings(trees=300, max_depth=6, min_rows_per_leaf=1)
-
-
-@dataclass(frozen=True)
-class Preparation:
-    """Fill, optionally scale, and encode: the way from a row to its feature vector."""
-
-    imputer: Imputer
-    scaler: Scaler
-    encoder: Encoder
 
-    @classmethod
-    def fit(
-        cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scale: bool = False
-    ) -> Self:
-        """Learn all steps from ``training``. A feature without any value there is left out."""
-        leaking = sorted({*numeric, *categorical} & {LABEL, *LOOK_AHEAD})
-        if leaking:
-            raise InputError(f"these columns are not known at scoring time: {', '.join(leaking)}")
-        imputer = Imputer.fit(training, numeric, categorical)
-        numeric, categorical = list(imputer.medians), list(imputer.modes)
-        scaler = Scaler.fit(imputer.transform(training), numeric) if scale else Scaler({})
-        return cls(imputer, scaler, Encoder.fit(training, numeric, categorical))
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector. The rows' own columns keep their values, nulls included."""
-        features = [*self.imputer.medians, *self.imputer.modes]
-        working = rows.select(F.struct("*").alias("_row"), *features)
-        encoded = self.encoder.transform(self.scaler.transform(self.imputer.transform(working)))
-        return encoded.select("_row.*", VECTOR)
+RISK_FOREST = ForestSettings()
+REGRESSION_FOREST = ForestSettings(trees=300, max_depth=6, min_rows_per_leaf=1, trees_per_part=38)
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted model together with the preparation that it was fitted behind."""
+    """One or more fitted MLlib models, with the preparation that they were fitted behind."""
 
     preparation: Preparation
-    fitted: Transformer
+    parts: Sequence[Model]
 
     def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
         """Add the probability of risk to a stored table or a stream. It is never null."""
-        predicted = self.fitted.transform(self.preparation.transform(spread(rows)))
-        kept = [name for name in rows.columns if name != output]
-        return predicted.select(*kept, vector_to_array(F.col(_PROBABILITY))[1].alias(output))
+        scored = self.preparation.transform(spread(rows)).withColumn(output, F.lit(0.0))
+        weights = self._weights()
+        for part, weight in zip(self.parts, weights):
+            risk = vector_to_array(F.col(_OUTPUTS["probabilityCol"]))[1]
+            scored = part.transform(scored).withColumn(output, F.col(output) + risk * weight)
+            scored = scored.drop(*_OUTPUTS.values())
+        return scored.withColumn(output, F.col(output) / sum(weights)).drop(VECTOR)
+
+    def _weights(self) -> list[int]:
+        return [1] * len(self.parts)
+
+
+class Baseline(RiskModel):
+    """A logistic regression."""
+
+    @property
+    def iterations(self) -> int:
+        """How many steps the solver took."""
+        return self.parts[0].summary.totalIterations
+
+    @property
+    def converged(self) -> bool:
+        """Whether the solver reached the minimum before its limit of steps."""
+        return self.iterations < self.parts[0].getMaxIter()
+
+
+class Forest(RiskModel):
+    """A random forest. Every tree of every part has one vote."""
 
     def importances(self) -> DataFrame:
-        """A forest's share of impurity reduction (``importancia``) for each input (``feature``)."""
+        """Each input's (``feature``) share of the forest's impurity reduction (``importancia``)."""
         inputs = self.preparation.encoder.input_names()
-        shares = self.fitted.featureImportances.toArray()
-        used = [(int(position), float(shares[position])) for position in shares.nonzero()[0]]
+        shares = np.dot(self._weights(), [part.featureImportances.toArray() for part in self.parts])
+        used = [(int(position), float(shares[position] / shares.sum())) for position in shares.nonzero()[0]]
         weights = small_table(inputs.sparkSession, used, struct_of(position=INT, importancia=NUMBER))
         named = inputs.join(weights, "position", "left").select(F.col("name").alias("feature"), "importancia")
         return named.fillna({"importancia": 0.0})
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model. It replaces an earlier one only once all of its parts are written."""
-        folder = f"parts-{uuid.uuid4().hex}"
-        parts, steps = f"{path}/{folder}", self.preparation
-        run_together(
-            spark,
-            lambda: PipelineModel([self.fitted]).save(f"{parts}/fitted"),
-            lambda: steps.imputer.save(spark, f"{parts}/fill_values"),
-            lambda: steps.scaler.save(spark, f"{parts}/moments"),
-            lambda: steps.encoder.save(spark, f"{parts}/vocabulary"),
-        )
-        _manifest(spark, path).replace(small_table(spark, [[folder]], struct_of(folder=TEXT)))
+        """Store the forest and its preparation. They replace an earlier one only once all is written."""
+        folder = f"fit-{uuid.uuid4().hex}"
+        saves = [partial(part.save, f"{path}/{folder}/trees-{index}") for index, part in enumerate(self.parts)]
+        run_together(spark, partial(self.preparation.save, spark, f"{path}/{folder}"), *saves)
+        manifest = _manifest(spark, path)
+        manifest.replace(small_table(spark, [(folder, len(self.parts))], manifest.schema))
 
     @classmethod
     def is_saved(cls, spark: SparkSession, path: str) -> bool:
-        """Whether ``path`` holds a completely saved model."""
+        """Whether ``path`` holds a completely saved forest."""
         return _manifest(spark, path).exists()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read what ``save`` stored."""
-        parts = f"{path}/{_manifest(spark, path).read().first().folder}"
-        fitted, *steps = run_together(
-            spark,
-            lambda: PipelineModel.load(f"{parts}/fitted").stages[0],
-            lambda: Imputer.load(spark, f"{parts}/fill_values"),
-            lambda: Scaler.load(spark, f"{parts}/moments"),
-            lambda: Encoder.load(spark, f"{parts}/vocabulary"),
-        )
-        return cls(Preparation(*steps), fitted)
+        """Read the risk forest that ``save`` stored."""
+        folder, count = _manifest(spark, path).read().first()
+        loads = [partial(RandomForestClassificationModel.load, f"{path}/{folder}/trees-{i}") for i in range(count)]
+        preparation, *parts = run_together(spark, partial(Preparation.load, spark, f"{path}/{folder}"), *loads)
+        return cls(preparation, parts)
+
+    def _weights(self) -> list[int]:
+        return [part.getNumTrees for part in self.parts]
 
 
 def fit_forest(
@@ -165,44 +154,49 @@ def fit_forest(
     numeric: Sequence[str] = NUMERIC_FEATURES,
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
     settings: ForestSettings = RISK_FOREST,
-) -> RiskModel:
+) -> Forest:
     """Fit a class-balanced random forest on all of ``training``, which is read several times."""
     counts = class_counts(training)
     if not counts:
         raise InputError("there are no labelled rows to learn from")
     preparation = Preparation.fit(training, numeric, categorical)
-    forest = RandomForestClassifier(featureSubsetStrategy="sqrt", **settings.parameters(), **_CLASSIFIER_COLUMNS)
-    return _fit(forest, preparation, _weighted(training, counts), sum(counts.values()))
+    examples = _examples(preparation, _weighted(training, counts), sum(counts.values()))
+    forests = [
+        RandomForestClassifier(featureSubsetStrategy="sqrt", weightCol=_WEIGHT, **part, **_INPUTS, **_OUTPUTS)
+        for part in settings.parts()
+    ]
+    return Forest(preparation, _fit_together(forests, examples))
 
 
-def fit_logistic(
+def fit_baseline(
     training: DataFrame,
     numeric: Sequence[str] = NUMERIC_FEATURES,
     categorical: Sequence[str] = CATEGORICAL_FEATURES,
     max_iterations: int = MAX_ITERATIONS,
-) -> RiskModel:
-    """Fit the baseline: the minimum of the class-weighted logistic loss plus half the squared coefficients."""
+) -> Baseline:
+    """Find the minimum of the class-weighted logistic loss plus half the sum of squared coefficients."""
     counts = class_counts(training)
     if len(counts) < 2:
         raise InputError("the logistic baseline needs training rows of both classes")
-    rows = sum(counts.values())
+    row_count = sum(counts.values())
     preparation = Preparation.fit(training, numeric, categorical, scale=True)
-    # MLlib averages the loss, so the penalty is divided by the total weight too. Without a tolerance
-    # the solver stops only when no step lowers the loss, which rare categories need in order to settle.
+    # MLlib averages the loss, so the penalty is divided by the total weight too. Rare categories barely
+    # move that average, so they settle only under a tolerance far below the default.
     solver = LogisticRegression(
-        regParam=1 / rows, standardization=False, maxIter=max_iterations, tol=0.0, **_CLASSIFIER_COLUMNS
+        regParam=1 / row_count,
+        standardization=False,
+        maxIter=max_iterations,
+        tol=1e-12,
+        weightCol=_WEIGHT,
+        **_INPUTS,
+        **_OUTPUTS,
     )
-    model = _fit(solver, preparation, _weighted(training, counts), rows)
-    iterations, converged = convergence(model)
-    level = logging.INFO if converged else logging.WARNING
-    log.log(level, "logistic baseline: converged=%s after %d iterations", converged, iterations)
-    return model
-
-
-def convergence(baseline: RiskModel) -> tuple[int, bool]:
-    """The iterations that a freshly fitted baseline took, and whether it stopped before their limit."""
-    iterations = baseline.fitted.summary.totalIterations
-    return iterations, iterations < baseline.fitted.getMaxIter()
+    baseline = Baseline(preparation, [solver.fit(_examples(preparation, _weighted(training, counts), row_count))])
+    if baseline.converged:
+        log.info("the logistic baseline converged after %d iterations", baseline.iterations)
+    else:
+        log.warning("the logistic baseline did not converge in %d iterations", baseline.iterations)
+    return baseline
 
 
 def regression_importances(
@@ -213,10 +207,9 @@ def regression_importances(
     preparation = Preparation.fit(training, numeric, [])
     shares = dict.fromkeys(numeric, 0.0)
     if preparation.encoder.width:
-        forest = RandomForestRegressor(
-            featuresCol=VECTOR, labelCol=_TARGET, featureSubsetStrategy="all", **settings.parameters()
-        )
-        shares.update(_fit(forest, preparation, training, training.count()).importances().collect())
+        forests = [RandomForestRegressor(featureSubsetStrategy="all", **p, **_INPUTS) for p in settings.parts()]
+        parts = _fit_together(forests, _examples(preparation, training, training.count()))
+        shares.update(Forest(preparation, parts).importances().collect())
     return small_table(rows.sparkSession, shares.items(), struct_of(feature=TEXT, importancia=NUMBER))
 
 
@@ -226,20 +219,22 @@ def _weighted(training: DataFrame, counts: dict[int, int]) -> DataFrame:
     return labelled.select("*", target, balanced_weight(counts).alias(_WEIGHT))
 
 
-def _fit(estimator: Estimator, preparation: Preparation, training: DataFrame, row_count: int) -> RiskModel:
-    """Fit on rows laid out by key and checkpointed.
+def _examples(preparation: Preparation, training: DataFrame, row_count: int) -> DataFrame:
+    """The feature vectors and targets, laid out by key and checkpointed.
 
-    MLlib draws each tree's sample by partition and position. A fixed layout makes the model
-    independent of the input's order, and lets a lost executor's rows be reread with the same draw.
+    MLlib draws each tree's sample by partition and position. A fixed layout makes a model independent
+    of the input's order and the cluster's size, and a lost executor's rows return with the same draw.
     """
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(row_count / (cores * MAX_ROWS_PER_TASK))
-    tasks = min(cores * waves, math.ceil(row_count / MIN_ROWS_PER_TASK))
-    inputs = [name for name in (_TARGET, _WEIGHT) if name in training.columns]
-    examples = preparation.transform(training).select(*KEY, VECTOR, *inputs)
-    examples = examples.repartition(tasks, *KEY).sortWithinPartitions(*KEY).drop(*KEY)
-    return RiskModel(preparation, estimator.fit(checkpoint(examples)))
+    few = min(FEW_PARTITIONS, math.ceil(row_count / MIN_ROWS_PER_PARTITION))
+    partitions = max(few, math.ceil(row_count / MAX_ROWS_PER_PARTITION))
+    targets = [name for name in (_TARGET, _WEIGHT) if name in training.columns]
+    examples = preparation.transform(training).select(*KEY, VECTOR, *targets)
+    return checkpoint(examples.repartition(partitions, *KEY).sortWithinPartitions(*KEY).drop(*KEY))
+
+
+def _fit_together(estimators: Sequence[Estimator], examples: DataFrame) -> list[Model]:
+    return run_together(examples.sparkSession, *[partial(estimator.fit, examples) for estimator in estimators])
 
 
 def _manifest(spark: SparkSession, path: str) -> Table:
-    return Table(spark, f"{path}/manifest", struct_of(folder=TEXT))
+    return Table(spark, f"{path}/manifest", struct_of(folder=TEXT, parts=INT))

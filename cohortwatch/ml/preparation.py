@@ -9,21 +9,27 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import constant, small_table
 from cohortwatch.functions.stats import varies
 from cohortwatch.operators.joins import broadcast_if_small
 from cohortwatch.operators.quantiles import medians
 from cohortwatch.operators.ranking import running_totals
-from cohortwatch.operators.reshape import complete_cases, melt, stack
+from cohortwatch.operators.reshape import complete_cases, melt
 from cohortwatch.runtime import checkpoint, run_together
-from cohortwatch.schema import INT, NUMBER, TEXT, struct_of
+from cohortwatch.schema import INT, LABEL, LOOK_AHEAD, NUMBER, TEXT, struct_of
 from cohortwatch.sources.store import Table
 
 VECTOR = "_features"
 
+# Trees look up single inputs, which is much faster in a dense vector. Wider vectors are sparse,
+# and are built by joins with the vocabulary.
+MAX_DENSE_WIDTH = 256
+
 _FILL_VALUES = struct_of(feature=TEXT, median=NUMBER, mode=TEXT)
 _MOMENTS = struct_of(feature=TEXT, mean=NUMBER, deviation=NUMBER)
 _VOCABULARY = struct_of(feature=TEXT, value=TEXT, position=INT)
@@ -96,38 +102,43 @@ class Scaler:
         return cls({feature: (mean, deviation) for feature, mean, deviation in rows})
 
 
+@dataclass(frozen=True)
 class Encoder:
     """The layout of the feature vector: the numbers first, then one 0/1 input per training category.
 
     ``vocabulary`` has a row of ``feature``, ``value`` and ``position`` per input, with a null value for a
-    number. Free-text categories can make it long, so it stays a table and is applied by joins.
+    number. Free-text categories can make it long, so it stays a table. ``categorical`` gives each
+    feature's positions.
     """
 
-    def __init__(self, vocabulary: DataFrame):
-        self.vocabulary = broadcast_if_small(vocabulary)
-        features = vocabulary.groupBy("feature").agg(F.min("position").alias("start"), F.count("value"))
-        spans = sorted(features.collect(), key=lambda span: span.start)
-        self.numeric = [feature for feature, _, categories in spans if not categories]
-        self.categorical = {feature: range(start, start + size) for feature, start, size in spans if size}
-        self.width = len(self.numeric) + sum(map(len, self.categorical.values()))
+    numeric: list[str]
+    categorical: dict[str, range]
+    vocabulary: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> Self:
         """Learn the categories. Within a feature they are laid out in code point order."""
-        numbers = [(feature, None, position) for position, feature in enumerate(numeric)]
-        vocabulary = small_table(training.sparkSession, numbers, _VOCABULARY)
+        number_inputs = [(feature, None, position) for position, feature in enumerate(numeric)]
+        vocabulary = small_table(training.sparkSession, number_inputs, _VOCABULARY)
         if not categorical:
-            return cls(vocabulary)
-        categories = checkpoint(_categories(training, categorical).distinct())
+            return cls(list(numeric), {}, vocabulary)
+
+        categories = checkpoint(_categories(training, categorical).distinct()).withColumn("_row", F.lit(1))
         sizes = dict(categories.groupBy("feature").count().collect())
-        starts, start = {}, len(numeric)
-        for feature in categorical:
-            starts[feature], start = start, start + sizes.get(feature, 0)
-        ranked = running_totals(
-            categories.withColumn("_row", F.lit(1)), ["feature"], ["value"], ["_row"], row_count=start
-        )
-        position = F.element_at(constant(starts, "map<string,int>"), F.col("feature")) + F.col("_row_before")
-        return cls(stack([vocabulary, ranked.select("feature", "value", position.cast("int").alias("position"))]))
+        spans, start = {}, len(numeric)
+        for feature in filter(sizes.get, categorical):
+            spans[feature] = range(start, start + sizes[feature])
+            start += sizes[feature]
+        starts = constant({feature: span.start for feature, span in spans.items()}, "map<string,int>")
+        position = (starts[F.col("feature")] + F.col("_row_before")).cast("int").alias("position")
+        ranked = running_totals(categories, ["feature"], ["value"], ["_row"], group_sizes=sizes.values())
+        vocabulary = vocabulary.union(ranked.select("feature", "value", position))
+        return cls(list(numeric), spans, broadcast_if_small(vocabulary))
+
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return len(self.numeric) + sum(map(len, self.categorical.values()))
 
     def input_names(self) -> DataFrame:
         """Each input's ``position`` and ``name``: the feature, followed by ``_`` and the category if any."""
@@ -140,6 +151,31 @@ class Encoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector to rows without nulls. An unseen category sets none of its inputs."""
+        return self._dense(rows) if self.width <= MAX_DENSE_WIDTH else self._sparse(rows)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the vocabulary as a table."""
+        Table(spark, path).replace(self.vocabulary.hint("rebalance"))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` stored."""
+        vocabulary = Table(spark, path, _VOCABULARY).read()
+        features = vocabulary.groupBy("feature").agg(F.min("position").alias("start"), F.count("value"))
+        ordered = sorted(features.collect(), key=lambda feature: feature.start)
+        numeric = [feature for feature, _, categories in ordered if not categories]
+        spans = {feature: range(start, start + size) for feature, start, size in ordered if size}
+        return cls(numeric, spans, broadcast_if_small(vocabulary))
+
+    def _dense(self, rows: DataFrame) -> DataFrame:
+        def one_input(feature: str, value: str | None) -> Column:
+            return (F.col(feature) if value is None else F.equal_null(feature, F.lit(value))).cast("double")
+
+        inputs = sorted(self.vocabulary.collect(), key=lambda entry: entry.position)
+        values = F.array(*[one_input(entry.feature, entry.value) for entry in inputs])
+        return rows.withColumn(VECTOR, array_to_vector(values))
+
+    def _sparse(self, rows: DataFrame) -> DataFrame:
         indexes, blocks = ([f"_{name}_{part}" for name in self.categorical] for part in ("index", "block"))
         for (feature, span), index in zip(self.categorical.items(), indexes):
             own = self.vocabulary.where(F.col("feature") == feature)
@@ -153,14 +189,48 @@ class Encoder:
         assembler = VectorAssembler(inputCols=self.numeric + blocks, outputCol=VECTOR)
         return assembler.transform(rows).drop(*indexes, *blocks)
 
+
+@dataclass(frozen=True)
+class Preparation:
+    """Fill, optionally scale, and encode: the way from a row to its feature vector."""
+
+    imputer: Imputer
+    scaler: Scaler
+    encoder: Encoder
+
+    @classmethod
+    def fit(
+        cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scale: bool = False
+    ) -> Self:
+        """Learn all steps from ``training``. A feature without any value there is left out."""
+        leaking = sorted({*numeric, *categorical} & {LABEL, *LOOK_AHEAD})
+        if leaking:
+            raise InputError(f"these columns are not known at scoring time: {', '.join(leaking)}")
+        imputer = Imputer.fit(training, numeric, categorical)
+        numeric, categorical = list(imputer.medians), list(imputer.modes)
+        scaler = Scaler.fit(imputer.transform(training), numeric) if scale else Scaler({})
+        return cls(imputer, scaler, Encoder.fit(training, numeric, categorical))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the feature vector. The rows' own columns keep their values, nulls included."""
+        working = rows.select(F.struct("*").alias("_row"), *self.imputer.medians, *self.imputer.modes)
+        encoded = self.encoder.transform(self.scaler.transform(self.imputer.transform(working)))
+        return encoded.select("_row.*", VECTOR)
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the vocabulary as a table."""
-        Table(spark, path).replace(self.vocabulary.hint("rebalance"))
+        """Store each step as a table under ``path``."""
+        self.imputer.save(spark, f"{path}/fill_values")
+        self.scaler.save(spark, f"{path}/moments")
+        self.encoder.save(spark, f"{path}/vocabulary")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read what ``save`` stored."""
-        return cls(Table(spark, path, _VOCABULARY).read())
+        return cls(
+            Imputer.load(spark, f"{path}/fill_values"),
+            Scaler.load(spark, f"{path}/moments"),
+            Encoder.load(spark, f"{path}/vocabulary"),
+        )
 
 
 def _categories(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortwatch import wording
 from cohortwatch.functions.literals import constant, translate
 from cohortwatch.functions.stats import correlation, varies
-from cohortwatch.functions.text import one_decimal
+from cohortwatch.functions.text import one_decimal, signed_one_decimal
 from cohortwatch.operators.quantiles import medians
 from cohortwatch.operators.reshape import complete_cases, melt, with_every
 from cohortwatch.schema import KEY, LABEL, NUMERIC_FEATURES, YEAR
@@ -137,7 +137,7 @@ def factor_cards(scored: DataFrame, factors: Sequence[Factor], limit: int = 6) -
         "pontos_atencao",
         one_decimal(F.col("entry.value")).alias("valor"),
         translate(feature, shown_medians).alias("referencia"),
-        one_decimal(deviation, signed=True).alias("diferenca"),
+        signed_one_decimal(deviation).alias("diferenca"),
         F.coalesce(translate(feature, names), feature).alias("fator"),
         F.coalesce(translate(feature, hints), F.lit(wording.OTHER_FACTOR_HINT)).alias("dica"),
         badge.otherwise(translate(factor_class, wording.BADGES)).alias("leitura"),

@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from cohortwatch.errors import require_columns
 from cohortwatch.functions.literals import constant
 from cohortwatch.functions.parsing import parse_number, year_in_name
+from cohortwatch.functions.stats import sum_or_zero
 from cohortwatch.functions.text import fold_header, strip, student_key
 from cohortwatch.layouts import LEGACY_COLUMNS, LEGACY_LAYOUTS, SHEET_LAYOUTS, Layouts
 from cohortwatch.operators.ranking import keep_last
-from cohortwatch.operators.reshape import as_rows, stack
+from cohortwatch.operators.reshape import as_rows, melt, stack
 from cohortwatch.schema import KEY, NUMBER, PANEL_COLUMNS, PANEL_TYPES, STUDENT, YEAR
 
 # Together these bound the broadcast table of resolved header rows to 32 MiB of text.
 COMMON_HEADER_ROWS = 8192
 MAX_HEADER_ROW_BYTES = 4096
 
+_SHEET_COLUMNS = [name for name in PANEL_COLUMNS if name != YEAR]
+_NUMBER_COLUMNS = [name for name, kind in PANEL_TYPES.items() if kind == NUMBER]
+
 
 class Source(NamedTuple):
     """Where a row came from. Of two rows with one key, the higher priority wins."""
@@ -39,11 +43,7 @@ def align_sheets(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> DataFrame
 
     The year comes from the ``sheet`` name. ``refusal`` says why a row's sheet is unusable, if it is.
     """
-    dated = rows.withColumn(YEAR, year_in_name("sheet"))
-    resolved = _resolve_headers(dated, _layout_of_year(layouts), [YEAR])
-    cells = {name: cell_under(name, "_columns") for name in PANEL_COLUMNS if name != YEAR}
-    aligned = resolved.withColumns({**cells, "refusal": _refusal(layouts)})
-    return _typed(aligned.drop("headers", "cells", "_columns"))
+    return _typed(_sheet_text(rows, layouts))
 
 
 def sheet_records(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> DataFrame:
@@ -58,7 +58,7 @@ def refused_sheets(
     header_rows = rows.groupBy(*origin, "sheet", "headers").agg(F.count("cells").alias("linhas"))
     return (
         header_rows.withColumn(YEAR, year_in_name("sheet"))
-        .withColumn("_columns", _columns_behind_headers(_layout_of_year(layouts)))
+        .withColumn("_positions", _positions(_SHEET_COLUMNS, _layout_of_year(layouts)))
         .withColumn("reason", _refusal(layouts))
         .where(F.isnotnull("reason"))
         .groupBy(*origin, "sheet", "reason")
@@ -72,7 +72,7 @@ def header_audit(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> DataFrame
         rows.groupBy("workbook", "sheet", "headers")
         .count()
         .withColumns({YEAR: year_in_name("sheet"), "headers": F.array_compact("headers")})
-        .withColumn("folded", F.transform("headers", lambda header: fold_header(header)))
+        .withColumn("folded", F.transform("headers", fold_header))
     )
     headers = header_rows.select("*", F.posexplode("folded").alias("position", "header"))
     is_leftmost = F.array_position("folded", F.col("header")) == F.col("position") + 1
@@ -85,11 +85,27 @@ def header_audit(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> DataFrame
     return audit.select(YEAR, "header", mapped_to, "spellings", "sheets", "linhas")
 
 
+def unreadable_numbers(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> DataFrame:
+    """Per year and numeric column: the students' cells with text in them, and those that become null."""
+    students = _sheet_text(rows, layouts).where(F.isnotnull(STUDENT))
+    texts = melt(students, _NUMBER_COLUMNS, [YEAR], "coluna", "text").groupBy(YEAR, "coluna", "text").count()
+    unreadable = F.when(parse_number("text").isNull(), F.col("count"))
+    readable_with_point = parse_number(F.translate("text", ",", ".")).isNotNull()
+    return (
+        texts.where(strip("text") != "")
+        .groupBy(YEAR, "coluna")
+        .agg(
+            F.sum("count").alias("preenchidas"),
+            sum_or_zero(unreadable).alias("ilegiveis"),
+            sum_or_zero(F.when(readable_with_point, unreadable)).alias("virgula_decimal"),
+        )
+    )
+
+
 def align_legacy(rows: DataFrame, columns: Sequence[str] = LEGACY_COLUMNS) -> DataFrame:
     """Replace ``headers`` and ``cells`` of decoded legacy files by the wide base's text columns."""
-    resolved = _resolve_headers(rows, constant(dict(zip(columns, columns)), "map<string,string>"), [])
-    cells = {name: cell_under(name, "_columns") for name in columns}
-    return resolved.withColumns(cells).drop("headers", "cells", "_columns")
+    same_name = constant({name: name for name in columns}, "map<string,string>")
+    return _spread_cells(_with_positions(rows, columns, same_name, []), columns)
 
 
 def legacy_records(wide: DataFrame, layouts: Layouts = LEGACY_LAYOUTS, drop_empty: bool = False) -> DataFrame:
@@ -125,9 +141,32 @@ def reconcile(records: Mapping[Source, DataFrame], order: Sequence[str]) -> Data
     return keep_last(stack(tagged), KEY, ["source_priority", *order])
 
 
-def cell_under(name: str, names: str) -> Column:
-    """The cell at the leftmost position where the array column ``names`` holds ``name``, or null."""
-    return F.get("cells", F.array_position(names, name).cast("int") - 1)
+def source_conflicts(winners: DataFrame, losers: DataFrame) -> DataFrame:
+    """Per column, over the student-years in both tables: values that agree, differ, or are lost.
+
+    A value is lost when only the losing row has it, because ``reconcile`` takes the winner whole.
+    """
+    both = winners.alias("won").join(losers.alias("lost"), KEY)
+
+    def compare(name: str) -> dict[str, Column]:
+        won, lost = F.col(f"won.{name}"), F.col(f"lost.{name}")
+        return {"coluna": F.lit(name), "equal": won == lost, "is_lost": won.isNull() & lost.isNotNull()}
+
+    return (
+        both.select(as_rows(compare(name) for name in PANEL_COLUMNS if name not in KEY))
+        .groupBy("coluna")
+        .agg(
+            F.count_if("equal").alias("iguais"),
+            F.count_if(~F.col("equal")).alias("diferentes"),
+            F.count_if("is_lost").alias("perdidos"),
+        )
+    )
+
+
+def _sheet_text(rows: DataFrame, layouts: Layouts) -> DataFrame:
+    dated = rows.withColumn(YEAR, year_in_name("sheet"))
+    located = _with_positions(dated, _SHEET_COLUMNS, _layout_of_year(layouts), [YEAR])
+    return _spread_cells(located.withColumn("refusal", _refusal(layouts)), _SHEET_COLUMNS)
 
 
 def _layout_of_year(layouts: Layouts) -> Column:
@@ -135,40 +174,59 @@ def _layout_of_year(layouts: Layouts) -> Column:
     return F.try_element_at(by_year, F.col(YEAR).cast("string"))
 
 
-def _columns_behind_headers(layout: Column) -> Column:
-    return F.transform("headers", lambda header: F.try_element_at(layout, fold_header(header)))
+def _positions(columns: Sequence[str], layout: Column) -> Column:
+    """For each of ``columns``, the index of the leftmost header that ``layout`` maps to it, or -1."""
+    wanted = constant(list(columns), "array<string>")
+    mapped = F.transform("headers", lambda header: F.try_element_at(layout, fold_header(header)))
+
+    def locate(found: Column) -> Column:
+        return F.transform(wanted, lambda name: F.array_position(found, name).cast("int") - 1)
 
+    # Passing through a one-element array folds the headers once instead of once per column.
+    return F.transform(F.array(mapped), locate)[0]
 
-def _resolve_headers(rows: DataFrame, layout: Column, layout_key: Sequence[str]) -> DataFrame:
-    """Add ``_columns``: for each header, the column that ``layout`` maps it to, or null.
+
+def _with_positions(
+    rows: DataFrame, columns: Sequence[str], layout: Column, layout_key: Sequence[str]
+) -> DataFrame:
+    """Add ``_positions`` to every row, without shuffling any.
 
     Folding is costly and all rows of a sheet share their headers. The most common header rows are
-    therefore resolved once and broadcast; any other row resolves its own. No row is shuffled.
+    therefore resolved once and broadcast; any other row resolves its own.
     """
     key = [*layout_key, "headers"]
-    columns = _columns_behind_headers(layout)
-    if rows.isStreaming:
-        return rows.withColumn("_columns", columns)
-    size = F.octet_length(F.array_join("headers", " ", ""))
+    positions = _positions(columns, layout)
     common = (
         rows.groupBy(*key)
         .count()
         .orderBy(F.desc("count"))
         .limit(COMMON_HEADER_ROWS)
-        .where(size <= MAX_HEADER_ROW_BYTES)
-        .select(*key, columns.alias("_columns"))
+        .where(F.octet_length(F.array_join("headers", " ", "")) <= MAX_HEADER_ROW_BYTES)
+        .select(*key, positions.alias("_positions"))
     )
-    return rows.join(F.broadcast(common), key, "left").withColumn("_columns", F.coalesce("_columns", columns))
+    joined = rows.join(F.broadcast(common), key, "left")
+    return joined.withColumn("_positions", F.coalesce("_positions", positions))
+
+
+def _spread_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = {name: F.expr(f"get(cells, _positions[{index}])") for index, name in enumerate(columns)}
+    return rows.withColumns(cells).drop("headers", "cells", "_positions")
 
 
 def _refusal(layouts: Layouts) -> Column:
     return (
         F.when(F.isnull(YEAR), "no year in the sheet name")
         .when(~F.col(YEAR).isin(list(layouts)), "no known layout for the year")
-        .when(F.array_position("_columns", STUDENT) == 0, "no ra header")
+        .when(F.col("_positions")[_SHEET_COLUMNS.index(STUDENT)] < 0, "no ra header")
     )
 
 
 def _typed(rows: DataFrame) -> DataFrame:
-    numbers = {name: parse_number(name) for name, kind in PANEL_TYPES.items() if kind == NUMBER}
-    return rows.withColumns({STUDENT: strip(STUDENT), "nome": strip("nome"), **numbers})
+    """Strip key and name, and read the numbers.
+
+    The numbers are parsed as one array. Fifteen separate parsers compile into a method that is too
+    long for the JVM to optimise, and run several times slower.
+    """
+    parsed = rows.withColumn("_numbers", F.transform(F.array(*_NUMBER_COLUMNS), parse_number))
+    numbers = {name: F.get("_numbers", index) for index, name in enumerate(_NUMBER_COLUMNS)}
+    return parsed.withColumns({STUDENT: strip(STUDENT), "nome": strip("nome"), **numbers}).drop("_numbers")

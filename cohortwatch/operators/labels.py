@@ -1,6 +1,7 @@
 """The risk label: did the student get worse by the next observation?"""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.errors import require_columns
 from cohortwatch.operators.quantiles import fill_with_medians
-from cohortwatch.operators.reshape import stack
+from cohortwatch.operators.reshape import stack, with_share
 from cohortwatch.schema import GOLD_DROPPED, GOLD_FILLED, KEY, LABEL, LABEL_INPUTS, NEXT_VALUES, STUDENT, YEAR
 
 
@@ -22,20 +23,25 @@ class RiskRule(NamedTuple):
     ian_rise: float = 0.7
     max_gap: int | None = None
 
-    def label(self) -> Column:
-        """1 or 0 from a row's next values and deltas; null if the next observation has no value at all.
+    def signs(self) -> dict[str, Column]:
+        """The three signs of getting worse, by name. A null delta shows none.
 
         Deltas are compared as they are: 7.0 to 6.3 is a fall of 0.7, while 5.1 to 4.4 is just short of it.
         """
-        worse = (
-            (F.col("delta_ida_next") <= -abs(self.ida_fall))
-            | (F.col("delta_ian_next") >= abs(self.ian_rise))
-            | (F.col("delta_defasagem_next") > 0)
-        )
+        tests = {
+            "queda_ida": F.col("delta_ida_next") <= -abs(self.ida_fall),
+            "alta_ian": F.col("delta_ian_next") >= abs(self.ian_rise),
+            "alta_defasagem": F.col("delta_defasagem_next") > 0,
+        }
+        return {name: test.eqNullSafe(True) for name, test in tests.items()}
+
+    def label(self) -> Column:
+        """1 if a row shows any sign, else 0; null if its next observation has none of the three measures."""
+        worse = reduce(Column.__or__, self.signs().values())
         observed = F.coalesce(*NEXT_VALUES).isNotNull()
         if self.max_gap is not None:
             observed &= F.col("ano_next") - F.col(YEAR) <= self.max_gap
-        return F.when(observed, F.when(worse, 1).otherwise(0))
+        return F.when(observed, worse.cast("int"))
 
 
 DEFAULT_RULE = RiskRule()
@@ -79,6 +85,13 @@ def gold_rows(panel: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     return gold_from_labelled(labelled_rows(panel, rule))
 
 
+def risk_reasons(panel: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
+    """Per year and combination of signs, how many labelled rows show it, and their share of the year."""
+    signs = rule.signs()
+    rows = labelled_rows(panel, rule).withColumns(signs)
+    return with_share(rows.groupBy(YEAR, *signs).agg(F.count("*").alias("registros")), "registros", [YEAR])
+
+
 def label_changes(panel: DataFrame, delivery: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """The labels that merging ``delivery`` into ``panel`` would add, flip or remove.
 

@@ -117,6 +117,23 @@ def select_threshold(sweep: DataFrame, recall_floor: float = RECALL_FLOOR) -> Da
     )
 
 
+def confusion_by_group(scored: DataFrame, columns: Sequence[str], threshold: float) -> DataFrame:
+    """The confusion matrix and its ratios within each value of each of a scored table's ``columns``."""
+    groups = melt(scored.where(F.col(LABEL).isin(0, 1)), columns, [LABEL, SCORE], "dimensao", "grupo")
+    counts = [count.alias(name) for name, count in _confusion(SCORE, threshold).items()]
+    return groups.groupBy("dimensao", "grupo").agg(*counts).select("dimensao", "grupo", *_confusion_metrics())
+
+
+def calibration(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model and equally wide band of scores, numbered from 1: the mean score beside the observed risk."""
+    band = F.least(F.floor(F.col("score") * bands) + 1, F.lit(bands)).cast("int").alias("faixa")
+    return predictions.groupBy(MODEL, band).agg(
+        F.count("*").alias("n"),
+        (F.avg("score") * 100).alias("score_medio_pct"),
+        (F.avg(LABEL) * 100).alias("taxa_risco"),
+    )
+
+
 def estimated_auc(predictions: DataFrame, by: Sequence[str], points: int = QUANTILE_POINTS) -> DataFrame:
     """ROC-AUC per group from one pass and fixed memory, with the exact class counts.
 

@@ -83,6 +83,18 @@ def layer_coverage(panel_with_labels: DataFrame) -> DataFrame:
     return years.withColumn("uso_modelagem", role)
 
 
+def retention(panel_with_next: DataFrame) -> DataFrame:
+    """Per year: the students seen again the next year, only after a gap, or not at all so far."""
+    gap = F.col("ano_next") - F.col(YEAR)
+    return panel_with_next.groupBy(YEAR).agg(
+        F.count("*").alias("alunos"),
+        F.count_if(gap == 1).alias("no_ano_seguinte"),
+        F.count_if(gap > 1).alias("apos_intervalo"),
+        F.count_if(gap.isNull()).alias("sem_retorno"),
+        percent(F.count_if(gap == 1), F.count("*")).alias("pct_retencao"),
+    )
+
+
 def risk_rate(labelled: DataFrame) -> DataFrame:
     """Rows, students, class balance and observed risk, per year and overall."""
     safe, at_risk = (F.count_if(F.col(LABEL) == label) for label in (0, 1))

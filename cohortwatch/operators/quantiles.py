@@ -82,8 +82,7 @@ def with_rank_buckets(
     values = complete_cases(melt(rows, columns, keep=tie_break), ["valor"])
     sizes = values.groupBy("indicador").agg(F.count("*"), F.count_distinct("valor")).collect()
     last_ranks = {name: _last_ranks(size, min(buckets, distinct)) for name, size, distinct in sizes}
-    row_count = sum(size for _, size, _ in sizes)
-    cuts = keys_at_ranks(values, "indicador", ["valor", *tie_break], last_ranks, row_count)
+    cuts = keys_at_ranks(values, "indicador", ["valor", *tie_break], last_ranks, [size for _, size, _ in sizes])
 
     def bucket(name: str) -> Column:
         key = F.struct(F.col(name).alias("valor"), *tie_break)

@@ -6,7 +6,7 @@ of the slices before it. A sample places the cuts, so it affects the balance but
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -17,7 +17,9 @@ from pyspark.sql.types import ArrayType
 from cohortwatch.functions.literals import constant
 from cohortwatch.operators.joins import broadcast_if_small
 
-ROWS_PER_SLICE = 50_000
+# Groups up to this size are sorted faster by one task each than they can be sliced.
+MAX_UNSLICED_ROWS = 250_000
+ROWS_PER_SLICE = 25_000
 MAX_SLICES = 2**14
 SAMPLES_PER_SLICE = 16
 
@@ -50,24 +52,24 @@ def running_totals(
     order: Sequence[str],
     amounts: Sequence[str],
     keep: Column | None = None,
-    row_count: int | None = None,
+    group_sizes: Collection[int] | None = None,
 ) -> DataFrame:
-    """For each amount add ``<amount>_before``, its sum over the group's earlier rows, and ``<amount>_total``.
+    """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_total``.
 
     ``order`` sorts ascending and must be unique within a group. ``rows`` is read several times, so pass
-    a stored or checkpointed table, and its ``row_count`` if that is known.
+    a stored or checkpointed table, and the ``group_sizes`` if they are known.
 
     ``keep`` filters on the group, the amounts and the added columns. It is first applied to whole
     slices as if each were one row, so slices without a wanted row are never shuffled. It must therefore
     hold for a run of rows whenever it holds for one of them.
     """
     keep = F.lit(True) if keep is None else keep
-    row_count = rows.count() if row_count is None else row_count
-    if row_count <= ROWS_PER_SLICE:
+    group_sizes = [rows.count()] if group_sizes is None else group_sizes
+    if max(group_sizes, default=0) <= MAX_UNSLICED_ROWS:
         return _accumulate(rows, by, order, amounts).where(keep)
 
     cell = [*by, "_slice"]
-    sliced = _with_slice(rows, [*by, *order], row_count)
+    sliced = _with_slice(rows, [*by, *order], sum(group_sizes))
     slice_sums = sliced.groupBy(*cell).agg(*[F.sum(amount).alias(amount) for amount in amounts])
     offsets = _accumulate(slice_sums, by, ["_slice"], amounts).where(keep).drop(*amounts)
     offsets = broadcast_if_small(offsets.withColumnsRenamed({name: f"_of_{name}" for name in cell}))
@@ -92,16 +94,17 @@ def covers(amount: str, positions: Sequence[Column | int]) -> Column:
 
 
 def keys_at_ranks(
-    rows: DataFrame, by: str, order: Sequence[str], ranks: Mapping[Any, Sequence[int]], row_count: int
+    rows: DataFrame, by: str, order: Sequence[str], ranks: Mapping[Any, Sequence[int]], sizes: Collection[int]
 ) -> dict[tuple[Any, int], Column]:
     """The sort key found at a few ranks (from 1) of each group, as struct constants by group and rank.
 
     Comparing rows with these keys cuts a table at exact ranks without sorting or shuffling it.
+    ``sizes`` are the groups' row counts.
     """
     wanted = [(F.col(by) == group) & covers("_row", [rank - 1 for rank in ranks[group]]) for group in ranks]
     keep = reduce(Column.__or__, wanted, F.lit(False))
     counted = rows.select(by, *order, F.lit(1).alias("_row"))
-    found = running_totals(counted, [by], order, ["_row"], keep, row_count)
+    found = running_totals(counted, [by], order, ["_row"], keep, sizes)
     found = found.select(by, "_row_before", F.struct(*order).alias("key"))
     key_type = found.schema["key"].dataType
     return {(group, before + 1): constant(key.asDict(), key_type) for group, before, key in found.collect()}

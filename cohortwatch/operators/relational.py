@@ -7,14 +7,14 @@ id and year ("tallies") before they meet the student table, so a hot id joins as
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.parsing import parse_date, parse_number, parse_whole_number
-from cohortwatch.functions.stats import percent, sum_or_zero
+from cohortwatch.functions.stats import sum_or_zero
 from cohortwatch.functions.text import strip, student_key
 from cohortwatch.operators.joins import lookup_join
-from cohortwatch.operators.reshape import complete_cases, stack
+from cohortwatch.operators.reshape import complete_cases, stack, with_share
 from cohortwatch.schema import KEY, STUDENT, YEAR
 
 Exports = Mapping[str, DataFrame]
@@ -178,12 +178,8 @@ def loss_audit(exports: Exports) -> DataFrame:
         .when(F.col("dated"), "used")
         .otherwise("no_year")
     )
-    return (
-        counts.join(known, "id_aluno", "left")
-        .groupBy("table_name", outcome.alias("outcome"))
-        .agg(F.sum("count").alias("linhas"))
-        .withColumn("percentual", percent("linhas", F.sum("linhas").over(Window.partitionBy("table_name"))))
-    )
+    outcomes = counts.join(known, "id_aluno", "left").groupBy("table_name", outcome.alias("outcome"))
+    return with_share(outcomes.agg(F.sum("count").alias("linhas")), "linhas", ["table_name"])
 
 
 def _attendance(exports: Exports) -> DataFrame:

@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from cohortwatch.functions.literals import small_table
+from cohortwatch.functions.stats import percent
 from cohortwatch.schema import ANALYSIS_YEARS, TEXT, YEAR, struct_of
 
 
@@ -61,3 +62,8 @@ def by_year_and_total(rows: DataFrame, *measures: Column) -> DataFrame:
     """Aggregate per year and overall. ``periodo`` is the year or ``total``, which is always present."""
     yearly = rows.groupBy(F.col(YEAR).cast("string").alias("periodo")).agg(*measures)
     return yearly.unionByName(rows.agg(*measures).withColumn("periodo", F.lit("total")))
+
+
+def with_share(counts: DataFrame, count: str, within: Sequence[str]) -> DataFrame:
+    """Add ``percentual``: each aggregated row's ``count`` as a percentage of its group's total."""
+    return counts.withColumn("percentual", percent(count, F.sum(count).over(Window.partitionBy(*within))))

@@ -35,17 +35,9 @@ def with_threshold(scored: DataFrame, threshold: float) -> DataFrame:
 
 
 def with_status(scored: DataFrame, threshold: float | None = None) -> DataFrame:
-    """``with_threshold`` plus a status and a suggested action.
-
-    Without ``threshold``, the table's own applies, and flags already stored in it are kept.
-    """
-    keeps_flags = threshold is None and FLAG in scored.columns
+    """``with_threshold`` plus a status and a suggested action. By default the stored threshold applies."""
     threshold = stored_threshold(scored) if threshold is None else threshold
-    if keeps_flags:
-        flagged = with_threshold(scored.withColumnRenamed(FLAG, "_stored"), threshold)
-        flagged = flagged.withColumn(FLAG, F.coalesce("_stored", FLAG)).drop("_stored")
-    else:
-        flagged = with_threshold(scored, threshold)
+    flagged = with_threshold(scored, threshold)
     urgent = max(HIGH_PRIORITY_SCORE, threshold + HIGH_PRIORITY_MARGIN)
     status = (
         F.when(F.col(SCORE) >= urgent, wording.HIGH_PRIORITY)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.operators import metrics
+from cohortwatch.operators import metrics, triage
 from cohortwatch.schema import YEAR
 from cohortwatch.sources.inputs import read_scored
 
@@ -28,6 +28,17 @@ def approx_ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.estimated_auc(predictions, [metrics.MODEL, YEAR])
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a score can be read as a chance: class balancing pushes scores above the risk later observed."""
+    return metrics.calibration(metrics.predictions_of(read_scored(spark, data_dir)))
+
+
+def flag_quality_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the stored threshold misses more students at risk in some tiers or levels than in others."""
+    scored = read_scored(spark, data_dir)
+    return metrics.confusion_by_group(scored, ["pedra", "fase_analitica"], triage.stored_threshold(scored))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed against needlessly flagged students at each of five candidate thresholds."""
     return metrics.threshold_sweep(read_scored(spark, data_dir))

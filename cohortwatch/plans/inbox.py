@@ -11,6 +11,7 @@ from cohortwatch.operators.reshape import stack
 from cohortwatch.runtime import checkpoint, run_together
 from cohortwatch.schema import KEY, PANEL_COLUMNS, YEAR
 from cohortwatch.sources import files, inbox
+from cohortwatch.sources.folders import read_inbox_folder
 from cohortwatch.sources.inputs import read_input
 from cohortwatch.sources.layers import Layers
 from cohortwatch.sources.store import Table
@@ -50,10 +51,15 @@ def ingest_inbox_to_silver(spark: SparkSession, data_dir: str, out_dir: str | No
     return ingest_files(_inbox(spark, data_dir), Layers(spark, out_dir))
 
 
+def ingest_folder_to_silver(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The same run for plain files under ``<site>/workbook``, ``<site>/legacy`` and ``<site>/export``."""
+    return ingest_files(read_inbox_folder(spark, folder), Layers(spark, out_dir))
+
+
 def ingest_files(sent_files: DataFrame, layers: Layers) -> DataFrame:
-    """Decode, reconcile, enrich and validate files into ``enriched_silver`` and ``file_quarantine``.
+    """Decode, reconcile, enrich and validate files into the silver and quarantine layers.
 
-    Unlike the silver layer, the result keeps each row's source and its relational features.
+    Here silver also keeps each row's source and features, and a reject names its file, tab and row.
     """
     spark = layers.spark
     workbooks, legacy, exports = run_together(
@@ -69,8 +75,8 @@ def ingest_files(sent_files: DataFrame, layers: Layers) -> DataFrame:
     valid = validate.valid_rows(enriched, extra=["source_system", *relational.RELATIONAL_FEATURES])
     silver, *_ = run_together(
         spark,
-        lambda: Table(spark, layers.path("enriched_silver"), valid.schema, [YEAR]).replace(valid),
-        lambda: Table(spark, layers.path("file_quarantine")).replace(validate.rejected_rows(enriched, origin)),
+        lambda: Table(spark, layers.silver.path, valid.schema, [YEAR]).replace(valid),
+        lambda: Table(spark, layers.quarantine.path).replace(validate.rejected_rows(enriched, origin)),
         lambda: _report(stack([workbooks.refused, legacy.refused, exports.refused]), layers),
     )
     return silver

@@ -37,6 +37,11 @@ def sheet_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonize.header_audit(read_input(spark, data_dir, "sheet_rows"))
 
 
+def unreadable_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many typed numbers each year and column silently loses, and how many of them to a decimal comma."""
+    return harmonize.unreadable_numbers(read_input(spark, data_dir, "sheet_rows"))
+
+
 def normalize_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three canonical rows per student (2020 to 2022) from the wide legacy base; the last line wins."""
     return keep_last(_legacy_records(spark, data_dir), KEY, ["line_no"]).select(*PANEL_COLUMNS)
@@ -47,6 +52,12 @@ def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciled_rows(spark, data_dir).drop("row_index")
 
 
+def source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sheets and legacy base overlap: per column, how often they agree, differ, or a value is lost."""
+    sheets = keep_last(harmonize.sheet_records(read_input(spark, data_dir, "sheet_rows")), KEY, ["row_id"])
+    return harmonize.source_conflicts(sheets, normalize_legacy(spark, data_dir))
+
+
 def lineage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each year each source supplies, and how many of them are valid."""
     return validate.lineage_counts(reconciled_rows(spark, data_dir))

@@ -35,7 +35,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both cohorts scored by the logistic baseline, fitted on all labelled rows. Convergence is logged."""
     panel = read_panel(spark, data_dir)
     rows = checkpoint(dataset.both_cohorts(panel, labels.gold_rows(panel)))
-    return models.fit_logistic(complete_cases(rows, [LABEL])).score(rows).select(*KEY, LABEL, SCORE)
+    return models.fit_baseline(complete_cases(rows, [LABEL])).score(rows).select(*KEY, LABEL, SCORE)
 
 
 def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +117,11 @@ def _evaluate(labelled: DataFrame, layers: Layers, settings: models.ForestSettin
 
 def _score_holdout(
     split: DataFrame, settings: models.ForestSettings = models.RISK_FOREST
-) -> tuple[DataFrame, models.RiskModel]:
+) -> tuple[DataFrame, models.Forest]:
     """Fit both models on the training side. Returns the test side with both scores, and the forest."""
     training = _side(split, TRAIN)
     # One after the other: the baseline's many short passes would each wait behind a long one of the forest.
-    baseline, forest = models.fit_logistic(training), models.fit_forest(training, settings=settings)
+    baseline, forest = models.fit_baseline(training), models.fit_forest(training, settings=settings)
     with_baseline = checkpoint(baseline.score(_side(split, TEST), output=metrics.BASELINE_SCORE))
     return checkpoint(forest.score(with_baseline).select(LABEL, *metrics.SCORE_COLUMNS.values())), forest
 
@@ -137,7 +137,7 @@ def _comparison(split: DataFrame, held_out: DataFrame) -> DataFrame:
     )
 
 
-def _top_inputs(forest: models.RiskModel) -> DataFrame:
+def _top_inputs(forest: models.Forest) -> DataFrame:
     ranked = top(forest.importances(), [F.desc("importancia"), "feature"], TOP_INPUTS)
     return ranked.select("posicao", "feature", "importancia")
 

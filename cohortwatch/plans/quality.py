@@ -44,6 +44,16 @@ def risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.risk_rate(in_years(labels.labelled_rows(read_panel(spark, data_dir)), TRAINING_YEARS))
 
 
+def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the risk label is made of: how often each combination of its three signs occurs per year."""
+    return labels.risk_reasons(read_panel(spark, data_dir))
+
+
+def student_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who comes back after each year. Leavers never get a label, so the models learn nothing about them."""
+    return profile.retention(labels.with_next_observation(read_panel(spark, data_dir)))
+
+
 def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every indicator per year and overall, from a single pass."""
     return sketches.yearly_quartiles(read_panel(spark, data_dir), [*INDICATORS, "defasagem"])

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.errors import InputError, require_columns
-from cohortwatch.functions.literals import small_table
-from cohortwatch.ml import dataset, models
+from cohortwatch.ml import dataset
+from cohortwatch.ml.explainer import Explainer, require_triage_columns
 from cohortwatch.operators import explain, labels, triage
 from cohortwatch.operators.ranking import top
 from cohortwatch.operators.reshape import conform
-from cohortwatch.runtime import checkpoint
-from cohortwatch.schema import FLAG, KEY, LABEL, NUMBER, NUMERIC_FEATURES, SCORE, SCORED, TEXT, THRESHOLD, struct_of
+from cohortwatch.runtime import checkpoint, run_together
+from cohortwatch.schema import FLAG, KEY, LABEL, NUMERIC_FEATURES, SCORE, SCORED, STUDENT, THRESHOLD
 from cohortwatch.sources.inputs import read_input, read_panel, read_scored, stored_columns
 from cohortwatch.sources.layers import Layers
 
@@ -66,11 +65,8 @@ def factor_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explanation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each numeric feature weighs in explanations, as learned by a forest from the outcomes."""
-    explainer = _fit_explainer(read_scored(spark, data_dir, required=[LABEL]))
-    medians = explainer.preparation.imputer.medians if explainer else {}
-    rows = [(name, medians.get(name), weight) for name, weight in _importances(explainer).items()]
-    table = small_table(spark, rows, struct_of(feature=TEXT, median=NUMBER, importance=NUMBER))
-    return top(table, [F.desc("importance"), "feature"], len(rows))
+    weights = Explainer.fit(read_scored(spark, data_dir, required=[LABEL])).to_table(spark)
+    return top(weights, [F.desc("importance"), "feature"], len(NUMERIC_FEATURES))
 
 
 def score_unscored_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,16 +75,22 @@ def score_unscored_gold(spark: SparkSession, data_dir: str, out_dir: str | None
     If ``out_dir`` does hold a scored layer, its scores are used instead and nothing is fitted.
     """
     stored = Layers(spark, out_dir).scored
-    rows = stored.read() if stored.exists() else checkpoint(labels.gold_rows(read_panel(spark, data_dir)))
-    triaged = triage.with_status(ensure_scores(rows.withColumn("usado_no_treino", dataset.training_slice(rows))))
-    return triaged.select(*KEY, LABEL, "usado_no_treino", SCORE, FLAG, "situacao")
+    if stored.exists():
+        scored = stored.read()
+    else:
+        gold = labels.gold_rows(read_panel(spark, data_dir))
+        gold = checkpoint(gold.select(STUDENT, *NUMERIC_FEATURES, LABEL))
+        scored = Explainer.fit(gold).ensure_scores(gold)
+    used = dataset.training_slice(scored).alias("usado_no_treino")
+    return triage.with_status(scored).select(*KEY, LABEL, used, SCORE, FLAG, "situacao")
 
 
 def triage_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole triage run on the table ``scored_students``. Returns the board as stored."""
     present = stored_columns(spark, data_dir, "scored_students")
     scored = read_scored(spark, data_dir)
-    return build_board(scored.select(*[name for name in scored.columns if name in present]), Layers(spark, out_dir))
+    absent = [name for name in scored.columns if name not in present]
+    return build_board(scored.drop(*absent), Layers(spark, out_dir))
 
 
 def build_board(rows: DataFrame, layers: Layers) -> DataFrame:
@@ -97,11 +99,12 @@ def build_board(rows: DataFrame, layers: Layers) -> DataFrame:
     Also writes the yearly key figures, the priority lists, and each student's factors and cards.
     A table without outcomes gets no explanations.
     """
-    _require_triage_columns(rows)
-    complete = conform(rows, {field.name: field.dataType for field in SCORED})
-    explainer = _fit_explainer(complete)
-    triaged = triage.with_status(complete if SCORE in rows.columns else _scored_by(explainer, complete))
-    factors = explain.factors_from(_statistics(complete), _importances(explainer))
+    require_triage_columns(rows)
+    types = {field.name: field.dataType for field in SCORED if field.name != SCORE or SCORE in rows.columns}
+    rows = conform(rows, types)
+    explainer, statistics = run_together(layers.spark, lambda: Explainer.fit(rows), lambda: _statistics(rows))
+    triaged = triage.with_status(explainer.ensure_scores(rows))
+    factors = explain.factors_from(statistics, explainer.importances())
     board = triaged.select(
         *KEY,
         triage.student_label(),
@@ -124,36 +127,6 @@ def build_board(rows: DataFrame, layers: Layers) -> DataFrame:
     return reports["triage_board"]
 
 
-def ensure_scores(rows: DataFrame) -> DataFrame:
-    """``rows`` if they have a score; otherwise scored by a numeric-only forest fitted on their labels."""
-    _require_triage_columns(rows)
-    return rows if SCORE in rows.columns else _scored_by(_fit_explainer(rows), rows)
-
-
-def _require_triage_columns(rows: DataFrame) -> None:
-    require_columns(rows.columns, KEY, "the table to triage")
-    if SCORE not in rows.columns and LABEL not in rows.columns:
-        raise InputError(f"the table to triage needs a score ({SCORE}) or a label to learn one from ({LABEL})")
-
-
-def _fit_explainer(rows: DataFrame) -> models.RiskModel | None:
-    """A forest on the numeric features of the training slice, or None if no row has a label."""
-    training = rows.where(dataset.training_slice(rows))
-    features = [name for name in NUMERIC_FEATURES if name in rows.columns]
-    return None if training.isEmpty() else models.fit_forest(training, features, categorical=[])
-
-
-def _scored_by(explainer: models.RiskModel | None, rows: DataFrame) -> DataFrame:
-    if explainer is None:
-        raise InputError("the table to triage has no score, and no labelled row to learn one from")
-    return checkpoint(explainer.score(rows))
-
-
-def _importances(explainer: models.RiskModel | None) -> dict[str, float]:
-    learned = dict(explainer.importances().collect()) if explainer else {}
-    return {name: learned.get(name, 0.0) for name in NUMERIC_FEATURES}
-
-
 def _statistics(scored: DataFrame) -> DataFrame:
     return explain.group_statistics(scored.where(dataset.training_slice(scored)))
 

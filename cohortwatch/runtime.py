@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
-MAX_CONCURRENT_ACTIONS = 6
+MAX_CONCURRENT_ACTIONS = 8
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -59,14 +59,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a freshly read table before costly per-row work.
-
-    A table that already has enough partitions is not shuffled.
-    """
+    """Deal a stored table or a stream evenly over all cores, for work that costs far more than a shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
+    return rows.repartition(cores if rows.isStreaming else max(cores, rows.rdd.getNumPartitions()))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

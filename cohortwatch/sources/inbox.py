@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from cohortwatch.functions.text import fold_header
 from cohortwatch.layouts import EXPORT_COLUMNS
@@ -116,11 +117,11 @@ def camel_case(name: str) -> str:
 
 
 def _export_table(records: DataFrame, table: str) -> DataFrame:
-    def field(name: str) -> Column:
-        return harmonize.cell_under(camel_case(name), "headers")
+    def column(field: StructField) -> Column:
+        position = F.array_position("headers", camel_case(field.name)).cast("int") - 1
+        return F.get("cells", position).try_cast(field.dataType).alias(field.name)
 
-    own = records.where(F.col("table_name") == camel_case(table))
-    return own.select(*[field(c.name).try_cast(c.dataType).alias(c.name) for c in SCHEMAS[table]])
+    return records.where(F.col("table_name") == camel_case(table)).select(*map(column, SCHEMAS[table]))
 
 
 def _of_kind(inbox: DataFrame, kind: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The delivered tables, each stored as ``<folder>/<name>.parquet`` and read with a declared schema."""
+"""The input tables, each stored as ``<folder>/<name>.parquet`` and read with a declared schema."""
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, TimestampType
 from cohortwatch.errors import InputError, require_columns
 from cohortwatch.layouts import EXPORT_COLUMNS, LEGACY_COLUMNS
 from cohortwatch.schema import INT, LONG, NUMBER, NUMERIC_FEATURES, PANEL, PANEL_TYPES, TEXT, struct_of
+from cohortwatch.sources.store import Table, path_exists
 
 SCHEMAS = {
     "sheet_rows": struct_of(
@@ -46,10 +47,16 @@ SCHEMAS = {
     ),
 }
 
+# One job's output folder can be the next job's input folder: these layers stand in for input tables.
+STAND_INS = {"student_years": "silver", "scored_students": "scored"}
 
-def input_path(data_dir: str, name: str) -> str:
-    """Where table ``name`` lies: a Parquet file, or a folder of them."""
-    return f"{data_dir}/{name}.parquet"
+
+def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where table ``name`` lies: a Parquet file, a folder of them, or else the layer that stands in for it."""
+    path = f"{data_dir}/{name}.parquet"
+    if name in STAND_INS and not path_exists(spark, path):
+        return next(iter(Table(spark, f"{data_dir}/{STAND_INS[name]}").locations()), path)
+    return path
 
 
 @contextmanager
@@ -65,7 +72,7 @@ def _naming_absent_table(data_dir: str, name: str) -> Iterator[None]:
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The columns that the table's files really have."""
     with _naming_absent_table(data_dir, name):
-        return spark.read.parquet(input_path(data_dir, name)).columns
+        return spark.read.parquet(input_path(spark, data_dir, name)).columns
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
@@ -73,7 +80,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str, required: Sequence
     if required:
         require_columns(stored_columns(spark, data_dir, name), required, f"table {name}")
     with _naming_absent_table(data_dir, name):
-        return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+        rows = spark.read.schema(SCHEMAS[name]).parquet(input_path(spark, data_dir, name))
+    # A partition column comes back last, wherever it was declared.
+    return rows if rows.columns == SCHEMAS[name].names else rows.select(*SCHEMAS[name].names)
 
 
 def read_panel(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +91,7 @@ def read_panel(spark: SparkSession, data_dir: str, required: Sequence[str] = ())
 
 
 def read_scored(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:
-    """The scored table: one row per student and year with features, risk scores and, if known, the outcome."""
+    """The scored table: features, risk scores and any known outcome per student and year."""
     return read_input(spark, data_dir, "scored_students", required)
 
 

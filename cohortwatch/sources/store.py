@@ -13,10 +13,11 @@ A table has one writer at a time. Nothing is ever deleted; ``superseded`` lists
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -35,6 +36,7 @@ _FORMAT_OPTIONS = {
     "csv": {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": True,
         "ignoreLeadingWhiteSpace": False,
@@ -43,6 +45,24 @@ _FORMAT_OPTIONS = {
 }
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark can read."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark reports it: absolute, and with its scheme."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for ``path``."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 class Version(NamedTuple):
     """One write to a table."""
 
@@ -71,7 +91,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live())
+        return any(self._finished())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned DataFrame."""
@@ -93,7 +113,8 @@ class Table:
 
     def holds_batch(self, batch_id: int | None) -> bool:
         """Whether this stream batch is already stored. Writes skip such a batch, so replays are harmless."""
-        return batch_id is not None and any(version.batch_id == batch_id for version in self._live())
+        stored = (version.batch_id for version in self._finished() if version.batch_id is not None)
+        return batch_id is not None and batch_id <= next(stored, -1)
 
     def is_newer_than(self, source: "Table") -> bool:
         """Whether this table was finished after the table that it is derived from."""
@@ -120,10 +141,13 @@ class Table:
         log.info("wrote %s", folder)
 
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        return reduce(DataFrame.unionByName, [self._scan(version) for version in versions])
+        if self.partition_by:
+            return reduce(DataFrame.unionByName, map(self._scan, versions))
+        return self._scan(*versions)
 
-    def _scan(self, version: Version) -> DataFrame:
-        rows = self.spark.read.load(version.path, self.file_format, self.schema, **self._options())
+    def _scan(self, *versions: Version) -> DataFrame:
+        paths = [version.path for version in versions]
+        rows = self.spark.read.load(paths, self.file_format, self.schema, **self._options())
         return rows.select(*self.schema.names) if self.schema else rows
 
     def _options(self) -> dict[str, object]:
@@ -132,16 +156,20 @@ class Table:
     def _live(self) -> list[Version]:
         """The newest finished full version and the finished changes since."""
         live = []
-        for version in reversed(self._versions()):
-            file_system, marker = self._locate(f"{version.path}/_SUCCESS")
-            if file_system.exists(marker):
-                live.insert(0, version)
-                if version.is_full:
-                    break
+        for version in self._finished():
+            live.insert(0, version)
+            if version.is_full:
+                break
         return live
 
+    def _finished(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
+        for version in reversed(self._versions()):
+            if path_exists(self.spark, f"{version.path}/_SUCCESS"):
+                yield version
+
     def _versions(self) -> list[Version]:
-        file_system, folder = self._locate(self.path)
+        file_system, folder = _locate(self.spark, self.path)
         entries = file_system.listStatus(folder) if file_system.exists(folder) else []
         names = filter(None, (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
         return sorted(
@@ -150,14 +178,9 @@ class Table:
         )
 
     def _finished_at(self) -> int:
-        file_system, marker = self._locate(f"{self._live()[-1].path}/_SUCCESS")
+        file_system, marker = _locate(self.spark, f"{next(self._finished()).path}/_SUCCESS")
         return file_system.getFileStatus(marker).getModificationTime()
 
-    def _locate(self, path: str):
-        """The Hadoop file system and path object for ``path``, so that any storage Spark reads will do."""
-        located = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
-
 
 class KeyedTable(Table):
     """A stored table with one current row per key, changed by upserts.

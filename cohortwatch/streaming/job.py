@@ -63,7 +63,7 @@ class StreamJob(ABC):
         few of them is first copied into more.
         """
         rows = read_input(self.spark, data_dir, self.source)
-        landing_dir, files = input_path(data_dir, self.source), len(rows.inputFiles())
+        landing_dir, files = input_path(self.spark, data_dir, self.source), len(rows.inputFiles())
         if files < batches:
             copy = Table(self.spark, self.layers.path(f"backfill/{self.source}"), rows.schema)
             if not copy.exists():

@@ -127,10 +127,10 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     layers = Layers(spark, out_dir)
     path = layers.path("model")
-    if not models.RiskModel.is_saved(spark, path):
+    if not models.Forest.is_saved(spark, path):
         training = checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
         models.fit_forest(training).save(spark, path)
-    return ModelScoring(spark, models.RiskModel.load(spark, path), layers.root).backfill(data_dir)
+    return ModelScoring(spark, models.Forest.load(spark, path), layers.root).backfill(data_dir)
 
 
 @contextmanager

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from cohortwatch.operators import harmonize, relational, validate
-from cohortwatch.runtime import run_together, stage
+from cohortwatch.operators.joins import broadcast_if_small
+from cohortwatch.runtime import checkpoint, run_together, stage
 from cohortwatch.schema import INT, KEY, LONG, TEXT, struct_of
 from cohortwatch.sources.inputs import read_input
 from cohortwatch.sources.store import KeyedTable
@@ -16,13 +17,14 @@ _ATTENDANCE = struct_of(ra=TEXT, ano_referencia=INT, **dict.fromkeys(relational.
 
 
 def add_to_counts(table: KeyedTable, counts: DataFrame, batch_id: int) -> None:
-    """Add a batch's counts to the stored ones, and upsert the keys that it touched."""
-    amounts = [name for name in counts.columns if name not in table.key]
-    counts = counts.withColumn("_touched", F.lit(True))
+    """Add a batch's counts to the stored ones. Only the keys that it touches are shuffled and rewritten."""
+    sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.key]
+    totals = counts.groupBy(*table.key).agg(*sums)
     if table.exists():
-        counts = counts.unionByName(table.read(), allowMissingColumns=True)
-    sums = [F.sum(name).alias(name) for name in amounts]
-    table.upsert(counts.groupBy(*table.key).agg(*sums, F.max("_touched").alias("_touched")).where("_touched"), batch_id)
+        arrived = checkpoint(totals)
+        earlier = table.read().join(broadcast_if_small(arrived.select(*table.key)), table.key, "left_semi")
+        totals = arrived.unionByName(earlier).groupBy(*table.key).agg(*sums)
+    table.upsert(totals, batch_id)
 
 
 class DeliveryQuality(StreamJob):
