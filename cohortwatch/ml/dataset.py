@@ -1,6 +1,5 @@
 """Which rows a model learns from, and how much each of them counts."""
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.errors import require_columns
+from cohortwatch.functions.literals import small_table
 from cohortwatch.operators.phases import with_phase_parts
 from cohortwatch.operators.ranking import keys_at_ranks
 from cohortwatch.operators.reshape import conform, in_years, stack
@@ -26,10 +26,9 @@ from cohortwatch.schema import (
     TEXT,
     TRAINING_YEARS,
     YEAR,
+    struct_of,
 )
 
-log = logging.getLogger(__name__)
-
 SEED = 42
 SIDE, TRAIN, TEST = "amostra", "treino", "teste"
 TEST_SHARE = 0.25
@@ -37,14 +36,14 @@ TEST_SHARE = 0.25
 _MODEL_COLUMNS = {STUDENT: TEXT, "nome": TEXT, **FEATURE_TYPES, LABEL: INT}
 
 
-def look_ahead_columns(gold: DataFrame) -> list[str]:
+def look_ahead_columns(gold: DataFrame) -> DataFrame:
     """The columns of ``gold`` that were computed from the next observation and would leak the label."""
-    return [name for name in LOOK_AHEAD if name in gold.columns]
+    found = [[name] for name in LOOK_AHEAD if name in gold.columns]
+    return small_table(gold.sparkSession, found, struct_of(coluna=TEXT)).coalesce(1)
 
 
 def labelled_cohort(gold: DataFrame) -> DataFrame:
     """The gold rows of the training years, cut down to key, name, features and label."""
-    log.info("look-ahead columns left out of the features: %s", ", ".join(look_ahead_columns(gold)))
     rows = in_years(gold, TRAINING_YEARS).where(F.isnotnull(LABEL))
     return conform(with_phase_parts(rows), _MODEL_COLUMNS).withColumn(COHORT, F.lit(LABELLED_COHORT))
 
@@ -111,7 +110,7 @@ def split_summary(split: DataFrame) -> DataFrame:
 
 
 def _test_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, int]:
-    """Share out the test rows by class size; the classes with the largest remainders round up."""
+    """Share out the test rows by class size; those left over go to the largest remainders."""
     total = sum(counts.values())
     wanted = math.ceil(total * test_share)
     quotas = {label: count * wanted // total for label, count in counts.items()}

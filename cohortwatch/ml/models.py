@@ -11,11 +11,16 @@ from typing import Any, Self
 
 import numpy as np
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import small_table
@@ -68,9 +73,16 @@ class ForestSettings:
         processor's cache, which those of hundreds of trees do not.
         """
         count, seeds = math.ceil(self.trees / self.trees_per_part), random.Random(self.seed)
-        shape = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_rows_per_leaf, "maxBins": self.bins}
-        sizes = [len(range(first, self.trees, count)) for first in range(count)]
-        return [{"numTrees": size, "seed": seeds.getrandbits(31), **shape} for size in sizes]
+        return [
+            {
+                "numTrees": len(range(part, self.trees, count)),
+                "maxDepth": self.max_depth,
+                "minInstancesPerNode": self.min_rows_per_leaf,
+                "maxBins": self.bins,
+                "seed": seeds.getrandbits(31),
+            }
+            for part in range(count)
+        ]
 
 
 RISK_FOREST = ForestSettings()
@@ -111,6 +123,11 @@ class Baseline(RiskModel):
         """Whether the solver reached the minimum before its limit of steps."""
         return self.iterations < self.parts[0].getMaxIter()
 
+    def fit_summary(self, spark: SparkSession) -> DataFrame:
+        """Both facts as a one-row table."""
+        schema = struct_of(converged=BooleanType(), iterations=INT)
+        return small_table(spark, [(self.converged, self.iterations)], schema)
+
 
 class Forest(RiskModel):
     """A random forest. Every tree of every part has one vote."""
@@ -126,11 +143,12 @@ class Forest(RiskModel):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest and its preparation. They replace an earlier one only once all is written."""
-        folder = f"fit-{uuid.uuid4().hex}"
-        saves = [partial(part.save, f"{path}/{folder}/trees-{index}") for index, part in enumerate(self.parts)]
-        run_together(spark, partial(self.preparation.save, spark, f"{path}/{folder}"), *saves)
+        name = f"fit-{uuid.uuid4().hex}"
+        folder = f"{path}/{name}"
+        saves = [partial(part.save, f"{folder}/trees-{index}") for index, part in enumerate(self.parts)]
+        run_together(spark, partial(self.preparation.save, spark, folder), *saves)
         manifest = _manifest(spark, path)
-        manifest.replace(small_table(spark, [(folder, len(self.parts))], manifest.schema))
+        manifest.replace(small_table(spark, [(name, len(self.parts))], manifest.schema))
 
     @classmethod
     def is_saved(cls, spark: SparkSession, path: str) -> bool:
@@ -140,9 +158,10 @@ class Forest(RiskModel):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the risk forest that ``save`` stored."""
-        folder, count = _manifest(spark, path).read().first()
-        loads = [partial(RandomForestClassificationModel.load, f"{path}/{folder}/trees-{i}") for i in range(count)]
-        preparation, *parts = run_together(spark, partial(Preparation.load, spark, f"{path}/{folder}"), *loads)
+        name, count = _manifest(spark, path).read().first()
+        folder, load_trees = f"{path}/{name}", RandomForestClassificationModel.load
+        loads = [partial(load_trees, f"{folder}/trees-{index}") for index in range(count)]
+        preparation, *parts = run_together(spark, partial(Preparation.load, spark, folder), *loads)
         return cls(preparation, parts)
 
     def _weights(self) -> list[int]:
@@ -191,7 +210,8 @@ def fit_baseline(
         **_INPUTS,
         **_OUTPUTS,
     )
-    baseline = Baseline(preparation, [solver.fit(_examples(preparation, _weighted(training, counts), row_count))])
+    examples = _examples(preparation, _weighted(training, counts), row_count)
+    baseline = Baseline(preparation, [solver.fit(examples)])
     if baseline.converged:
         log.info("the logistic baseline converged after %d iterations", baseline.iterations)
     else:
@@ -207,7 +227,9 @@ def regression_importances(
     preparation = Preparation.fit(training, numeric, [])
     shares = dict.fromkeys(numeric, 0.0)
     if preparation.encoder.width:
-        forests = [RandomForestRegressor(featureSubsetStrategy="all", **p, **_INPUTS) for p in settings.parts()]
+        forests = [
+            RandomForestRegressor(featureSubsetStrategy="all", **part, **_INPUTS) for part in settings.parts()
+        ]
         parts = _fit_together(forests, _examples(preparation, training, training.count()))
         shares.update(Forest(preparation, parts).importances().collect())
     return small_table(rows.sparkSession, shares.items(), struct_of(feature=TEXT, importancia=NUMBER))
@@ -233,7 +255,8 @@ def _examples(preparation: Preparation, training: DataFrame, row_count: int) ->
 
 
 def _fit_together(estimators: Sequence[Estimator], examples: DataFrame) -> list[Model]:
-    return run_together(examples.sparkSession, *[partial(estimator.fit, examples) for estimator in estimators])
+    fits = [partial(estimator.fit, examples) for estimator in estimators]
+    return run_together(examples.sparkSession, *fits)
 
 
 def _manifest(spark: SparkSession, path: str) -> Table:

@@ -241,5 +241,6 @@ def _modes(rows: DataFrame, categorical: Sequence[str]) -> dict[str, str]:
     if not categorical:
         return {}
     counts = _categories(rows, categorical).groupBy("feature", "value").count()
-    found = dict(counts.groupBy("feature").agg(F.min_by("value", F.struct(-F.col("count"), "value"))).collect())
+    most_frequent = F.min_by("value", F.struct(-F.col("count"), "value"))
+    found = dict(counts.groupBy("feature").agg(most_frequent).collect())
     return {name: found[name] for name in categorical if name in found}

@@ -87,7 +87,9 @@ def group_statistics(training: DataFrame, features: Sequence[str] = NUMERIC_FEAT
     )
 
 
-def factors_from(statistics: DataFrame, importances: Mapping[str, float] = DEFAULT_IMPORTANCES) -> list[Factor]:
+def factors_from(
+    statistics: DataFrame, importances: Mapping[str, float] = DEFAULT_IMPORTANCES
+) -> list[Factor]:
     """The features that can explain a score, by name: those with a median and an importance."""
     return sorted(
         Factor(row.feature, row.median, row.std, importances[row.feature])

@@ -58,6 +58,7 @@ def binary_metrics(predictions: DataFrame, threshold: float = DEFAULT_CUTOFF) ->
         _curve_points(predictions)
         .groupBy(MODEL)
         .agg(
+            F.lit(threshold).alias("threshold"),
             sum_or_zero(F.when(flagged, positives)).alias("tp"),
             sum_or_zero(F.when(flagged, negatives)).alias("fp"),
             sum_or_zero(F.when(~flagged, positives)).alias("fn"),
@@ -66,7 +67,7 @@ def binary_metrics(predictions: DataFrame, threshold: float = DEFAULT_CUTOFF) ->
             F.when(has_both_classes, F.sum(positives * _precision()) / F.sum(positives)).alias("pr_auc"),
         )
     )
-    return totals.select(MODEL, F.lit(threshold).alias("threshold"), *_confusion_metrics(), "roc_auc", "pr_auc")
+    return totals.select(MODEL, "threshold", *_confusion_metrics(), "roc_auc", "pr_auc")
 
 
 def classification_report(predictions: DataFrame, threshold: float = DEFAULT_CUTOFF) -> DataFrame:

@@ -26,7 +26,8 @@ def with_phase_parts(rows: DataFrame) -> DataFrame:
     code = F.col("fase") if "fase" in rows.columns else F.lit(None).cast("string")
     normal = F.col("fase_norm")
     level, letter = (F.regexp_extract(normal, _LEVEL_AND_CLASS, group) for group in (1, 2))
-    parsed = rows.withColumn("fase_norm", normalize_code(code)).withColumns({"_level": level, "_letter": letter})
+    parsed = rows.withColumn("fase_norm", normalize_code(code))
+    parsed = parsed.withColumns({"_level": level, "_letter": letter})
 
     is_literacy, has_level, has_class = normal.contains("ALFA"), F.col("_level") != "", F.col("_letter") != ""
     phase = (
@@ -64,7 +65,8 @@ def presence(panel: DataFrame, years: Sequence[int] = ANALYSIS_YEARS) -> DataFra
     """Rows per year for each raw code, each cleaned level and each kind of code."""
     dimensions = ["fase_original", PHASE, "tipo_categoria_fase"]
     cells = _cells(panel).withColumnRenamed("fase", "fase_original")
-    categories = melt(cells, dimensions, [YEAR, "rows"], "dimensao", "categoria").fillna({"categoria": "NULO"})
+    categories = melt(cells, dimensions, [YEAR, "rows"], "dimensao", "categoria")
+    categories = categories.fillna({"categoria": "NULO"})
     yearly = [_sum_in(year, "rows").alias(f"n_{year}") for year in years]
     return categories.groupBy("dimensao", "categoria").agg(*yearly, F.sum("rows").alias("total"))
 

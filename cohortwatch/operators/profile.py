@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.stats import listed, percent, percent_null, sum_or_zero
 from cohortwatch.operators.ranking import top
-from cohortwatch.operators.reshape import as_rows, by_year_and_total, melt, stack, with_every
+from cohortwatch.operators.reshape import as_rows, by_year_and_total, melt, side_by_side, stack, with_every
 from cohortwatch.schema import KEY, LABEL, SCORING_YEAR, STUDENT, TRAINING_YEARS, YEAR
 
 
@@ -30,36 +30,35 @@ def nulls_by_year(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, students, rows beyond one per student and year, and the years present."""
     keys = stack(rows.select(F.lit(name).alias("base"), *KEY) for name, rows in tables.items())
-    copies = keys.groupBy("base", *KEY).count()
-    return (
-        with_every(copies, "base", tables)
-        .groupBy("base")
-        .agg(
-            sum_or_zero("count").alias("linhas"),
-            F.count_distinct(STUDENT).alias("alunos_unicos"),
-            sum_or_zero(F.col("count") - 1).alias("chaves_duplicadas_ra_ano"),
-            listed(YEAR).alias("anos"),
-        )
+    bases = with_every(keys.groupBy("base", *KEY).count(), "base", tables).groupBy("base")
+    # Apart, because a list beside a distinct count would be built once per student.
+    students = bases.agg(F.count_distinct(STUDENT).alias("alunos_unicos"))
+    rows = bases.agg(
+        sum_or_zero("count").alias("linhas"),
+        sum_or_zero(F.col("count") - 1).alias("chaves_duplicadas_ra_ano"),
+        listed(YEAR).alias("anos"),
     )
+    audit = side_by_side([students, rows], ["base"])
+    return audit.select("base", "linhas", "alunos_unicos", "chaves_duplicadas_ra_ano", "anos")
 
 
 def overview(panel_with_labels: DataFrame) -> DataFrame:
     """One row: size and years of the panel (silver) and its labelled part (gold), and category variety."""
-
-    def in_gold(column: str) -> Column:
-        return F.when(F.isnotnull(LABEL), F.col(column))
-
-    return panel_with_labels.agg(
-        F.count("*").alias("registros_silver"),
-        F.count(LABEL).alias("registros_gold"),
-        F.count_distinct(STUDENT).alias("alunos_unicos_silver"),
-        F.count_distinct(in_gold(STUDENT)).alias("alunos_unicos_gold"),
+    categories, in_gold = ["fase", "turma", "pedra"], F.isnotnull(LABEL)
+    students = (
+        panel_with_labels.groupBy(STUDENT)
+        .agg(F.max(LABEL).alias(LABEL))
+        .agg(F.count(STUDENT).alias("alunos_unicos_silver"), F.count(LABEL).alias("alunos_unicos_gold"))
+    )
+    cells = panel_with_labels.groupBy(YEAR, LABEL, *categories).count()
+    rows = cells.agg(
+        sum_or_zero("count").alias("registros_silver"),
+        sum_or_zero(F.when(in_gold, F.col("count"))).alias("registros_gold"),
         listed(YEAR).alias("anos_silver"),
-        listed(in_gold(YEAR)).alias("anos_gold"),
-        F.count_distinct("fase").alias("fases_distintas"),
-        F.count_distinct("turma").alias("turmas_distintas"),
-        F.count_distinct("pedra").alias("pedras_distintas"),
+        listed(F.when(in_gold, F.col(YEAR))).alias("anos_gold"),
+        *[F.count_distinct(name).alias(f"{name}s_distintas") for name in categories],
     )
+    return side_by_side([rows, students]).select(*rows.columns[:2], *students.columns, *rows.columns[2:])
 
 
 def layer_coverage(panel_with_labels: DataFrame) -> DataFrame:

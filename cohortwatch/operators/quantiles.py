@@ -79,19 +79,35 @@ def with_rank_buckets(
     number of distinct values if that is smaller. Only the keys at the cuts are looked up: ``rows``
     is read several times, but never shuffled whole.
     """
-    values = complete_cases(melt(rows, columns, keep=tie_break), ["valor"])
-    sizes = values.groupBy("indicador").agg(F.count("*"), F.count_distinct("valor")).collect()
-    last_ranks = {name: _last_ranks(size, min(buckets, distinct)) for name, size, distinct in sizes}
-    cuts = keys_at_ranks(values, "indicador", ["valor", *tie_break], last_ranks, [size for _, size, _ in sizes])
+    cuts = _bucket_cuts(complete_cases(melt(rows, columns, keep=tie_break), ["valor"]), buckets, tie_break)
 
     def bucket(name: str) -> Column:
         key = F.struct(F.col(name).alias("valor"), *tie_break)
-        passed = [(key > cuts[name, rank]).cast("int") for rank in last_ranks.get(name, [])]
+        passed = [(key > last_key).cast("int") for column, last_key in cuts if column == name]
         return F.when(F.isnotnull(name), sum(passed, F.lit(1)))
 
     return rows.withColumns({f"{name}_bucket": bucket(name) for name in columns})
 
 
-def _last_ranks(size: int, buckets: int) -> list[int]:
-    """The highest rank in each bucket but the last."""
-    return [number * (size - 1) // buckets + 1 for number in range(1, buckets)]
+def _bucket_cuts(values: DataFrame, buckets: int, tie_break: Sequence[str]) -> list[tuple[str, Column]]:
+    """For each bucket but a column's last: the column, and the sort key of the bucket's last row.
+
+    Counts per distinct value tell which value a cut falls on. Only the rows tied at it are then ranked.
+    """
+    counts = values.groupBy("indicador", "valor").agg(F.count("*").alias("n"), F.lit(1).alias("values"))
+    used = f"least({buckets}, values_total)"
+    ends = [F.expr(f"if({end} < {used}, {end} * (n_total - 1) div {used}, -1)") for end in range(1, buckets)]
+    ranks_in_tie = F.array(*[F.when(covers("n", [end]), end - F.col("n_before") + 1) for end in ends])
+    ties = (
+        running_totals(checkpoint(counts), ["indicador"], ["valor"], ["n", "values"], keep=covers("n", ends))
+        .select("indicador", "valor", "n", F.array_compact(ranks_in_tie).alias("ranks"))
+        .collect()
+    )
+    if not ties:
+        return []
+
+    in_tie = [(F.col("indicador") == tie.indicador) & (F.col("valor") == tie.valor) for tie in ties]
+    tied = values.withColumn("tie", F.coalesce(*[F.when(test, index) for index, test in enumerate(in_tie)]))
+    ranks, sizes = {index: tie.ranks for index, tie in enumerate(ties)}, [tie.n for tie in ties]
+    keys = keys_at_ranks(tied.where(F.isnotnull("tie")), "tie", ["valor", *tie_break], ranks, sizes)
+    return [(ties[index].indicador, key) for (index, _), key in keys.items()]

@@ -47,18 +47,16 @@ def attendance_tallies(attendance: DataFrame, dated_lessons: DataFrame) -> DataF
     ``dated_lessons`` comes from ``lesson_years``. Present is ``P`` and absent is anything starting
     with ``F``, in any case; other codes are neither.
     """
-    by_status = (
-        attendance.join(dated_lessons, "id_diario_aula")
-        .groupBy("id_aluno", YEAR, "st_presenca_falta")
-        .agg(
-            sum_or_zero(F.when(F.isnotnull("id_diario_frequencia"), F.col("listings"))).alias("records"),
-            F.sum("listings").alias("pairings"),
-        )
-    )
-    status = F.upper(strip("st_presenca_falta"))
-    conditions = {"marked": status.isNotNull(), "present": status == "P", "absent": status.startswith("F")}
-    counts = [F.when(holds, F.col("pairings")).otherwise(0).alias(name) for name, holds in conditions.items()]
-    return by_status.select("id_aluno", YEAR, "records", *counts)
+    typed = F.col("st_presenca_falta")
+    # Most records carry a plain P, which needs no cleaning.
+    marks = attendance.withColumn("status", F.when(typed == "P", typed).otherwise(F.upper(strip(typed))))
+    status = F.col("status")
+    counted = [F.isnotnull("id_diario_frequencia"), status.isNotNull(), status == "P", status.startswith("F")]
+    tallies = [
+        F.sum(F.when(holds, F.col("listings")).otherwise(0)).alias(name)
+        for name, holds in zip(ATTENDANCE_TALLIES, counted, strict=True)
+    ]
+    return marks.join(dated_lessons, "id_diario_aula").groupBy("id_aluno", YEAR).agg(*tallies)
 
 
 def term_grade_tallies(grades: DataFrame, class_events: DataFrame, once_per_year: bool = False) -> DataFrame:
@@ -165,11 +163,8 @@ def loss_audit(exports: Exports) -> DataFrame:
         "tb_fase_nota_aluno": lookup_join(exports["tb_fase_nota_aluno"], events, _ENROLMENT),
         "tb_historico_notas": exports["tb_historico_notas"].withColumn("dated", has_year),
     }
-    counts = (
-        stack(rows.select(F.lit(name).alias("table_name"), "id_aluno", "dated") for name, rows in facts.items())
-        .groupBy("table_name", "id_aluno", "dated")
-        .count()
-    )
+    named_facts = stack(rows.withColumn("table_name", F.lit(name)) for name, rows in facts.items())
+    counts = named_facts.groupBy("table_name", "id_aluno", "dated").count()
     named = complete_cases(exports["tb_aluno"], ["id_aluno", "nome_aluno"])
     known = named.select("id_aluno").distinct().withColumn("known", F.lit(True))
     outcome = (

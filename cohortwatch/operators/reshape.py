@@ -67,3 +67,9 @@ def by_year_and_total(rows: DataFrame, *measures: Column) -> DataFrame:
 def with_share(counts: DataFrame, count: str, within: Sequence[str]) -> DataFrame:
     """Add ``percentual``: each aggregated row's ``count`` as a percentage of its group's total."""
     return counts.withColumn("percentual", percent(count, F.sum(count).over(Window.partitionBy(*within))))
+
+
+def side_by_side(summaries: Iterable[DataFrame], key: Sequence[str] = ()) -> DataFrame:
+    """Put the columns of summaries that each have one row per ``key`` next to each other."""
+    rows = stack(summaries)
+    return rows.groupBy(*key).agg(*[F.max(name).alias(name) for name in rows.columns if name not in key])

@@ -1,5 +1,6 @@
 """One-pass estimates in fixed memory, for monitoring where exact answers cost too much."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,7 @@ def yearly_quartiles(panel: DataFrame, columns: Sequence[str], rank_error: float
         {
             "indicador": F.lit(name),
             "n": F.count(name),
-            "at": F.percentile_approx(name, list(QUARTILES.values()), round(1 / rank_error)),
+            "at": F.percentile_approx(name, list(QUARTILES.values()), math.ceil(1 / rank_error)),
         }
         for name in columns
     ]
@@ -44,7 +45,10 @@ def students_reached(attendance: DataFrame, lessons: DataFrame) -> DataFrame:
     monthly = (
         attendance.join(months, "id_diario_aula")
         .groupBy("month")
-        .agg(F.sum("count").alias("records"), F.theta_sketch_agg("id_aluno", DISTINCT_SKETCH_BITS).alias("ids"))
+        .agg(
+            F.sum("count").alias("records"),
+            F.theta_sketch_agg("id_aluno", DISTINCT_SKETCH_BITS).alias("ids"),
+        )
     )
     periods = F.explode(F.array("month", F.substring("month", 1, 4), F.lit("total")))
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.parsing import utc_day
 from cohortwatch.functions.text import blank_to_null
-from cohortwatch.schema import KEY, PANEL_COLUMNS, STUDENT, YEAR
+from cohortwatch.schema import ERROR_TYPES, KEY, PANEL_COLUMNS, STUDENT, YEAR
 
 # What can become of a delivered sheet row: refused, without a key, invalid or valid.
 OUTCOMES = ["recusadas", "sem_chave", "invalidas", "validas"]
@@ -85,7 +85,7 @@ def with_errors(rows: DataFrame, rules: Sequence[Rule] = PANEL_RULES) -> DataFra
 def rejected_rows(rows: DataFrame, origin: Sequence[str], rules: Sequence[Rule] = PANEL_RULES) -> DataFrame:
     """One row per row that breaks a rule: its key, its ``origin`` columns and all of its errors."""
     rejects = with_errors(rows.where(~is_valid(rules)), rules)
-    return rejects.select(*KEY, *origin, "failed_fields", "error_count", "errors")
+    return rejects.select(*KEY, *origin, *ERROR_TYPES)
 
 
 def lineage_counts(reconciled: DataFrame, rules: Sequence[Rule] = PANEL_RULES) -> DataFrame:

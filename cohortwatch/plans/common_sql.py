@@ -51,7 +51,8 @@ def number(text: str) -> str:
     """Number text as a double, else null."""
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     value = f"TRY_CAST({stripped(text)} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({stripped(text)}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_decimal = f"regexp_full_match({stripped(text)}, '{pattern}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
 
 
 def instant(text: str) -> str:
@@ -99,7 +100,8 @@ def gold(panel: str) -> str:
 
 def with_phase(rows: str) -> str:
     """A subquery: ``rows`` with the four parts of the level code."""
-    collapsed = rf"regexp_replace({decomposed(f'upper({stripped("fase")})')}, '\s+', ' ', 'g')"
+    capitals = decomposed(f"upper({stripped('fase')})")
+    collapsed = rf"regexp_replace({capitals}, '\s+', ' ', 'g')"
     return rf"""(
         SELECT * EXCLUDE (code, level, kind),
                CASE kind WHEN 'AGRUPAMENTO' THEN 'ALFA'

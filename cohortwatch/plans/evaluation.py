@@ -29,7 +29,7 @@ def approx_ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a score can be read as a chance: class balancing pushes scores above the risk later observed."""
+    """Whether a score can be read as a chance: class balancing lifts it above the observed risk."""
     return metrics.calibration(metrics.predictions_of(read_scored(spark, data_dir)))
 
 

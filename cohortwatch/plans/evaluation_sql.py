@@ -31,7 +31,8 @@ def _ranked(group: str) -> str:
 
 
 # The Mann-Whitney statistic.
-_ROC_AUC = "(sum(label * mid_rank) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0)"
+_ROC_AUC = """
+    (sum(label * mid_rank) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0)"""
 
 BINARY_METRICS = f"""
     SELECT modelo, threshold, {_CONFUSION}, {_ROC_AUC} AS roc_auc,
@@ -60,7 +61,8 @@ CLASSIFICATION_REPORT = f"""
     SELECT modelo, 'weighted avg', {each('sum("@" * support) / sum(support)', _METRICS)}, sum(support)::BIGINT
     FROM classes GROUP BY 1
     UNION ALL
-    SELECT modelo, 'accuracy', {each("avg((label = called)::INT)", _METRICS)}, count(*) FROM calls GROUP BY 1"""
+    SELECT modelo, 'accuracy', {each("avg((label = called)::INT)", _METRICS)}, count(*)
+    FROM calls GROUP BY 1"""
 
 CURVES = f"""
     SELECT DISTINCT modelo, score, (sum(label) OVER falling)::BIGINT AS tp,

@@ -24,15 +24,20 @@ from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
 
 
-def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 18 features of the labelled years and of the year to be scored, without any look-ahead column."""
-    panel = read_panel(spark, data_dir)
-    return dataset.both_cohorts(panel, labels.gold_rows(panel)).drop("nome")
+def model_input(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The 18 features of the labelled years and of the year to be scored.
 
+    The columns left out because they would leak the label go to the report ``look_ahead_columns``.
+    """
+    left_out = dataset.look_ahead_columns(labels.labelled_rows(read_panel(spark, data_dir)))
+    Layers(spark, out_dir).report("look_ahead_columns").replace(left_out)
+    return read_cohorts(spark, data_dir)
 
-def feature_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def feature_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each feature's missingness in the training rows beside that in the cohort to be scored."""
-    return profile.feature_audit(model_input(spark, data_dir), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    cohorts = model_input(spark, data_dir, out_dir)
+    return profile.feature_audit(cohorts, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,7 +55,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both cohorts filled with training medians and modes, which are kept as ``fill_values``."""
-    rows = checkpoint(model_input(spark, data_dir))
+    rows = checkpoint(read_cohorts(spark, data_dir))
     imputer = Imputer.fit(_training(rows), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     imputer.save(spark, Layers(spark, out_dir).path("fill_values"))
     return imputer.transform(rows).drop(LABEL)
@@ -58,7 +63,7 @@ def impute_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The filled numeric features of both cohorts as z-scores by training moments, kept as ``moments``."""
-    rows = checkpoint(model_input(spark, data_dir).drop(*CATEGORICAL_FEATURES))
+    rows = checkpoint(read_cohorts(spark, data_dir).drop(*CATEGORICAL_FEATURES))
     filled = Imputer.fit(_training(rows), NUMERIC_FEATURES).transform(rows)
     scaler = Scaler.fit(_training(filled), NUMERIC_FEATURES)
     scaler.save(spark, Layers(spark, out_dir).path("moments"))
@@ -67,15 +72,22 @@ def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per row and categorical feature, the vector input that it sets. The layout is kept as ``vocabulary``."""
+    """Per row and categorical feature, the vector input that it sets, by the kept ``vocabulary``."""
     panel = read_panel(spark, data_dir)
     cohorts = dataset.both_cohorts(panel, labels.labelled_rows(panel))
     rows = checkpoint(cohorts.select(*KEY, LABEL, *CATEGORICAL_FEATURES))
     filled = Imputer.fit(_training(rows), [], CATEGORICAL_FEATURES).transform(rows)
     encoder = Encoder.fit(_training(rows), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     encoder.save(spark, Layers(spark, out_dir).path("vocabulary"))
-    hot = encoder.hot_inputs(filled, KEY, CATEGORICAL_FEATURES)
-    return hot.selectExpr(*KEY, "feature", "name AS coluna", "position AS posicao", f"{encoder.width} AS largura")
+    return encoder.hot_inputs(filled, KEY, CATEGORICAL_FEATURES).selectExpr(
+        *KEY, "feature", "name AS coluna", "position AS posicao", f"{encoder.width} AS largura"
+    )
+
+
+def read_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, features and label of the stored panel's labelled and current cohort."""
+    panel = read_panel(spark, data_dir)
+    return dataset.both_cohorts(panel, labels.gold_rows(panel)).drop("nome")
 
 
 def _training(rows: DataFrame) -> DataFrame:

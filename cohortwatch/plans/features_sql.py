@@ -56,9 +56,9 @@ ONE_HOT_POSITIONS = f"""
     {_COHORTS}, categories AS {_CATEGORIES},
     vocabulary AS (
         SELECT feature, value, feature || '_' || value AS coluna,
-               13 + row_number() OVER (ORDER BY list_position({CATEGORICAL_FEATURES}, feature), value) AS place
+               row_number() OVER (ORDER BY list_position({CATEGORICAL_FEATURES}, feature), value) AS place
         FROM categories WHERE ano_referencia < 2024 AND value IS NOT NULL GROUP BY feature, value)
-    SELECT ra, ano_referencia, feature, coluna, place::INT AS posicao,
+    SELECT ra, ano_referencia, feature, coluna, (13 + place)::INT AS posicao,
            (SELECT 14 + count(*) FROM vocabulary)::INT AS largura
     FROM categories LEFT JOIN vocabulary USING (feature, value)"""
 

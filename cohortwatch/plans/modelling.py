@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.functions.literals import small_table
 from cohortwatch.ml import dataset, models
 from cohortwatch.ml.dataset import SIDE, TEST, TRAIN
 from cohortwatch.operators import labels, metrics, profile, triage
 from cohortwatch.operators.ranking import top
 from cohortwatch.operators.reshape import complete_cases
+from cohortwatch.plans.features import read_cohorts
 from cohortwatch.runtime import checkpoint, run_together
 from cohortwatch.schema import (
     CATEGORICAL_FEATURES,
@@ -20,10 +20,8 @@ from cohortwatch.schema import (
     NUMERIC_FEATURES,
     SCORE,
     STUDENT,
-    TEXT,
     THRESHOLD,
     YEAR,
-    struct_of,
 )
 from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
@@ -31,11 +29,12 @@ from cohortwatch.sources.layers import Layers
 TOP_INPUTS = 20
 
 
-def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both cohorts scored by the logistic baseline, fitted on all labelled rows. Convergence is logged."""
-    panel = read_panel(spark, data_dir)
-    rows = checkpoint(dataset.both_cohorts(panel, labels.gold_rows(panel)))
-    return models.fit_baseline(complete_cases(rows, [LABEL])).score(rows).select(*KEY, LABEL, SCORE)
+def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both cohorts scored by the logistic baseline. The report ``baseline_fit`` says if it converged."""
+    rows = checkpoint(read_cohorts(spark, data_dir))
+    baseline = models.fit_baseline(complete_cases(rows, [LABEL]))
+    Layers(spark, out_dir).report("baseline_fit").replace(baseline.fit_summary(spark))
+    return baseline.score(rows).select(*KEY, LABEL, SCORE)
 
 
 def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +84,11 @@ def train_and_score(
         lambda: models.fit_forest(labelled, settings=settings),
     )
     scored = layers.scored.replace(triage.with_threshold(model.score(rows), threshold))
-    left_out = [[name] for name in dataset.look_ahead_columns(gold)]
     layers.write_reports(
         {
             "score_summary": lambda: triage.score_summary(scored),
             "feature_audit": lambda: profile.feature_audit(rows, NUMERIC_FEATURES, CATEGORICAL_FEATURES),
-            "look_ahead_columns": lambda: small_table(layers.spark, left_out, struct_of(coluna=TEXT)),
+            "look_ahead_columns": lambda: dataset.look_ahead_columns(gold),
         }
     )
     return scored

@@ -9,7 +9,7 @@ from cohortwatch.operators import labels, validate
 from cohortwatch.operators.reshape import in_years
 from cohortwatch.plans.ingestion import reconciled_rows, store_rejects
 from cohortwatch.runtime import checkpoint, run_together
-from cohortwatch.schema import KEY, LABEL_INPUTS, LOOK_AHEAD, PANEL, PANEL_TYPES, TEXT, YEAR, struct_of
+from cohortwatch.schema import KEY, LABEL_INPUTS, LOOK_AHEAD, PANEL, PANEL_TYPES, TEXT, struct_of
 from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
 from cohortwatch.sources.store import KeyedTable, Table

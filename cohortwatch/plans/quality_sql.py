@@ -22,7 +22,8 @@ _WITH_LABELS = f"""(
 _IN_GOLD = "target_risco IS NOT NULL"
 
 _NULLS = union(
-    f"SELECT '@' AS coluna, count(*) - count(@) AS nulos, {share('@ IS NULL')} AS pct_nulos FROM student_years",
+    f"""SELECT '@' AS coluna, count(*) - count(@) AS nulos, {share("@ IS NULL")} AS pct_nulos
+        FROM student_years""",
     PANEL_COLUMNS,
 )
 NULL_PROFILE = f"""

@@ -88,7 +88,8 @@ IPP_BOXES = f"""
     GROUP BY ALL"""
 
 _HALVES = each(
-    "upper('@') || CASE WHEN @ >= median(@) OVER () THEN '_Alto' ELSE '_Baixo' END", ["ida", "ieg", "ips", "ipp"]
+    "upper('@') || CASE WHEN @ >= median(@) OVER () THEN '_Alto' ELSE '_Baixo' END",
+    ["ida", "ieg", "ips", "ipp"],
 )
 MEDIAN_SPLIT_PROFILES = f"""
     SELECT row_number() OVER (ORDER BY avg(inde) DESC, combinacao)::INT AS posicao,

@@ -58,26 +58,28 @@ def cohort_story_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def headline_facts(reports: Mapping[str, DataFrame], gold: DataFrame) -> DataFrame:
     """The figures that a summary quotes, as rows of ``fact``, ``item`` and ``value``."""
-    total = F.lit("total")
-    result_trend = reports["yearly_trend"].where(F.col("indicador") == "ida")
-    dominant_bands = reports["ian_band_distribution"].where("predominante")
+    total, level, contrast = F.lit("total"), F.col("fase_analitica"), F.col("dif_1_menos_0")
+    bands = reports["ian_band_distribution"].where("predominante")
+    trend = reports["yearly_trend"].where("indicador = 'ida'")
     levels = reports["ida_by_phase_year"]
     years_with_results = sum((F.col(f"n_{year}") > 0).cast("int") for year in ANALYSIS_YEARS)
-    with_engagement = reports["engagement_correlations"].where("indicador_a = 'ieg' AND indicador_b != 'ieg'")
+    pairs = reports["engagement_correlations"].where("indicador_a = 'ieg' AND indicador_b != 'ieg'")
     contrasts = reports["risk_class_contrast"]
-    facts = {
-        "taxa_risco_media": (gold, total, cohorts.risk_percent()),
-        "n_alunos": (reports["dataset_overview"], total, F.col("alunos_unicos_gold")),
-        "q1_faixa_pred": (dominant_bands, F.concat_ws(" ", YEAR, cohorts.BAND), F.col("percentual")),
-        "q2_ida_delta": (result_trend, total, F.max("variacao_periodo")),
-        "q2_fases_comparacao_temporal": (levels.where("comparavel"), levels.fase_analitica, years_with_results),
-        "q2_fases_cautela": (levels.where("NOT comparavel"), levels.fase_analitica, years_with_results),
-        "q3_corr": (with_engagement, F.concat_ws("_", "indicador_a", "indicador_b"), F.col("correlacao")),
-        "q9_top_up": (contrasts.where("top_up"), contrasts.indicador, contrasts.dif_1_menos_0),
-        "q9_top_down": (contrasts.where("top_down"), contrasts.indicador, contrasts.dif_1_menos_0),
-    }
-    return stack(_fact(name, *parts) for name, parts in facts.items())
+    return stack(
+        [
+            _fact("taxa_risco_media", gold, total, cohorts.risk_percent()),
+            _fact("n_alunos", reports["dataset_overview"], total, F.col("alunos_unicos_gold")),
+            _fact("q1_faixa_pred", bands, F.concat_ws(" ", YEAR, cohorts.BAND), F.col("percentual")),
+            _fact("q2_ida_delta", trend, total, F.max("variacao_periodo")),
+            _fact("q2_fases_comparacao_temporal", levels.where("comparavel"), level, years_with_results),
+            _fact("q2_fases_cautela", levels.where("NOT comparavel"), level, years_with_results),
+            _fact("q3_corr", pairs, F.concat_ws("_", "indicador_a", "indicador_b"), F.col("correlacao")),
+            _fact("q9_top_up", contrasts.where("top_up"), F.col("indicador"), contrast),
+            _fact("q9_top_down", contrasts.where("top_down"), F.col("indicador"), contrast),
+        ]
+    )
 
 
 def _fact(name: str, rows: DataFrame, item: Column, value: Column) -> DataFrame:
+    """One fact per row of ``rows``, or a single one if ``value`` is an aggregate."""
     return rows.select(F.lit(name).alias("fact"), item.alias("item"), value.cast("double").alias("value"))

@@ -64,7 +64,9 @@ GROUP_STATISTICS = """
     NUMERIC_FEATURES,
 )
 
-_VALUES = union("SELECT ra, ano_referencia, '@' AS feature, @ AS value FROM scored_students", NUMERIC_FEATURES)
+_VALUES = union(
+    "SELECT ra, ano_referencia, '@' AS feature, @ AS value FROM scored_students", NUMERIC_FEATURES
+)
 _FACTORS = f"""(
     SELECT ra, ano_referencia, feature, coalesce(value, median) AS valor_aluno, median AS mediana_base,
            valor_aluno - median AS desvio, std, weight::DOUBLE AS importancia_global,
@@ -90,7 +92,8 @@ FACTOR_CARDS = f"""
            {lookup("feature", {key: name for key, (name, _) in wording.FACTORS.items()})} AS fator,
            {lookup("feature", {key: hint for key, (_, hint) in wording.FACTORS.items()})} AS dica,
            {lookup("classe", wording.BADGES)} AS leitura,
-           CASE classe WHEN 'attention' THEN if(desvio > 0, '{wording.ABOVE_IS_BAD}', '{wording.BELOW_IS_BAD}')
+           CASE classe
+                WHEN 'attention' THEN if(desvio > 0, '{wording.ABOVE_IS_BAD}', '{wording.BELOW_IS_BAD}')
                 WHEN 'positive' THEN if(desvio > 0, '{wording.ABOVE_IS_GOOD}', '{wording.BELOW_IS_GOOD}')
                 ELSE '{wording.NEAR_MEDIAN}' END AS mensagem
     FROM (SELECT *, CASE WHEN abs(desvio) <= greatest(0.15::DOUBLE * std, 0.2::DOUBLE) THEN 'neutral'

@@ -16,6 +16,7 @@ def struct_of(**types: DataType) -> StructType:
 STUDENT = "ra"
 YEAR = "ano_referencia"
 KEY = [STUDENT, YEAR]
+KEY_TYPES = {STUDENT: TEXT, YEAR: INT}
 LABEL = "target_risco"
 SCORE = "score_risco"
 COHORT = "tipo_base_score"
@@ -57,15 +58,8 @@ PANEL_TYPES = {
 PANEL_COLUMNS = list(PANEL_TYPES)
 PANEL = struct_of(**PANEL_TYPES)
 
-QUARANTINE = struct_of(
-    ra=TEXT,
-    ano_referencia=INT,
-    source_system=TEXT,
-    row_index=LONG,
-    failed_fields=TEXT,
-    error_count=INT,
-    errors=TEXT,
-)
+ERROR_TYPES = {"failed_fields": TEXT, "error_count": INT, "errors": TEXT}
+QUARANTINE = struct_of(**KEY_TYPES, source_system=TEXT, row_index=LONG, **ERROR_TYPES)
 
 # The measures whose change defines risk, and the columns that look at their future.
 LABEL_INPUTS = ["ida", "ian", "defasagem"]

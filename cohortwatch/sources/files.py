@@ -22,6 +22,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORIGIN = ["site", "file_id", "file_path"]
 
+# The sheets of a larger workbook are shared out over several tasks.
+WORKBOOK_BYTES_PER_TASK = 2**20
+MAX_TASKS_PER_WORKBOOK = 8
+
 _ROWS_PER_BATCH = 4096
 _DECODED = pa.schema(
     {
@@ -54,15 +58,21 @@ def decode_files(
     Rows leave the decoder in small batches, so a task holds one file's bytes but never all its rows.
     The result is staged in the shared folder and therefore decoded only once.
     """
-    wanted = files.select(*carry, separator.cast("string").alias("separator"), "file_bytes")
-    schema = StructType([*wanted.select(*carry).schema, *from_arrow_schema(_DECODED)])
+    by_size = F.floor(F.length("file_bytes") / WORKBOOK_BYTES_PER_TASK) + 1
+    at_most = F.when(F.isnull("separator"), max_sheets or MAX_TASKS_PER_WORKBOOK).otherwise(1)
+    work = (
+        files.select(*carry, "file_bytes", separator.cast("string").alias("separator"))
+        .withColumn("shares", F.least(by_size, at_most))
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    )
+    schema = StructType([*work.select(*carry).schema, *from_arrow_schema(_DECODED)])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in range(batch.num_rows):
                 yield from _decode_file(batch.slice(index, 1), list(carry), max_sheets)
 
-    decoded = stage(spread(wanted).mapInArrow(decode, schema))
+    decoded = stage(spread(work).mapInArrow(decode, schema))
     refused = decoded.where(F.isnotnull("reason")).select(*carry, "reason")
     rows = decoded.drop("reason").join(broadcast_if_small(refused.select("file_id")), "file_id", "left_anti")
     return Loaded(rows, refused)
@@ -83,17 +93,19 @@ def cells_of(rows: DataFrame) -> DataFrame:
 
 
 def _decode_file(file: pa.RecordBatch, carry: list[str], max_sheets: int | None) -> Iterator[pa.RecordBatch]:
-    records = _records(file["file_bytes"][0].as_py(), file["separator"][0].as_py(), max_sheets)
+    (work,) = file.to_pylist()
+    own_sheets = slice(work["share"], max_sheets, work["shares"])
+    records = _records(work["file_bytes"], work["separator"], own_sheets)
     while chunk := list(islice(records, _ROWS_PER_BATCH)):
         carried = [pa.repeat(file[name][0], len(chunk)) for name in carry]
         decoded = [pa.array(values, kind) for values, kind in zip(zip(*chunk), _DECODED.types)]
         yield pa.record_batch(carried + decoded, names=carry + _DECODED.names)
 
 
-def _records(content: bytes, separator: str | None, max_sheets: int | None) -> Iterator[tuple]:
+def _records(content: bytes, separator: str | None, own_sheets: slice) -> Iterator[tuple]:
     try:
         sheets = codecs.read_csv(content, separator) if separator else codecs.read_xlsx(content)
-        for sheet_no, sheet in enumerate(sheets[:max_sheets], start=1):
+        for sheet_no, sheet in list(enumerate(sheets, start=1))[own_sheets]:
             headers = []
             for row_no, cells in sheet.rows:
                 if row_no == 1:

@@ -10,8 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch import filesystem
 from cohortwatch.errors import InputError, require_columns
-from cohortwatch.functions.literals import constant
 from cohortwatch.functions.text import fold_header
 from cohortwatch.layouts import EXPORT_COLUMNS, LEGACY_COLUMNS
 from cohortwatch.operators.joins import broadcast_if_small
@@ -19,7 +19,6 @@ from cohortwatch.operators.ranking import running_totals
 from cohortwatch.sources.codecs import MISSING
 from cohortwatch.sources.inbox import camel_case, resolve_exports
 from cohortwatch.sources.inputs import SCHEMAS
-from cohortwatch.sources.store import qualified_path
 
 FILE_KINDS = ["workbook", "legacy", "export"]
 
@@ -47,11 +46,12 @@ def read_legacy_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = F
     Set ``quoted_line_breaks`` if fields may span lines; each file is then read by a single task.
     """
     text = _read_csv(spark, path, ";", quoted_line_breaks)
-    folded = spark.range(1).select(F.transform(constant(text.columns, "array<string>"), fold_header)).first()[0]
+    (folded,) = spark.range(1).select(F.transform(F.lit(text.columns), fold_header)).first()
     require_columns(folded, ["nome"], f"the legacy base at {path}")
     leftmost = dict(reversed(list(zip(folded, text.columns))))
     line_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return text.select(line_no.alias("line_no"), *[_field(leftmost, name).alias(name) for name in LEGACY_COLUMNS])
+    fields = [_field(leftmost, name).alias(name) for name in LEGACY_COLUMNS]
+    return text.select(line_no.alias("line_no"), *fields)
 
 
 def read_export_folder(
@@ -79,7 +79,7 @@ def read_export_folder(
 def _files_under(spark: SparkSession, folder: str) -> DataFrame:
     """Every file with its path below ``folder``. The bytes are read only by plans that use them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    relative = F.substr("path", F.lit(len(qualified_path(spark, folder)) + 2))
+    relative = F.substr("path", F.lit(len(filesystem.qualified(spark, folder)) + 2))
     return files.select(relative.alias("file_path"), "modificationTime", F.col("content").alias("file_bytes"))
 
 

@@ -75,17 +75,19 @@ def resolve_exports(inbox: DataFrame) -> DataFrame:
     name = F.substring_index(path, "/", -1)
     is_exact = name == F.concat(stem, F.lit(".csv"))
     is_candidate = name.startswith(stem) & name.endswith(".csv")
-    preference = F.struct(~is_exact, ~path.contains(PREFERRED_FOLDER), F.length("file_path"), *ORIGIN[1:])
+    is_preferred = path.contains(PREFERRED_FOLDER)
+    preference = F.struct(~is_exact, ~is_preferred, F.length("file_path"), "file_id", "file_path")
     matches = files.groupBy("site", "table_name").agg(
         F.count_if(is_exact).alias("exact"),
         F.count_if(is_candidate).alias("prefix"),
         F.min(F.when(is_candidate, preference)).alias("best"),
     )
     has_exact = F.col("exact") > 0
+    kind = F.when(has_exact, "exact").when(F.col("prefix") > 0, "prefix").otherwise("missing")
     return matches.select(
         "site",
         "table_name",
-        F.when(has_exact, "exact").when(F.col("prefix") > 0, "prefix").otherwise("missing").alias("match_kind"),
+        kind.alias("match_kind"),
         F.when(has_exact, F.col("exact")).otherwise(F.col("prefix")).alias("candidates"),
         "best.file_id",
         "best.file_path",

@@ -7,10 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, TimestampType
 
+from cohortwatch import filesystem
 from cohortwatch.errors import InputError, require_columns
 from cohortwatch.layouts import EXPORT_COLUMNS, LEGACY_COLUMNS
 from cohortwatch.schema import INT, LONG, NUMBER, NUMERIC_FEATURES, PANEL, PANEL_TYPES, TEXT, struct_of
-from cohortwatch.sources.store import Table, path_exists
+from cohortwatch.sources.store import Table
 
 SCHEMAS = {
     "sheet_rows": struct_of(
@@ -52,9 +53,9 @@ STAND_INS = {"student_years": "silver", "scored_students": "scored"}
 
 
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where table ``name`` lies: a Parquet file, a folder of them, or else the layer that stands in for it."""
+    """Where table ``name`` lies: a Parquet file or folder, or else the layer that stands in for it."""
     path = f"{data_dir}/{name}.parquet"
-    if name in STAND_INS and not path_exists(spark, path):
+    if name in STAND_INS and not filesystem.exists(spark, path):
         return next(iter(Table(spark, f"{data_dir}/{STAND_INS[name]}").locations()), path)
     return path
 

@@ -17,11 +17,11 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from cohortwatch import filesystem
 from cohortwatch.errors import InputError
 from cohortwatch.operators.ranking import keep_last
 
@@ -45,24 +45,6 @@ _FORMAT_OPTIONS = {
 }
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``, on any storage that Spark can read."""
-    file_system, located = _locate(spark, path)
-    return file_system.exists(located)
-
-
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark reports it: absolute, and with its scheme."""
-    file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toString()
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system and path objects for ``path``."""
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 class Version(NamedTuple):
     """One write to a table."""
 
@@ -165,25 +147,22 @@ class Table:
     def _finished(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         for version in reversed(self._versions()):
-            if path_exists(self.spark, f"{version.path}/_SUCCESS"):
+            if filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
                 yield version
 
     def _versions(self) -> list[Version]:
-        file_system, folder = _locate(self.spark, self.path)
-        entries = file_system.listStatus(folder) if file_system.exists(folder) else []
-        names = filter(None, (_VERSION_NAME.fullmatch(entry.getPath().getName()) for entry in entries))
+        names = filter(None, map(_VERSION_NAME.fullmatch, filesystem.names_in(self.spark, self.path)))
         return sorted(
             Version(int(name[1]), name[2] == "full", name[3] and int(name[3]), f"{self.path}/{name[0]}")
             for name in names
         )
 
     def _finished_at(self) -> int:
-        file_system, marker = _locate(self.spark, f"{next(self._finished()).path}/_SUCCESS")
-        return file_system.getFileStatus(marker).getModificationTime()
+        return filesystem.modified_at(self.spark, f"{next(self._finished()).path}/_SUCCESS")
 
 
 class KeyedTable(Table):
-    """A stored table with one current row per key, changed by upserts.
+    """A stored table with one current row per non-null key, changed by upserts.
 
     An upsert writes only the changed rows. Reading picks, per key, the row that is last by
     ``sequence`` and then by time of writing, so a late arrival with a low sequence changes nothing.
@@ -220,8 +199,14 @@ class KeyedTable(Table):
         super()._write(flagged, kind, batch_id)
 
     def _combine(self, versions: Sequence[Version]) -> DataFrame:
-        if len(versions) == 1:
-            return self._scan(versions[0])
-        numbered = [self._scan(version).withColumn("_version", F.lit(version.number)) for version in versions]
-        history = reduce(DataFrame.unionByName, numbered)
-        return keep_last(history, self.key, [*self.sequence, "_version"]).drop("_version")
+        oldest, *later = [self._scan(each).withColumn("_version", F.lit(each.number)) for each in versions]
+        if not later:
+            return oldest.drop("_version")
+        changes, order = reduce(DataFrame.unionByName, later), [*self.sequence, "_version"]
+        if not versions[0].is_full:
+            return keep_last(oldest.unionByName(changes), self.key, order).drop("_version")
+        # Of a full version, only the rows with a changed key have to be compared.
+        unchanged = oldest.join(changes, self.key, "left_anti")
+        if self.sequence:
+            changes = changes.unionByName(oldest.join(changes, self.key, "left_semi"))
+        return keep_last(changes, self.key, order).unionByName(unchanged).drop("_version")

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from cohortwatch.operators import harmonize, validate
 from cohortwatch.operators.ranking import keep_last
 from cohortwatch.runtime import checkpoint, run_together
-from cohortwatch.schema import INT, KEY, LONG, PANEL_COLUMNS, PANEL_TYPES, TEXT, struct_of
+from cohortwatch.schema import ERROR_TYPES, KEY, KEY_TYPES, LONG, PANEL_COLUMNS, PANEL_TYPES, struct_of
 from cohortwatch.sources import inbox
 from cohortwatch.sources.store import DELETED, KeyedTable
 from cohortwatch.streaming.job import StreamJob
 
 _SHEET_ROWS = struct_of(**PANEL_TYPES, row_id=LONG)
-_REJECTS = struct_of(ra=TEXT, ano_referencia=INT, row_id=LONG, failed_fields=TEXT, error_count=INT, errors=TEXT)
+_REJECTS = struct_of(**KEY_TYPES, row_id=LONG, **ERROR_TYPES)
 _WORKBOOK_ROWS = struct_of(**PANEL_TYPES, file_id=LONG)
 
 

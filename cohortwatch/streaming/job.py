@@ -2,6 +2,8 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.layers = Layers(spark, out_dir)
 
+    def settings(self) -> dict[str, str]:
+        """Spark settings for this stream, used where the session has none of its own."""
+        return {}
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The streaming plan between the source and ``store``."""
         return rows
@@ -39,7 +45,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None
+    ) -> StreamingQuery:
         """Process the files in ``landing_dir`` and stop; with ``interval``, keep looking for new ones."""
         deliveries = (
             self.spark.readStream.schema(SCHEMAS[self.source])
@@ -48,13 +56,16 @@ class StreamJob(ABC):
             .option("maxFileAge", "36500d")
             .parquet(landing_dir)
         )
-        writer = (
-            self.prepare(deliveries)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", self.layers.path(f"checkpoints/{type(self).__name__}"))
-            .foreachBatch(self.store)
-        )
-        return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        with _defaulting_to(self.spark, self.settings()):
+            return (
+                self.prepare(deliveries)
+                .writeStream.outputMode("update")
+                .option("checkpointLocation", self.layers.path(f"checkpoints/{type(self).__name__}"))
+                .trigger(**trigger)
+                .foreachBatch(self.store)
+                .start()
+            )
 
     def backfill(self, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Run the job over a stored input table in several batches, and return the result.
@@ -71,3 +82,16 @@ class StreamJob(ABC):
             landing_dir, files = copy.locations()[0], len(copy.read().inputFiles())
         self.start(landing_dir, math.ceil(files / batches)).awaitTermination()
         return self.result()
+
+
+@contextmanager
+def _defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they are set only for that moment."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

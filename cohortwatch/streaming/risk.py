@@ -1,31 +1,38 @@
 """Labels, scores and the priority list, kept current while student-years arrive."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cohortwatch.ml import dataset, models
 from cohortwatch.operators import labels, triage
 from cohortwatch.operators.reshape import stack
 from cohortwatch.runtime import checkpoint
-from cohortwatch.schema import DELTAS, INT, KEY, LABEL, LABEL_INPUTS, NUMBER, STUDENT, TEXT, YEAR, struct_of
+from cohortwatch.schema import (
+    DELTAS,
+    INT,
+    KEY,
+    KEY_TYPES,
+    LABEL,
+    LABEL_INPUTS,
+    NUMBER,
+    STUDENT,
+    TEXT,
+    YEAR,
+    struct_of,
+)
 from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
 from cohortwatch.sources.store import DELETED, KeyedTable, Table
 from cohortwatch.streaming.job import StreamJob
 
-_LABELS = struct_of(ra=TEXT, ano_referencia=INT, ano_next=INT, **dict.fromkeys(DELTAS, NUMBER), target_risco=INT)
+_LABELS = struct_of(**KEY_TYPES, ano_next=INT, **dict.fromkeys(DELTAS, NUMBER), target_risco=INT)
 _PRIORITY_LIST = struct_of(
     ano_referencia=INT, posicao=INT, ra=TEXT, nome=TEXT, fase_analitica=TEXT, pedra=TEXT, score_risco=NUMBER
 )
 _SCORES = struct_of(
-    ra=TEXT, ano_referencia=INT, fase_analitica=TEXT, score_risco=NUMBER, pred_risco_threshold=INT, situacao=TEXT
+    **KEY_TYPES, fase_analitica=TEXT, score_risco=NUMBER, pred_risco_threshold=INT, situacao=TEXT
 )
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -38,18 +45,34 @@ class RiskLabels(StreamJob):
 
     source = "student_years"
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None, rule: labels.RiskRule = labels.DEFAULT_RULE):
+    def __init__(
+        self, spark: SparkSession, out_dir: str | None = None, rule: labels.RiskRule = labels.DEFAULT_RULE
+    ):
         super().__init__(spark, out_dir)
         self.rule = rule
         self.labels = KeyedTable(spark, self.layers.path("risk_labels"), _LABELS, KEY)
 
+    def settings(self) -> dict[str, str]:
+        # One entry per student would outgrow the executors' heaps, so the state is kept on their disks.
+        return {
+            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+
     def prepare(self, rows: DataFrame) -> DataFrame:
-        timeline = F.sort_array(F.collect_set(F.struct(YEAR, *LABEL_INPUTS))).alias("timeline")
-        years = rows.groupBy(STUDENT).agg(timeline).select("*", F.posexplode("timeline").alias("index", "now"))
+        timeline = F.sort_array(F.collect_set(F.struct(YEAR, *LABEL_INPUTS)))
         following = F.get("timeline", F.col("index") + 1)
         next_values = [following[name].alias(f"{name}_next") for name in LABEL_INPUTS]
-        paired = years.select(STUDENT, "now.*", following[YEAR].alias("ano_next"), *next_values)
-        return labels.with_deltas(paired).withColumn(LABEL, self.rule.label()).withColumn(DELETED, F.isnull(LABEL))
+        return (
+            rows.groupBy(STUDENT)
+            .agg(timeline.alias("timeline"))
+            .select("*", F.posexplode("timeline").alias("index", "now"))
+            .select(STUDENT, "now.*", following[YEAR].alias("ano_next"), *next_values)
+            .transform(labels.with_deltas)
+            .withColumn(LABEL, self.rule.label())
+            .withColumn(DELETED, F.isnull(LABEL))
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.labels.holds_batch(batch_id):
@@ -60,10 +83,6 @@ class RiskLabels(StreamJob):
     def result(self) -> DataFrame:
         return self.labels.read()
 
-    def start(self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None) -> StreamingQuery:
-        with _state_on_disk(self.spark):
-            return super().start(landing_dir, files_per_batch, interval)
-
 
 class PriorityList(StreamJob):
     """Keeps ``live_priority_list``: each batch competes with the twenty students listed for each year."""
@@ -131,16 +150,3 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
         training = checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
         models.fit_forest(training).save(spark, path)
     return ModelScoring(spark, models.Forest.load(spark, path), layers.root).backfill(data_dir)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, since one entry per student would outgrow the executors' heaps."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

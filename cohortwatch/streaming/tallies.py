@@ -7,13 +7,13 @@ from pyspark.sql.types import DateType
 from cohortwatch.operators import harmonize, relational, validate
 from cohortwatch.operators.joins import broadcast_if_small
 from cohortwatch.runtime import checkpoint, run_together, stage
-from cohortwatch.schema import INT, KEY, LONG, TEXT, struct_of
+from cohortwatch.schema import KEY, KEY_TYPES, LONG, struct_of
 from cohortwatch.sources.inputs import read_input
 from cohortwatch.sources.store import KeyedTable
 from cohortwatch.streaming.job import StreamJob
 
 _DAILY_COUNTS = struct_of(dia=DateType(), linhas=LONG, **dict.fromkeys(validate.OUTCOMES, LONG))
-_ATTENDANCE = struct_of(ra=TEXT, ano_referencia=INT, **dict.fromkeys(relational.ATTENDANCE_TALLIES, LONG))
+_ATTENDANCE = struct_of(**KEY_TYPES, **dict.fromkeys(relational.ATTENDANCE_TALLIES, LONG))
 
 
 def add_to_counts(table: KeyedTable, counts: DataFrame, batch_id: int) -> None:
@@ -51,7 +51,9 @@ class AttendanceFeatures(StreamJob):
 
     source = "tb_diario_frequencia"
 
-    def __init__(self, spark: SparkSession, lessons: DataFrame, students: DataFrame, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, lessons: DataFrame, students: DataFrame, out_dir: str | None = None
+    ):
         super().__init__(spark, out_dir)
         self.features = KeyedTable(spark, self.layers.path("attendance_features"), _ATTENDANCE, KEY)
         self.lesson_years, self.student_keys = run_together(

@@ -9,7 +9,7 @@ from cohortwatch.schema import INDICATORS
 NUMBER_TEXT = ["7", " 6.3\t", "+1", ".5", "7.", "1E-1", "10", "0", "5.1", "4.4", "\xa08\xa0", None, None]
 BAD_NUMBER_TEXT = ["7,5", "NaN", "7d", "1_0", "", "1e999", "Infinity", "0x10", "-1", "10.01", "31", "2019"]
 DATE_TEXT = ["2022-03-01", "2023-12-31 23:59:59", " 2024-02-29\n", "2023-01-01 00:00:00", "2022-11-05"]
-BAD_DATE_TEXT = ["2023-02-29", "31/01/2023", "2023-01-01 24:00:00", "2023-1-1", "2023-01-01T10:00:00", "", None]
+BAD_DATE_TEXT = ["2023-02-29", "31/01/2023", "2023-01-01 24:00:00", "2023-1-1", "2023-01-01T10:00:00", ""]
 PHASES = ["3", "3.0", " fase 03 ", "FASE\xa05", "4 m", "07c", "Álfa", "alfa 2", "1AB", "2ª", "", "NULO", None]
 TIERS = ["Jaspe", "jaspe", "Jaspe ", "Ônix", "", 'a "b",\r\nc', "\U0001f48e", "Ａ", None]
 NAMES = [
@@ -49,7 +49,8 @@ def _number_text(draw: random.Random) -> str | None:
 
 def _cell(draw: random.Random, column: str | None) -> str | None:
     if column == "ra":
-        return draw.choice(["RA-1", f" RA-{draw.randrange(40)}\n", draw.choice(["ra-1", "", " ", None, "RA-7"])])
+        padded, odd = f" RA-{draw.randrange(40)}\n", draw.choice(["ra-1", "", " ", None, "RA-7"])
+        return draw.choice(["RA-1", padded, odd])
     if column == "ano_ingresso":
         return draw.choice(["2019", "2020.0", "1990", None, None, "2"])
     choices = {"nome": NAMES, "fase": PHASES, "turma": [" A ", " ", None], "pedra": TIERS}
@@ -62,7 +63,7 @@ def _sheet_rows(draw: random.Random) -> list[dict]:
         year = draw.choice(list(SHEET_LAYOUTS))
         layout = SHEET_LAYOUTS[year]
         folded = draw.sample(list(layout), len(layout) - 2) + draw.sample([*layout, "obs", "inde 23"], 3)
-        restyle = draw.choice([str.upper, str.title, lambda text: f" {text.replace(' ', '\xa0\n')}\t"])
+        restyle = draw.choice([str.upper, str.title, lambda text: " " + text.replace(" ", "\xa0\n") + "\t"])
         headers = [restyle(text.replace("genero", "gênero")) for text in folded] + [None]
         sheet = draw.choice([f"Alunos{year}", f"t 120 - {year} (rev. 2025)"] * 4 + ["Resumo", "Metas 2025"])
         for _ in range(10):
@@ -85,7 +86,7 @@ def _exports(draw: random.Random) -> dict[str, list[dict]]:
         return draw.choice([1, draw.randrange(highest), draw.choice([None, *range(highest)])])
 
     def date() -> str | None:
-        return draw.choice(DATE_TEXT * 3 + BAD_DATE_TEXT)
+        return draw.choice(DATE_TEXT * 3 + BAD_DATE_TEXT + [None])
 
     def table(size: int, **columns) -> list[dict]:
         rows = [{name: make() for name, make in columns.items()} for _ in range(size)]
@@ -117,7 +118,9 @@ def _exports(draw: random.Random) -> dict[str, list[dict]]:
             faltas=number,
             quant_aulas_dadas=number,
         ),
-        "tb_aluno_turma_historico": table(99, id_aluno=student, id_turma=lambda: some_id(3), data_ocorrencia=date),
+        "tb_aluno_turma_historico": table(
+            99, id_aluno=student, id_turma=lambda: some_id(3), data_ocorrencia=date
+        ),
         "tb_historico_notas": table(
             150,
             id_aluno=student,

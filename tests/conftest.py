@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, Phase, settings
 from cohortwatch.ml import preparation
 from cohortwatch.operators import harmonize, joins, quantiles, ranking
 from cohortwatch.session import build_session
+from cohortwatch.sources import files
 
 # Each example is a Spark job over a long list of values, so there are few of them and no shrinking.
 settings.register_profile(
@@ -51,6 +52,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(ranking, "MAX_UNSLICED_ROWS", 3)
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 7)
     monkeypatch.setattr(harmonize, "COMMON_HEADER_ROWS", 1)
+    monkeypatch.setattr(files, "WORKBOOK_BYTES_PER_TASK", 600)
     monkeypatch.setattr(preparation, "MAX_DENSE_WIDTH", 0)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_ONE_TASK", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)

@@ -65,8 +65,8 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
 def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
     """Exact ROC-AUC by mid-ranks, over the rows that have a score."""
     labels, ranks = labels[scores.notna()], scores.dropna().rank()
-    positives = labels.sum()
-    return (ranks[labels == 1].sum() - positives * (positives + 1) / 2) / positives / (len(labels) - positives)
+    positives, negatives = (labels == 1).sum(), (labels == 0).sum()
+    return (ranks[labels == 1].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
 @contextmanager

@@ -70,7 +70,8 @@ def test_student_key(spark):
 
 
 def test_parse_number(spark):
-    readable = {"7": 7, "+1": 1, " 7.50\xa0": 7.5, ".5": 0.5, "7.": 7, "1e2": 100, "-1E-1": -0.1, "1e308": 1e308}
+    readable = {"7": 7, "+1": 1, " 7.50\xa0": 7.5, ".5": 0.5, "7.": 7, "1e2": 100, "-1E-1": -0.1}
+    readable["1e308"] = 1e308
     unreadable = ["7,5", "NaN", "inf", "7d", "1f", "1_0", "1 0", "0x1p3", "", ".", "e1", "1e999", "９", None]
     assert apply(spark, parsing.parse_number, readable) == list(readable.values())
     assert apply(spark, parsing.parse_number, unreadable) == [None] * len(unreadable)
@@ -89,7 +90,8 @@ def test_parse_whole_number(spark):
 def test_parse_date_accepts_only_real_days_and_times(spark):
     leap_day = datetime.date(2024, 2, 29)
     assert apply(spark, parsing.parse_date, ["2024-02-29", "\t2024-02-29 23:59:59 "]) == [leap_day] * 2
-    unreadable = ["2023-02-29", "2024-02-29 24:00:00", "2024-02-29 10:00", "2024-2-9", "0000-01-01", "29/02/2024"]
+    unreadable = ["2023-02-29", "2024-02-29 24:00:00", "2024-02-29 10:00"]
+    unreadable += ["2024-2-9", "0000-01-01", "29/02/2024"]
     assert apply(spark, parsing.parse_date, unreadable) == [None] * len(unreadable)
     assert apply(spark, lambda value: parsing.parse_date(value, ["dd/MM/yyyy"]), ["29/02/2024"]) == [leap_day]
 

@@ -40,7 +40,8 @@ def inbox_of(files: dict[str, bytes]) -> list[dict]:
 
 
 def legacy_grid(lines):
-    return [[name.upper() for name in LEGACY_COLUMNS], *[[line[name] for name in LEGACY_COLUMNS] for line in lines]]
+    values = [[line[name] for name in LEGACY_COLUMNS] for line in lines]
+    return [[name.upper() for name in LEGACY_COLUMNS], *values]
 
 
 def export_grid(rows, columns, missing=None):
@@ -79,7 +80,8 @@ def files(tables):
     for table, columns in EXPORT_COLUMNS.items():
         name, rows = camel_case(table), tables[table]
         sent[f"a/export/{name}.csv"] = csv_file(export_grid(rows, columns))
-        sent[f"a/export/Originais Anonimizados/{name.upper()}.csv"] = csv_file(export_grid(rows[:15], columns))
+        preferred = f"a/export/Originais Anonimizados/{name.upper()}.csv"
+        sent[preferred] = csv_file(export_grid(rows[:15], columns))
         reordered = export_grid(rows[15:], columns[::-1], missing="N/A")
         sent[f"b/export/{name}.csv"] = csv_file(reordered, line_end="\r\n", byte_order_mark=True)
     sent["c/export/TbAluno.csv"] = csv_file([["IdAluno", "NomeAluno"], [1, "from an incomplete export"]])
@@ -109,7 +111,8 @@ def test_the_inbox_run_stores_silver_and_quarantine(spark, data_dir, tmp_path, a
     assert_same_table(silver, run_sql(data_dir, ENRICHED_SILVER))
     rejects, compared = Layers(spark, str(tmp_path)).quarantine.read(), [*KEY, "failed_fields"]
     assert rows_of(rejects, *compared) == rows_of(run_sql(data_dir, ingestion_sql.QUARANTINE), *compared)
-    assert {("c", "lacks table TbDiarioAula"), ("a", "no ra header")} <= set(refusals(spark, tmp_path, "site", "reason"))
+    reasons = set(refusals(spark, tmp_path, "site", "reason"))
+    assert {("c", "lacks table TbDiarioAula"), ("a", "no ra header")} <= reasons
 
 
 def test_a_folder_of_files_loads_like_the_inbox_table(spark, data_dir, files, tmp_path):
@@ -122,8 +125,9 @@ def test_a_folder_of_files_loads_like_the_inbox_table(spark, data_dir, files, tm
     assert_same_table(silver, run_sql(data_dir, ENRICHED_SILVER))
 
 
-def test_cells_keep_their_address_and_stored_text(spark, tmp_path):
-    strings = ["<t>RA</t>", "<r><t>in </t></r><r><rPr/><t>runs_x000D_</t></r><rPh><t>guide</t></rPh>", "<t>NA</t>"]
+def test_cells_keep_their_address_and_stored_text(spark, tmp_path, at_any_size):
+    formatted = "<r><t>in </t></r><r><rPr/><t>runs_x000D_</t></r><rPh><t>guide</t></rPh>"
+    strings = ["<t>RA</t>", formatted, "<t>NA</t>"]
     first_tab = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1"><v>2023</v></c></row>
         <row r="4"><c r="A4" t="s"><v>1</v></c><c r="B4" t="b"><v>0</v></c><c r="C4" t="e"><v>#REF!</v></c>
@@ -131,7 +135,8 @@ def test_cells_keep_their_address_and_stored_text(spark, tmp_path):
         <row><c t="b"><v>1</v></c><c t="str"><v> null</v></c></row>"""
     headless_tab = '<row r="2"><c r="B2" t="inlineStr"><is><t>x</t></is></c></row>'
     workbook = xlsx_from_xml({"First": first_tab, "Empty": "", "Headless": headless_tab}, strings)
-    data_dir = write_tables(tmp_path, inbox_files=inbox_of({"a/workbook/1": workbook, "a/workbook/2": workbook}))
+    sent_twice = {"a/workbook/1": workbook, "a/workbook/2": workbook}
+    scanned = inbox.scan_workbooks(spark, write_tables(tmp_path, inbox_files=inbox_of(sent_twice)))
     cells = [
         (1, "First", 4, 1, "RA", "in runs\r"),
         (1, "First", 4, 2, None, "False"),
@@ -140,15 +145,15 @@ def test_cells_keep_their_address_and_stored_text(spark, tmp_path):
         (1, "First", 5, 2, None, " null"),
         (3, "Headless", 2, 2, None, "x"),
     ]
-    assert rows_of(inbox.scan_workbooks(spark, data_dir)) == [(file, *cell) for file in (1, 2) for cell in cells]
+    assert rows_of(scanned) == [(file, *cell) for file in (1, 2) for cell in cells]
 
 
 def test_the_later_file_then_tab_then_row_wins(spark, tmp_path):
     def tab(*rows):
         return [["RA", "IDA"], *rows]
 
-    earlier = xlsx_file({"2023": tab(["a", 1], ["a", 2], ["b", 3], ["c", 4]), "2023 bis": tab(["b", 5], ["c", 6])})
-    sent = {"s/workbook/earlier": earlier, "s/workbook/later": xlsx_file({"2023": tab(["c", 7])})}
+    earlier = {"2023": tab(["a", 1], ["a", 2], ["b", 3], ["c", 4]), "2023 bis": tab(["b", 5], ["c", 6])}
+    sent = {"s/workbook/earlier": xlsx_file(earlier), "s/workbook/later": xlsx_file({"2023": tab(["c", 7])})}
     panel = inbox.load_workbook_files(spark, write_tables(tmp_path, inbox_files=inbox_of(sent)))
     assert rows_of(panel, "ra", "ida", "file_id") == [("a", 2.0, 1), ("b", 5.0, 1), ("c", 7.0, 2)]
 
@@ -157,6 +162,7 @@ def test_a_file_that_breaks_anywhere_gives_no_rows(spark, tmp_path):
     # These files are corrupted on purpose, for the test.
     good = xlsx_file({"2023": [["RA"], ["kept"]]})
     many_rows = '<row><c t="str"><v>RA</v></c></row>' * 10_000
+    export = b"IdAluno,NomeAluno,AnoConclusao\n1,kept,2023"
     sent = {
         "s/workbook/good": good,
         "s/workbook/cut off": good[:-40],
@@ -166,13 +172,14 @@ def test_a_file_that_breaks_anywhere_gives_no_rows(spark, tmp_path):
         "s/legacy/latin.csv": b"NOME\n" + b"lost\n" * 10_000 + "José".encode("latin-1"),
         "s/legacy/open quote.csv": b'NOME\nlost\n"lost',
         "s/legacy/nameless.csv": b"IDA_2020\n7\n",
-        **{f"s/export/{camel_case(table)}.csv": b"IdAluno,NomeAluno,AnoConclusao\n1,kept,2023" for table in EXPORT_COLUMNS},
+        **{f"s/export/{camel_case(table)}.csv": export for table in EXPORT_COLUMNS},
         "s/export/TbDiarioAula.csv": b"\xff",
     }
     data_dir = write_tables(tmp_path, inbox_files=inbox_of(sent))
     silver = inbox.ingest_inbox_to_silver(spark, data_dir, str(tmp_path / "out"))
     assert rows_of(silver, *KEY, "hist_disciplinas") == [("kept", year, None) for year in range(2020, 2024)]
-    reasons = {path: reason.split(":")[0] for path, reason in refusals(spark, tmp_path / "out", "file_path", "reason")}
+    refused = refusals(spark, tmp_path / "out", "file_path", "reason")
+    reasons = {path: reason.split(":")[0] for path, reason in refused}
     assert reasons.pop("s/legacy/nameless.csv") == "no nome header"
     assert list(reasons.values()) == ["cannot be decoded"] * 6
 
@@ -208,7 +215,8 @@ def test_an_export_folder_is_read_by_sparks_own_csv_reader(spark, tables, data_d
         grid = export_grid(tables[table], columns[::-1], missing="NULL")
         (folder / f"{camel_case(table)}.csv").write_bytes(csv_file(grid, byte_order_mark=True))
     exports = folders.read_export_folder(spark, str(tmp_path), quoted_line_breaks=True)
-    assert_same_table(relational.relational_features(exports), run_sql(data_dir, exports_sql.RELATIONAL_FEATURES))
+    features = relational.relational_features(exports)
+    assert_same_table(features, run_sql(data_dir, exports_sql.RELATIONAL_FEATURES))
 
 
 def test_a_legacy_csv_keeps_its_line_order_when_it_is_split(spark, tmp_path):

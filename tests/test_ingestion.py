@@ -44,7 +44,9 @@ def test_the_leftmost_header_wins_even_over_a_filled_cell(spark, at_any_size):
 
 
 def test_unusable_sheets_are_refused_with_a_reason(spark):
-    rows = sheet_rows(spark, ("Resumo", ["RA"], ["1"]), ("2025", ["RA"], ["1"]), ("2024", ["Id"], ["1"]), ("2024", [], []))
+    rows = sheet_rows(
+        spark, ("Resumo", ["RA"], ["1"]), ("2025", ["RA"], ["1"]), ("2024", ["Id"], ["1"]), ("2024", [], [])
+    )
     assert harmonize.sheet_records(rows).isEmpty()
     assert rows_of(harmonize.refused_sheets(rows), "sheet", "reason", "linhas") == [
         ("2024", "no ra header", 2),
@@ -123,8 +125,8 @@ def test_attendance_rates_ignore_records_without_a_status(spark):
         "tb_diario_aula": [{"id_diario_aula": 1, "data_aula": "2023-05-02"}],
         "tb_diario_frequencia": marks,
     }
-    features = relational.attendance_features({name: frame(spark, name, rows) for name, rows in tables.items()})
-    assert rows_of(features) == [("RA-1", 2023, 5, 0.25, 0.5)]
+    tables = {name: frame(spark, name, rows) for name, rows in tables.items()}
+    assert rows_of(relational.attendance_features(tables)) == [("RA-1", 2023, 5, 0.25, 0.5)]
 
 
 def test_a_term_grade_counts_once_per_class_event_or_once_per_year(spark):
@@ -136,7 +138,8 @@ def test_a_term_grade_counts_once_per_class_event_or_once_per_year(spark):
     }
     tables = {name: frame(spark, name, rows) for name, rows in tables.items()}
     assert rows_of(relational.term_grade_features(tables)) == [("Ana", 2023, None, 6.0, 0.0)]
-    assert rows_of(relational.term_grade_features(tables, once_per_year=True)) == [("Ana", 2023, None, 3.0, 0.0)]
+    once = relational.term_grade_features(tables, once_per_year=True)
+    assert rows_of(once) == [("Ana", 2023, None, 3.0, 0.0)]
 
 
 @pytest.mark.parametrize(

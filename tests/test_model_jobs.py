@@ -67,7 +67,8 @@ def test_gold_is_scored_when_there_is_no_scored_layer(spark, small_dir):
     rows = with_features(triage.score_unscored_gold(spark, small_dir), small_dir, panel_sql.GOLD)
     assert len(rows) == run_sql(small_dir, panel_sql.GOLD).num_rows
     assert (rows.usado_no_treino == rows.ano_referencia.isin([2022, 2023])).all()
-    assert ((rows[SCORE] >= 0.4) == rows[FLAG]).all() and ((rows.situacao != wording.MONITOR) == rows[FLAG]).all()
+    assert ((rows[SCORE] >= 0.4) == rows[FLAG]).all()
+    assert ((rows.situacao != wording.MONITOR) == rows[FLAG]).all()
     fitted = rows[rows.usado_no_treino]
     assert roc_auc(fitted[SCORE], fitted[LABEL]) > best_single_feature_auc(fitted)
 
@@ -95,8 +96,8 @@ def test_the_board_explains_with_the_learned_importances(spark, small_dir, tmp_p
     board = triage.triage_board(spark, small_dir, str(tmp_path))
     statuses = run_sql(small_dir, triage_sql.STATUSES).drop_columns(THRESHOLD)
     assert_same_table(board.select(*statuses.column_names), statuses)
-    counted = [*KEY, "pontos_atencao"]
-    assert set(rows_of(board, *counted)) == set(rows_of(run_sql(small_dir, triage_sql.FACTOR_CARDS), *counted))
+    cards, counted = run_sql(small_dir, triage_sql.FACTOR_CARDS), [*KEY, "pontos_atencao"]
+    assert set(rows_of(board, *counted)) == set(rows_of(cards, *counted))
 
     stats = run_sql(small_dir, triage_sql.GROUP_STATISTICS).to_pandas().set_index("feature").sort_index()
     stats = stats.drop(["ano_referencia", "ano_ingresso"]).join(weights.set_index("feature").importance)
@@ -118,7 +119,8 @@ def test_the_board_needs_the_key_and_either_score_or_label(spark, tmp_path):
         return str(tmp_path)
 
     unexplained = triage.triage_board(spark, without(LABEL, "nome"))
-    assert set(rows_of(unexplained, "tem_target_real", "pontos_atencao", "fator_principal")) == {(False, 0, None)}
+    explanations = rows_of(unexplained, "tem_target_real", "pontos_atencao", "fator_principal")
+    assert set(explanations) == {(False, 0, None)}
     assert triage.triage_board(spark, without(SCORE)).where(f"{SCORE} BETWEEN 0 AND 1").count() == len(scored)
     with pytest.raises(InputError, match="neither a score"):
         triage.triage_board(spark, without(SCORE, LABEL))
@@ -142,7 +144,8 @@ def test_the_whole_run_resumes_from_its_finished_layers(spark, small_dir, tmp_pa
     listed = end_to_end.raw_to_priority_list(spark, small_dir, out_dir)
     stored = layers.scored.read()
     assert stored.schema == SCORED
-    best = stored.where("ano_referencia = 2024").toPandas().sort_values([SCORE, "ra"], ascending=[False, True])
+    current = stored.where("ano_referencia = 2024").toPandas()
+    best = current.sort_values([SCORE, "ra"], ascending=[False, True])
     expected = [(place, *row) for place, row in enumerate(zip(best.ra[:20], best[SCORE]), start=1)]
     assert sorted(rows_of(listed, "posicao", "ra", SCORE)) == expected
 

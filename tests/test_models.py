@@ -1,4 +1,4 @@
-"""Splits, preparation and models, checked against brute force and against a signal planted in made-up rows."""
+"""Splits, preparation and models, checked against brute force and a signal planted in made-up rows."""
 
 import math
 import random
@@ -36,7 +36,8 @@ def planted(spark):
         ida, tier = draw.uniform(0, 10), draw.choice(["risky", "safe", "safe", "", None])
         label = int(draw.gauss(0, 1) + 3 * (tier == "risky") > ida - 2)
         known_ida = ida if number % 20 else None
-        rows.append((f"RA-{number // 2}", 2022 + number % 2, known_ida, draw.random(), None, 5.0, tier, label))
+        key = f"RA-{number // 2}", 2022 + number % 2
+        rows.append((*key, known_ida, draw.random(), None, 5.0, tier, label))
     return small_table(spark, rows, ROWS)
 
 
@@ -53,7 +54,8 @@ def labelled(spark, *labels_by_year):
 @pytest.mark.parametrize(("safe", "at_risk"), [(0, 0), (1, 0), (1, 1), (7, 2), (150, 51)])
 def test_the_split_takes_exact_shares(spark, at_any_size, safe, at_risk):
     rows = labelled(spark, *[(2022, 0)] * safe, *[(2023, 1)] * at_risk)
-    drawn = [label for label, side in rows_of(dataset.with_stratified_split(rows), LABEL, SIDE) if side == TEST]
+    split = dataset.with_stratified_split(rows)
+    drawn = [label for label, side in rows_of(split, LABEL, SIDE) if side == TEST]
     assert len(drawn) == math.ceil((safe + at_risk) / 4)
     assert abs(sum(drawn) * (safe + at_risk) - len(drawn) * at_risk) < max(safe + at_risk, 1)
 
@@ -96,7 +98,8 @@ def test_a_feature_absent_from_the_current_cohort_is_null(spark):
 def test_preparation_is_learned_once_and_applied_to_other_rows(spark, tmp_path, at_any_size):
     columns = struct_of(x=NUMBER, empty=NUMBER, tier=TEXT)
     training = [(1.0, None, "b"), (3.0, None, ""), (None, None, "b"), (2.0, None, "B"), (2.0, None, "B")]
-    Preparation.fit(small_table(spark, training, columns), ["x", "empty"], ["tier"], True).save(spark, tmp_path)
+    fitted = Preparation.fit(small_table(spark, training, columns), ["x", "empty"], ["tier"], scale=True)
+    fitted.save(spark, tmp_path)
     others = small_table(spark, [(None, 9.0, None), (4.0, None, "unseen"), (2.0, None, "")], columns)
     encoded = Preparation.load(spark, tmp_path).transform(others)
     vectors = dict(encoded.select("tier", vector_to_array(F.col(VECTOR))).collect())
@@ -148,7 +151,8 @@ def test_one_class_is_enough_for_the_forest_but_not_for_the_baseline(planted, la
 def test_regression_importances_name_what_the_outcome_follows(planted):
     rows = planted.withColumn("ipv", F.col("ida") + F.col("ieg") / 10)
     shares = dict(rows_of(models.regression_importances(rows, "ipv", NUMERIC, FEW_TREES)))
-    assert shares == {"ida": pytest.approx(1, abs=0.01), "ieg": pytest.approx(0, abs=0.01), "ipp": 0, "ian": 0}
+    assert shares == pytest.approx({"ida": 1, "ieg": 0, "ipp": 0, "ian": 0}, abs=0.01)
+    assert shares["ipp"] == shares["ian"] == 0
 
 
 def test_the_baseline_reaches_the_minimum_that_newtons_method_finds(spark, tmp_path):

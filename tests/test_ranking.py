@@ -53,7 +53,8 @@ def test_quantiles(spark, at_any_size):
         (group, *np.quantile([v for g, v, _ in rows if g == group and v is not None], [0.25, 0.5, 0.75]))
         for group in groups
     ]
-    assert_same_rows(rows_of(quantiles(small_table(spark, rows, ROWS), ["group"], "value", QUARTILES)), expected)
+    found = quantiles(small_table(spark, rows, ROWS), ["group"], "value", QUARTILES)
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_median_fill_averages_the_middle_two_and_leaves_an_empty_column(spark):

@@ -33,7 +33,8 @@ def plan_after_running(rows: DataFrame) -> str:
 
 
 def read_columns(plan: str) -> set[str]:
-    return {name for schema in re.findall(r"ReadSchema: struct<(.*)>", plan) for name in re.findall(r"(\w+):", schema)}
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    return set(re.findall(r"(\w+):", schema))
 
 
 @pytest.mark.parametrize(
@@ -47,7 +48,12 @@ def test_tables_are_processed_in_the_jvm_and_joined_only_on_keys(spark, small_di
 
 @pytest.mark.parametrize(
     "job",
-    [quality.decompose_phase, questions.indicator_quartiles, triage_jobs.top_factors, triage_jobs.factor_cards],
+    [
+        quality.decompose_phase,
+        questions.indicator_quartiles,
+        triage_jobs.top_factors,
+        triage_jobs.factor_cards,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_row_level_results_need_no_shuffle(spark, small_dir, job):

@@ -23,11 +23,12 @@ def data_dir(request, tmp_path_factory, medium_dir):
 def test_quartile_estimates_are_close_in_rank(spark, data_dir):
     panel = run_sql(data_dir, "SELECT * FROM student_years").to_pandas()
     values = panel.melt("ano_referencia", [*INDICATORS, "defasagem"]).dropna()
-    groups = {(name, str(year)): rows.value for (name, year), rows in values.groupby(["variable", "ano_referencia"])}
+    groups = dict(list(values.groupby(["variable", values.ano_referencia.astype(str)]).value))
     groups |= {(name, "total"): rows.value for name, rows in values.groupby("variable")}
 
     estimates = quality.approx_indicator_quantiles(spark, data_dir).collect()
-    assert {(row.indicador, row.periodo): row.n for row in estimates} == {key: len(groups[key]) for key in groups}
+    counts = {(row.indicador, row.periodo): row.n for row in estimates}
+    assert counts == {key: len(group) for key, group in groups.items()}
     for row in estimates:
         exact, slack = groups[row.indicador, row.periodo], 2 * sketches.RANK_ERROR * row.n + 1
         for name, level in QUARTILES.items():

@@ -16,6 +16,7 @@ from cohortwatch.sources.store import DELETED, KeyedTable, Table
 from tests.support import rows_of, spark_settings
 
 PAIRS = struct_of(key=TEXT, value=INT)
+HARD_FOR_CSV = ['"', '""', "a\r\nb", "\r", "\n", " a ", "#", "\\", "a,b", "NA", "text", None]
 
 
 @pytest.fixture
@@ -60,7 +61,7 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path, pairs):
 
 
 @pytest.mark.parametrize("compact_after", [1, 16])
-def test_the_highest_sequence_wins_and_a_withdrawal_outlasts_compaction(spark, tmp_path, pairs, compact_after):
+def test_the_highest_sequence_wins_also_after_compaction(spark, tmp_path, pairs, compact_after):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], ["value"], compact_after)
     table.upsert(pairs(a=5, b=5, c=5), 0)
     table.upsert(pairs(b=7, c=7).withColumn(DELETED, F.lit(True)), 1)
@@ -71,7 +72,7 @@ def test_the_highest_sequence_wins_and_a_withdrawal_outlasts_compaction(spark, t
 
 
 @given(st.lists(st.tuples(st.text(min_size=1), st.floats(allow_nan=False)), min_size=30))
-@example([(text, 0.1) for text in ['"', '""', "a\r\nb", "\r", "\n", " a ", "#", "\\", "a,b", "NA", "text", None]])
+@example([(text, 0.1) for text in HARD_FOR_CSV])
 @example([(None, None), ("\ufeffa", 5e-324), ("3.0", -0.0), ('"\x00', 1e23)])
 def test_csv_gives_back_what_was_written(spark, tmp_path_factory, rows):
     schema = struct_of(text=TEXT, number=NUMBER)

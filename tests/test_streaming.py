@@ -96,8 +96,8 @@ def test_a_late_or_broken_workbook_overwrites_nothing(spark, tmp_path, deliver):
     job = deliveries.WorkbookInbox(spark, str(tmp_path / "out"))
 
     def send(file_id, content):
-        file = {"file_id": file_id, "site": "s", "file_kind": "workbook", "file_path": "w", "file_bytes": content}
-        return rows_of(deliver(job, [file]), "ra", "file_id")
+        file = {"file_id": file_id, "site": "s", "file_kind": "workbook", "file_path": "w"}
+        return rows_of(deliver(job, [{**file, "file_bytes": content}]), "ra", "file_id")
 
     assert send(5, xlsx_file({"2023": [["RA"], ["a"]]})) == [("a", 5)]
     assert send(9, b"made-up bytes that are no workbook") == [("a", 5)]
