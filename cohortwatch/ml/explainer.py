@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwatch.errors import InputError, require_columns
 from cohortwatch.functions.literals import small_table
 from cohortwatch.ml.dataset import training_slice
-from cohortwatch.ml.models import RISK_FOREST, Forest, ForestSettings, fit_forest
+from cohortwatch.ml.forest import RISK_FOREST, Forest, ForestSettings, fit_forest
 from cohortwatch.runtime import checkpoint
 from cohortwatch.schema import KEY, LABEL, NUMBER, NUMERIC_FEATURES, SCORE, TEXT, struct_of
 

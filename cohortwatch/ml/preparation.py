@@ -168,12 +168,14 @@ class Encoder:
         return cls(numeric, spans, broadcast_if_small(vocabulary))
 
     def _dense(self, rows: DataFrame) -> DataFrame:
-        def one_input(feature: str, value: str | None) -> Column:
-            return (F.col(feature) if value is None else F.equal_null(feature, F.lit(value))).cast("double")
+        values = {entry.position: entry.value for entry in self.vocabulary.collect()}
 
-        inputs = sorted(self.vocabulary.collect(), key=lambda entry: entry.position)
-        values = F.array(*[one_input(entry.feature, entry.value) for entry in inputs])
-        return rows.withColumn(VECTOR, array_to_vector(values))
+        def block(feature: str) -> Column:
+            known = constant([values[position] for position in self.categorical[feature]], "array<string>")
+            return F.transform(known, lambda category: F.equal_null(category, feature).cast("double"))
+
+        numbers = F.array(*self.numeric).cast("array<double>")
+        return rows.withColumn(VECTOR, array_to_vector(F.concat(numbers, *map(block, self.categorical))))
 
     def _sparse(self, rows: DataFrame) -> DataFrame:
         indexes, blocks = ([f"_{name}_{part}" for name in self.categorical] for part in ("index", "block"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.ml import dataset, models
+from cohortwatch.ml import dataset
+from cohortwatch.ml.baseline import fit_baseline
 from cohortwatch.ml.dataset import SIDE, TEST, TRAIN
+from cohortwatch.ml.forest import RISK_FOREST, Forest, ForestSettings, fit_forest
 from cohortwatch.operators import labels, metrics, profile, triage
 from cohortwatch.operators.ranking import top
 from cohortwatch.operators.reshape import complete_cases
@@ -32,7 +34,7 @@ TOP_INPUTS = 20
 def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both cohorts scored by the logistic baseline. The report ``baseline_fit`` says if it converged."""
     rows = checkpoint(read_cohorts(spark, data_dir))
-    baseline = models.fit_baseline(complete_cases(rows, [LABEL]))
+    baseline = fit_baseline(complete_cases(rows, [LABEL]))
     Layers(spark, out_dir).report("baseline_fit").replace(baseline.fit_summary(spark))
     return baseline.score(rows).select(*KEY, LABEL, SCORE)
 
@@ -40,12 +42,12 @@ def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None =
 def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All labelled rows scored by a forest that has seen only the training side of the split."""
     split = _split(spark, data_dir)
-    return models.fit_forest(_side(split, TRAIN)).score(split).select(*KEY, LABEL, SIDE, SCORE)
+    return fit_forest(_side(split, TRAIN)).score(split).select(*KEY, LABEL, SIDE, SCORE)
 
 
 def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty encoded inputs that matter most to the forest fitted on the training side."""
-    return _top_inputs(models.fit_forest(_side(_split(spark, data_dir), TRAIN)))
+    return _top_inputs(fit_forest(_side(_split(spark, data_dir), TRAIN)))
 
 
 def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +71,7 @@ def train_and_score_cohorts(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def train_and_score(
-    silver: DataFrame, gold: DataFrame, layers: Layers, settings: models.ForestSettings = models.RISK_FOREST
+    silver: DataFrame, gold: DataFrame, layers: Layers, settings: ForestSettings = RISK_FOREST
 ) -> DataFrame:
     """Pick a threshold on a hold-out, refit the forest on all labelled rows, and store the scored layer.
 
@@ -81,7 +83,7 @@ def train_and_score(
     threshold, model = run_together(
         layers.spark,
         lambda: _evaluate(labelled, layers, settings),
-        lambda: models.fit_forest(labelled, settings=settings),
+        lambda: fit_forest(labelled, settings=settings),
     )
     scored = layers.scored.replace(triage.with_threshold(model.score(rows), threshold))
     layers.write_reports(
@@ -94,7 +96,7 @@ def train_and_score(
     return scored
 
 
-def _evaluate(labelled: DataFrame, layers: Layers, settings: models.ForestSettings) -> float:
+def _evaluate(labelled: DataFrame, layers: Layers, settings: ForestSettings) -> float:
     """Write the hold-out reports and return the threshold that they recommend."""
     split = dataset.with_stratified_split(labelled)
     held_out, forest = _score_holdout(split, settings)
@@ -113,15 +115,14 @@ def _evaluate(labelled: DataFrame, layers: Layers, settings: models.ForestSettin
     return reports["selected_threshold"].first().threshold
 
 
-def _score_holdout(
-    split: DataFrame, settings: models.ForestSettings = models.RISK_FOREST
-) -> tuple[DataFrame, models.Forest]:
+def _score_holdout(split: DataFrame, settings: ForestSettings = RISK_FOREST) -> tuple[DataFrame, Forest]:
     """Fit both models on the training side. Returns the test side with both scores, and the forest."""
     training = _side(split, TRAIN)
-    # One after the other: the baseline's many short passes would each wait behind a long one of the forest.
-    baseline, forest = models.fit_baseline(training), models.fit_forest(training, settings=settings)
-    with_baseline = checkpoint(baseline.score(_side(split, TEST), output=metrics.BASELINE_SCORE))
-    return checkpoint(forest.score(with_baseline).select(LABEL, *metrics.SCORE_COLUMNS.values())), forest
+    baseline, forest = run_together(
+        split.sparkSession, lambda: fit_baseline(training), lambda: fit_forest(training, settings=settings)
+    )
+    scored = baseline.score(forest.score(_side(split, TEST)), output=metrics.BASELINE_SCORE)
+    return checkpoint(scored.select(LABEL, *metrics.SCORE_COLUMNS.values())), forest
 
 
 def _comparison(split: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def _comparison(split: DataFrame, held_out: DataFrame) -> DataFrame:
     )
 
 
-def _top_inputs(forest: models.Forest) -> DataFrame:
+def _top_inputs(forest: Forest) -> DataFrame:
     ranked = top(forest.importances(), [F.desc("importancia"), "feature"], TOP_INPUTS)
     return ranked.select("posicao", "feature", "importancia")
 

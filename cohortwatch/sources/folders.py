@@ -84,7 +84,10 @@ def _files_under(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, separator: str, quoted_line_breaks: bool) -> DataFrame:
-    return spark.read.csv(path, sep=separator, header=True, escape='"', multiLine=quoted_line_breaks)
+    """Every field as text. The headers are always taken from the first line alone."""
+    options = {"sep": separator, "header": True, "escape": '"'}
+    schema = spark.read.csv(path, **options).schema
+    return spark.read.csv(path, schema, multiLine=quoted_line_breaks, **options)
 
 
 def _field(headers: Mapping[str, str], name: str) -> Column:

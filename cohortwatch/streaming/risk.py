@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.ml import dataset, models
+from cohortwatch.ml import dataset
+from cohortwatch.ml.forest import Forest, fit_forest
 from cohortwatch.operators import labels, triage
 from cohortwatch.operators.reshape import stack
 from cohortwatch.runtime import checkpoint
@@ -109,7 +110,7 @@ class ModelScoring(StreamJob):
     def __init__(
         self,
         spark: SparkSession,
-        model: models.RiskModel,
+        model: Forest,
         out_dir: str | None = None,
         threshold: float = triage.DEFAULT_THRESHOLD,
     ):
@@ -146,7 +147,7 @@ def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     layers = Layers(spark, out_dir)
     path = layers.path("model")
-    if not models.Forest.is_saved(spark, path):
+    if not Forest.is_saved(spark, path):
         training = checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
-        models.fit_forest(training).save(spark, path)
-    return ModelScoring(spark, models.Forest.load(spark, path), layers.root).backfill(data_dir)
+        fit_forest(training).save(spark, path)
+    return ModelScoring(spark, Forest.load(spark, path), layers.root).backfill(data_dir)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from cohortwatch.ml import preparation
+from cohortwatch.ml import baseline, preparation
 from cohortwatch.operators import harmonize, joins, quantiles, ranking
 from cohortwatch.session import build_session
 from cohortwatch.sources import files
@@ -53,6 +53,7 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 7)
     monkeypatch.setattr(harmonize, "COMMON_HEADER_ROWS", 1)
     monkeypatch.setattr(files, "WORKBOOK_BYTES_PER_TASK", 600)
+    monkeypatch.setattr(baseline, "MAX_NEWTON_WIDTH", 0)
     monkeypatch.setattr(preparation, "MAX_DENSE_WIDTH", 0)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_ONE_TASK", 2)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 1)

@@ -7,7 +7,6 @@ import pytest
 
 from cohortwatch import wording
 from cohortwatch.errors import InputError
-from cohortwatch.ml import models
 from cohortwatch.operators.metrics import CANDIDATE_THRESHOLDS
 from cohortwatch.plans import end_to_end, features_sql, modelling, panel_sql, questions, triage, triage_sql
 from cohortwatch.schema import FLAG, KEY, LABEL, LOOK_AHEAD, NUMERIC_FEATURES, SCORE, SCORED, THRESHOLD
@@ -149,7 +148,6 @@ def test_the_whole_run_resumes_from_its_finished_layers(spark, small_dir, tmp_pa
     expected = [(place, *row) for place, row in enumerate(zip(best.ra[:20], best[SCORE]), start=1)]
     assert sorted(rows_of(listed, "posicao", "ra", SCORE)) == expected
 
-    monkeypatch.setattr(models, "_fit_together", stop)
     monkeypatch.setattr(end_to_end, "train_and_score", stop)
     assert_same_table(end_to_end.raw_to_priority_list(spark, small_dir, out_dir), listed)
     assert rows_of(triage.score_unscored_gold(spark, small_dir, out_dir), SCORE) == rows_of(stored, SCORE)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import small_table
-from cohortwatch.ml import dataset, models
+from cohortwatch.ml import dataset
+from cohortwatch.ml.baseline import fit_baseline
 from cohortwatch.ml.dataset import SIDE, TEST, TRAIN
 from cohortwatch.ml.explainer import Explainer
+from cohortwatch.ml.forest import Forest, ForestSettings, fit_forest, regression_importances
 from cohortwatch.ml.preparation import VECTOR, Preparation
 from cohortwatch.plans import features, features_sql, modelling
 from cohortwatch.schema import INT, KEY, LABEL, NUMBER, SCORE, TEXT, struct_of
@@ -25,7 +27,7 @@ ROWS = struct_of(
     ra=TEXT, ano_referencia=INT, ida=NUMBER, ieg=NUMBER, ipp=NUMBER, ian=NUMBER, pedra=TEXT, target_risco=INT
 )
 NUMERIC, CATEGORICAL = ["ida", "ieg", "ipp", "ian"], ["pedra"]
-FEW_TREES = models.ForestSettings(trees=25, trees_per_part=10)
+FEW_TREES = ForestSettings(trees=25, trees_per_part=10)
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +45,7 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def forest(planted):
-    return models.fit_forest(planted.where("ano_referencia = 2022"), NUMERIC, CATEGORICAL, FEW_TREES)
+    return fit_forest(planted.where("ano_referencia = 2022"), NUMERIC, CATEGORICAL, FEW_TREES)
 
 
 def labelled(spark, *labels_by_year):
@@ -109,7 +111,7 @@ def test_preparation_is_learned_once_and_applied_to_other_rows(spark, tmp_path,
 
 def test_look_ahead_columns_cannot_be_features(planted):
     with pytest.raises(InputError, match="delta_ida_next, target_risco"):
-        models.fit_forest(planted, ["ida", LABEL, "delta_ida_next"], [])
+        fit_forest(planted, ["ida", LABEL, "delta_ida_next"], [])
 
 
 def test_the_forest_ranks_unseen_rows_better_than_any_single_feature(planted, forest):
@@ -128,34 +130,34 @@ def test_importances_find_the_planted_signal(forest):
 
 def test_the_forest_does_not_depend_on_row_order(planted, forest):
     shuffled = planted.where("ano_referencia = 2022").repartition(7, "ieg")
-    again = models.fit_forest(shuffled, NUMERIC, CATEGORICAL, FEW_TREES)
+    again = fit_forest(shuffled, NUMERIC, CATEGORICAL, FEW_TREES)
     assert rows_of(again.score(planted)) == rows_of(forest.score(planted))
 
 
 def test_a_saved_forest_gives_the_same_scores(spark, planted, forest, tmp_path):
-    assert not models.Forest.is_saved(spark, str(tmp_path))
+    assert not Forest.is_saved(spark, str(tmp_path))
     forest.save(spark, str(tmp_path))
-    assert rows_of(models.Forest.load(spark, str(tmp_path)).score(planted)) == rows_of(forest.score(planted))
+    assert rows_of(Forest.load(spark, str(tmp_path)).score(planted)) == rows_of(forest.score(planted))
 
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_is_enough_for_the_forest_but_not_for_the_baseline(planted, label):
     rows = planted.where(F.col(LABEL) == label)
-    forest = models.fit_forest(rows, NUMERIC, CATEGORICAL, FEW_TREES)
+    forest = fit_forest(rows, NUMERIC, CATEGORICAL, FEW_TREES)
     assert set(rows_of(forest.score(rows), SCORE)) == {(label,)}
     assert set(rows_of(forest.importances(), "importancia")) == {(0.0,)}
     with pytest.raises(InputError, match="both classes"):
-        models.fit_baseline(rows, NUMERIC, CATEGORICAL)
+        fit_baseline(rows, NUMERIC, CATEGORICAL)
 
 
 def test_regression_importances_name_what_the_outcome_follows(planted):
     rows = planted.withColumn("ipv", F.col("ida") + F.col("ieg") / 10)
-    shares = dict(rows_of(models.regression_importances(rows, "ipv", NUMERIC, FEW_TREES)))
+    shares = dict(rows_of(regression_importances(rows, "ipv", NUMERIC, FEW_TREES)))
     assert shares == pytest.approx({"ida": 1, "ieg": 0, "ipp": 0, "ian": 0}, abs=0.01)
     assert shares["ipp"] == shares["ian"] == 0
 
 
-def test_the_baseline_reaches_the_minimum_that_newtons_method_finds(spark, tmp_path):
+def test_the_baseline_reaches_the_minimum_found_in_memory(spark, tmp_path, at_any_size):
     data_dir = write_tables(tmp_path, **awkward_tables(seed=3))
 
     def table(query):
@@ -171,13 +173,14 @@ def test_the_baseline_reaches_the_minimum_that_newtons_method_finds(spark, tmp_p
         curvature = x.T @ (x * (weight * risk * (1 - risk))[:, None]) + penalty
         coefficients -= np.linalg.solve(curvature, x.T @ (weight * (risk - y)) + penalty @ coefficients)
 
-    scores = modelling.logistic_baseline(spark, data_dir).toPandas().set_index(KEY)[SCORE]
+    scores = modelling.logistic_baseline(spark, data_dir, data_dir).toPandas().set_index(KEY)[SCORE]
     assert len(scores) == len(inputs)
+    assert Layers(spark, data_dir).report("baseline_fit").read().first().converged
     assert (scores - 1 / (1 + np.exp(-inputs @ coefficients))).abs().max(skipna=False) < 1e-5
 
 
 def test_the_baseline_says_when_it_has_not_converged(planted, caplog):
-    assert not models.fit_baseline(planted, NUMERIC, CATEGORICAL, max_iterations=2).converged
+    assert not fit_baseline(planted, NUMERIC, CATEGORICAL, max_iterations=2).solution.converged
     assert "did not converge" in caplog.text
 
 

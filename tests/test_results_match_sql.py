@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL gives exactly that result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cohortwatch.plans import (
@@ -139,10 +141,20 @@ def folders(tmp_path_factory, medium_dir) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="module", params=EXPECTED, ids=lambda job: job.__name__)
+def comparisons(request, spark, folders) -> dict[str, Future]:
+    """One job compared with its SQL on each set of tables. They are small, so they run side by side."""
+
+    def compare(folder: str) -> None:
+        assert_same_table(request.param(spark, folder), run_sql(folder, EXPECTED[request.param]))
+
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(compare, folder) for name, folder in folders.items()}
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "flat", "empty"])
-@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_result_matches_sql(spark, folders, job, tables):
-    assert_same_table(job(spark, folders[tables]), run_sql(folders[tables], EXPECTED[job]))
+def test_result_matches_sql(comparisons, tables):
+    comparisons[tables].result()
 
 
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=lambda job: job.__name__)

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortwatch.ml import dataset, models
+from cohortwatch.ml import dataset
+from cohortwatch.ml.forest import fit_forest
 from cohortwatch.plans import exports_sql, inbox
 from cohortwatch.schema import KEY, LABEL, SCORE
 from cohortwatch.sources.inputs import read_input, read_panel
@@ -113,13 +114,13 @@ def test_streamed_workbooks_equal_loaded_ones(spark, medium_dir):
 def test_the_reloaded_model_scores_like_the_fitted_one_and_is_not_fitted_again(
     spark, small_dir, tmp_path, monkeypatch
 ):
-    fitted, fit_forest = [], models.fit_forest
+    fitted = []
 
     def fit_and_remember(training):
         fitted.append(fit_forest(training))
         return fitted[-1]
 
-    monkeypatch.setattr(models, "fit_forest", fit_and_remember)
+    monkeypatch.setattr(risk, "fit_forest", fit_and_remember)
     risk.stream_model_scoring(spark, small_dir, str(tmp_path))
     resumed = risk.stream_model_scoring(spark, small_dir, str(tmp_path))
 
