@@ -35,7 +35,7 @@ class Explainer:
         return cls(None if training.isEmpty() else fit_forest(training, features, [], settings))
 
     def importances(self) -> dict[str, float]:
-        """The weight of every numeric feature; 0 for one that had no values."""
+        """The weight of every numeric feature; 0 for one that the forest has not seen."""
         learned = dict(self.forest.importances().collect()) if self.forest else {}
         return {name: learned.get(name, 0.0) for name in NUMERIC_FEATURES}
 

@@ -138,13 +138,13 @@ def regression_importances(
 ) -> DataFrame:
     """Each feature's share (``importancia``) of the error in ``outcome`` that a regression forest removes."""
     training = rows.where(F.isnotnull(outcome))
+    if training.isEmpty():
+        nothing = [(name, 0.0) for name in numeric]
+        return small_table(rows.sparkSession, nothing, struct_of(feature=TEXT, importancia=NUMBER))
     preparation = Preparation.fit(training, numeric, [])
-    shares = dict.fromkeys(numeric, 0.0)
-    if preparation.encoder.width:
-        learner = RandomForestRegressor(featureSubsetStrategy="all", **EXAMPLE_COLUMNS)
-        parts = _grow(learner, settings, regression_examples(preparation, training, outcome))
-        shares.update(Forest(preparation, parts).importances().collect())
-    return small_table(rows.sparkSession, shares.items(), struct_of(feature=TEXT, importancia=NUMBER))
+    learner = RandomForestRegressor(featureSubsetStrategy="all", **EXAMPLE_COLUMNS)
+    parts = _grow(learner, settings, regression_examples(preparation, training, outcome))
+    return Forest(preparation, parts).importances()
 
 
 def _grow(learner: Estimator, settings: ForestSettings, examples: DataFrame) -> list[Model]:

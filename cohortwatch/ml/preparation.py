@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import constant, small_table
 from cohortwatch.functions.stats import varies
-from cohortwatch.operators.joins import broadcast_if_small
+from cohortwatch.operators.joins import broadcast_if_small, fetch_if_small
 from cohortwatch.operators.quantiles import medians
 from cohortwatch.operators.ranking import running_totals
 from cohortwatch.operators.reshape import complete_cases, melt
@@ -133,7 +133,7 @@ class Encoder:
         position = (starts[F.col("feature")] + F.col("_row_before")).cast("int").alias("position")
         ranked = running_totals(categories, ["feature"], ["value"], ["_row"], group_sizes=sizes.values())
         vocabulary = vocabulary.union(ranked.select("feature", "value", position))
-        return cls(list(numeric), spans, broadcast_if_small(vocabulary))
+        return cls(list(numeric), spans, fetch_if_small(vocabulary) or checkpoint(vocabulary))
 
     @property
     def width(self) -> int:
@@ -147,10 +147,10 @@ class Encoder:
     def hot_inputs(self, rows: DataFrame, key: Sequence[str], categorical: Sequence[str]) -> DataFrame:
         """Per row and categorical feature, the input that is set; null for a category unseen in training."""
         values = melt(rows, categorical, key, "feature", "value")
-        return values.join(self.input_names(), ["feature", "value"], "left")
+        return values.join(broadcast_if_small(self.input_names()), ["feature", "value"], "left")
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the feature vector to rows without nulls. An unseen category sets none of its inputs."""
+        """Add the feature vector to rows without null numbers. An unseen category sets no input."""
         return self._dense(rows) if self.width <= MAX_DENSE_WIDTH else self._sparse(rows)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -165,7 +165,7 @@ class Encoder:
         ordered = sorted(features.collect(), key=lambda feature: feature.start)
         numeric = [feature for feature, _, categories in ordered if not categories]
         spans = {feature: range(start, start + size) for feature, start, size in ordered if size}
-        return cls(numeric, spans, broadcast_if_small(vocabulary))
+        return cls(numeric, spans, vocabulary)
 
     def _dense(self, rows: DataFrame) -> DataFrame:
         values = {entry.position: entry.value for entry in self.vocabulary.collect()}
@@ -185,7 +185,7 @@ class Encoder:
             # Unseen categories take one extra index, whose input the one-hot encoder drops.
             nominal = {"ml_attr": {"type": "nominal", "num_vals": len(span) + 1}}
             or_unseen = F.coalesce(index, F.lit(len(span))).alias(index, metadata=nominal)
-            rows = rows.join(known, feature, "left").withColumn(index, or_unseen)
+            rows = rows.join(broadcast_if_small(known), feature, "left").withColumn(index, or_unseen)
         if indexes:
             rows = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(rows).transform(rows)
         assembler = VectorAssembler(inputCols=self.numeric + blocks, outputCol=VECTOR)
@@ -204,18 +204,22 @@ class Preparation:
     def fit(
         cls, training: DataFrame, numeric: Sequence[str], categorical: Sequence[str], scale: bool = False
     ) -> Self:
-        """Learn all steps from ``training``. A feature without any value there is left out."""
+        """Learn all steps from ``training``. A feature without any value there always enters as 0."""
         leaking = sorted({*numeric, *categorical} & {LABEL, *LOOK_AHEAD})
         if leaking:
             raise InputError(f"these columns are not known at scoring time: {', '.join(leaking)}")
-        imputer = Imputer.fit(training, numeric, categorical)
-        numeric, categorical = list(imputer.medians), list(imputer.modes)
+        imputer, encoder = run_together(
+            training.sparkSession,
+            lambda: Imputer.fit(training, numeric, categorical),
+            lambda: Encoder.fit(training, numeric, categorical),
+        )
         scaler = Scaler.fit(imputer.transform(training), numeric) if scale else Scaler({})
-        return cls(imputer, scaler, Encoder.fit(training, numeric, categorical))
+        return cls(imputer, scaler, encoder)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector. The rows' own columns keep their values, nulls included."""
-        working = rows.select(F.struct("*").alias("_row"), *self.imputer.medians, *self.imputer.modes)
+        valueless = {name: F.lit(0.0) for name in self.encoder.numeric if name not in self.imputer.medians}
+        working = rows.withColumns({"_row": F.struct(*rows.columns), **valueless})
         encoded = self.encoder.transform(self.scaler.transform(self.imputer.transform(working)))
         return encoded.select("_row.*", VECTOR)
 

@@ -9,15 +9,21 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
+def fetch_if_small(rows: DataFrame) -> DataFrame | None:
+    """``rows`` computed once and held in memory, or None if they turn out too large to broadcast."""
+    fetched = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return rows.sparkSession.createDataFrame(fetched, rows.schema)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure ``lookup`` and mark it for broadcast if it is small; otherwise prepare it for a shuffle.
 
     This is for aggregates and filtered tables, whose size the planner takes for that of their input.
     """
-    fetched = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
-        return splittable(lookup)
-    return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
+    small = fetch_if_small(lookup)
+    return splittable(lookup) if small is None else F.broadcast(small)
 
 
 def splittable(lookup: DataFrame) -> DataFrame:

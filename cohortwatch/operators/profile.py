@@ -30,16 +30,22 @@ def nulls_by_year(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, students, rows beyond one per student and year, and the years present."""
     keys = stack(rows.select(F.lit(name).alias("base"), *KEY) for name, rows in tables.items())
-    bases = with_every(keys.groupBy("base", *KEY).count(), "base", tables).groupBy("base")
-    # Apart, because a list beside a distinct count would be built once per student.
-    students = bases.agg(F.count_distinct(STUDENT).alias("alunos_unicos"))
-    rows = bases.agg(
-        sum_or_zero("count").alias("linhas"),
-        sum_or_zero(F.col("count") - 1).alias("chaves_duplicadas_ra_ano"),
-        listed(YEAR).alias("anos"),
+    copies = keys.groupBy("base", *KEY).count()
+    # One row per student and one per year, so that both are counted in the same pass.
+    margins = copies.groupingSets([["base", STUDENT], ["base", YEAR]], "base", *KEY).agg(
+        F.sum("count").alias("rows"), F.sum(F.col("count") - 1).alias("surplus")
+    )
+    of_year = F.isnotnull(YEAR)
+    return (
+        with_every(margins, "base", tables)
+        .groupBy("base")
+        .agg(
+            sum_or_zero(F.when(of_year, F.col("rows"))).alias("linhas"),
+            F.count(STUDENT).alias("alunos_unicos"),
+            sum_or_zero(F.when(of_year, F.col("surplus"))).alias("chaves_duplicadas_ra_ano"),
+            listed(YEAR).alias("anos"),
+        )
     )
-    audit = side_by_side([students, rows], ["base"])
-    return audit.select("base", "linhas", "alunos_unicos", "chaves_duplicadas_ra_ano", "anos")
 
 
 def overview(panel_with_labels: DataFrame) -> DataFrame:

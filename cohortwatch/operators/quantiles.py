@@ -1,6 +1,8 @@
 """Exact quantiles, median fills and equal-count buckets for tables of any size."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -79,35 +81,49 @@ def with_rank_buckets(
     number of distinct values if that is smaller. Only the keys at the cuts are looked up: ``rows``
     is read several times, but never shuffled whole.
     """
-    cuts = _bucket_cuts(complete_cases(melt(rows, columns, keep=tie_break), ["valor"]), buckets, tie_break)
+    ties = _values_at_cuts(rows, columns, buckets)
+    last_keys = _keys_at_cuts(rows, ties, tie_break)
 
     def bucket(name: str) -> Column:
-        key = F.struct(F.col(name).alias("valor"), *tie_break)
-        passed = [(key > last_key).cast("int") for column, last_key in cuts if column == name]
-        return F.when(F.isnotnull(name), sum(passed, F.lit(1)))
+        value, number = F.col(name), F.lit(1)
+        for tie, last_key in last_keys:
+            if tie.column == name:
+                is_beyond = (value > tie.value) | ((value == tie.value) & (F.struct(*tie_break) > last_key))
+                number += is_beyond.cast("int")
+        return F.when(value.isNotNull(), number)
 
     return rows.withColumns({f"{name}_bucket": bucket(name) for name in columns})
 
 
-def _bucket_cuts(values: DataFrame, buckets: int, tie_break: Sequence[str]) -> list[tuple[str, Column]]:
-    """For each bucket but a column's last: the column, and the sort key of the bucket's last row.
+class _Tie(NamedTuple):
+    """The rows that share a value, and the ranks among them at which a bucket ends."""
 
-    Counts per distinct value tell which value a cut falls on. Only the rows tied at it are then ranked.
-    """
+    column: str
+    value: float
+    size: int
+    ranks: list[int]
+
+
+def _values_at_cuts(rows: DataFrame, columns: Sequence[str], buckets: int) -> list[_Tie]:
+    """Which values the cuts fall on, from the counts per distinct value."""
+    values = complete_cases(melt(rows, columns), ["valor"])
     counts = values.groupBy("indicador", "valor").agg(F.count("*").alias("n"), F.lit(1).alias("values"))
     used = f"least({buckets}, values_total)"
     ends = [F.expr(f"if({end} < {used}, {end} * (n_total - 1) div {used}, -1)") for end in range(1, buckets)]
-    ranks_in_tie = F.array(*[F.when(covers("n", [end]), end - F.col("n_before") + 1) for end in ends])
-    ties = (
-        running_totals(checkpoint(counts), ["indicador"], ["valor"], ["n", "values"], keep=covers("n", ends))
-        .select("indicador", "valor", "n", F.array_compact(ranks_in_tie).alias("ranks"))
-        .collect()
-    )
+    ranks = F.array(*[F.when(covers("n", [end]), end - F.col("n_before") + 1) for end in ends])
+    cut = running_totals(checkpoint(counts), ["indicador"], ["valor"], ["n", "values"], covers("n", ends))
+    return [_Tie(*row) for row in cut.select("indicador", "valor", "n", F.array_compact(ranks)).collect()]
+
+
+def _keys_at_cuts(rows: DataFrame, ties: list[_Tie], tie_break: Sequence[str]) -> list[tuple[_Tie, Column]]:
+    """Each cut's tie with the key of the last row before the cut. Only the tied rows are ranked."""
     if not ties:
         return []
-
-    in_tie = [(F.col("indicador") == tie.indicador) & (F.col("valor") == tie.valor) for tie in ties]
-    tied = values.withColumn("tie", F.coalesce(*[F.when(test, index) for index, test in enumerate(in_tie)]))
-    ranks, sizes = {index: tie.ranks for index, tie in enumerate(ties)}, [tie.n for tie in ties]
-    keys = keys_at_ranks(tied.where(F.isnotnull("tie")), "tie", ["valor", *tie_break], ranks, sizes)
-    return [(ties[index].indicador, key) for (index, _), key in keys.items()]
+    tests = defaultdict(list)
+    for index, tie in enumerate(ties):
+        tests[tie.column].append(F.when(F.col(tie.column) == tie.value, index))
+    numbered = rows.withColumns({column: F.coalesce(*cases) for column, cases in tests.items()})
+    tied = complete_cases(melt(numbered, list(tests), tie_break, value="tie"), ["tie"])
+    ranks = {index: tie.ranks for index, tie in enumerate(ties)}
+    keys = keys_at_ranks(tied, "tie", tie_break, ranks, [tie.size for tie in ties])
+    return [(ties[index], key) for (index, _), key in keys.items()]

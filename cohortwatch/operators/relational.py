@@ -14,7 +14,7 @@ from cohortwatch.functions.parsing import parse_date, parse_number, parse_whole_
 from cohortwatch.functions.stats import sum_or_zero
 from cohortwatch.functions.text import strip, student_key
 from cohortwatch.operators.joins import lookup_join
-from cohortwatch.operators.reshape import complete_cases, stack, with_share
+from cohortwatch.operators.reshape import complete_cases, count_values, stack, with_share
 from cohortwatch.schema import KEY, STUDENT, YEAR
 
 Exports = Mapping[str, DataFrame]
@@ -37,8 +37,8 @@ def student_keys(students: DataFrame) -> DataFrame:
 
 def lesson_years(lessons: DataFrame) -> DataFrame:
     """How often each lesson is listed (``listings``) with a date in each year."""
-    dated = lessons.select("id_diario_aula", F.year(parse_date("data_aula")).alias(YEAR))
-    return dated.dropna().groupBy("id_diario_aula", YEAR).agg(F.count("*").alias("listings"))
+    dated = lessons.withColumn(YEAR, F.year(parse_date("data_aula")))
+    return count_values(dated, ["id_diario_aula"], YEAR, "listings")
 
 
 def attendance_tallies(attendance: DataFrame, dated_lessons: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def attendance_tallies(attendance: DataFrame, dated_lessons: DataFrame) -> DataF
 
 
 def term_grade_tallies(grades: DataFrame, class_events: DataFrame, once_per_year: bool = False) -> DataFrame:
-    """Sums of term grades, absences and lessons per enrolment and year.
+    """Sums of term grades, absences and lessons per school id and year.
 
     Term grades have no date, so each counts once for every event of its student and class, in that
     event's year. With ``once_per_year`` it counts once in each year that has an event.
@@ -73,30 +73,32 @@ def term_grade_tallies(grades: DataFrame, class_events: DataFrame, once_per_year
         "term_lessons": sum_or_zero(parse_number("quant_aulas_dadas")),
     }
     per_enrolment = grades.groupBy(*_ENROLMENT).agg(*[total.alias(name) for name, total in sums.items()])
-    events = (
-        class_events.select(*_ENROLMENT, F.year(parse_date("data_ocorrencia")).alias(YEAR))
-        .dropna()
-        .groupBy(*_ENROLMENT, YEAR)
-        .count()
-    )
-    weight = F.lit(1) if once_per_year else F.col("count")
-    weighted = [(F.col(name) * weight).alias(name) for name in sums]
-    return per_enrolment.join(events, _ENROLMENT).select("id_aluno", YEAR, *weighted)
+    dated = class_events.withColumn(YEAR, F.year(parse_date("data_ocorrencia")))
+    events = count_values(dated, _ENROLMENT, YEAR, "events")
+    weight = F.lit(1) if once_per_year else F.col("events")
+    weighted = [F.sum(F.col(name) * weight).alias(name) for name in sums]
+    return per_enrolment.join(events, _ENROLMENT).groupBy("id_aluno", YEAR).agg(*weighted)
 
 
 def final_grade_tallies(history: DataFrame) -> DataFrame:
-    """Sums of final grades and yearly absences per school id, completion year and subject."""
+    """Sums of final grades and yearly absences per school id, completion year and block of 64 subject ids.
+
+    The subjects of a block are the bits of one number. Unlike a count, that can still be merged exactly
+    when a student has two ids.
+    """
     parsed = history.select(
         "id_aluno",
-        "id_disciplina",
+        F.shiftright("id_disciplina", 6).alias("subject_block"),
+        F.expr("coalesce(shiftleft(1L, int(id_disciplina & 63)), 0L)").alias("subjects"),
         parse_whole_number("ano_conclusao").alias(YEAR),
         parse_number("nota_final").alias("grade"),
         parse_number("quantidade_faltas_anual").alias("absences"),
     )
     return (
         parsed.where(F.isnotnull(YEAR))
-        .groupBy("id_aluno", YEAR, "id_disciplina")
+        .groupBy("id_aluno", YEAR, "subject_block")
         .agg(
+            F.bit_or("subjects").alias("subjects"),
             F.sum("grade").alias("final_grade_sum"),
             F.count("grade").alias("final_grades"),
             F.sum("absences").alias("final_absence_sum"),
@@ -187,7 +189,12 @@ def _term_grades(exports: Exports, once_per_year: bool) -> DataFrame:
 
 
 def _per_student_year(exports: Exports, tallies: DataFrame, measures: list[Column]) -> DataFrame:
-    return tallies.join(student_keys(exports["tb_aluno"]), "id_aluno").groupBy(*KEY).agg(*measures)
+    keyed = tallies.join(student_keys(exports["tb_aluno"]), "id_aluno")
+    if "subjects" in tallies.columns:
+        amounts = tallies.drop("id_aluno", YEAR, "subject_block", "subjects").columns
+        merged = [F.bit_or("subjects").alias("subjects"), *[F.sum(name).alias(name) for name in amounts]]
+        keyed = keyed.groupBy(*KEY, "subject_block").agg(*merged)
+    return keyed.groupBy(*KEY).agg(*measures)
 
 
 def _pooled_mean(total: str, count: str) -> Column:
@@ -203,9 +210,8 @@ def _term_grade_measures() -> list[Column]:
 
 
 def _final_grade_measures() -> list[Column]:
-    has_history = F.count("final_grades") > 0
     return [
         _pooled_mean("final_grade_sum", "final_grades").alias("hist_nota_final_media"),
         _pooled_mean("final_absence_sum", "final_absences").alias("hist_faltas_anual_media"),
-        F.when(has_history, F.count_distinct("id_disciplina")).alias("hist_disciplinas"),
+        F.sum(F.bit_count("subjects")).alias("hist_disciplinas"),
     ]

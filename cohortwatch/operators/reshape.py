@@ -73,3 +73,11 @@ def side_by_side(summaries: Iterable[DataFrame], key: Sequence[str] = ()) -> Dat
     """Put the columns of summaries that each have one row per ``key`` next to each other."""
     rows = stack(summaries)
     return rows.groupBy(*key).agg(*[F.max(name).alias(name) for name in rows.columns if name not in key])
+
+
+def count_values(rows: DataFrame, by: Sequence[str], column: str, count: str) -> DataFrame:
+    """Per group, each non-null value of a parsed ``column`` and how often it occurs.
+
+    Nulls are dropped after counting. A filter before that would be pushed down and parse the text again.
+    """
+    return rows.groupBy(*by, column).agg(F.count(column).alias(count)).where(F.col(count) > 0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.parsing import parse_date
 from cohortwatch.operators.quantiles import QUARTILES
-from cohortwatch.operators.reshape import as_rows
+from cohortwatch.operators.reshape import as_rows, count_values
 from cohortwatch.schema import YEAR
 
 # A quantile's rank is off by at most this fraction of the rows.
@@ -40,13 +40,13 @@ def students_reached(attendance: DataFrame, lessons: DataFrame) -> DataFrame:
     Records are sketched once, by month; years and the total merge those sketches. A theta sketch
     keeps the smallest hashes of the ids, so neither order nor repeats change an estimate.
     """
-    month = F.substring(parse_date("data_aula").cast("string"), 1, 7).alias("month")
-    months = lessons.select("id_diario_aula", month).dropna().groupBy("id_diario_aula", "month").count()
+    month = F.substring(parse_date("data_aula").cast("string"), 1, 7)
+    months = count_values(lessons.withColumn("month", month), ["id_diario_aula"], "month", "listings")
     monthly = (
         attendance.join(months, "id_diario_aula")
         .groupBy("month")
         .agg(
-            F.sum("count").alias("records"),
+            F.sum("listings").alias("records"),
             F.theta_sketch_agg("id_aluno", DISTINCT_SKETCH_BITS).alias("ids"),
         )
     )

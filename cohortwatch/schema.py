@@ -58,8 +58,8 @@ PANEL_TYPES = {
 PANEL_COLUMNS = list(PANEL_TYPES)
 PANEL = struct_of(**PANEL_TYPES)
 
+# What a quarantine table says about each rejected row, besides its key and origin.
 ERROR_TYPES = {"failed_fields": TEXT, "error_count": INT, "errors": TEXT}
-QUARANTINE = struct_of(**KEY_TYPES, source_system=TEXT, row_index=LONG, **ERROR_TYPES)
 
 # The measures whose change defines risk, and the columns that look at their future.
 LABEL_INPUTS = ["ida", "ian", "defasagem"]

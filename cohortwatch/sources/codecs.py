@@ -21,11 +21,13 @@ DECODING_ERRORS = (
     csv.Error,
     EOFError,
     LookupError,
+    OSError,
     RuntimeError,
     ValueError,
 )
 
 _MAX_COLUMNS = 16_384
+_MAX_ROWS = 2**31 - 1
 _MAX_FIELD_CHARACTERS = 2**31 - 1
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
@@ -69,6 +71,8 @@ def _sheet_rows(xml: IO[bytes], strings: list[str]) -> Iterator[tuple[int, Cells
     row_number = 0
     for row in _elements(xml, "row"):
         row_number = int(row.get("r", row_number + 1))
+        if not 1 <= row_number <= _MAX_ROWS:
+            raise ValueError(f"no such row: {row_number}")
         values, column = {}, 0
         for cell in row:
             address = cell.get("r")

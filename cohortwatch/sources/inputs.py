@@ -1,9 +1,7 @@
 """The input tables, each stored as ``<folder>/<name>.parquet`` and read with a declared schema."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, TimestampType
 
@@ -55,35 +53,27 @@ STAND_INS = {"student_years": "silver", "scored_students": "scored"}
 def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where table ``name`` lies: a Parquet file or folder, or else the layer that stands in for it."""
     path = f"{data_dir}/{name}.parquet"
-    if name in STAND_INS and not filesystem.exists(spark, path):
-        return next(iter(Table(spark, f"{data_dir}/{STAND_INS[name]}").locations()), path)
-    return path
-
-
-@contextmanager
-def _naming_absent_table(data_dir: str, name: str) -> Iterator[None]:
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise InputError(f"table {name} is absent from {data_dir}") from None
-        raise
+    if filesystem.exists(spark, path):
+        return path
+    stand_in = Table(spark, f"{data_dir}/{STAND_INS[name]}").locations() if name in STAND_INS else []
+    if not stand_in:
+        raise InputError(f"table {name} is absent from {data_dir}")
+    return stand_in[0]
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
     """The columns that the table's files really have."""
-    with _naming_absent_table(data_dir, name):
-        return spark.read.parquet(input_path(spark, data_dir, name)).columns
+    return spark.read.parquet(input_path(spark, data_dir, name)).columns
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
     """Read one table. A declared column that the files lack is null, unless it is ``required``."""
     if required:
         require_columns(stored_columns(spark, data_dir, name), required, f"table {name}")
-    with _naming_absent_table(data_dir, name):
-        rows = spark.read.schema(SCHEMAS[name]).parquet(input_path(spark, data_dir, name))
+    schema = SCHEMAS[name]
+    rows = spark.read.schema(schema).parquet(input_path(spark, data_dir, name))
     # A partition column comes back last, wherever it was declared.
-    return rows if rows.columns == SCHEMAS[name].names else rows.select(*SCHEMAS[name].names)
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def read_panel(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:

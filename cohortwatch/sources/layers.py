@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.runtime import output_folder, run_together
-from cohortwatch.schema import GOLD, PANEL, QUARANTINE, SCORED, YEAR
+from cohortwatch.schema import GOLD, PANEL, SCORED, YEAR
 from cohortwatch.sources.store import Table
 
 
@@ -17,7 +17,7 @@ class Layers:
         self.spark = spark
         self.root = output_folder(spark, out_dir)
         self.silver = Table(spark, self.path("silver"), PANEL, partition_by=[YEAR])
-        self.quarantine = Table(spark, self.path("quarantine"), QUARANTINE)
+        self.quarantine = Table(spark, self.path("quarantine"))
         self.gold = Table(spark, self.path("gold"), GOLD, partition_by=[YEAR])
         self.scored = Table(spark, self.path("scored"), SCORED, partition_by=[YEAR])
 

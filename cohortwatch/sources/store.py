@@ -95,8 +95,12 @@ class Table:
 
     def holds_batch(self, batch_id: int | None) -> bool:
         """Whether this stream batch is already stored. Writes skip such a batch, so replays are harmless."""
-        stored = (version.batch_id for version in self._finished() if version.batch_id is not None)
-        return batch_id is not None and batch_id <= next(stored, -1)
+        if batch_id is None:
+            return False
+        latest = next((version.batch_id for version in self._finished() if version.batch_id is not None), -1)
+        if batch_id < latest:
+            raise InputError(f"{self.path} is ahead of its stream; was the stream's checkpoint lost?")
+        return batch_id == latest
 
     def is_newer_than(self, source: "Table") -> bool:
         """Whether this table was finished after the table that it is derived from."""

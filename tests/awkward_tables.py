@@ -124,7 +124,7 @@ def _exports(draw: random.Random) -> dict[str, list[dict]]:
         "tb_historico_notas": table(
             150,
             id_aluno=student,
-            id_disciplina=lambda: some_id(4),
+            id_disciplina=lambda: draw.choice([0, 1, 63, 64, 65, -1, -64, 2**40 + 1, None]),
             ano_conclusao=lambda: draw.choice(years),
             nota_final=number,
             quantidade_faltas_anual=number,

@@ -1,7 +1,8 @@
 """Tables written into XLSX and CSV files load to what the tables themselves give."""
 
 import os
-from itertools import groupby
+from contextlib import suppress
+from itertools import groupby, product
 
 import pytest
 
@@ -12,7 +13,7 @@ from cohortwatch.operators.ranking import keep_last
 from cohortwatch.plans import exports_sql, inbox, ingestion_sql
 from cohortwatch.schema import KEY, PANEL_COLUMNS
 from cohortwatch.sources import folders
-from cohortwatch.sources.codecs import MISSING
+from cohortwatch.sources.codecs import DECODING_ERRORS, MISSING, read_xlsx
 from cohortwatch.sources.inbox import camel_case, resolve_exports
 from cohortwatch.sources.layers import Layers
 from tests.awkward_tables import awkward_tables
@@ -184,6 +185,16 @@ def test_a_file_that_breaks_anywhere_gives_no_rows(spark, tmp_path):
     assert list(reasons.values()) == ["cannot be decoded"] * 6
 
 
+def test_damage_to_any_byte_of_a_workbook_raises_only_a_known_decoding_error():
+    # The damage is made up for the test.
+    workbook = xlsx_file({"2023": [["RA", "IDA"], ["a", 7]]})
+    for position, value in product(range(len(workbook)), (0, 1, 12, 14, 255)):
+        damaged = workbook[:position] + bytes([value]) + workbook[position + 1 :]
+        with suppress(*DECODING_ERRORS):
+            for sheet in read_xlsx(damaged):
+                list(sheet.rows)
+
+
 def test_export_files_are_chosen_by_name_folder_length_and_age(spark):
     paths = [
         "s/export/TbAluno_old.csv",

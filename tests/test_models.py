@@ -105,7 +105,11 @@ def test_preparation_is_learned_once_and_applied_to_other_rows(spark, tmp_path,
     others = small_table(spark, [(None, 9.0, None), (4.0, None, "unseen"), (2.0, None, "")], columns)
     encoded = Preparation.load(spark, tmp_path).transform(others)
     vectors = dict(encoded.select("tier", vector_to_array(F.col(VECTOR))).collect())
-    assert vectors == {None: [0, 0, 1, 0], "unseen": [pytest.approx(10**0.5), 0, 0, 0], "": [0, 1, 0, 0]}
+    assert vectors == {
+        None: [0, 0, 0, 1, 0],
+        "unseen": [pytest.approx(10**0.5), 0, 0, 0, 0],
+        "": [0, 0, 1, 0, 0],
+    }
     assert_same_table(encoded.drop(VECTOR), others)
 
 
@@ -123,9 +127,9 @@ def test_the_forest_ranks_unseen_rows_better_than_any_single_feature(planted, fo
 def test_importances_find_the_planted_signal(forest):
     shares = dict(rows_of(forest.importances()))
     assert sum(part.getNumTrees for part in forest.parts) == FEW_TREES.trees
-    assert set(shares) == {"ida", "ieg", "ian", "pedra_", "pedra_risky", "pedra_safe"}
+    assert set(shares) == {*NUMERIC, "pedra_", "pedra_risky", "pedra_safe"}
     assert sum(shares.values()) == pytest.approx(1)
-    assert shares["ida"] > shares["pedra_risky"] > shares["ieg"] > shares["ian"] == 0
+    assert shares["ida"] > shares["pedra_risky"] > shares["ieg"] > shares["ian"] == shares["ipp"] == 0
 
 
 def test_the_forest_does_not_depend_on_row_order(planted, forest):

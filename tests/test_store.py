@@ -58,6 +58,8 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path, pairs):
     for batch_id in (0, 0, 1, 1):
         table.append(pairs(a=batch_id), batch_id)
     assert rows_of(table.read()) == [("a", 0), ("a", 1)]
+    with pytest.raises(InputError, match="ahead of its stream"):
+        table.append(pairs(a=2), 0)
 
 
 @pytest.mark.parametrize("compact_after", [1, 16])
