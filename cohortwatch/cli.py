@@ -3,13 +3,27 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.errors import InputError
-from cohortwatch.plans import end_to_end, inbox, ingestion, modelling, panel, story, triage
+from cohortwatch.plans import (
+    end_to_end,
+    evaluation,
+    exports,
+    features,
+    inbox,
+    ingestion,
+    modelling,
+    panel,
+    quality,
+    questions,
+    story,
+    triage,
+)
 from cohortwatch.session import build_session
+from cohortwatch.sources.layers import Layers
 from cohortwatch.streaming import deliveries, risk, tallies
 
 JOBS = {
@@ -27,34 +41,60 @@ STREAMS = {
     "watch-sheets": deliveries.SheetsToSilver,
     "watch-workbooks": deliveries.WorkbookInbox,
     "watch-quality": tallies.DeliveryQuality,
+    "watch-attendance": tallies.AttendanceFeatures,
     "watch-labels": risk.RiskLabels,
+    "watch-scores": risk.ModelScoring,
     "watch-priorities": risk.PriorityList,
 }
+
+# Every public function of these modules that takes a session and a data folder can be run by its name.
+_QUERY_MODULES = ingestion, inbox, exports, panel, quality, questions, features, modelling, evaluation, triage
+QUERIES = {
+    name: function
+    for module in _QUERY_MODULES
+    for name, function in vars(module).items()
+    if inspect.isfunction(function)
+    and function.__module__ == module.__name__
+    and not name.startswith("_")
+    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+}
+
 ROWS_SHOWN = 20
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per job and per stream, described by the first line of its docstring."""
+    """One command per job and per stream, and ``query`` for everything else."""
     parser = argparse.ArgumentParser(prog="cohortwatch", description="Early warning for student cohorts.")
+    folders = argparse.ArgumentParser(add_help=False)
+    folders.add_argument("--data", required=True, help="the folder to read")
+    folders.add_argument("--out", required=True, help="the folder to keep the results in")
+
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, target in (JOBS | STREAMS).items():
-        summary = inspect.getdoc(target).splitlines()[0].replace("``", "'")
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--data", required=True, help="the folder to read")
-        command.add_argument("--out", required=True, help="the folder to keep the results in")
+        command = commands.add_parser(name, parents=[folders], **_described(target))
         if name in STREAMS:
             command.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+            command.add_argument("--tables", help="where the job's other tables lie; --out by default")
         if name == "run-all":
             command.add_argument("--rebuild", action="store_true", help="redo the finished layers too")
+
+    query = commands.add_parser("query", help="Run one query by its name and store its result as a report.")
+    names = query.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in QUERIES.items():
+        names.add_parser(name, parents=[folders], **_described(function))
     return parser
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the parsed command and return its main table."""
     if options.command in STREAMS:
-        job = STREAMS[options.command](spark, options.out)
+        job = STREAMS[options.command].create(spark, options.tables or options.out, options.out)
         job.start(options.data, interval=options.every).awaitTermination()
         return job.result()
+    if options.command == "query":
+        query = QUERIES[options.name]
+        extra = {"out_dir": options.out} if "out_dir" in inspect.signature(query).parameters else {}
+        return Layers(spark, options.out).report(options.name).replace(query(spark, options.data, **extra))
     extra = {"resume": not options.rebuild} if "rebuild" in options else {}
     return JOBS[options.command](spark, options.data, options.out, **extra)
 
@@ -69,3 +109,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run(build_session(), options).show(ROWS_SHOWN)
     except InputError as error:
         parser.exit(1, f"cohortwatch: {error}\n")
+
+
+def _described(target: Callable) -> dict[str, str]:
+    """A command's help texts, from the docstring of what it runs."""
+    text = inspect.getdoc(target).replace("``", "'")
+    return {"help": text.splitlines()[0].replace("%", "%%"), "description": text}

@@ -2,87 +2,147 @@
 
 from collections.abc import Mapping
 
-from cohortwatch.schema import INDICATORS
-
 # For each year, folded source header -> canonical column.
 Layouts = Mapping[int, Mapping[str, str]]
 
-# Headers of the yearly spreadsheets.
-_SHEET_EVERY_YEAR = {
-    **{name: name for name in ["ra", "fase", "turma", "genero", "ian", "ida", "ieg", "iaa", "ips", "ipv"]},
-    "ano ingresso": "ano_ingresso",
-    "instituicao de ensino": "instituicao_ensino",
-    "atingiu pv": "atingiu_pv",
-    "fase ideal": "fase_ideal",
-}
-_SHEET_SINCE_2023 = {
-    **_SHEET_EVERY_YEAR,
-    "nome anonimizado": "nome",
-    "idade": "idade",
-    "defasagem": "defasagem",
-    "ipp": "ipp",
-    "mat": "matematica",
-    "por": "portugues",
-    "ing": "ingles",
-}
+# Headers of the yearly spreadsheets, in the order of the canonical columns.
 SHEET_LAYOUTS: Layouts = {
     2022: {
-        **_SHEET_EVERY_YEAR,
+        "ra": "ra",
         "nome": "nome",
+        "fase": "fase",
+        "turma": "turma",
         "idade 22": "idade",
-        "defas": "defasagem",
+        "genero": "genero",
+        "ano ingresso": "ano_ingresso",
+        "instituicao de ensino": "instituicao_ensino",
         "pedra 22": "pedra",
         "inde 22": "inde",
+        "ian": "ian",
+        "ida": "ida",
+        "ieg": "ieg",
+        "iaa": "iaa",
+        "ips": "ips",
+        "ipv": "ipv",
+        "atingiu pv": "atingiu_pv",
+        "defas": "defasagem",
+        "fase ideal": "fase_ideal",
         "matem": "matematica",
         "portug": "portugues",
         "ingles": "ingles",
     },
-    2023: {**_SHEET_SINCE_2023, "pedra 2023": "pedra", "inde 2023": "inde", "inde 23": "inde"},
+    2023: {
+        "ra": "ra",
+        "nome anonimizado": "nome",
+        "fase": "fase",
+        "turma": "turma",
+        "idade": "idade",
+        "genero": "genero",
+        "ano ingresso": "ano_ingresso",
+        "instituicao de ensino": "instituicao_ensino",
+        "pedra 2023": "pedra",
+        "inde 2023": "inde",
+        "inde 23": "inde",
+        "ian": "ian",
+        "ida": "ida",
+        "ieg": "ieg",
+        "iaa": "iaa",
+        "ips": "ips",
+        "ipp": "ipp",
+        "ipv": "ipv",
+        "atingiu pv": "atingiu_pv",
+        "defasagem": "defasagem",
+        "fase ideal": "fase_ideal",
+        "mat": "matematica",
+        "por": "portugues",
+        "ing": "ingles",
+    },
     2024: {
-        **_SHEET_SINCE_2023,
+        "ra": "ra",
+        "nome anonimizado": "nome",
+        "fase": "fase",
+        "turma": "turma",
+        "idade": "idade",
+        "genero": "genero",
+        "ano ingresso": "ano_ingresso",
+        "instituicao de ensino": "instituicao_ensino",
         "pedra 2024": "pedra",
         "inde 2024": "inde",
+        "ian": "ian",
+        "ida": "ida",
+        "ieg": "ieg",
+        "iaa": "iaa",
+        "ips": "ips",
+        "ipp": "ipp",
+        "ipv": "ipv",
+        "atingiu pv": "atingiu_pv",
+        "defasagem": "defasagem",
+        "fase ideal": "fase_ideal",
+        "mat": "matematica",
+        "por": "portugues",
+        "ing": "ingles",
         "escola": "escola",
         "ativo/ inativo": "status_ativo",
         "ativo/ inativo.1": "status_ativo",
     },
 }
 
-
-def _legacy_year(year: int, **own_columns: str) -> dict[str, str]:
-    suffixed = {f"{name}_{year}": name for name in ["pedra", *INDICATORS]}
-    return {**own_columns, **suffixed, f"ponto_virada_{year}": "atingiu_pv"}
-
-
 # Columns of the wide legacy base, besides the name. It has no institution of its own for 2022.
 LEGACY_LAYOUTS: Layouts = {
-    2020: _legacy_year(
-        2020,
-        instituicao_ensino_aluno_2020="instituicao_ensino",
-        idade_aluno_2020="idade",
-        anos_pm_2020="ano_ingresso",
-        fase_turma_2020="turma",
-    ),
-    2021: _legacy_year(
-        2021,
-        instituicao_ensino_aluno_2021="instituicao_ensino",
-        turma_2021="turma",
-        fase_2021="fase",
-        nivel_ideal_2021="fase_ideal",
-        defasagem_2021="defasagem",
-    ),
-    2022: _legacy_year(
-        2022,
-        instituicao_ensino_aluno_2021="instituicao_ensino",
-        ano_ingresso_2022="ano_ingresso",
-        turma_2022="turma",
-        fase_2022="fase",
-        nivel_ideal_2022="fase_ideal",
-        defasagem_2022="defasagem",
-        nota_mat_2022="matematica",
-        nota_port_2022="portugues",
-        nota_ing_2022="ingles",
-    ),
+    2020: {
+        "fase_turma_2020": "turma",
+        "idade_aluno_2020": "idade",
+        "anos_pm_2020": "ano_ingresso",
+        "instituicao_ensino_aluno_2020": "instituicao_ensino",
+        "pedra_2020": "pedra",
+        "inde_2020": "inde",
+        "ian_2020": "ian",
+        "ida_2020": "ida",
+        "ieg_2020": "ieg",
+        "iaa_2020": "iaa",
+        "ips_2020": "ips",
+        "ipp_2020": "ipp",
+        "ipv_2020": "ipv",
+        "ponto_virada_2020": "atingiu_pv",
+    },
+    2021: {
+        "fase_2021": "fase",
+        "turma_2021": "turma",
+        "instituicao_ensino_aluno_2021": "instituicao_ensino",
+        "pedra_2021": "pedra",
+        "inde_2021": "inde",
+        "ian_2021": "ian",
+        "ida_2021": "ida",
+        "ieg_2021": "ieg",
+        "iaa_2021": "iaa",
+        "ips_2021": "ips",
+        "ipp_2021": "ipp",
+        "ipv_2021": "ipv",
+        "ponto_virada_2021": "atingiu_pv",
+        "defasagem_2021": "defasagem",
+        "nivel_ideal_2021": "fase_ideal",
+    },
+    2022: {
+        "fase_2022": "fase",
+        "turma_2022": "turma",
+        "ano_ingresso_2022": "ano_ingresso",
+        "instituicao_ensino_aluno_2021": "instituicao_ensino",
+        "pedra_2022": "pedra",
+        "inde_2022": "inde",
+        "ian_2022": "ian",
+        "ida_2022": "ida",
+        "ieg_2022": "ieg",
+        "iaa_2022": "iaa",
+        "ips_2022": "ips",
+        "ipp_2022": "ipp",
+        "ipv_2022": "ipv",
+        "ponto_virada_2022": "atingiu_pv",
+        "defasagem_2022": "defasagem",
+        "nivel_ideal_2022": "fase_ideal",
+        "nota_mat_2022": "matematica",
+        "nota_port_2022": "portugues",
+        "nota_ing_2022": "ingles",
+    },
 }
 LEGACY_COLUMNS = ["nome", *dict.fromkeys(name for layout in LEGACY_LAYOUTS.values() for name in layout)]
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from cohortwatch.errors import InputError
-from cohortwatch.functions.literals import constant, small_table
+from cohortwatch.functions.literals import small_table
 from cohortwatch.ml.dataset import class_counts
 from cohortwatch.ml.examples import EXAMPLE_COLUMNS, TARGET, WEIGHT, balanced_examples
 from cohortwatch.ml.preparation import VECTOR, Preparation
@@ -51,10 +51,8 @@ class Baseline:
     def score(self, rows: DataFrame, output: str = SCORE) -> DataFrame:
         """Add the probability of risk. It is never null."""
         *slopes, intercept = self.solution.coefficients
-        inputs = vector_to_array(F.col(VECTOR))
-        terms = F.zip_with(inputs, constant(slopes, "array<double>"), lambda value, slope: value * slope)
-        log_odds = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
-        return self.preparation.transform(rows).withColumn(output, 1 / (1 + F.exp(-log_odds))).drop(VECTOR)
+        summed = self.preparation.with_weighted_sum(rows.drop(output), slopes, output)
+        return summed.withColumn(output, 1 / (1 + F.exp(-(F.col(output) + intercept))))
 
     def fit_summary(self, spark: SparkSession) -> DataFrame:
         """One row saying whether the fit converged, and after how many iterations."""

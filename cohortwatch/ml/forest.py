@@ -78,7 +78,7 @@ class Forest:
         return [part.getNumTrees for part in self.parts]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the probability of risk to a stored table or a stream. It is never null."""
+        """Add the probability of risk to a table or a stream. It is never null."""
         scored = self.preparation.transform(spread(rows)).withColumn(SCORE, F.lit(0.0))
         for part in self.parts:
             votes_so_far = F.col(SCORE) + vector_to_array(F.col(_VOTES))[1]
@@ -148,8 +148,11 @@ def regression_importances(
 
 
 def _grow(learner: Estimator, settings: ForestSettings, examples: DataFrame) -> list[Model]:
+    """Fit the parts. Each caches its own copy of the rows, so only enough to fill the cores run at once."""
+    spark = examples.sparkSession
     fits = [partial(learner.copy().setParams(**part).fit, examples) for part in settings.parts()]
-    return run_together(examples.sparkSession, *fits)
+    at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / examples.rdd.getNumPartitions())
+    return run_together(spark, *fits, at_once=at_once)
 
 
 def _manifest(spark: SparkSession, path: str) -> Table:

@@ -153,6 +153,14 @@ class Encoder:
         """Add the feature vector to rows without null numbers. An unseen category sets no input."""
         return self._dense(rows) if self.width <= MAX_DENSE_WIDTH else self._sparse(rows)
 
+    def with_weighted_sum(self, rows: DataFrame, weights: Sequence[float], output: str) -> DataFrame:
+        """Add the dot product of each row's feature vector with ``weights``, without building the vector."""
+        indexed, indexes = self._indexed(rows)
+        terms = [F.col(name) * weight for name, weight in zip(self.numeric, weights)]
+        for span, index in zip(self.categorical.values(), indexes):
+            terms.append(F.get(constant([*weights[span.start : span.stop], 0.0], "array<double>"), index))
+        return indexed.withColumn(output, sum(terms, F.lit(0.0))).drop(*indexes)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the vocabulary as a table."""
         Table(spark, path).replace(self.vocabulary.hint("rebalance"))
@@ -178,7 +186,16 @@ class Encoder:
         return rows.withColumn(VECTOR, array_to_vector(F.concat(numbers, *map(block, self.categorical))))
 
     def _sparse(self, rows: DataFrame) -> DataFrame:
-        indexes, blocks = ([f"_{name}_{part}" for name in self.categorical] for part in ("index", "block"))
+        rows, indexes = self._indexed(rows)
+        blocks = [f"{index}_block" for index in indexes]
+        if indexes:
+            rows = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=self.numeric + blocks, outputCol=VECTOR)
+        return assembler.transform(rows).drop(*indexes, *blocks)
+
+    def _indexed(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """``rows`` with each category's index within its feature, and the names of those columns."""
+        indexes = [f"_{feature}_index" for feature in self.categorical]
         for (feature, span), index in zip(self.categorical.items(), indexes):
             own = self.vocabulary.where(F.col("feature") == feature)
             known = own.select(F.col("value").alias(feature), (F.col("position") - span.start).alias(index))
@@ -186,10 +203,7 @@ class Encoder:
             nominal = {"ml_attr": {"type": "nominal", "num_vals": len(span) + 1}}
             or_unseen = F.coalesce(index, F.lit(len(span))).alias(index, metadata=nominal)
             rows = rows.join(broadcast_if_small(known), feature, "left").withColumn(index, or_unseen)
-        if indexes:
-            rows = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(rows).transform(rows)
-        assembler = VectorAssembler(inputCols=self.numeric + blocks, outputCol=VECTOR)
-        return assembler.transform(rows).drop(*indexes, *blocks)
+        return rows, indexes
 
 
 @dataclass(frozen=True)
@@ -218,10 +232,12 @@ class Preparation:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector. The rows' own columns keep their values, nulls included."""
-        valueless = {name: F.lit(0.0) for name in self.encoder.numeric if name not in self.imputer.medians}
-        working = rows.withColumns({"_row": F.struct(*rows.columns), **valueless})
-        encoded = self.encoder.transform(self.scaler.transform(self.imputer.transform(working)))
-        return encoded.select("_row.*", VECTOR)
+        return self.encoder.transform(self._ready_to_encode(rows)).select("_row.*", VECTOR)
+
+    def with_weighted_sum(self, rows: DataFrame, weights: Sequence[float], output: str) -> DataFrame:
+        """Like ``transform``, but add only the vector's dot product with ``weights``."""
+        summed = self.encoder.with_weighted_sum(self._ready_to_encode(rows), weights, output)
+        return summed.select("_row.*", output)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store each step as a table under ``path``."""
@@ -238,6 +254,12 @@ class Preparation:
             Encoder.load(spark, f"{path}/vocabulary"),
         )
 
+    def _ready_to_encode(self, rows: DataFrame) -> DataFrame:
+        """The features filled and scaled, with the original row kept aside in ``_row``."""
+        valueless = {name: F.lit(0.0) for name in self.encoder.numeric if name not in self.imputer.medians}
+        working = rows.withColumns({"_row": F.struct(*rows.columns), **valueless})
+        return self.scaler.transform(self.imputer.transform(working))
+
 
 def _categories(rows: DataFrame, categorical: Sequence[str]) -> DataFrame:
     return complete_cases(melt(rows, categorical, name="feature", value="value"), ["value"])

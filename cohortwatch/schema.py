@@ -45,7 +45,14 @@ PANEL_TYPES = {
     "ano_ingresso": NUMBER,
     "instituicao_ensino": TEXT,
     "pedra": TEXT,
-    **dict.fromkeys(INDICATORS, NUMBER),
+    "inde": NUMBER,
+    "ian": NUMBER,
+    "ida": NUMBER,
+    "ieg": NUMBER,
+    "iaa": NUMBER,
+    "ips": NUMBER,
+    "ipp": NUMBER,
+    "ipv": NUMBER,
     "atingiu_pv": TEXT,
     "defasagem": NUMBER,
     "fase_ideal": NUMBER,

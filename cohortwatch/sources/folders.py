@@ -1,7 +1,7 @@
 """Deliveries that lie as plain files in a folder.
 
-``read_inbox_folder`` suits many files of up to 2 GB each. The two CSV readers suit one very large
-delivery, because Spark splits their files over the cluster.
+``read_inbox_folder`` suits many files of up to 2 GB each. The legacy and export readers suit one very
+large delivery, because Spark splits their files over the cluster.
 """
 
 import re
@@ -9,13 +9,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cohortwatch import filesystem
 from cohortwatch.errors import InputError, require_columns
+from cohortwatch.functions.parsing import parse_number, parse_whole_number
 from cohortwatch.functions.text import fold_header
 from cohortwatch.layouts import EXPORT_COLUMNS, LEGACY_COLUMNS
 from cohortwatch.operators.joins import broadcast_if_small
 from cohortwatch.operators.ranking import running_totals
+from cohortwatch.schema import INT, NUMBER
 from cohortwatch.sources.codecs import MISSING
 from cohortwatch.sources.inbox import camel_case, resolve_exports
 from cohortwatch.sources.inputs import SCHEMAS
@@ -76,6 +79,19 @@ def read_export_folder(
     return {table: read(table) for table in EXPORT_COLUMNS}
 
 
+def read_layer_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A layer that another tool wrote as CSV. Columns are found by header, and an absent one is null."""
+    text = _read_csv(spark, path, ",", quoted_line_breaks=True)
+    headers = {header: header for header in text.columns}
+    parsers = {NUMBER: parse_number, INT: parse_whole_number}
+
+    def column(field: StructField) -> Column:
+        value = _field(headers, field.name)
+        return (parsers[field.dataType](value) if field.dataType in parsers else value).alias(field.name)
+
+    return text.select(*map(column, schema))
+
+
 def _files_under(spark: SparkSession, folder: str) -> DataFrame:
     """Every file with its path below ``folder``. The bytes are read only by plans that use them."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)

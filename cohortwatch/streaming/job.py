@@ -4,7 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +29,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.layers = Layers(spark, out_dir)
 
+    @classmethod
+    def create(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Self:
+        """The job, with whatever it needs besides the stream taken from the tables in ``data_dir``."""
+        return cls(spark, out_dir)
+
     def settings(self) -> dict[str, str]:
         """Spark settings for this stream, used where the session has none of its own."""
         return {}

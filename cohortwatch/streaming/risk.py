@@ -1,5 +1,7 @@
 """Labels, scores and the priority list, kept current while student-years arrive."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,6 +121,16 @@ class ModelScoring(StreamJob):
         self.threshold = threshold
         self.scores = Table(spark, self.layers.path("live_scores"), _SCORES)
 
+    @classmethod
+    def create(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Self:
+        """Score with the output folder's ``model``. Only if there is none, fit it on the panel first."""
+        layers = Layers(spark, out_dir)
+        path = layers.path("model")
+        if not Forest.is_saved(spark, path):
+            training = checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
+            fit_forest(training).save(spark, path)
+        return cls(spark, Forest.load(spark, path), layers.root)
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         scored = self.model.score(dataset.current_cohort(rows))
         return triage.with_status(scored, self.threshold).select(*_SCORES.names)
@@ -141,13 +153,5 @@ def stream_priority_list(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The current year's scores after the panel has been streamed through the saved ``model``.
-
-    The model is fitted and saved first if the output folder has none, and never again on a restart.
-    """
-    layers = Layers(spark, out_dir)
-    path = layers.path("model")
-    if not Forest.is_saved(spark, path):
-        training = checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
-        fit_forest(training).save(spark, path)
-    return ModelScoring(spark, Forest.load(spark, path), layers.root).backfill(data_dir)
+    """The current year's scores after the panel has been streamed through the saved and reloaded forest."""
+    return ModelScoring.create(spark, data_dir, out_dir).backfill(data_dir)

@@ -1,5 +1,7 @@
 """Running counts: the quality of each day's deliveries, and each student's attendance."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -62,6 +64,11 @@ class AttendanceFeatures(StreamJob):
             lambda: stage(relational.student_keys(students)),
         )
 
+    @classmethod
+    def create(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Self:
+        lessons, students = (read_input(spark, data_dir, name) for name in ("tb_diario_aula", "tb_aluno"))
+        return cls(spark, lessons, students, out_dir)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         tallies = relational.attendance_tallies(batch, self.lesson_years).join(self.student_keys, "id_aluno")
         add_to_counts(self.features, tallies.drop("id_aluno"), batch_id)
@@ -77,5 +84,4 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def stream_attendance_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The attendance features after the whole attendance log has arrived as a stream."""
-    lessons, students = (read_input(spark, data_dir, name) for name in ("tb_diario_aula", "tb_aluno"))
-    return AttendanceFeatures(spark, lessons, students, out_dir).backfill(data_dir)
+    return AttendanceFeatures.create(spark, data_dir, out_dir).backfill(data_dir)

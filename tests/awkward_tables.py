@@ -63,6 +63,8 @@ def _sheet_rows(draw: random.Random) -> list[dict]:
         year = draw.choice(list(SHEET_LAYOUTS))
         layout = SHEET_LAYOUTS[year]
         folded = draw.sample(list(layout), len(layout) - 2) + draw.sample([*layout, "obs", "inde 23"], 3)
+        if number % 10 == 0:
+            folded = [header for header in folded if header != "ra"]
         restyle = draw.choice([str.upper, str.title, lambda text: " " + text.replace(" ", "\xa0\n") + "\t"])
         headers = [restyle(text.replace("genero", "gênero")) for text in folded] + [None]
         sheet = draw.choice([f"Alunos{year}", f"t 120 - {year} (rev. 2025)"] * 4 + ["Resumo", "Metas 2025"])

@@ -6,6 +6,7 @@ import pytest
 
 from cohortwatch import cli
 from cohortwatch.sources.layers import Layers
+from tests.support import assert_same_table
 
 
 def test_help_lists_every_command(capsys):
@@ -21,6 +22,18 @@ def test_a_job_stores_its_layers_and_shows_its_result(spark, small_dir, tmp_path
     assert "ano_referencia" in capsys.readouterr().out
 
 
+def test_queries_are_listed_with_their_purpose(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    assert "top_share_watchlist The top 15% of each year" in " ".join(capsys.readouterr().out.split())
+
+
+@pytest.mark.parametrize("name", ["risk_rate", "stratified_split"])
+def test_a_query_is_stored_as_a_report(spark, small_dir, tmp_path, name):
+    cli.main(["query", name, "--data", small_dir, "--out", str(tmp_path)])
+    assert_same_table(Layers(spark, str(tmp_path)).report(name).read(), cli.QUERIES[name](spark, small_dir))
+
+
 def test_a_stream_catches_up_and_stops(spark, small_dir, tmp_path):
     shutil.copy(f"{small_dir}/scored_students.parquet", tmp_path)
     arguments = ["watch-priorities", "--data", f"{tmp_path}/*.parquet", "--out", str(tmp_path / "out")]

@@ -11,7 +11,7 @@ from cohortwatch.layouts import EXPORT_COLUMNS, LEGACY_COLUMNS
 from cohortwatch.operators import harmonize, relational
 from cohortwatch.operators.ranking import keep_last
 from cohortwatch.plans import exports_sql, inbox, ingestion_sql
-from cohortwatch.schema import KEY, PANEL_COLUMNS
+from cohortwatch.schema import KEY, PANEL_COLUMNS, SCORED
 from cohortwatch.sources import folders
 from cohortwatch.sources.codecs import DECODING_ERRORS, MISSING, read_xlsx
 from cohortwatch.sources.inbox import camel_case, resolve_exports
@@ -239,3 +239,12 @@ def test_a_legacy_csv_keeps_its_line_order_when_it_is_split(spark, tmp_path):
         latest = keep_last(harmonize.legacy_records(wide), KEY, ["line_no"]).select(*PANEL_COLUMNS)
         found = rows_of(latest.where("ano_referencia = 2022"), "ra", "defasagem", "pedra")
     assert found == [("RA-0", 2997.0, None), ("RA-1", 2998.0, None), ("RA-2", 2999.0, None)]
+
+
+def test_a_layer_written_by_another_tool_is_read_by_its_headers(spark, tmp_path):
+    grid = [["score_risco", "other", "target_risco", "ra", "nome"], ["0.25", "x", "1.0", "007", "a,\nb"], [1]]
+    (tmp_path / "scored.csv").write_bytes(csv_file(grid))
+    scored = folders.read_layer_csv(spark, str(tmp_path / "scored.csv"), SCORED)
+    assert scored.schema == SCORED
+    found = rows_of(scored, "ra", "nome", "target_risco", "score_risco", "ida")
+    assert found == [("007", "a,\nb", 1, 0.25, None), (None, None, None, 1.0, None)]

@@ -11,7 +11,7 @@ from cohortwatch.ml import dataset
 from cohortwatch.ml.forest import fit_forest
 from cohortwatch.plans import exports_sql, inbox
 from cohortwatch.schema import KEY, LABEL, SCORE
-from cohortwatch.sources.inputs import read_input, read_panel
+from cohortwatch.sources.inputs import read_panel
 from cohortwatch.streaming import deliveries, results_sql, risk, tallies
 from tests.awkward_tables import awkward_tables
 from tests.sent_files import xlsx_file
@@ -32,26 +32,21 @@ def deliver(tmp_path):
     return run
 
 
-def attendance_job(spark, out_dir):
-    lessons, students = (read_input(spark, out_dir, name) for name in ("tb_diario_aula", "tb_aluno"))
-    return tallies.AttendanceFeatures(spark, lessons, students, out_dir)
-
-
 @pytest.mark.parametrize(
-    ("make_job", "expected"),
+    ("kind", "expected"),
     [
         (deliveries.SheetsToSilver, results_sql.SILVER_FROM_SHEETS),
         (tallies.DeliveryQuality, results_sql.DAILY_DELIVERY_QUALITY),
-        (attendance_job, exports_sql.ATTENDANCE_FEATURES),
+        (tallies.AttendanceFeatures, exports_sql.ATTENDANCE_FEATURES),
         (risk.RiskLabels, results_sql.RISK_LABELS),
         (risk.PriorityList, results_sql.HIGHEST_RISK),
     ],
     ids=["silver", "quality", "attendance", "labels", "priorities"],
 )
-def test_a_batch_repeated_after_a_stop_counts_once(spark, tmp_path, deliver, monkeypatch, make_job, expected):
+def test_a_batch_repeated_after_a_stop_counts_once(spark, tmp_path, deliver, monkeypatch, kind, expected):
     tables = awkward_tables(seed=7)
     folder = write_tables(tmp_path / "tables", **tables)
-    stopping = make_job(spark, folder)
+    stopping = kind.create(spark, folder, folder)
     rows, store = tables[stopping.source], stopping.store
     random.Random(0).shuffle(rows)
 
@@ -59,11 +54,11 @@ def test_a_batch_repeated_after_a_stop_counts_once(spark, tmp_path, deliver, mon
         store(batch, batch_id)
         raise RuntimeError("stopped before Spark could commit the batch")
 
-    deliver(make_job(spark, folder), rows[0::3])
+    deliver(kind.create(spark, folder, folder), rows[0::3])
     monkeypatch.setattr(stopping, "store", store_and_stop)
     with pytest.raises(StreamingQueryException, match="stopped before"):
         deliver(stopping, rows[1::3])
-    assert_same_table(deliver(make_job(spark, folder), rows[2::3]), run_sql(folder, expected))
+    assert_same_table(deliver(kind.create(spark, folder, folder), rows[2::3]), run_sql(folder, expected))
 
 
 def test_corrections_move_a_row_between_silver_and_quarantine(spark, tmp_path, deliver):
