@@ -73,7 +73,7 @@ def train_and_score_cohorts(spark: SparkSession, data_dir: str, out_dir: str | N
 def train_and_score(
     silver: DataFrame, gold: DataFrame, layers: Layers, settings: ForestSettings = RISK_FOREST
 ) -> DataFrame:
-    """Pick a threshold on a hold-out, refit the forest on all labelled rows, and store the scored layer.
+    """Pick a threshold on a hold-out, refit the forest on all labelled rows, and store it and its scores.
 
     The hold-out reports show what to expect of the model. The stored scores of the labelled cohort
     are in-sample, and look better than that.
@@ -85,7 +85,11 @@ def train_and_score(
         lambda: _evaluate(labelled, layers, settings),
         lambda: fit_forest(labelled, settings=settings),
     )
-    scored = layers.scored.replace(triage.with_threshold(model.score(rows), threshold))
+    scored, _ = run_together(
+        layers.spark,
+        lambda: layers.scored.replace(triage.with_threshold(model.score(rows), threshold)),
+        lambda: model.save(layers.spark, layers.model_path),
+    )
     layers.write_reports(
         {
             "score_summary": lambda: triage.score_summary(scored),

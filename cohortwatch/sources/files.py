@@ -47,17 +47,18 @@ class Loaded(NamedTuple):
 
 
 def decode_files(
-    files: DataFrame, separator: Column, max_sheets: int | None = None, carry: Sequence[str] = ORIGIN
+    files: DataFrame, separator: Column, max_sheets: int | None = None, partition_by: Sequence[str] = ()
 ) -> Loaded:
     """Decode ``file_bytes`` as CSV where ``separator`` is set, and as XLSX where it is null.
 
     Each row of each sheet gives ``sheet_no``, ``sheet``, ``row_no``, ``headers`` (the sheet's row 1) and
-    ``cells``, next to the ``carry`` columns, which must include ``file_id``. Row 1 itself has null cells.
+    ``cells``, next to its file's ``ORIGIN`` and ``partition_by`` columns. Row 1 itself has null cells.
     A file that fails anywhere gives no rows at all and is listed as refused.
 
-    Rows leave the decoder in small batches, so a task holds one file's bytes but never all its rows.
+    Rows leave the decoder in small batches, so a task holds a file's bytes but never all its rows.
     The result is staged in the shared folder and therefore decoded only once.
     """
+    carry = [*ORIGIN, *partition_by]
     by_size = F.floor(F.length("file_bytes") / WORKBOOK_BYTES_PER_TASK) + 1
     at_most = F.when(F.isnull("separator"), max_sheets or MAX_TASKS_PER_WORKBOOK).otherwise(1)
     work = (
@@ -70,9 +71,9 @@ def decode_files(
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in range(batch.num_rows):
-                yield from _decode_file(batch.slice(index, 1), list(carry), max_sheets)
+                yield from _decode_file(batch.slice(index, 1), carry, max_sheets)
 
-    decoded = stage(spread(work).mapInArrow(decode, schema))
+    decoded = stage(spread(work).mapInArrow(decode, schema), partition_by)
     refused = decoded.where(F.isnotnull("reason")).select(*carry, "reason")
     rows = decoded.drop("reason").join(broadcast_if_small(refused.select("file_id")), "file_id", "left_anti")
     return Loaded(rows, refused)

@@ -5,7 +5,6 @@ large delivery, because Spark splits their files over the cluster.
 """
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from cohortwatch.operators.joins import broadcast_if_small
 from cohortwatch.operators.ranking import running_totals
 from cohortwatch.schema import INT, NUMBER
 from cohortwatch.sources.codecs import MISSING
-from cohortwatch.sources.inbox import camel_case, resolve_exports
+from cohortwatch.sources.inbox import camel_case, export_columns, resolve_exports
 from cohortwatch.sources.inputs import SCHEMAS
 
 FILE_KINDS = ["workbook", "legacy", "export"]
@@ -36,9 +35,8 @@ def read_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
     files = _files_under(spark, folder)
     site, kind = (F.split_part("file_path", F.lit("/"), F.lit(level)) for level in (1, 2))
     files = files.withColumns({"site": site, "file_kind": kind}).where(F.col("file_kind").isin(FILE_KINDS))
-    listing = files.select("file_path", "modificationTime", F.lit(1).alias("_file"))
-    listing = listing.withColumn("modificationTime", F.unix_micros("modificationTime"))
-    numbered = running_totals(listing, [], ["modificationTime", "file_path"], ["_file"])
+    listing = files.selectExpr("file_path", "unix_micros(modificationTime) AS changed", "1 AS _file")
+    numbered = running_totals(listing, [], ["changed", "file_path"], ["_file"])
     ids = broadcast_if_small(numbered.select("file_path", (F.col("_file_before") + 1).alias("file_id")))
     return files.join(ids, "file_path").select(*SCHEMAS["inbox_files"].names)
 
@@ -53,7 +51,7 @@ def read_legacy_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = F
     require_columns(folded, ["nome"], f"the legacy base at {path}")
     leftmost = dict(reversed(list(zip(folded, text.columns))))
     line_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    fields = [_field(leftmost, name).alias(name) for name in LEGACY_COLUMNS]
+    fields = [_field(text, leftmost.get(name)).alias(name) for name in LEGACY_COLUMNS]
     return text.select(line_no.alias("line_no"), *fields)
 
 
@@ -71,10 +69,7 @@ def read_export_folder(
             raise InputError(f"the export at {folder} lacks table {camel_case(table)}")
         literal_path = _GLOB_CHARACTERS.sub(r"\\\g<0>", chosen[camel_case(table)])
         text = _read_csv(spark, f"{folder}/{literal_path}", ",", quoted_line_breaks)
-        headers = {header: header for header in text.columns}
-        return text.select(
-            *[_field(headers, camel_case(c.name)).try_cast(c.dataType).alias(c.name) for c in SCHEMAS[table]]
-        )
+        return text.select(*export_columns(table, lambda header: _field(text, header)))
 
     return {table: read(table) for table in EXPORT_COLUMNS}
 
@@ -82,11 +77,10 @@ def read_export_folder(
 def read_layer_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A layer that another tool wrote as CSV. Columns are found by header, and an absent one is null."""
     text = _read_csv(spark, path, ",", quoted_line_breaks=True)
-    headers = {header: header for header in text.columns}
     parsers = {NUMBER: parse_number, INT: parse_whole_number}
 
     def column(field: StructField) -> Column:
-        value = _field(headers, field.name)
+        value = _field(text, field.name)
         return (parsers[field.dataType](value) if field.dataType in parsers else value).alias(field.name)
 
     return text.select(*map(column, schema))
@@ -94,6 +88,8 @@ def read_layer_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 def _files_under(spark: SparkSession, folder: str) -> DataFrame:
     """Every file with its path below ``folder``. The bytes are read only by plans that use them."""
+    if not filesystem.exists(spark, folder):
+        raise InputError(f"there is no folder {folder}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     relative = F.substr("path", F.lit(len(filesystem.qualified(spark, folder)) + 2))
     return files.select(relative.alias("file_path"), "modificationTime", F.col("content").alias("file_bytes"))
@@ -106,9 +102,9 @@ def _read_csv(spark: SparkSession, path: str, separator: str, quoted_line_breaks
     return spark.read.csv(path, schema, multiLine=quoted_line_breaks, **options)
 
 
-def _field(headers: Mapping[str, str], name: str) -> Column:
-    """The text under the header that stands for ``name``; null if there is none or the value is missing."""
-    if name not in headers:
+def _field(text: DataFrame, header: str | None) -> Column:
+    """The text under ``header``; null if there is no such header or the value is missing."""
+    if header not in text.columns:
         return F.lit(None).cast("string")
-    text = F.col(f"`{headers[name]}`")
-    return F.when(~text.isin(*MISSING), text)
+    value = F.col(f"`{header}`")
+    return F.when(~value.isin(*MISSING), value)

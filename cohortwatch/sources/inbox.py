@@ -3,11 +3,11 @@
 A bad file, sheet or export never stops a load. It gives no rows and is listed with a reason.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from cohortwatch.functions.text import fold_header
 from cohortwatch.layouts import EXPORT_COLUMNS
@@ -106,7 +106,7 @@ def load_exports(inbox: DataFrame) -> LoadedExports:
     chosen = resolved.join(lacking, "site", "left_anti").select("file_id", "table_name")
 
     files = _of_kind(inbox, "export").join(broadcast_if_small(chosen), "file_id")
-    decoded = decode_files(files, F.lit(","), carry=[*ORIGIN, "table_name"])
+    decoded = decode_files(files, F.lit(","), partition_by=["table_name"])
     records = decoded.rows.where(F.isnotnull("cells"))
     records = records.join(broadcast_if_small(decoded.refused.select("site")), "site", "left_anti")
     tables = {table: _export_table(records, table) for table in EXPORT_COLUMNS}
@@ -118,12 +118,19 @@ def camel_case(name: str) -> str:
     return name.title().replace("_", "")
 
 
+def export_columns(table: str, text_under: Callable[[str], Column]) -> list[Column]:
+    """An export table's declared columns, given the text under a header. An id that is no integer is null."""
+    return [
+        text_under(camel_case(field.name)).try_cast(field.dataType).alias(field.name)
+        for field in SCHEMAS[table]
+    ]
+
+
 def _export_table(records: DataFrame, table: str) -> DataFrame:
-    def column(field: StructField) -> Column:
-        position = F.array_position("headers", camel_case(field.name)).cast("int") - 1
-        return F.get("cells", position).try_cast(field.dataType).alias(field.name)
+    def cell_under(header: str) -> Column:
+        return F.get("cells", F.array_position("headers", header).cast("int") - 1)
 
-    return records.where(F.col("table_name") == camel_case(table)).select(*map(column, SCHEMAS[table]))
+    return records.where(F.col("table_name") == camel_case(table)).select(*export_columns(table, cell_under))
 
 
 def _of_kind(inbox: DataFrame, kind: str) -> DataFrame:

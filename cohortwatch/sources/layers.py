@@ -11,7 +11,7 @@ from cohortwatch.sources.store import Table
 
 
 class Layers:
-    """Silver (validated), quarantine (rejected), gold (labelled) and scored rows, and the reports."""
+    """Silver (validated), quarantine (rejected), gold (labelled) and scored rows, the model and reports."""
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
@@ -20,6 +20,7 @@ class Layers:
         self.quarantine = Table(spark, self.path("quarantine"))
         self.gold = Table(spark, self.path("gold"), GOLD, partition_by=[YEAR])
         self.scored = Table(spark, self.path("scored"), SCORED, partition_by=[YEAR])
+        self.model_path = self.path("model")
 
     def path(self, name: str) -> str:
         """Where ``name`` lies in the output folder."""

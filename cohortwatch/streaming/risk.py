@@ -125,11 +125,10 @@ class ModelScoring(StreamJob):
     def create(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Self:
         """Score with the output folder's ``model``. Only if there is none, fit it on the panel first."""
         layers = Layers(spark, out_dir)
-        path = layers.path("model")
-        if not Forest.is_saved(spark, path):
+        if not Forest.is_saved(spark, layers.model_path):
             training = checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
-            fit_forest(training).save(spark, path)
-        return cls(spark, Forest.load(spark, path), layers.root)
+            fit_forest(training).save(spark, layers.model_path)
+        return cls(spark, Forest.load(spark, layers.model_path), layers.root)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         scored = self.model.score(dataset.current_cohort(rows))

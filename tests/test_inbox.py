@@ -14,7 +14,7 @@ from cohortwatch.plans import exports_sql, inbox, ingestion_sql
 from cohortwatch.schema import KEY, PANEL_COLUMNS, SCORED
 from cohortwatch.sources import folders
 from cohortwatch.sources.codecs import DECODING_ERRORS, MISSING, read_xlsx
-from cohortwatch.sources.inbox import camel_case, resolve_exports
+from cohortwatch.sources.inbox import camel_case, load_exports, resolve_exports
 from cohortwatch.sources.layers import Layers
 from tests.awkward_tables import awkward_tables
 from tests.sent_files import csv_file, xlsx_file, xlsx_from_xml
@@ -217,6 +217,14 @@ def test_export_files_are_chosen_by_name_folder_length_and_age(spark):
     ]
 
 
+def test_a_file_can_stand_for_two_tables_whose_names_begin_alike(spark):
+    content = b"IdAluno,IdTurma\n1,2.5\n"
+    sent = {f"s/export/{camel_case(table)}.csv": content for table in EXPORT_COLUMNS if table != "tb_aluno"}
+    loaded = load_exports(frame(spark, "inbox_files", inbox_of(sent)))
+    assert rows_of(loaded.tables["tb_aluno"]) == [(1, None)]
+    assert rows_of(loaded.tables["tb_aluno_turma_historico"]) == [(1, None, None)]
+
+
 def test_an_export_folder_is_read_by_sparks_own_csv_reader(spark, tables, data_dir, tmp_path):
     folder = tmp_path / "export" / "copy [1]"
     folder.mkdir(parents=True)

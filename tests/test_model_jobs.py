@@ -7,6 +7,7 @@ import pytest
 
 from cohortwatch import wording
 from cohortwatch.errors import InputError
+from cohortwatch.ml.forest import Forest
 from cohortwatch.operators.metrics import CANDIDATE_THRESHOLDS
 from cohortwatch.plans import end_to_end, features_sql, modelling, panel_sql, questions, triage, triage_sql
 from cohortwatch.schema import FLAG, KEY, LABEL, LOOK_AHEAD, NUMERIC_FEATURES, SCORE, SCORED, THRESHOLD
@@ -85,6 +86,8 @@ def test_the_modelling_run_scores_both_cohorts_and_reports_its_choices(spark, tm
     assert rows[SCORE].between(0, 1).all() and ((rows[SCORE] >= threshold) == rows[FLAG]).all()
     sizes = {"model_comparison": 2, "threshold_sweep": 5, "score_summary": 3, "look_ahead_columns": 6}
     assert {name: layers.report(name).read().count() for name in sizes} == sizes
+    rescored = Forest.load(spark, layers.model_path).score(layers.scored.read())
+    assert rows_of(rescored, *KEY, SCORE) == rows_of(result, *KEY, SCORE)
 
 
 def test_the_board_explains_with_the_learned_importances(spark, small_dir, tmp_path):
