@@ -123,12 +123,17 @@ class ModelScoring(StreamJob):
 
     @classmethod
     def create(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Self:
-        """Score with the output folder's ``model``. Only if there is none, fit it on the panel first."""
+        """Score with the model and the threshold that the modelling run left in the output folder.
+
+        Without such a run, a forest is fitted on the panel and saved once, and the default threshold applies.
+        """
         layers = Layers(spark, out_dir)
         if not Forest.is_saved(spark, layers.model_path):
             training = checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
             fit_forest(training).save(spark, layers.model_path)
-        return cls(spark, Forest.load(spark, layers.model_path), layers.root)
+        selected = layers.report("selected_threshold")
+        threshold = selected.read().first().threshold if selected.exists() else triage.DEFAULT_THRESHOLD
+        return cls(spark, Forest.load(spark, layers.model_path), layers.root, threshold)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         scored = self.model.score(dataset.current_cohort(rows))

@@ -10,8 +10,9 @@ from pyspark.errors import StreamingQueryException
 from cohortwatch.ml import dataset
 from cohortwatch.ml.forest import fit_forest
 from cohortwatch.plans import exports_sql, inbox
-from cohortwatch.schema import KEY, LABEL, SCORE
+from cohortwatch.schema import FLAG, KEY, LABEL, SCORE
 from cohortwatch.sources.inputs import read_panel
+from cohortwatch.sources.layers import Layers
 from cohortwatch.streaming import deliveries, results_sql, risk, tallies
 from tests.awkward_tables import awkward_tables
 from tests.sent_files import xlsx_file
@@ -122,3 +123,8 @@ def test_the_reloaded_model_scores_like_the_fitted_one_and_is_not_fitted_again(
     (forest,) = fitted
     expected = forest.score(dataset.current_cohort(read_panel(spark, small_dir)))
     assert rows_of(resumed, *KEY, SCORE) == rows_of(expected, *KEY, SCORE) != []
+    assert resumed.where(f"{FLAG} != int({SCORE} >= 0.4)").isEmpty()
+
+    chosen = spark.range(1).selectExpr("0.7D AS threshold")
+    Layers(spark, str(tmp_path)).report("selected_threshold").replace(chosen)
+    assert risk.ModelScoring.create(spark, small_dir, str(tmp_path)).threshold == 0.7
