@@ -6,12 +6,13 @@ the documents. A caller's other columns therefore never meet a working column, w
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortwatch.llm.arrays import slices
+from cohortwatch.llm.arrays import SLICE_BYTES, slices
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -74,3 +75,15 @@ def map_groups(
         return pa.Table.from_batches(work(group), schema)
 
     return rows.groupBy(*keys).applyInArrow(as_table, from_arrow_schema(schema))
+
+
+def text_score(score: Callable[[pa.Array], np.ndarray]) -> Column:
+    """What a model's ``score`` gives each whole ``text``, a few megabytes of text at a time."""
+
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], max_bytes=2 * SLICE_BYTES)
+        return pa.array(np.concatenate([np.empty(0), *(score(part["text"]) for part in parts)]))
+
+    # Spark copies filters on deterministic functions into other branches, which would score texts twice.
+    return scores.asNondeterministic()(whole_text())

@@ -4,14 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.bpe import encode_documents, load_vocabulary
+from cohortwatch.llm.embeddings import CosineJoin, near_duplicate_vectors
+from cohortwatch.llm.extraction import fit_extractor, with_main_text
 from cohortwatch.llm.frames import read_table, whole_text
+from cohortwatch.llm.jaccard import JaccardJoin, similarity_components
 from cohortwatch.llm.lines import LineRule, drop_shared_lines
 from cohortwatch.llm.mixing import Mix, plan_mix
+from cohortwatch.llm.quality import fit_quality, with_quality
+from cohortwatch.llm.samples import in_fold
+from cohortwatch.llm.toxicity import fit_toxicity, with_toxicity
+from cohortwatch.llm.toxicity_model import ToxicityModel
 from cohortwatch.llm.warc import read_archives, resolve_revisits, write_archives
 from cohortwatch.runtime import output_folder
 
 SHARED_LINES = LineRule(min_chars=20, min_documents=3, keep_largest_id=True)
 TRAINING_MIX = Mix(weights=(3, 1, 2), budget=1.5, max_repeats=2)
+SIMILAR_TEXTS = JaccardJoin(shingle_words=4, threshold=0.85)
+SIMILAR_VECTORS = CosineJoin(threshold=0.95)
+TOXIC_FROM, GOOD_FROM = 0.7, 0.3
+# How many folds the ids form, and the one whose labels a classifier never sees.
+TOXICITY_HOLD_OUT, QUALITY_HOLD_OUT = (3, 1), (5, 0)
 
 
 def shared_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +56,45 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     write_archives(read_table(spark, data_dir, "pages"), folder, min_revisit_bytes=1000)
     index = resolve_revisits(read_archives(spark, folder, payloads=False))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its distinct shingles, and the least id among the near copies that it is connected to."""
+    return similarity_components(read_table(spark, data_dir, "documents"), SIMILAR_TEXTS)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its near duplicates' number, the least id that it is connected to, and whether it stays."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), SIMILAR_VECTORS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text, without menus, adverts, comments and other furniture."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = with_main_text(pages, fit_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity network, fitted on the folder's labels outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").filter(~in_fold(*TOXICITY_HOLD_OUT))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, the decision, and whether it was held out of training."""
+    scored = with_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return _decisions(scored, TOXICITY_HOLD_OUT, TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is good, the decision, and whether it was held out of training."""
+    documents, learning = read_table(spark, data_dir, "documents"), ~in_fold(*QUALITY_HOLD_OUT)
+    trusted = read_table(spark, data_dir, "labels").filter(learning & (F.col("quality") == 1))
+    model = fit_quality(documents.filter(learning), trusted)
+    return _decisions(with_quality(documents, model), QUALITY_HOLD_OUT, GOOD_FROM)
+
+
+def _decisions(scored: DataFrame, hold_out: tuple[int, int], threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(*hold_out).alias("held_out"), "score", predicted)
