@@ -74,7 +74,14 @@ class MinHash:
         return F.when(first.isNotNull() & second.isNotNull(), corrected)
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
-        """A row of ``bins`` full hashes per text. A hash's high bits choose its bin."""
+        """A row of ``bins`` values per text: its ``least_hashes``, each mixed with the number of its bin.
+
+        Without the mixing, all bins that borrowed one hash would agree with another text's by the same chance.
+        """
+        return scramble(self.least_hashes(texts) + scramble(np.arange(self.bins)))
+
+    def least_hashes(self, texts: pa.Array) -> np.ndarray:
+        """The least shingle hash of each bin, or a borrowed one. A hash's high bits choose its bin."""
         hashes, bounds = shingle_hashes(texts, self.shingle_words)
         least = np.full(len(texts) * self.bins, _EMPTY)
         np.minimum.at(least, owners(bounds) * self.bins + self._bin_of(hashes), hashes)
