@@ -94,21 +94,14 @@ def near_duplicate_vectors(embeddings: DataFrame, join: CosineJoin = CosineJoin(
     tiles = deal_tiles(members, F.lit(True), F.lit(1 / join.tile_rows))
     found = stage(map_groups(tiles, TILE_KEY, partial(_check_tile, join.threshold), _FOUND))
 
-    verdicts = (
-        distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
-        .join(connected_components(found.select("id", "root")), F.col("id") == F.col("node"), "left")
-        .select(
-            "key",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component_id", "id").alias("component_id"),
-        )
-    )
+    totals = distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
+    n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
+    rows = keyed.join(stage(totals.drop("vector")), "key", "left")
+    rows = stage(rows.select("vec_id", "id", n_links.alias("n_links")))
+    components = connected_components(found.select("id", "root").union(rows.select("vec_id", "id")))
     component = F.coalesce("component_id", "vec_id")
-    return keyed.join(stage(verdicts), "key", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+    return rows.join(components, F.col("vec_id") == F.col("node"), "left").select(
+        "vec_id", "n_links", component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
     )
 
 

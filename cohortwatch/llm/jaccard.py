@@ -74,13 +74,9 @@ def similarity_components(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     rest = deal_tiles(marked, F.col("loose").isNotNull(), _load(join))
     far = map_groups(rest, TILE_KEY, partial(_connect, join), _ROOTS)
 
-    components = connected_components(near.union(far).select("id", "root"))
-    classes = sets.join(components, F.col("id") == F.col("node"), "left")
-    classes = stage(classes.select("digest", F.coalesce("component_id", "id").alias("component_id")))
-    return texts.join(classes, "digest", "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+    components = connected_components(near.union(far).select("id", "root").union(_copies(texts, sets)))
+    return texts.join(components, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
@@ -91,9 +87,8 @@ def similar_pairs(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     """
     texts, sets = _describe(documents, join)
     tiles = deal_tiles(_neighbours(sets, join), F.lit(True), _load(join))
-    copies = texts.join(sets.select("digest", "id"), "digest").filter(F.col("doc_id") > F.col("id"))
     pairs = map_groups(tiles, TILE_KEY, partial(_list_pairs, join), _PAIRS)
-    return pairs.union(copies.select("doc_id", "id", F.lit(1.0))).distinct()
+    return pairs.union(_copies(texts, sets).withColumn("similarity", F.lit(1.0))).distinct()
 
 
 def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -108,6 +103,11 @@ def _describe(documents: DataFrame, join: JaccardJoin) -> ShingleSets:
     return shingle_sets(documents, join.shingle_words, join.chunk_bytes)
 
 
+def _copies(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each document with the smaller id that represents its set."""
+    return texts.join(sets, "digest").select("doc_id", "id").filter(F.col("doc_id") > F.col("id"))
+
+
 def _load(join: JaccardJoin) -> Column:
     return F.greatest(F.lit(1 / join.tile_rows), F.size("passages") / TILE_PASSAGES)
 
