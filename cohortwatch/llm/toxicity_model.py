@@ -1,7 +1,7 @@
 """A bidirectional GRU with attention pooling that scores overlapping windows of words.
 
 A word enters as its own embedding, the mean embedding of its character n-grams, and how strongly the word and
-its most telling n-gram lean to toxic training texts (the log-count ratios of Wang and Manning, 2012). Those
+its n-grams lean to toxic training texts (the log-count ratios of Wang and Manning, 2012). Those
 leanings let a few hundred labelled texts suffice, and the n-grams carry over to unseen spellings.
 
 Labels belong to whole texts, so training alternates between finding each text's worst window and learning from
@@ -30,11 +30,13 @@ EMBEDDING, HIDDEN = 4, 8
 MIN_TEXTS = 2
 # Leanings are shrunk as if this many more texts, with the average label, held each word.
 SMOOTHING_TEXTS = 4
+# This share of training words is shown as unknown, so that the network also learns to judge by spelling.
+WORD_DROPOUT = 0.15
 PASSES, STEPS_PER_PASS, BATCH_WINDOWS = 2, 100, 96
 NETWORK_RATE, WEIGHT_DECAY, EMBEDDING_RATE = 0.02, 0.1, 0.1
 VERDICT_STEPS, VERDICT_PENALTY = 300, 4.0
 
-_INPUTS = 2 * EMBEDDING + 4
+_INPUTS = 2 * EMBEDDING + 5
 _WINDOWS_AT_ONCE = 1024
 _WORST_WINDOW_ALONE = np.array([1.0, 0, 0, 0])
 
@@ -101,8 +103,8 @@ def word_inputs(weights: Weights, leanings: np.ndarray, rows: np.ndarray, bounds
     """The network's input for each word, given the table rows of its keys."""
     own, grams = rows[bounds[:-1]], np.delete(rows, bounds[:-1])
     gram_bounds = bounds - np.arange(len(bounds))
-    embedded = weights["embedding"]
-    spelling = [reduce_runs(np.add, column[grams], gram_bounds) / np.diff(gram_bounds) for column in embedded]
+    embedded, counts = weights["embedding"], np.diff(gram_bounds)
+    spelling = [reduce_runs(np.add, column[grams], gram_bounds) / counts for column in (*embedded, leanings[1])]
     strongest = [reduce_runs(np.maximum, column[grams], gram_bounds) for column in leanings]
     return np.stack([*embedded[:, own], *spelling, *leanings[:, own], *strongest], axis=1, dtype=np.float32)
 
@@ -230,7 +232,9 @@ class _Examples:
         windows = self.windows[random.choice(self.worst, size)]
         words = np.maximum(windows, 0).ravel()
         lengths = self.key_bounds[words + 1] - self.key_bounds[words]
-        return windows, self.rows[ranges(self.key_bounds[words], lengths)], bounds_of(lengths)
+        rows, bounds = self.rows[ranges(self.key_bounds[words], lengths)], bounds_of(lengths)
+        rows[bounds[:-1][random.random(len(words)) < WORD_DROPOUT]] = -1
+        return windows, rows, bounds
 
     def _choose(self, badness: np.ndarray) -> None:
         self.worst = np.array([start + badness[start:end].argmax() for start, end in pairwise(self.bounds) if end > start])
