@@ -1,7 +1,7 @@
 """Cutting a page into its leaf blocks: the runs of text between block-level tags, each with its tag path.
 
-A path is a set of bits: one per known tag among the ancestors, one per kind of telling class name, and a few
-hashed ones for all other class names. Markup may be broken in the usual ways.
+A path is a set of bits: one per known tag among the ancestors, one per kind of region that a tag or class name
+declares, and a few hashed ones for all other class names. Markup may be broken in the usual ways.
 """
 
 import re
@@ -38,12 +38,25 @@ CLASS_WORDS = {
     "form": "form login newsletter search signup subscribe".split(),
     "comments": "comment commentlist comments discussion replies reply respond responses".split(),
 }
+REGION_TAGS = {
+    "content": ["article", "main"],
+    "menu": ["nav", "menu"],
+    "header": ["header"],
+    "footer": ["footer"],
+    "sidebar": ["aside"],
+    "notice": ["dialog"],
+    "form": ["form", "button", "label"],
+}
 HASHED_NAMES = 16
-BITS = {name: 1 << n for n, name in enumerate([*BLOCK_TAGS, "a", "label", *(f".{kind}" for kind in CLASS_WORDS)])}
+_REGIONS = [f".{kind}" for kind in (*CLASS_WORDS, "furniture")]
+BITS = {name: 1 << place for place, name in enumerate([*BLOCK_TAGS, "a", "label", *_REGIONS])}
 PATH_BITS = len(BITS) + HASHED_NAMES
 
 _HIDDEN = 1 << PATH_BITS
-_WORD_BITS = {word: BITS[f".{kind}"] for kind, words in CLASS_WORDS.items() for word in words}
+# All kinds of furniture also share one bit, so that what is learned about one carries over to the others.
+_KIND_BITS = {kind: BITS[f".{kind}"] | BITS[".furniture"] * (kind != "content") for kind in CLASS_WORDS}
+_WORD_BITS = {word: _KIND_BITS[kind] for kind, words in CLASS_WORDS.items() for word in words}
+_TAG_BITS = BITS | {tag: BITS[tag] | _KIND_BITS[kind] for kind, tags in REGION_TAGS.items() for tag in tags}
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))
     |[!?][^>]*+>?
@@ -123,7 +136,9 @@ class _Page:
             while stack[stack[-1].block_depth].tag in closes:
                 self.close(stack[stack[-1].block_depth].tag)
         if tag not in _VOID_TAGS:
-            own = BITS.get(tag, 0) | (_attribute_bits(attributes) if attributes and tag not in ("html", "body") else 0)
+            own = _TAG_BITS.get(tag, 0)
+            if attributes and tag not in ("html", "body"):
+                own |= _attribute_bits(attributes)
             depth = stack[-1].block_depth if closes is None else len(stack)
             stack.append(_Element(tag, _extend_path(stack[-1].path, own), depth, number))
             self._open[tag] += 1
@@ -138,10 +153,14 @@ class _Page:
 
 
 def _extend_path(path: int, own: int) -> int:
-    """Wrappers say nothing of the main region inside them, and a form may wrap a whole page."""
-    if own & BITS["main"]:
-        return own | path & _HIDDEN
-    return own | (path & ~BITS["form"] if own & BITS["article"] else path)
+    """The path of an element with the bits ``own``, below ``path``."""
+    # Wrappers say nothing of the main region inside them, and a form may wrap a whole page.
+    if own & BITS["main"] or own & BITS["article"] and path & BITS["form"]:
+        path &= _HIDDEN
+    # The header of an article holds its headline.
+    if own & BITS[".header"] and (path | own) & BITS[".content"]:
+        own &= ~BITS[".furniture"]
+    return path | own
 
 
 def _attribute_bits(attributes: str) -> int:

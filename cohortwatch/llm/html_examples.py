@@ -10,13 +10,8 @@ from html import escape
 from random import Random
 from typing import NamedTuple
 
-from cohortwatch.llm.html_blocks import BITS, CLASS_WORDS, Block, leaf_blocks
+from cohortwatch.llm.html_blocks import BITS, CLASS_WORDS, REGION_TAGS, Block, leaf_blocks
 
-_SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form", "notice": "dialog"}
-_HEADER = BITS["header"] | BITS[".header"]
-_FURNITURE = sum(BITS[tag] for tag in [*_SEMANTIC_TAGS.values(), "menu", "button", "label"]) + sum(
-    BITS[f".{kind}"] for kind in CLASS_WORDS if kind != "content"
-)
 # Stock phrases of page furniture, mixed in with the furniture that the corpus itself shows.
 _STOCK_PHRASES = (
     "We use cookies to improve your experience. By continuing you accept our privacy policy.",
@@ -40,7 +35,7 @@ def label_by_markup(blocks: list[Block]) -> LabelledPage | None:
     """Main text is what lies in ``article``, or else in ``main``, and in no furniture. None if there is none."""
 
     def is_furniture(path: int) -> bool:
-        return bool(path & _FURNITURE & ~(_HEADER if path & BITS["h1"] else 0))
+        return bool(path & BITS[".furniture"] or path & BITS[".header"] and not path & BITS["h1"])
 
     for region in (BITS["article"], BITS["main"]):
         labels = [bool(block.path & region) and not is_furniture(block.path) for block in blocks]
@@ -86,7 +81,7 @@ class _Typesetter:
             if html.startswith("<h1") and random.random() < 0.2:
                 html = self._wrap("header", html + self._leaf("p", self._words(2, 5), False))
         paragraph = random.choice(["p", "p", "p", "p", "div"])
-        for place in range(random.choice([1, 2, 3, 5, 8, 12])):
+        for place in range(random.choice([1, 2, 3, 5, 8, 20])):
             part = random.choices(["text", "heading", "list", "table", "quote", "furniture"], [12, 2, 1, 0.4, 1, 2])[0]
             if part == "text" or not place:
                 html += self._leaf(paragraph, random.choice(self._prose), True, linked=random.choice([0] * 4 + [0.2]))
@@ -137,10 +132,10 @@ class _Typesetter:
         random = self._random
         if self._style == "opaque" or not telling and random.random() < 0.2:
             return self._box(html)
-        tag = random.choice(["article", "article", "main"]) if kind == "content" else _SEMANTIC_TAGS.get(kind)
-        if self._style == "semantic" and tag and (kind == "content" or random.random() < 0.7):
+        if self._style == "semantic" and kind in REGION_TAGS and (kind == "content" or random.random() < 0.7):
+            tag = "main" if kind == "content" and random.random() < 0.3 else REGION_TAGS[kind][0]
             return f"<{tag}>{html}</{tag}>"
-        tag, extra = random.choice(["div", "div", "section"]), random.choice(["", "", "post", self._name()])
+        tag, extra = random.choice(["div", "div", "section"]), random.choice(["", "post" * telling, self._name()])
         return f'<{tag} class="{extra}-{random.choice(CLASS_WORDS[kind])}">{html}</{tag}>'
 
     def _box(self, html: str) -> str:
