@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.stats import listed, percent, percent_null, sum_or_zero
@@ -89,15 +89,21 @@ def layer_coverage(panel_with_labels: DataFrame) -> DataFrame:
 
 
 def retention(panel_with_next: DataFrame) -> DataFrame:
-    """Per year: the students seen again the next year, only after a gap, or not at all so far."""
+    """Per year: the students seen again the next year, only after a gap, or not at all so far.
+
+    Nothing is known yet about the students of the panel's last year, so its outcomes are null.
+    """
     gap = F.col("ano_next") - F.col(YEAR)
-    return panel_with_next.groupBy(YEAR).agg(
-        F.count("*").alias("alunos"),
-        F.count_if(gap == 1).alias("no_ano_seguinte"),
-        F.count_if(gap > 1).alias("apos_intervalo"),
-        F.count_if(gap.isNull()).alias("sem_retorno"),
-        percent(F.count_if(gap == 1), F.count("*")).alias("pct_retencao"),
-    )
+    outcomes = {
+        "no_ano_seguinte": F.count_if(gap == 1),
+        "apos_intervalo": F.count_if(gap > 1),
+        "sem_retorno": F.count_if(gap.isNull()),
+        "pct_retencao": percent(F.count_if(gap == 1), F.count("*")),
+    }
+    measures = [measure.alias(name) for name, measure in outcomes.items()]
+    years = panel_with_next.groupBy(YEAR).agg(F.count("*").alias("alunos"), *measures)
+    is_followed = F.col(YEAR) < F.max(YEAR).over(Window.partitionBy())
+    return years.withColumns({name: F.when(is_followed, F.col(name)) for name in outcomes})
 
 
 def risk_rate(labelled: DataFrame) -> DataFrame:

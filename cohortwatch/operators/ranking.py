@@ -42,12 +42,9 @@ def top_per_group(
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], limit: int, place: str = "posicao") -> DataFrame:
-    """The first ``limit`` rows of the whole table, numbered from 1.
-
-    Spark hands them over as one sorted partition, in which row ids count up from 0.
-    """
+    """The first ``limit`` rows of the whole table, numbered from 1. Only those rows reach the window."""
     first = rows.orderBy(*order).limit(limit)
-    return first.withColumn(place, F.monotonically_increasing_id().cast("int") + 1)
+    return first.withColumn(place, F.row_number().over(Window.orderBy(*order)))
 
 
 def running_totals(

@@ -75,11 +75,14 @@ RISK_REASONS = f"""
     FROM {LABELLED} GROUP BY 1, 2, 3, 4"""
 
 RETENTION = f"""
-    SELECT ano_referencia, count(*) AS alunos,
-           count(*) FILTER (ano_next = ano_referencia + 1) AS no_ano_seguinte,
-           count(ano_next) - no_ano_seguinte AS apos_intervalo, alunos - count(ano_next) AS sem_retorno,
-           100 * no_ano_seguinte / alunos AS pct_retencao
-    FROM {with_next("student_years")} GROUP BY ano_referencia"""
+    SELECT * FROM (SELECT ano_referencia, count(*) AS alunos FROM student_years GROUP BY ano_referencia)
+    LEFT JOIN (
+        SELECT ano_referencia, count(*) FILTER (ano_next = ano_referencia + 1) AS no_ano_seguinte,
+               count(ano_next) - no_ano_seguinte AS apos_intervalo, count(*) - count(ano_next) AS sem_retorno,
+               100 * no_ano_seguinte / count(*) AS pct_retencao
+        FROM {with_next("student_years")}
+        WHERE ano_referencia < (SELECT max(ano_referencia) FROM student_years) GROUP BY ano_referencia
+    ) USING (ano_referencia)"""
 
 PHASE_PARTS = f"SELECT * FROM {with_phase('(SELECT ra, ano_referencia, fase FROM student_years)')}"
 
