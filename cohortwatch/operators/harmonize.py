@@ -15,8 +15,10 @@ from cohortwatch.functions.parsing import parse_number, year_in_name
 from cohortwatch.functions.stats import sum_or_zero
 from cohortwatch.functions.text import fold_header, strip, student_key
 from cohortwatch.layouts import LEGACY_COLUMNS, LEGACY_LAYOUTS, SHEET_LAYOUTS, Layouts
+from cohortwatch.operators.joins import broadcast_if_small
 from cohortwatch.operators.ranking import keep_last
 from cohortwatch.operators.reshape import as_rows, melt, stack
+from cohortwatch.runtime import checkpoint
 from cohortwatch.schema import KEY, NUMBER, PANEL_COLUMNS, PANEL_TYPES, STUDENT, YEAR
 
 # Together these bound the broadcast table of resolved header rows to 32 MiB of text.
@@ -48,22 +50,22 @@ def align_sheets(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> DataFrame
 
 def sheet_records(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> DataFrame:
     """The sheet rows that name a student, in canonical form, repeats included."""
-    return align_sheets(rows, layouts).where(F.isnotnull(STUDENT)).drop("refusal")
+    return _records(_sheet_text(rows, layouts))
 
 
 def refused_sheets(
     rows: DataFrame, origin: Sequence[str] = ("workbook",), layouts: Layouts = SHEET_LAYOUTS
 ) -> DataFrame:
     """Each sheet that gives no rows, with the ``reason`` and the number of rows lost."""
-    header_rows = rows.groupBy(*origin, "sheet", "headers").agg(F.count("cells").alias("linhas"))
-    return (
-        header_rows.withColumn(YEAR, year_in_name("sheet"))
-        .withColumn("_positions", _positions(_SHEET_COLUMNS, _layout_of_year(layouts)))
-        .withColumn("reason", _refusal(layouts))
-        .where(F.isnotnull("reason"))
-        .groupBy(*origin, "sheet", "reason")
-        .agg(F.sum("linhas").alias("linhas"))
-    )
+    return _refused(_count_header_rows(rows, origin), origin, layouts)
+
+
+def records_and_refusals(
+    rows: DataFrame, origin: Sequence[str] = ("workbook",), layouts: Layouts = SHEET_LAYOUTS
+) -> tuple[DataFrame, DataFrame]:
+    """``sheet_records`` and ``refused_sheets``, with one aggregate of the headers serving both."""
+    header_rows = checkpoint(_count_header_rows(rows, origin))
+    return _records(_sheet_text(rows, layouts, header_rows)), _refused(header_rows, origin, layouts)
 
 
 def header_audit(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> DataFrame:
@@ -103,9 +105,10 @@ def unreadable_numbers(rows: DataFrame, layouts: Layouts = SHEET_LAYOUTS) -> Dat
 
 
 def align_legacy(rows: DataFrame, columns: Sequence[str] = LEGACY_COLUMNS) -> DataFrame:
-    """Replace ``headers`` and ``cells`` of decoded legacy files by the wide base's text columns."""
-    same_name = constant({name: name for name in columns}, "map<string,string>")
-    return _spread_cells(_with_positions(rows, columns, same_name, []), columns)
+    """Replace the ``cells`` of decoded legacy files by the wide base's text columns, by each file's row 1."""
+    positions = _positions(columns, constant({name: name for name in columns}, "map<string,string>"))
+    by_file = rows.where(F.col("row_no") == 1).select("file_id", positions.alias("_positions"))
+    return _spread_cells(rows.join(broadcast_if_small(by_file), "file_id"), columns)
 
 
 def legacy_records(wide: DataFrame, layouts: Layouts = LEGACY_LAYOUTS, drop_empty: bool = False) -> DataFrame:
@@ -163,9 +166,44 @@ def source_conflicts(winners: DataFrame, losers: DataFrame) -> DataFrame:
     )
 
 
-def _sheet_text(rows: DataFrame, layouts: Layouts) -> DataFrame:
-    dated = rows.withColumn(YEAR, year_in_name("sheet"))
-    located = _with_positions(dated, _SHEET_COLUMNS, _layout_of_year(layouts), [YEAR])
+def _count_header_rows(rows: DataFrame, origin: Sequence[str] = ()) -> DataFrame:
+    counts = rows.groupBy(*origin, "sheet", "headers").agg(F.count("cells").alias("linhas"))
+    return counts.withColumn(YEAR, year_in_name("sheet"))
+
+
+def _refused(header_rows: DataFrame, origin: Sequence[str], layouts: Layouts) -> DataFrame:
+    return (
+        header_rows.withColumn("_positions", _positions(_SHEET_COLUMNS, _layout_of_year(layouts)))
+        .withColumn("reason", _refusal(layouts))
+        .where(F.isnotnull("reason"))
+        .groupBy(*origin, "sheet", "reason")
+        .agg(F.sum("linhas").alias("linhas"))
+    )
+
+
+def _records(text: DataFrame) -> DataFrame:
+    return _typed(text).where(F.isnotnull(STUDENT)).drop("refusal")
+
+
+def _sheet_text(rows: DataFrame, layouts: Layouts, header_rows: DataFrame | None = None) -> DataFrame:
+    """The canonical columns as text, without shuffling any row.
+
+    Folding is costly and all rows of a sheet share their headers. The most common header rows are
+    therefore resolved once and broadcast; any other row resolves its own.
+    """
+    dated, key = rows.withColumn(YEAR, year_in_name("sheet")), [YEAR, "headers"]
+    header_rows = dated.withColumn("linhas", F.lit(1)) if header_rows is None else header_rows
+    positions = _positions(_SHEET_COLUMNS, _layout_of_year(layouts))
+    common = (
+        header_rows.groupBy(*key)
+        .agg(F.sum("linhas").alias("linhas"))
+        .orderBy(F.desc("linhas"))
+        .limit(COMMON_HEADER_ROWS)
+        .where(F.octet_length(F.array_join("headers", " ", "")) <= MAX_HEADER_ROW_BYTES)
+        .select(*key, positions.alias("_positions"))
+    )
+    located = dated.join(F.broadcast(common), key, "left")
+    located = located.withColumn("_positions", F.coalesce("_positions", positions))
     return _spread_cells(located.withColumn("refusal", _refusal(layouts)), _SHEET_COLUMNS)
 
 
@@ -186,28 +224,6 @@ def _positions(columns: Sequence[str], layout: Column) -> Column:
     return F.transform(F.array(mapped), locate)[0]
 
 
-def _with_positions(
-    rows: DataFrame, columns: Sequence[str], layout: Column, layout_key: Sequence[str]
-) -> DataFrame:
-    """Add ``_positions`` to every row, without shuffling any.
-
-    Folding is costly and all rows of a sheet share their headers. The most common header rows are
-    therefore resolved once and broadcast; any other row resolves its own.
-    """
-    key = [*layout_key, "headers"]
-    positions = _positions(columns, layout)
-    common = (
-        rows.groupBy(*key)
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(COMMON_HEADER_ROWS)
-        .where(F.octet_length(F.array_join("headers", " ", "")) <= MAX_HEADER_ROW_BYTES)
-        .select(*key, positions.alias("_positions"))
-    )
-    joined = rows.join(F.broadcast(common), key, "left")
-    return joined.withColumn("_positions", F.coalesce("_positions", positions))
-
-
 def _spread_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = {name: F.expr(f"get(cells, _positions[{index}])") for index, name in enumerate(columns)}
     return rows.withColumns(cells).drop("headers", "cells", "_positions")

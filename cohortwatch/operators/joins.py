@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -10,11 +10,18 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def fetch_if_small(rows: DataFrame) -> DataFrame | None:
-    """``rows`` computed once and held in memory, or None if they turn out too large to broadcast."""
-    fetched = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if fetched.num_rows > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
+    """``rows`` computed once and held in memory, or None if they turn out too large to broadcast.
+
+    They are measured in Spark, and blanked there if they exceed a bound, so their bytes never arrive.
+    """
+    everything, size = Window.partitionBy(), F.octet_length(F.struct(*rows.columns).cast("string"))
+    is_many = F.count("*").over(everything) > MAX_BROADCAST_ROWS
+    is_heavy = F.sum(size).over(everything) > MAX_BROADCAST_BYTES
+    measured = rows.limit(MAX_BROADCAST_ROWS + 1).withColumn("_small", ~is_many & ~is_heavy)
+    fetched = measured.select(*[F.when(F.col("_small"), F.col(c)).alias(c) for c in measured.columns]).toArrow()
+    if fetched["_small"].null_count:
         return None
-    return rows.sparkSession.createDataFrame(fetched, rows.schema)
+    return rows.sparkSession.createDataFrame(fetched.drop_columns("_small"), rows.schema)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapping[st
     are first reduced to a count per distinct value. Grades tie heavily, so these counts usually fit
     one task; when they turn out not to, they are ranked across the cluster instead.
     """
-    counts = complete_cases(rows, [value]).groupBy(*by, value).agg(F.count("*").alias("_n"))
+    counts = checkpoint(complete_cases(rows, [value]).groupBy(*by, value).agg(F.count("*").alias("_n")))
     attempt = (
         counts.limit(MAX_VALUES_IN_ONE_TASK + 1)
         .groupBy(*by)
@@ -34,7 +34,7 @@ def quantiles(rows: DataFrame, by: Sequence[str], value: str, levels: Mapping[st
         .toArrow()
     )
     if pc.sum(attempt["_values"], min_count=0).as_py() > MAX_VALUES_IN_ONE_TASK:
-        return checkpoint(_quantiles_by_rank(checkpoint(counts), by, value, levels))
+        return checkpoint(_quantiles_by_rank(counts, by, value, levels))
     named = [F.get("_at", index).alias(name) for index, name in enumerate(levels)]
     return rows.sparkSession.createDataFrame(attempt).select(*by, *named)
 

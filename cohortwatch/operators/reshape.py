@@ -59,9 +59,13 @@ def with_every(rows: DataFrame, column: str, values: Iterable[str]) -> DataFrame
 
 
 def by_year_and_total(rows: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate per year and overall. ``periodo`` is the year or ``total``, which is always present."""
-    yearly = rows.groupBy(F.col(YEAR).cast("string").alias("periodo")).agg(*measures)
-    return yearly.unionByName(rows.agg(*measures).withColumn("periodo", F.lit("total")))
+    """Aggregate per year and overall, in one pass. ``periodo`` is the year or ``total``, which is always there."""
+    period = F.when(F.grouping(YEAR) == 1, "total").otherwise(F.col(YEAR).cast("string")).alias("periodo")
+    found = rows.rollup(YEAR).agg(period, F.struct(*measures).alias("found"))
+    # A rollup of no rows has no total. This one stands in for it, and reads nothing.
+    if_empty = rows.limit(0).agg(F.lit("total").alias("periodo"), F.struct(*measures).alias("if_empty"))
+    both = side_by_side([found, if_empty], ["periodo"])
+    return both.select("periodo", F.coalesce("found", "if_empty").alias("row")).select("periodo", "row.*")
 
 
 def with_share(counts: DataFrame, count: str, within: Sequence[str]) -> DataFrame:

@@ -59,13 +59,19 @@ def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows evenly over all cores, for work that costs far more than the shuffle.
+    """Deal rows evenly over all cores, and no fewer tasks than input files, for work that dwarfs a shuffle.
 
     The number of partitions is fixed, or Spark would merge them again because they hold few bytes.
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism))
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism, len(rows.inputFiles())))
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Stored or checkpointed ``rows`` where they lie, unless they have fewer partitions than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def run_together(

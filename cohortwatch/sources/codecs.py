@@ -6,10 +6,16 @@ import posixpath
 import re
 import zipfile
 import zlib
+from codecs import BOM_UTF8
 from collections.abc import Iterator
+from itertools import islice
 from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
+
 # What senders write in a cell or field to mean "no value".
 MISSING = frozenset(["", "NA", "N/A", "#N/A", "NaN", "NULL", "null"])
 
@@ -26,12 +32,17 @@ DECODING_ERRORS = (
     ValueError,
 )
 
+CELLS = pa.list_(pa.string())
+ROWS_PER_BATCH = 4096
+CSV_BLOCK_BYTES = 2**20
+
 _MAX_COLUMNS = 16_384
 _MAX_ROWS = 2**31 - 1
 _MAX_FIELD_CHARACTERS = 2**31 - 1
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 Cells = list[str | None]
+Records = tuple[np.ndarray, pa.ListArray]
 
 
 class Sheet(NamedTuple):
@@ -41,13 +52,74 @@ class Sheet(NamedTuple):
     rows: Iterator[tuple[int, Cells]]
 
 
-def read_csv(content: bytes, separator: str) -> list[Sheet]:
-    """A UTF-8 CSV file as one unnamed sheet. Blank lines are not records."""
+def read_csv(content: bytes, separator: str) -> Iterator[Records]:
+    """The records of a UTF-8 CSV file in batches of numbers (from 1) and cells. Blank lines are not records.
+
+    Arrow parses the file in bulk; only records with more or fewer fields than the first go through Python.
+    Arrow would misread a stray or unclosed quote or a zero byte, so such a file is left to Python's strict reader.
+    """
+    records = csv_records(io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline=""), separator)
+    done = 0
+    while chunk := list(islice(records, ROWS_PER_BATCH if done else 1)):
+        yield np.arange(len(chunk)) + done + 1, pa.array(chunk, CELLS)
+        done += len(chunk)
+        if done == 1 and (blocks := _csv_blocks(content, separator)):
+            yield from _read_csv_in_bulk(blocks, separator, len(chunk[0]))
+            return
+
+
+def csv_records(text: IO[str], separator: str) -> Iterator[Cells]:
+    """The cells of each record, one record at a time."""
     csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     records = filter(None, csv.reader(text, delimiter=separator, strict=True))
-    rows = ([None if field in MISSING else field for field in record] for record in records)
-    return [Sheet(None, enumerate(rows, start=1))]
+    return ([None if field in MISSING else field for field in record] for record in records)
+
+
+def _csv_blocks(content: bytes, separator: str) -> list[np.ndarray] | None:
+    """The file in blocks of whole records, or None unless quotes only ever enclose whole fields."""
+    data = np.frombuffer(content, np.uint8)
+    first = len(BOM_UTF8) if content.startswith(BOM_UTF8) else 0
+    edges, inside, cuts = np.frombuffer(f'"\r\n{separator}'.encode(), np.uint8), 0, []
+    for start in range(0, len(data), CSV_BLOCK_BYTES):
+        block = data[start : start + CSV_BLOCK_BYTES]
+        quotes = np.flatnonzero(block == ord('"')) + start
+        outer_neighbours = np.concatenate([quotes[inside::2] - 1, quotes[1 - inside :: 2] + 1])
+        if not (block.all() and np.isin(data[outer_neighbours.clip(first, len(data) - 1)], edges).all()):
+            return None
+        breaks = np.flatnonzero((block == ord("\n")) | (block == ord("\r"))) + start
+        if start:
+            cuts.extend(breaks[(quotes.searchsorted(breaks) + inside) % 2 == 0][:1])
+        inside = (inside + len(quotes)) % 2
+    return None if inside else np.split(data, cuts)
+
+
+def _read_csv_in_bulk(blocks: list[np.ndarray], separator: str, width: int) -> Iterator[Records]:
+    """The records after the first, with those that do not have ``width`` fields in batches of their own."""
+    ragged, names, done = [], [str(column) for column in range(width)], 0
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        ragged.append(row)
+        return "skip"
+
+    parsing = arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True, invalid_row_handler=set_aside)
+    as_text = arrow_csv.ConvertOptions(
+        column_types=dict.fromkeys(names, pa.string()), null_values=list(MISSING), strings_can_be_null=True
+    )
+    for block in blocks:
+        # Arrow would not look at the encoding of the records that it sets aside.
+        str(block, "utf-8")
+        whole = arrow_csv.ReadOptions(use_threads=False, block_size=len(block) + 1, column_names=names)
+        table = arrow_csv.read_csv(pa.BufferReader(block), whole, parsing, as_text)
+        places = np.array([row.number - 1 for row in ragged], np.int64)
+        others = [next(csv_records(io.StringIO(row.text, newline=""), separator)) for row in ragged]
+        yield places + done + 1, pa.array(others, CELLS)
+
+        numbers = np.delete(np.arange(len(table) + len(ragged)), places) + done + 1
+        by_column = pa.concat_arrays([column.combine_chunks() for column in table.columns])
+        by_row = by_column.take(np.arange(len(by_column)).reshape(width, -1).T.ravel())
+        yield numbers[numbers > 1], pa.FixedSizeListArray.from_arrays(by_row, width).cast(CELLS).filter(numbers > 1)
+        done += len(table) + len(ragged)
+        ragged.clear()
 
 
 def read_xlsx(content: bytes) -> list[Sheet]:

@@ -2,9 +2,10 @@
 
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -22,18 +23,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORIGIN = ["site", "file_id", "file_path"]
 
-# The sheets of a larger workbook are shared out over several tasks.
-WORKBOOK_BYTES_PER_TASK = 2**20
-MAX_TASKS_PER_WORKBOOK = 8
-
-_ROWS_PER_BATCH = 4096
 _DECODED = pa.schema(
     {
         "sheet_no": pa.int32(),
         "sheet": pa.string(),
         "row_no": pa.int32(),
-        "headers": pa.list_(pa.string()),
-        "cells": pa.list_(pa.string()),
+        "headers": codecs.CELLS,
+        "cells": codecs.CELLS,
         "reason": pa.string(),
     }
 )
@@ -52,20 +48,14 @@ def decode_files(
     """Decode ``file_bytes`` as CSV where ``separator`` is set, and as XLSX where it is null.
 
     Each row of each sheet gives ``sheet_no``, ``sheet``, ``row_no``, ``headers`` (the sheet's row 1) and
-    ``cells``, next to its file's ``ORIGIN`` and ``partition_by`` columns. Row 1 itself has null cells.
-    A file that fails anywhere gives no rows at all and is listed as refused.
+    ``cells``, next to its file's ``ORIGIN`` and ``partition_by`` columns. Row 1 itself has null cells, and in
+    a CSV file only that row has the headers. A file that fails anywhere gives no rows at all and is listed as refused.
 
-    Rows leave the decoder in small batches, so a task holds a file's bytes but never all its rows.
+    A file travels once, to one task. Rows leave it in small batches, so it holds the bytes but never all rows.
     The result is staged in the shared folder and therefore decoded only once.
     """
     carry = [*ORIGIN, *partition_by]
-    by_size = F.floor(F.length("file_bytes") / WORKBOOK_BYTES_PER_TASK) + 1
-    at_most = F.when(F.isnull("separator"), max_sheets or MAX_TASKS_PER_WORKBOOK).otherwise(1)
-    work = (
-        files.select(*carry, "file_bytes", separator.cast("string").alias("separator"))
-        .withColumn("shares", F.least(by_size, at_most))
-        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-    )
+    work = files.select(*carry, "file_bytes", separator.cast("string").alias("separator"))
     schema = StructType([*work.select(*carry).schema, *from_arrow_schema(_DECODED)])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,23 +84,32 @@ def cells_of(rows: DataFrame) -> DataFrame:
 
 
 def _decode_file(file: pa.RecordBatch, carry: list[str], max_sheets: int | None) -> Iterator[pa.RecordBatch]:
-    (work,) = file.to_pylist()
-    own_sheets = slice(work["share"], max_sheets, work["shares"])
-    records = _records(work["file_bytes"], work["separator"], own_sheets)
-    while chunk := list(islice(records, _ROWS_PER_BATCH)):
-        carried = [pa.repeat(file[name][0], len(chunk)) for name in carry]
-        decoded = [pa.array(values, kind) for values, kind in zip(zip(*chunk), _DECODED.types)]
-        yield pa.record_batch(carried + decoded, names=carry + _DECODED.names)
-
+    def as_batch(columns: dict[str, Sequence]) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        carried = [pa.repeat(file[name][0], size) for name in carry]
+        decoded = [pa.array(columns.get(field.name, pa.nulls(size)), field.type) for field in _DECODED]
+        return pa.record_batch(carried + decoded, names=carry + _DECODED.names)
 
-def _records(content: bytes, separator: str | None, own_sheets: slice) -> Iterator[tuple]:
+    content, separator = file["file_bytes"][0].as_py(), file["separator"][0].as_py()
     try:
-        sheets = codecs.read_csv(content, separator) if separator else codecs.read_xlsx(content)
-        for sheet_no, sheet in list(enumerate(sheets, start=1))[own_sheets]:
+        yield from map(as_batch, _csv_rows(content, separator) if separator else _xlsx_rows(content, max_sheets))
+    except codecs.DECODING_ERRORS as error:
+        yield as_batch({"reason": [f"cannot be decoded: {type(error).__name__}: {error}"]})
+
+
+def _csv_rows(content: bytes, separator: str) -> Iterator[dict[str, Sequence]]:
+    for batch, (numbers, cells) in enumerate(codecs.read_csv(content, separator)):
+        if len(numbers):
+            yield {"sheet_no": np.ones_like(numbers), "row_no": numbers, "cells" if batch else "headers": cells}
+
+
+def _xlsx_rows(content: bytes, max_sheets: int | None) -> Iterator[dict[str, Sequence]]:
+    def records() -> Iterator[tuple]:
+        for sheet_no, sheet in enumerate(codecs.read_xlsx(content)[:max_sheets], start=1):
             headers = []
             for row_no, cells in sheet.rows:
                 if row_no == 1:
                     headers, cells = cells, None
-                yield sheet_no, sheet.name, row_no, headers, cells, None
-    except codecs.DECODING_ERRORS as error:
-        yield None, None, None, None, None, f"cannot be decoded: {type(error).__name__}: {error}"
+                yield sheet_no, sheet.name, row_no, headers, cells
+
+    return (dict(zip(_DECODED.names, zip(*chunk))) for chunk in batched(records(), codecs.ROWS_PER_BATCH))

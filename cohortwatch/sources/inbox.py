@@ -43,8 +43,8 @@ def decode_workbooks(inbox: DataFrame) -> Loaded:
 def load_workbooks(inbox: DataFrame) -> Loaded:
     """The workbooks' student rows in canonical form, repeats included."""
     sheets = decode_workbooks(inbox)
-    refused = _refusals(sheets.refused, harmonize.refused_sheets(sheets.rows, ORIGIN))
-    return Loaded(harmonize.sheet_records(sheets.rows), refused)
+    records, refused = harmonize.records_and_refusals(sheets.rows, ORIGIN)
+    return Loaded(records, _refusals(sheets.refused, refused))
 
 
 def load_legacy_bases(inbox: DataFrame) -> Loaded:
@@ -107,8 +107,11 @@ def load_exports(inbox: DataFrame) -> LoadedExports:
 
     files = _of_kind(inbox, "export").join(broadcast_if_small(chosen), "file_id")
     decoded = decode_files(files, F.lit(","), partition_by=["table_name"])
-    records = decoded.rows.where(F.isnotnull("cells"))
-    records = records.join(broadcast_if_small(decoded.refused.select("site")), "site", "left_anti")
+    accepted = decoded.rows.where(F.col("row_no") == 1).join(decoded.refused, "site", "left_anti")
+    wanted = sorted({camel_case(name) for names in EXPORT_COLUMNS.values() for name in names})
+    positions = F.struct(*[(F.array_position("headers", name).cast("int") - 1).alias(name) for name in wanted])
+    by_file = accepted.select("file_id", "table_name", positions.alias("positions"))
+    records = decoded.rows.where(F.col("row_no") > 1).join(broadcast_if_small(by_file), ["file_id", "table_name"])
     tables = {table: _export_table(records, table) for table in EXPORT_COLUMNS}
     return LoadedExports(tables, _refusals(lacking, decoded.refused))
 
@@ -128,7 +131,7 @@ def export_columns(table: str, text_under: Callable[[str], Column]) -> list[Colu
 
 def _export_table(records: DataFrame, table: str) -> DataFrame:
     def cell_under(header: str) -> Column:
-        return F.get("cells", F.array_position("headers", header).cast("int") - 1)
+        return F.get("cells", F.col("positions")[header])
 
     return records.where(F.col("table_name") == camel_case(table)).select(*export_columns(table, cell_under))
 

@@ -9,7 +9,6 @@ from hypothesis import HealthCheck, Phase, settings
 from cohortwatch.ml import baseline, preparation
 from cohortwatch.operators import harmonize, joins, quantiles, ranking
 from cohortwatch.session import build_session
-from cohortwatch.sources import files
 
 # Each example is a Spark job over a long list of values, so there are few of them and no shrinking.
 settings.register_profile(
@@ -33,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,7 +53,6 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(ranking, "MAX_UNSLICED_ROWS", 3)
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 7)
     monkeypatch.setattr(harmonize, "COMMON_HEADER_ROWS", 1)
-    monkeypatch.setattr(files, "WORKBOOK_BYTES_PER_TASK", 600)
     monkeypatch.setattr(baseline, "MAX_NEWTON_WIDTH", 0)
     monkeypatch.setattr(preparation, "MAX_DENSE_WIDTH", 0)
     monkeypatch.setattr(quantiles, "MAX_VALUES_IN_ONE_TASK", 2)
