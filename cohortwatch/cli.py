@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from cohortwatch.errors import InputError
 from cohortwatch.plans import (
     end_to_end,
     evaluation,
+    exchange,
     exports,
     features,
     inbox,
@@ -35,6 +37,11 @@ JOBS = {
     "report": story.cohort_story_report,
     "train": modelling.train_and_score_cohorts,
     "triage": triage.triage_board,
+    "ingest-triage": triage.ingest_then_triage,
+    "rescore": modelling.rescore_after_delivery,
+    "export-csv": exchange.export_layers,
+    "import-csv": exchange.import_layers,
+    "exchange-csv": exchange.exchange_layers_csv,
     "run-all": end_to_end.raw_to_priority_list,
 }
 STREAMS = {
@@ -61,42 +68,63 @@ QUERIES = {
 
 ROWS_SHOWN = 20
 
+# A command has an option for each of these parameters that its function takes.
+_OPTIONS = {
+    "year": {"type": int, "help": "the year to give key figures and priorities for"},
+    "list_length": {"type": int, "help": "the students on a priority list"},
+    "by_student": {"action": "store_true", "help": "hold out whole students instead of single years"},
+    "trained_threshold": {"action": "store_true", "help": "flag from the threshold that training picked"},
+    "state_partitions": {"type": int, "help": "the partitions of the stream's state; fixed at the first start"},
+    "large_sites": {"nargs": "+", "help": "sites whose CSV files are split over the cluster"},
+    "layers": {"nargs": "+", "choices": list(exchange.LAYER_SCHEMAS), "help": "the layers to import"},
+    "ida_falls": {"nargs": "+", "type": float, "help": "the falls in ida to try"},
+    "ian_rises": {"nargs": "+", "type": float, "help": "the rises in ian to try"},
+}
+# These parameters are records, and have an option per field.
+_RECORD_OPTIONS = {
+    "rule": {
+        "ida_fall": {"type": float, "help": "the least fall in ida that counts as risk"},
+        "ian_rise": {"type": float, "help": "the least rise in ian that counts as risk"},
+        "max_gap": {"type": int, "help": "the most years from a row to the one that labels it"},
+    },
+    "forest": {
+        "trees": {"type": int, "help": "the trees of the forest"},
+        "max_depth": {"type": int, "help": "the levels of a tree, at most 30"},
+        "bins": {"type": int, "help": "the ranges that a feature is cut into"},
+        "min_rows_per_leaf": {"type": int, "help": "the fewest rows in a leaf"},
+    },
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job and per stream, and ``query`` for everything else."""
     parser = argparse.ArgumentParser(prog="cohortwatch", description="Early warning for student cohorts.")
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="the folder to read")
-    folders.add_argument("--out", required=True, help="the folder to keep the results in")
-
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, target in (JOBS | STREAMS).items():
-        command = commands.add_parser(name, parents=[folders], **_described(target))
-        if name in STREAMS:
-            command.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
-            command.add_argument("--tables", help="where the job's other tables lie; --out by default")
-        if name == "run-all":
-            command.add_argument("--rebuild", action="store_true", help="redo the finished layers too")
+    for name, job in JOBS.items():
+        _add_options(commands.add_parser(name, **_described(job)), job)
+    for name, stream in STREAMS.items():
+        command = commands.add_parser(name, **_described(stream))
+        _add_options(command, stream.create)
+        command.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+        command.add_argument("--tables", help="where the job's other tables lie; --out by default")
 
     query = commands.add_parser("query", help="Run one query by its name and store its result as a report.")
     names = query.add_subparsers(dest="name", required=True, metavar="name")
     for name, function in QUERIES.items():
-        names.add_parser(name, parents=[folders], **_described(function))
+        _add_options(names.add_parser(name, **_described(function)), function)
     return parser
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the parsed command and return its main table."""
     if options.command in STREAMS:
-        job = STREAMS[options.command].create(spark, options.tables or options.out, options.out)
+        job = _call(STREAMS[options.command].create, spark, options.tables or options.out_dir, options)
         job.start(options.data, interval=options.every).awaitTermination()
         return job.result()
     if options.command == "query":
-        query = QUERIES[options.name]
-        extra = {"out_dir": options.out} if "out_dir" in inspect.signature(query).parameters else {}
-        return Layers(spark, options.out).report(options.name).replace(query(spark, options.data, **extra))
-    extra = {"resume": not options.rebuild} if "rebuild" in options else {}
-    return JOBS[options.command](spark, options.data, options.out, **extra)
+        result = _call(QUERIES[options.name], spark, options.data, options)
+        return Layers(spark, options.out_dir).report(options.name).replace(result)
+    return _call(JOBS[options.command], spark, options.data, options)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -111,6 +139,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"cohortwatch: {error}\n")
 
 
+def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
+    command.add_argument("--data", required=True, help="the folder to read")
+    command.add_argument("--out", dest="out_dir", required=True, help="the folder to keep the results in")
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name == "resume":
+            command.add_argument("--rebuild", dest=name, action="store_false", help="redo finished stages too")
+        elif name in _OPTIONS:
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_OPTIONS[name])
+        for field, option in _RECORD_OPTIONS.get(name, {}).items():
+            command.add_argument(f"--{field.replace('_', '-')}", default=getattr(parameter.default, field), **option)
+
+
+def _call(function: Callable, spark: SparkSession, folder: str, options: argparse.Namespace) -> Any:
+    """Call ``function`` with the options that it has a parameter for."""
+    given, arguments = vars(options), {}
+    for name, parameter in inspect.signature(function).parameters.items():
+        if name in _RECORD_OPTIONS:
+            arguments[name] = parameter.default._replace(**{field: given[field] for field in _RECORD_OPTIONS[name]})
+        elif name in given:
+            arguments[name] = given[name]
+    return function(spark, folder, **arguments)
+
+
 def _described(target: Callable) -> dict[str, str]:
     """A command's help texts, from the docstring of what it runs."""
     text = inspect.getdoc(target).replace("``", "'")

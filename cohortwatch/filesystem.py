@@ -23,6 +23,12 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(located).getModificationTime()
 
 
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as Spark reports it: absolute, and with its scheme."""
     file_system, located = _locate(spark, path)

@@ -35,6 +35,12 @@ def parse_whole_number(text: Column | str) -> Column:
     return F.when(number == F.rint(number), number.try_cast("int"))
 
 
+def parse_long(text: Column | str) -> Column:
+    """Number text for a whole number that fits a long, with all its digits."""
+    number = _matching(text, _DECIMAL).try_cast("decimal(38, 18)")
+    return F.when(number == F.floor(number), number.try_cast("long"))
+
+
 def parse_date(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
     """The day of ``yyyy-MM-dd`` text, with or without ``HH:mm:ss``; ``other_formats`` are tried next."""
     iso = F.substring(_matching(text, f"{_DAY}(?: {_TIME})?"), 1, 10).try_cast("date")

@@ -4,7 +4,7 @@ Its coefficients minimise the weighted logistic loss plus half their sum of squa
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,21 +12,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import small_table
-from cohortwatch.ml.dataset import class_counts
+from cohortwatch.ml.dataset import balanced_weight, class_counts
 from cohortwatch.ml.examples import EXAMPLE_COLUMNS, TARGET, WEIGHT, balanced_examples
 from cohortwatch.ml.preparation import VECTOR, Preparation
-from cohortwatch.schema import CATEGORICAL_FEATURES, INT, NUMERIC_FEATURES, SCORE, struct_of
+from cohortwatch.schema import CATEGORICAL_FEATURES, INT, LABEL, NUMERIC_FEATURES, SCORE, struct_of
 
 log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 2000
 STEP_TOLERANCE = 1e-7
+# A fit has converged if no component of the objective's gradient exceeds this, per training row.
+GRADIENT_TOLERANCE = 1e-6
 
 # Rare categories leave the loss almost flat in some directions. MLlib's L-BFGS then takes hundreds of
 # passes over the rows, and Newton's method fewer than ten, but it sums a width-by-width matrix in each.
@@ -34,11 +37,14 @@ MAX_NEWTON_WIDTH = 512
 
 
 class Solution(NamedTuple):
-    """Where a solver stopped. The last coefficient is the intercept."""
+    """Where a solver stopped. The last coefficient is the intercept.
+
+    Whichever solver ran, the fit has ``converged`` if the objective's gradient there passes the same test.
+    """
 
     coefficients: list[float]
     iterations: int
-    converged: bool
+    converged: bool = False
 
 
 @dataclass(frozen=True)
@@ -76,9 +82,20 @@ def fit_baseline(
         solution = _newton(examples, width, max_iterations)
     else:
         solution = _lbfgs(examples, sum(counts.values()), max_iterations)
-    if not solution.converged:
+    gradient = _gradient(Baseline(preparation, solution), training, counts)
+    converged = bool(np.abs(gradient).max() <= GRADIENT_TOLERANCE * sum(counts.values()))
+    if not converged:
         log.warning("the logistic baseline did not converge in %d iterations", solution.iterations)
-    return Baseline(preparation, solution)
+    return Baseline(preparation, solution._replace(converged=converged))
+
+
+def _gradient(baseline: Baseline, training: DataFrame, counts: Mapping[int, int]) -> np.ndarray:
+    """The objective's gradient at the baseline's coefficients, from one pass that suits any width."""
+    scored = baseline.preparation.transform(baseline.score(training.where(F.col(LABEL).isin(0, 1))))
+    miss = balanced_weight(counts) * F.abs(F.col(SCORE) - F.col(LABEL))
+    sums = scored.where(miss > 0).groupBy(LABEL).agg(Summarizer.sum(F.col(VECTOR), miss), F.sum(miss))
+    pulls = [(1 - 2 * label) * np.append(inputs.toArray(), total) for label, inputs, total in sums.collect()]
+    return sum(pulls, np.append(baseline.solution.coefficients[:-1], 0.0))
 
 
 def _lbfgs(examples: DataFrame, total_weight: float, max_iterations: int) -> Solution:
@@ -86,9 +103,7 @@ def _lbfgs(examples: DataFrame, total_weight: float, max_iterations: int) -> Sol
     fitted = LogisticRegression(
         regParam=1 / total_weight, standardization=False, maxIter=max_iterations, tol=1e-13, **EXAMPLE_COLUMNS
     ).fit(examples)
-    coefficients = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
-    iterations = fitted.summary.totalIterations
-    return Solution(coefficients, iterations, iterations < max_iterations)
+    return Solution([*fitted.coefficients.toArray().tolist(), fitted.intercept], fitted.summary.totalIterations)
 
 
 def _newton(examples: DataFrame, width: int, max_iterations: int) -> Solution:
@@ -104,8 +119,8 @@ def _newton(examples: DataFrame, width: int, max_iterations: int) -> Solution:
         best, best_loss = trial, loss
         step = np.linalg.solve(curvature + np.diag(penalised), gradient + penalised * best)
         if np.abs(step).max() < STEP_TOLERANCE:
-            return Solution((best - step).tolist(), iteration, True)
-    return Solution(best.tolist(), max_iterations, False)
+            return Solution((best - step).tolist(), iteration)
+    return Solution(best.tolist(), max_iterations)
 
 
 def _loss_and_derivatives(examples: DataFrame, at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from cohortwatch.errors import require_columns
 from cohortwatch.functions.literals import small_table
@@ -48,10 +49,10 @@ def labelled_cohort(gold: DataFrame) -> DataFrame:
     return conform(with_phase_parts(rows), _MODEL_COLUMNS).withColumn(COHORT, F.lit(LABELLED_COHORT))
 
 
-def current_cohort(silver: DataFrame) -> DataFrame:
-    """The rows to be scored, in the same shape, with a null label. A feature that they lack is null."""
-    rows = in_years(silver, [SCORING_YEAR]).drop(LABEL)
-    return conform(with_phase_parts(rows), _MODEL_COLUMNS).withColumn(COHORT, F.lit(CURRENT_COHORT))
+def current_cohort(silver: DataFrame, carry: Mapping[str, DataType] | None = None) -> DataFrame:
+    """The rows to be scored, in the same shape plus ``carry``, with a null label. An absent feature is null."""
+    rows = with_phase_parts(in_years(silver, [SCORING_YEAR]).drop(LABEL))
+    return conform(rows, {**_MODEL_COLUMNS, **(carry or {})}).withColumn(COHORT, F.lit(CURRENT_COHORT))
 
 
 def both_cohorts(silver: DataFrame, gold: DataFrame) -> DataFrame:
@@ -79,38 +80,52 @@ def balanced_weight(counts: Mapping[int, int]) -> Column:
     return F.coalesce(*weights, F.lit(None).cast("double"))
 
 
-def with_stratified_split(
-    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, key: Sequence[str] = KEY
-) -> DataFrame:
+def with_stratified_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``amostra``: ``teste`` for exactly ``test_share`` of the rows, rounded up, else ``treino``.
 
     Each class gives its proportional share. Rows are drawn in the order of a seeded hash of their key,
     so the split depends neither on row order nor on partitioning, and a retried task repeats it.
     ``rows`` is read several times, but never shuffled whole.
     """
-    counts = class_counts(rows)
-    last_ranks = {label: [quota] for label, quota in _test_quotas(counts, test_share).items() if quota}
-    order = ["_draw", *key]
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
-    cuts = keys_at_ranks(drawn, LABEL, order, last_ranks, counts.values())
-    draw = F.struct(*order)
-    in_test = [F.when((F.col(LABEL) == label) & (draw <= cut), TEST) for (label, _), cut in cuts.items()]
-    return drawn.withColumn(SIDE, F.coalesce(*in_test, F.lit(TRAIN))).drop("_draw")
+    return _draw_sides(rows, KEY, LABEL, class_counts(rows), test_share, seed)
 
 
 def with_student_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """A stricter split that keeps all years of a student on one side, stratified by ever being at risk."""
-    students = checkpoint(rows.groupBy(STUDENT).agg(F.max(LABEL).alias(LABEL)))
-    return rows.join(with_stratified_split(students, test_share, seed, key=[STUDENT]).drop(LABEL), STUDENT)
+    """A stricter split that draws students and keeps all years of each on one side.
+
+    Students with as many rows, and as many of them at risk, give their proportional share, so rows and
+    classes also split in about that proportion.
+    """
+    alike = F.concat_ws("/", F.sum(LABEL), F.count("*")).alias("_alike")
+    students = checkpoint(rows.groupBy(STUDENT).agg(alike))
+    counts = dict(sorted(students.groupBy("_alike").count().collect()))
+    sides = _draw_sides(students, [STUDENT], "_alike", counts, test_share, seed)
+    return checkpoint(rows.join(sides.drop("_alike"), STUDENT))
 
 
 def split_summary(split: DataFrame) -> DataFrame:
-    """Rows and risk rate on each side of a split."""
-    return split.groupBy(SIDE).agg(F.count("*").alias("registros"), (F.avg(LABEL) * 100).alias("taxa_risco"))
+    """Students, rows and risk rate on each side of a split."""
+    return split.groupBy(SIDE).agg(
+        F.count_distinct(STUDENT).alias("alunos"),
+        F.count("*").alias("registros"),
+        (F.avg(LABEL) * 100).alias("taxa_risco"),
+    )
+
+
+def _draw_sides(
+    rows: DataFrame, key: Sequence[str], stratum: str, counts: Mapping, test_share: float, seed: int
+) -> DataFrame:
+    last_ranks = {value: [quota] for value, quota in _test_quotas(counts, test_share).items() if quota}
+    order = ["_draw", *key]
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *key))
+    cuts = keys_at_ranks(drawn, stratum, order, last_ranks, counts.values())
+    draw = F.struct(*order)
+    in_test = [F.when((F.col(stratum) == value) & (draw <= cut), TEST) for (value, _), cut in cuts.items()]
+    return drawn.withColumn(SIDE, F.coalesce(*in_test, F.lit(TRAIN))).drop("_draw")
 
 
-def _test_quotas(counts: Mapping[int, int], test_share: float) -> dict[int, int]:
-    """Share out the test rows by class size; those left over go to the largest remainders."""
+def _test_quotas(counts: Mapping, test_share: float) -> dict:
+    """Share out the test rows by stratum size; those left over go to the largest remainders."""
     total = sum(counts.values())
     wanted = math.ceil(total * test_share)
     quotas = {label: count * wanted // total for label, count in counts.items()}

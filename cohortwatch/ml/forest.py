@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -21,7 +21,7 @@ from cohortwatch.functions.literals import small_table
 from cohortwatch.ml.dataset import SEED, class_counts
 from cohortwatch.ml.examples import EXAMPLE_COLUMNS, balanced_examples, regression_examples
 from cohortwatch.ml.preparation import VECTOR, Preparation
-from cohortwatch.runtime import run_together, spread
+from cohortwatch.runtime import run_together, use_all_cores
 from cohortwatch.schema import CATEGORICAL_FEATURES, INT, NUMBER, NUMERIC_FEATURES, SCORE, TEXT, struct_of
 from cohortwatch.sources.store import Table
 
@@ -30,14 +30,16 @@ _VOTES = "_votes"
 _OUTPUTS = {"rawPredictionCol": _VOTES, "probabilityCol": "_probability", "predictionCol": "_class"}
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The size of a forest. Each further level of depth costs a pass over the rows and doubles the model."""
+class ForestSettings(NamedTuple):
+    """The size of a forest. Each further level of depth costs a pass over the rows and doubles the model.
+
+    The default depth and bins lie where the risk model's hold-out AUC stops rising, and apply at any size.
+    """
 
     trees: int = 500
-    max_depth: int = 7
+    max_depth: int = 12
     min_rows_per_leaf: int = 2
-    bins: int = 32
+    bins: int = 128
     seed: int = SEED
     trees_per_part: int = 64
 
@@ -62,7 +64,7 @@ class ForestSettings:
 
 
 RISK_FOREST = ForestSettings()
-REGRESSION_FOREST = ForestSettings(trees=300, max_depth=6, min_rows_per_leaf=1, trees_per_part=38)
+REGRESSION_FOREST = ForestSettings(trees=300, min_rows_per_leaf=1, trees_per_part=38)
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ class Forest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the probability of risk to a table or a stream. It is never null."""
-        scored = self.preparation.transform(spread(rows)).withColumn(SCORE, F.lit(0.0))
+        scored = self.preparation.transform(use_all_cores(rows)).withColumn(SCORE, F.lit(0.0))
         for part in self.parts:
             votes_so_far = F.col(SCORE) + vector_to_array(F.col(_VOTES))[1]
             scored = part.transform(scored).withColumn(SCORE, votes_so_far).drop(*_OUTPUTS.values())
@@ -100,18 +102,18 @@ class Forest:
         folder = f"{path}/{name}"
         saves = [partial(part.save, f"{folder}/trees-{index}") for index, part in enumerate(self.parts)]
         run_together(spark, partial(self.preparation.save, spark, folder), *saves)
-        manifest = _manifest(spark, path)
+        manifest = manifest_of(spark, path)
         manifest.replace(small_table(spark, [(name, len(self.parts))], manifest.schema))
 
     @classmethod
     def is_saved(cls, spark: SparkSession, path: str) -> bool:
         """Whether ``path`` holds a completely saved forest."""
-        return _manifest(spark, path).exists()
+        return manifest_of(spark, path).exists()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the risk forest that ``save`` stored."""
-        name, count = _manifest(spark, path).read().first()
+        name, count = manifest_of(spark, path).read().first()
         folder, load_trees = f"{path}/{name}", RandomForestClassificationModel.load
         loads = [partial(load_trees, f"{folder}/trees-{index}") for index in range(count)]
         preparation, *parts = run_together(spark, partial(Preparation.load, spark, folder), *loads)
@@ -155,5 +157,6 @@ def _grow(learner: Estimator, settings: ForestSettings, examples: DataFrame) ->
     return run_together(spark, *fits, at_once=at_once)
 
 
-def _manifest(spark: SparkSession, path: str) -> Table:
+def manifest_of(spark: SparkSession, path: str) -> Table:
+    """The table that names the current fit under a model's ``path``. It is written last."""
     return Table(spark, f"{path}/manifest", struct_of(folder=TEXT, parts=INT))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.errors import require_columns
+from cohortwatch.functions.stats import percent
 from cohortwatch.operators.quantiles import fill_with_medians
 from cohortwatch.operators.reshape import stack, with_share
 from cohortwatch.schema import GOLD_DROPPED, GOLD_FILLED, KEY, LABEL, LABEL_INPUTS, NEXT_VALUES, STUDENT, YEAR
@@ -92,6 +93,26 @@ def risk_reasons(panel: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     return with_share(rows.groupBy(YEAR, *signs).agg(F.count("*").alias("registros")), "registros", [YEAR])
 
 
+def rule_sensitivity(panel: DataFrame, rules: Sequence[RiskRule], rule: RiskRule = DEFAULT_RULE) -> DataFrame:
+    """Per year and one of ``rules``: its risk rate, and the labels of ``rule`` that it flips. One pass."""
+
+    def outcome(tried: RiskRule) -> dict[str, Column]:
+        at_risk = F.count_if(tried.label() == 1)
+        return {
+            "queda_ida_min": F.lit(float(tried.ida_fall)),
+            "aumento_ian_min": F.lit(float(tried.ian_rise)),
+            YEAR: F.col(YEAR),
+            "registros": F.count("*"),
+            "com_risco": at_risk,
+            "taxa_risco": percent(at_risk, F.count("*")),
+            "entram": F.count_if(tried.label() > F.col(LABEL)),
+            "saem": F.count_if(tried.label() < F.col(LABEL)),
+        }
+
+    outcomes = [F.struct(*[value.alias(name) for name, value in outcome(tried).items()]) for tried in rules]
+    return labelled_rows(panel, rule).groupBy(YEAR).agg(F.array(*outcomes).alias("all")).select(F.inline("all"))
+
+
 def label_changes(panel: DataFrame, delivery: DataFrame, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """The labels that merging ``delivery`` into ``panel`` would add, flip or remove.
 

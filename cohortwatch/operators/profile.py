@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.stats import listed, percent, percent_null, sum_or_zero
+from cohortwatch.operators.drift import feature_kind, feature_values
 from cohortwatch.operators.ranking import top
-from cohortwatch.operators.reshape import as_rows, by_year_and_total, melt, side_by_side, stack, with_every
+from cohortwatch.operators.reshape import by_year_and_total, melt, stack, with_every
 from cohortwatch.schema import KEY, LABEL, SCORING_YEAR, STUDENT, TRAINING_YEARS, YEAR
 
 
@@ -50,21 +51,24 @@ def key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def overview(panel_with_labels: DataFrame) -> DataFrame:
     """One row: size and years of the panel (silver) and its labelled part (gold), and category variety."""
-    categories, in_gold = ["fase", "turma", "pedra"], F.isnotnull(LABEL)
-    students = (
-        panel_with_labels.groupBy(STUDENT)
-        .agg(F.max(LABEL).alias(LABEL))
-        .agg(F.count(STUDENT).alias("alunos_unicos_silver"), F.count(LABEL).alias("alunos_unicos_gold"))
+    categories = ["fase", "turma", "pedra"]
+    cell = [YEAR, "in_gold", *categories]
+    # One row per student and one per cell, so that both are counted in the same pass.
+    margins = (
+        panel_with_labels.withColumn("in_gold", F.isnotnull(LABEL))
+        .groupingSets([[STUDENT], cell], STUDENT, *cell)
+        .agg(F.count("*").alias("rows"), F.count(LABEL).alias("labelled"))
     )
-    cells = panel_with_labels.groupBy(YEAR, LABEL, *categories).count()
-    rows = cells.agg(
-        sum_or_zero("count").alias("registros_silver"),
-        sum_or_zero(F.when(in_gold, F.col("count"))).alias("registros_gold"),
+    of_cell = F.isnotnull("in_gold")
+    return margins.agg(
+        sum_or_zero(F.when(of_cell, F.col("rows"))).alias("registros_silver"),
+        sum_or_zero(F.when(of_cell, F.col("labelled"))).alias("registros_gold"),
+        F.count(STUDENT).alias("alunos_unicos_silver"),
+        F.count(F.when(F.col("labelled") > 0, F.col(STUDENT))).alias("alunos_unicos_gold"),
         listed(YEAR).alias("anos_silver"),
-        listed(F.when(in_gold, F.col(YEAR))).alias("anos_gold"),
+        listed(F.when(F.col("in_gold"), F.col(YEAR))).alias("anos_gold"),
         *[F.count_distinct(name).alias(f"{name}s_distintas") for name in categories],
     )
-    return side_by_side([rows, students]).select(*rows.columns[:2], *students.columns, *rows.columns[2:])
 
 
 def layer_coverage(panel_with_labels: DataFrame) -> DataFrame:
@@ -122,10 +126,7 @@ def risk_rate(labelled: DataFrame) -> DataFrame:
 
 def feature_audit(cohorts: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """Per feature: its nulls among labelled and among unlabelled rows, and its distinct labelled values."""
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
-    records = [{"feature": F.lit(name), "number": F.col(name), "text": no_text} for name in numeric]
-    records += [{"feature": F.lit(name), "number": no_number, "text": F.col(name)} for name in categorical]
-    values = cohorts.select(F.isnotnull(LABEL).alias("training"), as_rows(records))
+    values = feature_values(cohorts, numeric, categorical)
     counts = with_every(values.groupBy(*values.columns).count(), "feature", [*numeric, *categorical])
 
     training, is_null = F.col("training"), F.isnull("number") & F.isnull("text")
@@ -134,8 +135,7 @@ def feature_audit(cohorts: DataFrame, numeric: Sequence[str], categorical: Seque
         rows = F.when(cohort, F.col("count"))
         return percent(sum_or_zero(F.when(is_null, rows)), F.sum(rows))
 
-    kind = F.when(F.col("feature").isin(list(numeric)), "numerica").otherwise("categorica")
-    return counts.groupBy("feature", kind.alias("tipo")).agg(
+    return counts.groupBy("feature", feature_kind(numeric)).agg(
         null_share(training).alias("pct_nulo_treino"),
         null_share(~training).alias(f"pct_nulo_{SCORING_YEAR}"),
         F.count_if(training & ~is_null).alias("n_unicos_treino"),

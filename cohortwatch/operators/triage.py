@@ -12,6 +12,7 @@ from cohortwatch.schema import COHORT, FLAG, KEY, LABEL, SCORE, STUDENT, THRESHO
 
 DEFAULT_THRESHOLD = 0.4
 PRIORITY_LIST_LENGTH = 20
+LIST_LENGTHS = range(5, 51)
 
 # High priority starts at this score, or this far above the threshold if that is higher.
 HIGH_PRIORITY_SCORE = 0.70
@@ -37,14 +38,39 @@ def with_threshold(scored: DataFrame, threshold: float) -> DataFrame:
 def with_status(scored: DataFrame, threshold: float | None = None) -> DataFrame:
     """``with_threshold`` plus a status and a suggested action. By default the stored threshold applies."""
     threshold = stored_threshold(scored) if threshold is None else threshold
+    status = status_of(F.col(SCORE), threshold)
     flagged = with_threshold(scored, threshold)
+    return flagged.withColumns({"situacao": status, "acao_sugerida": translate(status, wording.ACTIONS)})
+
+
+def urgency(score: Column, threshold: float) -> Column:
+    """0 below the threshold, 1 from it and 2 at high priority; null without a score."""
     urgent = max(HIGH_PRIORITY_SCORE, threshold + HIGH_PRIORITY_MARGIN)
-    status = (
-        F.when(F.col(SCORE) >= urgent, wording.HIGH_PRIORITY)
-        .when(F.col(SCORE) >= threshold, wording.ATTENTION)
-        .otherwise(wording.MONITOR)
+    return (score >= threshold).cast("int") + (score >= urgent).cast("int")
+
+
+def status_of(score: Column, threshold: float) -> Column:
+    """The name of a score's ``urgency``."""
+    return F.get(F.lit([wording.MONITOR, wording.ATTENTION, wording.HIGH_PRIORITY]), urgency(score, threshold))
+
+
+def status_changes(merged: DataFrame, replaced: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each scored row of a merge beside its earlier score and status; ``replaced`` has the scored old rows."""
+    rows = merged.join(replaced.select(*KEY, F.col(SCORE).alias("score_antes")), KEY, "left")
+    now = F.col(SCORE)
+    before = F.when(F.col("merge_action") == "kept", now).otherwise(F.col("score_antes"))
+    rise = urgency(now, threshold) - urgency(before, threshold)
+    change = F.when(rise > 0, "subiu").when(rise < 0, "desceu").when(rise == 0, "igual").otherwise("novo")
+    return rows.select(
+        *KEY,
+        "nome",
+        "merge_action",
+        before.alias("score_antes"),
+        SCORE,
+        status_of(before, threshold).alias("situacao_antes"),
+        status_of(now, threshold).alias("situacao"),
+        change.alias("mudanca"),
     )
-    return flagged.withColumns({"situacao": status, "acao_sugerida": translate(status, wording.ACTIONS)})
 
 
 def student_label() -> Column:

@@ -1,39 +1,57 @@
 """Ingestion, modelling and triage in one run that can be resumed."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwatch.layouts import EXPORT_COLUMNS
+from cohortwatch.ml.forest import RISK_FOREST, ForestSettings, manifest_of
 from cohortwatch.operators import triage
+from cohortwatch.operators.labels import DEFAULT_RULE, RiskRule
 from cohortwatch.operators.reshape import in_years
 from cohortwatch.plans.ingestion import ingest_bronze_to_gold
 from cohortwatch.plans.modelling import train_and_score
 from cohortwatch.schema import SCORE, SCORING_YEAR, STUDENT, THRESHOLD, YEAR
+from cohortwatch.sources.inputs import input_version
 from cohortwatch.sources.layers import Layers
 
-log = logging.getLogger(__name__)
+SOURCES = ["sheet_rows", "legacy_wide", *EXPORT_COLUMNS]
 
 
 def raw_to_priority_list(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, resume: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    resume: bool = True,
+    list_length: int = triage.PRIORITY_LIST_LENGTH,
+    rule: RiskRule = DEFAULT_RULE,
+    forest: ForestSettings = RISK_FOREST,
+    by_student: bool = False,
 ) -> DataFrame:
     """From the raw sources to the twenty current students to see first. Returns the list as stored.
 
-    Each stage reads the layers that the one before has stored. A rerun into the same ``out_dir`` keeps
-    every finished layer that is newer than its source; pass ``resume=False`` when the inputs have changed.
+    Each stage reads the layers that the one before has stored. A rerun into the same ``out_dir`` skips a stage
+    only if it ran to its end on the same files and settings; ``resume=False`` redoes all of them.
     """
     layers = Layers(spark, out_dir)
-    if resume and layers.quarantine.exists() and layers.gold.is_newer_than(layers.silver):
-        log.info("silver, quarantine and gold are finished; skipping ingestion")
-    else:
-        ingest_bronze_to_gold(spark, data_dir, layers.root)
-
-    if layers.scored.is_newer_than(layers.gold):
-        log.info("the scored layer is finished; skipping modelling")
-    else:
-        train_and_score(layers.silver.read(), layers.gold.read(), layers)
-
-    first = triage.highest_risk(triage.with_status(in_years(layers.scored.read(), [SCORING_YEAR])))
+    layers.run_stage(
+        "ingestion",
+        lambda: ingest_bronze_to_gold(spark, data_dir, layers.root, rule),
+        inputs={"folder": data_dir, "files": input_version(spark, data_dir, SOURCES), "rule": rule},
+        outputs=[layers.silver, layers.quarantine, layers.gold],
+        resume=resume,
+    )
+    layers.run_stage(
+        "modelling",
+        lambda: train_and_score(layers.silver.read(), layers.gold.read(), layers, forest, by_student),
+        inputs={
+            "layers": layers.silver.locations() + layers.gold.locations(),
+            "forest": forest,
+            "by_student": by_student,
+        },
+        outputs=[layers.scored, manifest_of(spark, layers.model_path)],
+    )
+
+    current = triage.with_status(in_years(layers.scored.read(), [SCORING_YEAR]))
+    first = triage.highest_risk(current, list_length)
     identity = [STUDENT, "nome", YEAR, "fase_analitica", "pedra"]
     listed = first.select("posicao", *identity, SCORE, THRESHOLD, "situacao", "acao_sugerida")
     return layers.report("current_priority_list").replace(listed)

@@ -3,47 +3,51 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.operators import metrics, triage
-from cohortwatch.schema import YEAR
+from cohortwatch.schema import LABEL, SCORE, YEAR
 from cohortwatch.sources.inputs import read_scored
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: the confusion matrix at 0.5, its ratios, exact ROC-AUC and average precision."""
-    return metrics.binary_metrics(metrics.predictions_of(read_scored(spark, data_dir)))
+    return metrics.binary_metrics(metrics.predictions_of(_outcomes(spark, data_dir)))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model: precision, recall, F1 and support of each class, with accuracy and the two means."""
-    return metrics.classification_report(metrics.predictions_of(read_scored(spark, data_dir)))
+    return metrics.classification_report(metrics.predictions_of(_outcomes(spark, data_dir)))
 
 
 def roc_pr_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact ROC and precision-recall curves, one point per distinct score."""
-    return metrics.curves(metrics.predictions_of(read_scored(spark, data_dir)))
+    return metrics.curves(metrics.predictions_of(_outcomes(spark, data_dir)))
 
 
 def approx_ranking_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC-AUC per year, estimated in one pass to within 0.002."""
-    predictions = metrics.predictions_of(read_scored(spark, data_dir), keep=[YEAR])
+    predictions = metrics.predictions_of(_outcomes(spark, data_dir), keep=[YEAR])
     return metrics.estimated_auc(predictions, [metrics.MODEL, YEAR])
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a score can be read as a chance: class balancing lifts it above the observed risk."""
-    return metrics.calibration(metrics.predictions_of(read_scored(spark, data_dir)))
+    return metrics.calibration(metrics.predictions_of(_outcomes(spark, data_dir)))
 
 
 def flag_quality_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored threshold misses more students at risk in some tiers or levels than in others."""
-    scored = read_scored(spark, data_dir)
+    scored = _outcomes(spark, data_dir)
     return metrics.confusion_by_group(scored, ["pedra", "fase_analitica"], triage.stored_threshold(scored))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missed against needlessly flagged students at each of five candidate thresholds."""
-    return metrics.threshold_sweep(read_scored(spark, data_dir))
+    return metrics.threshold_sweep(_outcomes(spark, data_dir))
 
 
 def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold with the best F1 among those that catch at least 80% of the students at risk."""
     return metrics.select_threshold(threshold_sweep(spark, data_dir))
+
+
+def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_scored(spark, data_dir, required=[SCORE, LABEL])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.ml import dataset
 from cohortwatch.ml.preparation import Encoder, Imputer, Scaler
-from cohortwatch.operators import labels, profile
+from cohortwatch.operators import drift, labels, profile
 from cohortwatch.operators.reshape import complete_cases, conform, in_years
 from cohortwatch.runtime import checkpoint
 from cohortwatch.schema import (
@@ -47,6 +47,13 @@ def stratified_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return split
 
 
+def student_level_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The labelled rows split 75/25 with each student on one side; ``split_summary`` describes both sides."""
+    split = dataset.with_student_split(_training_labels(spark, data_dir))
+    Layers(spark, out_dir).report("split_summary").replace(dataset.split_summary(split))
+    return split
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training row with the weight that makes both risk classes count equally."""
     rows = _training_labels(spark, data_dir)
@@ -61,6 +68,19 @@ def impute_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return imputer.transform(rows).drop(LABEL)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How far each feature, as the model sees it, has moved from the training years to the current cohort.
+
+    The report ``one_sided_categories`` lists the categories that only one side has, such as renamed ones.
+    """
+    rows = checkpoint(read_cohorts(spark, data_dir))
+    numeric = [name for name in NUMERIC_FEATURES if name != YEAR]
+    filled = Imputer.fit(_training(rows), numeric, CATEGORICAL_FEATURES).transform(rows)
+    counts = checkpoint(drift.value_counts(filled, numeric, CATEGORICAL_FEATURES))
+    Layers(spark, out_dir).report("one_sided_categories").replace(drift.one_sided_categories(counts))
+    return drift.distances(counts, numeric, CATEGORICAL_FEATURES)
+
+
 def standard_scale(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The filled numeric features of both cohorts as z-scores by training moments, kept as ``moments``."""
     rows = checkpoint(read_cohorts(spark, data_dir).drop(*CATEGORICAL_FEATURES))

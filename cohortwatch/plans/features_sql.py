@@ -42,6 +42,34 @@ FEATURE_AUDIT = f"{_COHORTS} SELECT * FROM " + union(
     NUMERIC_FEATURES + CATEGORICAL_FEATURES,
 )
 
+_VALUE_COUNTS = """
+    SELECT @ AS value, count(*) FILTER (ano_referencia < 2024) AS past, count(*) - past AS present
+    FROM filled WHERE @ IS NOT NULL GROUP BY @"""
+_SIDES = "coalesce(sum(past), 0)::BIGINT AS n_treino, coalesce(sum(present), 0)::BIGINT AS n_2024"
+_NUMERIC_DRIFT = union(
+    f"""SELECT '@' AS feature, 'numerica' AS tipo, {_SIDES}, max(gap) AS distancia,
+               sum((value NOT BETWEEN lowest AND highest)::INT * present) AS fora_do_treino
+        FROM (
+            SELECT *, min(value) FILTER (past > 0) OVER () AS lowest,
+                   max(value) FILTER (past > 0) OVER () AS highest,
+                   abs(sum(past) OVER (ORDER BY value) / sum(past) OVER ()
+                       - sum(present) OVER (ORDER BY value) / sum(present) OVER ()) AS gap
+            FROM ({_VALUE_COUNTS}))""",
+    NUMERIC_FEATURES[1:],
+)
+_CATEGORY_DRIFT = union(
+    f"""SELECT '@', 'categorica', {_SIDES}, sum(gap) / 2, sum((past = 0)::INT * present)
+        FROM (
+            SELECT *, abs(past / sum(past) OVER () - present / sum(present) OVER ()) AS gap
+            FROM ({_VALUE_COUNTS}))""",
+    CATEGORICAL_FEATURES,
+)
+FEATURE_DRIFT = f"""
+    {_COHORTS}
+    SELECT * REPLACE (if(n_treino * n_2024 > 0, distancia, NULL) AS distancia,
+                      if(n_treino * n_2024 > 0, fora_do_treino, NULL)::BIGINT AS fora_do_treino)
+    FROM ({_NUMERIC_DRIFT} UNION ALL {_CATEGORY_DRIFT})"""
+
 _Z_SCORES = each(
     """(@ - (SELECT avg(@) FROM fitted))
        / (SELECT CASE WHEN count(DISTINCT @) > 1 THEN stddev_pop(@) ELSE 1 END FROM fitted) AS z_@""",

@@ -3,7 +3,11 @@
 Each job that decodes files lists what it could not use in the report ``refused_files``.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortwatch.operators import harmonize, relational, validate
 from cohortwatch.operators.ranking import keep_last
@@ -11,7 +15,7 @@ from cohortwatch.operators.reshape import stack
 from cohortwatch.runtime import checkpoint, run_together
 from cohortwatch.schema import KEY, PANEL_COLUMNS, YEAR
 from cohortwatch.sources import files, inbox
-from cohortwatch.sources.folders import read_inbox_folder
+from cohortwatch.sources.folders import read_export_folder, read_inbox_folder, read_legacy_csv
 from cohortwatch.sources.inputs import read_input
 from cohortwatch.sources.layers import Layers
 from cohortwatch.sources.store import Table
@@ -48,26 +52,44 @@ def export_files_to_features(spark: SparkSession, data_dir: str, out_dir: str |
 
 def ingest_inbox_to_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole ingestion run for the inbox table. Returns the enriched silver table as stored."""
-    return ingest_files(_inbox(spark, data_dir), Layers(spark, out_dir))
+    return _store(*_load(_inbox(spark, data_dir)), Layers(spark, out_dir))
+
+
+def ingest_folder_to_silver(
+    spark: SparkSession, folder: str, out_dir: str | None = None, large_sites: Sequence[str] = ()
+) -> DataFrame:
+    """The same run for plain files under ``<site>/workbook``, ``<site>/legacy`` and ``<site>/export``.
+
+    The CSV files of the ``large_sites`` may have any size, because Spark's reader splits them over the cluster.
+    Their fields must not span lines, and a table that such a site lacks stops the run.
+    """
+    sent = read_inbox_folder(spark, folder)
+    is_legacy_csv = (F.col("file_kind") == "legacy") & F.lower("file_path").endswith(".csv")
+    is_split = F.col("site").isin(list(large_sites)) & (is_legacy_csv | (F.col("file_kind") == "export"))
+    workbooks, legacy, exports = _load(sent.where(~is_split))
+
+    for file_id, path in sent.where(is_split & is_legacy_csv).select("file_id", "file_path").collect():
+        place = {"file_id": F.lit(file_id), "sheet_no": F.lit(1), "row_no": F.col("line_no") + 1}
+        lines = read_legacy_csv(spark, f"{folder}/{path}").withColumns(place)
+        legacy = legacy._replace(rows=stack([legacy.rows, harmonize.legacy_records(lines)]))
+    pooled = [exports.tables, *[read_export_folder(spark, f"{folder}/{site}/export") for site in large_sites]]
+    exports = exports._replace(tables={name: stack(each[name] for each in pooled) for name in exports.tables})
+    return _store(workbooks, legacy, exports, Layers(spark, out_dir))
 
 
-def ingest_folder_to_silver(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The same run for plain files under ``<site>/workbook``, ``<site>/legacy`` and ``<site>/export``."""
-    return ingest_files(read_inbox_folder(spark, folder), Layers(spark, out_dir))
+def _load(sent_files: DataFrame) -> list:
+    loaders = inbox.load_workbooks, inbox.load_legacy_bases, inbox.load_exports
+    return run_together(sent_files.sparkSession, *[partial(load, sent_files) for load in loaders])
 
 
-def ingest_files(sent_files: DataFrame, layers: Layers) -> DataFrame:
-    """Decode, reconcile, enrich and validate files into the silver and quarantine layers.
+def _store(
+    workbooks: files.Loaded, legacy: files.Loaded, exports: inbox.LoadedExports, layers: Layers
+) -> DataFrame:
+    """Reconcile, enrich and validate what was loaded into the silver and quarantine layers.
 
     Here silver also keeps each row's source and features, and a reject names its file, tab and row.
     """
     spark = layers.spark
-    workbooks, legacy, exports = run_together(
-        spark,
-        lambda: inbox.load_workbooks(sent_files),
-        lambda: inbox.load_legacy_bases(sent_files),
-        lambda: inbox.load_exports(sent_files),
-    )
     records = {harmonize.SHEETS: workbooks.rows, harmonize.LEGACY: legacy.rows}
     origin = ["source_system", *inbox.FILE_ORDER]
     reconciled = harmonize.reconcile(records, inbox.FILE_ORDER).select(*PANEL_COLUMNS, *origin)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.operators import harmonize, labels, relational, validate
+from cohortwatch.operators.labels import DEFAULT_RULE, RiskRule
 from cohortwatch.operators.ranking import keep_last
 from cohortwatch.operators.reshape import stack
 from cohortwatch.runtime import checkpoint, run_together
@@ -22,9 +23,9 @@ def normalize_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Sheets without a year or a key column are listed in the report ``refused_sheets``.
     """
-    sheets = read_input(spark, data_dir, "sheet_rows")
-    Layers(spark, out_dir).report("refused_sheets").replace(harmonize.refused_sheets(sheets))
-    return keep_last(harmonize.sheet_records(sheets), KEY, ["row_id"]).select(*PANEL_COLUMNS)
+    records, refused = harmonize.records_and_refusals(read_input(spark, data_dir, "sheet_rows"))
+    Layers(spark, out_dir).report("refused_sheets").replace(refused)
+    return keep_last(records, KEY, ["row_id"]).select(*PANEL_COLUMNS)
 
 
 def refused_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def lineage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reconciled student-year with its nine attendance and grade features."""
-    return _enriched_rows(spark, data_dir).select(*PANEL_COLUMNS, *LINEAGE, *relational.RELATIONAL_FEATURES)
+    enriched = _enriched(spark, data_dir, reconciled_rows(spark, data_dir))
+    return enriched.select(*PANEL_COLUMNS, *LINEAGE, *relational.RELATIONAL_FEATURES)
 
 
 def build_silver(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -78,16 +80,20 @@ def quarantine_rows(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return store_rejects(reconciled_rows(spark, data_dir), Layers(spark, out_dir))
 
 
-def ingest_bronze_to_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_bronze_to_gold(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: RiskRule = DEFAULT_RULE
+) -> DataFrame:
     """The whole ingestion run. Returns gold as stored.
 
     Writes ``enriched`` (all reconciled rows with lineage and features), ``silver``, ``quarantine`` and
     ``gold``, and reports the refused sheets, the lineage and each stage's row count.
     """
     layers = Layers(spark, out_dir)
-    enriched = Table(spark, layers.path("enriched")).replace(_enriched_rows(spark, data_dir))
+    sheets, refused = harmonize.records_and_refusals(read_input(spark, data_dir, "sheet_rows"))
+    reconciled = _reconciled(sheets, _legacy_records(spark, data_dir))
+    enriched = Table(spark, layers.path("enriched")).replace(_enriched(spark, data_dir, reconciled))
     silver = store_validated(enriched, layers)
-    gold = layers.gold.replace(labels.gold_rows(silver))
+    gold = layers.gold.replace(labels.gold_rows(silver, rule))
     stages = {
         "sheet_rows": read_input(spark, data_dir, "sheet_rows"),
         "legacy_wide": read_input(spark, data_dir, "legacy_wide"),
@@ -100,7 +106,7 @@ def ingest_bronze_to_gold(spark: SparkSession, data_dir: str, out_dir: str | Non
         {
             "stage_counts": lambda: _stage_counts(stages),
             "lineage_counts": lambda: validate.lineage_counts(enriched),
-            "refused_sheets": lambda: refused_sheets(spark, data_dir),
+            "refused_sheets": lambda: refused,
         }
     )
     return gold
@@ -109,9 +115,13 @@ def ingest_bronze_to_gold(spark: SparkSession, data_dir: str, out_dir: str | Non
 def reconciled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning row of each student-year, with its source and its ``row_index`` there."""
     sheets = harmonize.sheet_records(read_input(spark, data_dir, "sheet_rows"))
+    return _reconciled(sheets, _legacy_records(spark, data_dir))
+
+
+def _reconciled(sheets: DataFrame, legacy: DataFrame) -> DataFrame:
     records = {
         harmonize.SHEETS: sheets.withColumnRenamed("row_id", "row_index"),
-        harmonize.LEGACY: _legacy_records(spark, data_dir).withColumnRenamed("line_no", "row_index"),
+        harmonize.LEGACY: legacy.withColumnRenamed("line_no", "row_index"),
     }
     return harmonize.reconcile(records, ["row_index"]).select(*PANEL_COLUMNS, *LINEAGE, "row_index")
 
@@ -135,9 +145,8 @@ def _legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonize.legacy_records(read_input(spark, data_dir, "legacy_wide", required=["nome"]))
 
 
-def _enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = relational.relational_features(read_exports(spark, data_dir))
-    return relational.enrich(reconciled_rows(spark, data_dir), features)
+def _enriched(spark: SparkSession, data_dir: str, reconciled: DataFrame) -> DataFrame:
+    return relational.enrich(reconciled, relational.relational_features(read_exports(spark, data_dir)))
 
 
 def _stage_counts(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,9 +8,11 @@ from cohortwatch.ml.baseline import fit_baseline
 from cohortwatch.ml.dataset import SIDE, TEST, TRAIN
 from cohortwatch.ml.forest import RISK_FOREST, Forest, ForestSettings, fit_forest
 from cohortwatch.operators import labels, metrics, profile, triage
+from cohortwatch.operators.labels import DEFAULT_RULE, RiskRule
 from cohortwatch.operators.ranking import top
-from cohortwatch.operators.reshape import complete_cases
+from cohortwatch.operators.reshape import complete_cases, in_years
 from cohortwatch.plans.features import read_cohorts
+from cohortwatch.plans.panel import upsert_panel
 from cohortwatch.runtime import checkpoint, run_together
 from cohortwatch.schema import (
     CATEGORICAL_FEATURES,
@@ -18,10 +20,11 @@ from cohortwatch.schema import (
     FLAG,
     KEY,
     LABEL,
-    LABEL_INPUTS,
     NUMERIC_FEATURES,
     SCORE,
+    SCORING_YEAR,
     STUDENT,
+    TEXT,
     THRESHOLD,
     YEAR,
 )
@@ -39,39 +42,88 @@ def logistic_baseline(spark: SparkSession, data_dir: str, out_dir: str | None =
     return baseline.score(rows).select(*KEY, LABEL, SCORE)
 
 
-def forest_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_holdout_scores(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = RISK_FOREST, by_student: bool = False
+) -> DataFrame:
     """All labelled rows scored by a forest that has seen only the training side of the split."""
-    split = _split(spark, data_dir)
-    return fit_forest(_side(split, TRAIN)).score(split).select(*KEY, LABEL, SIDE, SCORE)
+    split = _split(_labelled(spark, data_dir), by_student)
+    return fit_forest(_side(split, TRAIN), settings=forest).score(split).select(*KEY, LABEL, SIDE, SCORE)
 
 
-def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importances(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = RISK_FOREST, by_student: bool = False
+) -> DataFrame:
     """The twenty encoded inputs that matter most to the forest fitted on the training side."""
-    return _top_inputs(fit_forest(_side(_split(spark, data_dir), TRAIN)))
+    split = _split(_labelled(spark, data_dir), by_student)
+    return _top_inputs(fit_forest(_side(split, TRAIN), settings=forest))
 
 
-def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def compare_models(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    forest: ForestSettings = RISK_FOREST,
+    by_student: bool = False,
+) -> DataFrame:
     """Hold-out metrics of the baseline and the forest, which is always the one chosen.
 
     Their per-class metrics go to the report ``classification_report``.
     """
-    split = _split(spark, data_dir)
-    held_out, _ = _score_holdout(split)
+    split = _split(_labelled(spark, data_dir), by_student)
+    held_out, _ = _score_holdout(split, forest)
     report = metrics.classification_report(metrics.predictions_of(held_out))
     Layers(spark, out_dir).report("classification_report").replace(report)
     return _comparison(split, held_out)
 
 
-def train_and_score_cohorts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_score_cohorts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rule: RiskRule = DEFAULT_RULE,
+    forest: ForestSettings = RISK_FOREST,
+    by_student: bool = False,
+) -> DataFrame:
     """The whole modelling run on the stored panel. Returns the scores as stored, without the features."""
-    panel = read_panel(spark, data_dir, required=[*KEY, *LABEL_INPUTS])
-    scored = train_and_score(panel, labels.gold_rows(panel), Layers(spark, out_dir))
+    panel = read_panel(spark, data_dir)
+    scored = train_and_score(panel, labels.gold_rows(panel, rule), Layers(spark, out_dir), forest, by_student)
     identity = [STUDENT, "nome", YEAR, "fase_analitica", "pedra"]
     return scored.select(*identity, LABEL, COHORT, SCORE, THRESHOLD, FLAG, "score_risco_pct")
 
 
+def rescore_after_delivery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest: ForestSettings = RISK_FOREST
+) -> DataFrame:
+    """Merge a new delivery, score the current students with the saved model, and show whose status changed.
+
+    The model is never refitted, so a change comes from the delivery alone; only an output folder without a
+    model gets one, fitted before the merge. Returns the report ``status_changes`` as stored.
+    """
+    layers = Layers(spark, out_dir)
+    model = saved_forest(layers, data_dir, forest)
+    before = layers.panel.read() if layers.panel.exists() else read_panel(spark, data_dir)
+    merged = checkpoint(in_years(upsert_panel(spark, data_dir, layers.root), [SCORING_YEAR]))
+    # A row that the merge kept has the same score on both sides, so only replaced rows are scored twice.
+    replaced = before.join(merged.where(F.col("merge_action") == "replaced"), KEY, "left_semi")
+    now = model.score(dataset.current_cohort(merged, carry={"merge_action": TEXT}))
+    earlier = model.score(checkpoint(dataset.current_cohort(replaced)))
+    return layers.report("status_changes").replace(triage.status_changes(now, earlier))
+
+
+def saved_forest(layers: Layers, data_dir: str, settings: ForestSettings = RISK_FOREST) -> Forest:
+    """The model of the output folder, as loaded. If there is none, one is fitted on the panel and saved."""
+    spark = layers.spark
+    if not Forest.is_saved(spark, layers.model_path):
+        fit_forest(_labelled(spark, data_dir), settings=settings).save(spark, layers.model_path)
+    return Forest.load(spark, layers.model_path)
+
+
 def train_and_score(
-    silver: DataFrame, gold: DataFrame, layers: Layers, settings: ForestSettings = RISK_FOREST
+    silver: DataFrame,
+    gold: DataFrame,
+    layers: Layers,
+    settings: ForestSettings = RISK_FOREST,
+    by_student: bool = False,
 ) -> DataFrame:
     """Pick a threshold on a hold-out, refit the forest on all labelled rows, and store it and its scores.
 
@@ -82,7 +134,7 @@ def train_and_score(
     labelled = complete_cases(rows, [LABEL])
     threshold, model = run_together(
         layers.spark,
-        lambda: _evaluate(labelled, layers, settings),
+        lambda: _evaluate(_split(labelled, by_student), layers, settings),
         lambda: fit_forest(labelled, settings=settings),
     )
     scored, _ = run_together(
@@ -100,9 +152,8 @@ def train_and_score(
     return scored
 
 
-def _evaluate(labelled: DataFrame, layers: Layers, settings: ForestSettings) -> float:
+def _evaluate(split: DataFrame, layers: Layers, settings: ForestSettings) -> float:
     """Write the hold-out reports and return the threshold that they recommend."""
-    split = dataset.with_stratified_split(labelled)
     held_out, forest = _score_holdout(split, settings)
     predictions, sweep = metrics.predictions_of(held_out), metrics.threshold_sweep(held_out)
     reports = layers.write_reports(
@@ -119,7 +170,7 @@ def _evaluate(labelled: DataFrame, layers: Layers, settings: ForestSettings) ->
     return reports["selected_threshold"].first().threshold
 
 
-def _score_holdout(split: DataFrame, settings: ForestSettings = RISK_FOREST) -> tuple[DataFrame, Forest]:
+def _score_holdout(split: DataFrame, settings: ForestSettings) -> tuple[DataFrame, Forest]:
     """Fit both models on the training side. Returns the test side with both scores, and the forest."""
     training = _side(split, TRAIN)
     baseline, forest = run_together(
@@ -145,9 +196,12 @@ def _top_inputs(forest: Forest) -> DataFrame:
     return ranked.select("posicao", "feature", "importancia")
 
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    gold = labels.gold_rows(read_panel(spark, data_dir))
-    return dataset.with_stratified_split(checkpoint(dataset.labelled_cohort(gold)))
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
+
+
+def _split(labelled: DataFrame, by_student: bool) -> DataFrame:
+    return dataset.with_student_split(labelled) if by_student else dataset.with_stratified_split(labelled)
 
 
 def _side(split: DataFrame, side: str) -> DataFrame:

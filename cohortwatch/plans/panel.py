@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.operators import labels, validate
+from cohortwatch.operators.labels import DEFAULT_RULE, RiskRule
 from cohortwatch.operators.reshape import in_years
 from cohortwatch.plans.ingestion import reconciled_rows, store_rejects
 from cohortwatch.runtime import checkpoint, run_together
-from cohortwatch.schema import KEY, LABEL_INPUTS, LOOK_AHEAD, PANEL, PANEL_TYPES, TEXT, struct_of
+from cohortwatch.schema import KEY, LABEL_INPUTS, LOOK_AHEAD, PANEL
 from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
 from cohortwatch.sources.store import KeyedTable, Table
 
-MERGED_PANEL = struct_of(**PANEL_TYPES, merge_action=TEXT, merge_id=TEXT)
-
 
 def next_period_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student-year's next observation, and the change in the three measures that define risk."""
-    panel = read_panel(spark, data_dir, required=[*KEY, *LABEL_INPUTS])
+    panel = read_panel(spark, data_dir)
     return labels.with_next_observation(panel).select(*KEY, "ano_next", *LOOK_AHEAD)
 
 
-def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_gold(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rule: RiskRule = DEFAULT_RULE
+) -> DataFrame:
     """Label who gets worse by the next observation, fill the core measures, and store that as gold."""
-    panel = read_panel(spark, data_dir, required=[*KEY, *LABEL_INPUTS])
-    return Layers(spark, out_dir).gold.replace(labels.gold_rows(panel))
+    panel = read_panel(spark, data_dir)
+    return Layers(spark, out_dir).gold.replace(labels.gold_rows(panel, rule))
 
 
 def publish_panel_layer(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,10 +42,11 @@ def upsert_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Validate the delivered sheets and legacy base, and merge the valid rows into the table ``panel``.
 
     On the first run that table starts as a copy of the stored panel. Returns it as read back, with
-    ``merge_action`` saying whether this merge ``inserted``, ``replaced`` or ``kept`` each row.
+    ``merge_action`` saying whether this merge ``inserted``, ``replaced`` or ``kept`` each row. Jobs that are
+    given the output folder as their input then read the merged table.
     """
     layers = Layers(spark, out_dir)
-    table = KeyedTable(spark, layers.path("panel"), MERGED_PANEL, KEY)
+    table = layers.panel
 
     def start_table() -> None:
         if not table.exists():
@@ -61,7 +63,7 @@ def upsert_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def merge_delivery(table: KeyedTable, delivery: DataFrame) -> DataFrame:
-    """Upsert canonical rows into a ``MERGED_PANEL`` table, writing only those rows, and read it back."""
+    """Upsert canonical rows into the table ``panel``, writing only those rows, and read it back."""
     merge_id = uuid.uuid4().hex
     known = table.read().select(*KEY, F.lit("replaced").alias("merge_action"))
     changes = delivery.join(known, KEY, "left").fillna({"merge_action": "inserted"})

@@ -1,8 +1,12 @@
 """Diagnostics of the stored panel, to be read before its analyses are trusted."""
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwatch.operators import harmonize, labels, phases, profile, sketches
+from cohortwatch.operators.labels import DEFAULT_RULE, RiskRule
 from cohortwatch.operators.reshape import in_years
 from cohortwatch.schema import INDICATORS, KEY, LABEL_INPUTS, TRAINING_YEARS
 from cohortwatch.sources.inputs import read_input, read_panel
@@ -10,7 +14,7 @@ from cohortwatch.sources.inputs import read_input, read_panel
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 panel columns with the most missing values."""
-    return profile.null_profile(read_panel(spark, data_dir))
+    return profile.null_profile(read_panel(spark, data_dir, required=()))
 
 
 def label_input_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +43,26 @@ def layer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.layer_coverage(labels.with_risk_label(read_panel(spark, data_dir)))
 
 
-def risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_rate(spark: SparkSession, data_dir: str, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """Size, class balance and observed risk of the training years, per year and overall."""
-    return profile.risk_rate(in_years(labels.labelled_rows(read_panel(spark, data_dir)), TRAINING_YEARS))
+    labelled = labels.labelled_rows(read_panel(spark, data_dir), rule)
+    return profile.risk_rate(in_years(labelled, TRAINING_YEARS))
 
 
-def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_reasons(spark: SparkSession, data_dir: str, rule: RiskRule = DEFAULT_RULE) -> DataFrame:
     """What the risk label is made of: how often each combination of its three signs occurs per year."""
-    return labels.risk_reasons(read_panel(spark, data_dir))
+    return labels.risk_reasons(read_panel(spark, data_dir), rule)
+
+
+def risk_rule_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    ida_falls: Sequence[float] = (0.5, 0.7, 1.0, 1.5),
+    ian_rises: Sequence[float] = (0.7, 5.0),
+) -> DataFrame:
+    """How each pair of the label's two thresholds would move the yearly risk rate, and the labels it flips."""
+    rules = [RiskRule(*pair) for pair in dict.fromkeys(product(ida_falls, ian_rises))]
+    return labels.rule_sensitivity(read_panel(spark, data_dir), rules)
 
 
 def student_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,30 +77,30 @@ def approx_indicator_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decompose_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's level code split into normal form, comparable level, class and kind."""
-    return phases.with_phase_parts(read_panel(spark, data_dir).select(*KEY, "fase"))
+    return phases.with_phase_parts(read_panel(spark, data_dir, ["fase"]).select(*KEY, "fase"))
 
 
 def phase_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far cleaning reduces the number of level codes, per year and overall."""
-    return phases.quality(in_years(read_panel(spark, data_dir)))
+    return phases.quality(in_years(read_panel(spark, data_dir, ["fase", "ida"])))
 
 
 def top_phase_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most frequent level codes as they were typed."""
-    codes = in_years(read_panel(spark, data_dir)).withColumnRenamed("fase", "fase_original")
+    codes = in_years(read_panel(spark, data_dir, ["fase"])).withColumnRenamed("fase", "fase_original")
     return profile.top_values(codes, "fase_original")
 
 
 def phase_values_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's distinct spellings of the level code, which show how naming drifted."""
-    return profile.values_by_year(in_years(read_panel(spark, data_dir)), "fase")
+    return profile.values_by_year(in_years(read_panel(spark, data_dir, ["fase"])), "fase")
 
 
 def phase_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw codes, cleaned levels and kinds of code, cross-tabulated against the year."""
-    return phases.presence(in_years(read_panel(spark, data_dir)))
+    return phases.presence(in_years(read_panel(spark, data_dir, ["fase"])))
 
 
 def phase_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each normalized spelling of the level code was classified, with its volume and years."""
-    return phases.mapping_audit(in_years(read_panel(spark, data_dir)))
+    return phases.mapping_audit(in_years(read_panel(spark, data_dir, ["fase"])))

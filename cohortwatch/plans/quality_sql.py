@@ -74,6 +74,18 @@ RISK_REASONS = f"""
            100 * count(*) / sum(count(*)) OVER (PARTITION BY ano_referencia) AS percentual
     FROM {LABELLED} GROUP BY 1, 2, 3, 4"""
 
+RULE_SENSITIVITY = f"""
+    SELECT queda_ida_min, aumento_ian_min, ano_referencia, count(*) AS registros,
+           count(*) FILTER (worse) AS com_risco, 100 * com_risco / registros AS taxa_risco,
+           count(*) FILTER (worse AND target_risco = 0) AS entram,
+           count(*) FILTER (NOT worse AND target_risco = 1) AS saem
+    FROM (
+        SELECT *, coalesce(delta_ida_next <= -queda_ida_min OR delta_ian_next >= aumento_ian_min
+                           OR delta_defasagem_next > 0, false) AS worse
+        FROM {LABELLED}, unnest([0.5, 0.7, 1.0, 1.5]::DOUBLE[]) falls(queda_ida_min),
+             unnest([0.7, 5.0]::DOUBLE[]) rises(aumento_ian_min))
+    GROUP BY queda_ida_min, aumento_ian_min, ano_referencia"""
+
 RETENTION = f"""
     SELECT * FROM (SELECT ano_referencia, count(*) AS alunos FROM student_years GROUP BY ano_referencia)
     LEFT JOIN (

@@ -6,7 +6,7 @@ Questions about the present read the panel as stored. Questions about later risk
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.ml.forest import regression_importances
+from cohortwatch.ml.forest import REGRESSION_FOREST, ForestSettings, regression_importances
 from cohortwatch.operators import cohorts, labels, phases
 from cohortwatch.operators.ranking import top
 from cohortwatch.operators.reshape import complete_cases, in_years
@@ -73,9 +73,11 @@ def ipp_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.box_stats(cohorts.with_adequacy_band(_silver(spark, data_dir)), cohorts.BAND, "ipp")
 
 
-def ipv_driver_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def ipv_driver_importances(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = REGRESSION_FOREST
+) -> DataFrame:
     """Question 7: which indicators best explain the turning-point index, by a regression forest?"""
-    importances = regression_importances(_silver(spark, data_dir), "ipv", TURNING_POINT_FEATURES)
+    importances = regression_importances(_silver(spark, data_dir), "ipv", TURNING_POINT_FEATURES, forest)
     ranked = top(importances, [F.desc("importancia"), "feature"], len(TURNING_POINT_FEATURES))
     return ranked.withColumn("top_3", F.col("posicao") <= 3)
 

@@ -6,17 +6,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch.ml.forest import REGRESSION_FOREST, ForestSettings
 from cohortwatch.operators import cohorts, labels, profile
+from cohortwatch.operators.labels import DEFAULT_RULE, RiskRule
 from cohortwatch.operators.reshape import in_years, stack
 from cohortwatch.plans import quality, questions
 from cohortwatch.runtime import stage
-from cohortwatch.schema import ANALYSIS_YEARS, KEY, LABEL, LABEL_INPUTS, YEAR
+from cohortwatch.schema import ANALYSIS_YEARS, LABEL, YEAR
 from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
 
-# The reports that need only the panel as stored. The slowest comes first, so the others run beside it.
+# The reports that need only the panel as stored.
 PANEL_REPORTS = (
-    questions.ipv_driver_importances,
     quality.phase_quality,
     quality.top_phase_values,
     quality.phase_values_by_year,
@@ -35,14 +36,22 @@ PANEL_REPORTS = (
 )
 
 
-def cohort_story_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cohort_story_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    rule: RiskRule = DEFAULT_RULE,
+    forest: ForestSettings = REGRESSION_FOREST,
+) -> DataFrame:
     """Write all audits and answers under ``reports``, and return the headline facts drawn from them."""
     layers = Layers(spark, out_dir)
-    panel = stage(labels.with_risk_label(read_panel(spark, data_dir, required=[*KEY, *LABEL_INPUTS])))
+    panel = stage(labels.with_risk_label(read_panel(spark, data_dir), rule))
     silver = in_years(panel)
     gold = in_years(labels.gold_from_labelled(panel.where(F.isnotnull(LABEL))))
     reports = layers.write_reports(
         {
+            # The slowest comes first, so the others run beside it.
+            "ipv_driver_importances": lambda: questions.ipv_driver_importances(spark, data_dir, forest),
             **{report.__name__: partial(report, spark, data_dir) for report in PANEL_REPORTS},
             "key_audit": lambda: profile.key_audit({"silver_eda": silver, "gold_eda": gold}),
             "dataset_overview": lambda: profile.overview(silver),

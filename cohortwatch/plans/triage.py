@@ -3,14 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwatch.errors import InputError
 from cohortwatch.ml import dataset
 from cohortwatch.ml.explainer import Explainer, require_triage_columns
+from cohortwatch.ml.forest import RISK_FOREST, ForestSettings
 from cohortwatch.operators import explain, labels, triage
+from cohortwatch.operators.labels import DEFAULT_RULE, RiskRule
 from cohortwatch.operators.ranking import top
-from cohortwatch.operators.reshape import conform
+from cohortwatch.operators.reshape import conform, in_years
+from cohortwatch.operators.triage import LIST_LENGTHS, PRIORITY_LIST_LENGTH
+from cohortwatch.plans.ingestion import ingest_bronze_to_gold
 from cohortwatch.runtime import checkpoint, run_together
-from cohortwatch.schema import FLAG, KEY, LABEL, NUMERIC_FEATURES, SCORE, SCORED, STUDENT, THRESHOLD
-from cohortwatch.sources.inputs import read_input, read_panel, read_scored, stored_columns
+from cohortwatch.schema import FLAG, KEY, LABEL, NUMERIC_FEATURES, SCORE, SCORED, STUDENT, THRESHOLD, YEAR
+from cohortwatch.sources.inputs import read_input, read_panel, read_scored, read_scored_or_gold
 from cohortwatch.sources.layers import Layers
 
 STATUS_COLUMNS = [FLAG, "situacao", "acao_sugerida"]
@@ -26,14 +31,17 @@ def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.score_summary(_triaged(spark, data_dir))
 
 
-def cohort_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team's key figures and workload for every year."""
-    return triage.yearly_key_figures(_triaged(spark, data_dir))
+def cohort_kpis(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """The team's key figures and workload for every year, or for one."""
+    return triage.yearly_key_figures(_of_year(_triaged(spark, data_dir), year))
 
 
-def priority_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty students with the highest risk in each year, ready to be read."""
-    return triage.priority_list(_triaged(spark, data_dir))
+def priority_list(
+    spark: SparkSession, data_dir: str, year: int | None = None, list_length: int = PRIORITY_LIST_LENGTH
+) -> DataFrame:
+    """The students with the highest risk in each year, or in one, ready to be read; twenty by default."""
+    _check_length(list_length)
+    return triage.priority_list(_of_year(_triaged(spark, data_dir), year), list_length)
 
 
 def top_share_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,66 +56,108 @@ def student_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_reference_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What explanations compare a student with: each feature's median, spread and link to the label."""
-    return _statistics(read_scored(spark, data_dir))
+    return _statistics(read_scored(spark, data_dir, required=[LABEL]))
 
 
 def top_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features in which each student departs most from the group, by the default importances."""
-    scored = read_scored(spark, data_dir)
+    scored = read_scored(spark, data_dir, required=[LABEL])
     return explain.top_factors(scored, explain.factors_from(_statistics(scored)))
 
 
 def factor_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six readable factor cards per student and year, those that need attention first."""
-    scored = read_scored(spark, data_dir)
+    scored = read_scored(spark, data_dir, required=[LABEL])
     return explain.factor_cards(scored, explain.factors_from(_statistics(scored)))
 
 
-def explanation_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def explanation_importances(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = RISK_FOREST
+) -> DataFrame:
     """How much each numeric feature weighs in explanations, as learned by a forest from the outcomes."""
-    weights = Explainer.fit(read_scored(spark, data_dir, required=[LABEL])).to_table(spark)
+    weights = Explainer.fit(read_scored(spark, data_dir, required=[LABEL]), forest).to_table(spark)
     return top(weights, [F.desc("importance"), "feature"], len(NUMERIC_FEATURES))
 
 
-def score_unscored_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_unscored_gold(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest: ForestSettings = RISK_FOREST
+) -> DataFrame:
     """Triage before any modelling run: score all of gold with a forest on the numeric features alone.
 
     If ``out_dir`` does hold a scored layer, its scores are used instead and nothing is fitted.
     """
     stored = Layers(spark, out_dir).scored
-    if stored.exists():
+    if stored.exists() and SCORE in stored.stored_columns():
         scored = stored.read()
     else:
         gold = labels.gold_rows(read_panel(spark, data_dir))
         gold = checkpoint(gold.select(STUDENT, *NUMERIC_FEATURES, LABEL))
-        scored = Explainer.fit(gold).ensure_scores(gold)
+        scored = Explainer.fit(gold, forest).ensure_scores(gold)
     used = dataset.training_slice(scored).alias("usado_no_treino")
     return triage.with_status(scored).select(*KEY, LABEL, used, SCORE, FLAG, "situacao")
 
 
-def triage_board(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole triage run on the table ``scored_students``. Returns the board as stored."""
-    present = stored_columns(spark, data_dir, "scored_students")
-    scored = read_scored(spark, data_dir)
-    absent = [name for name in scored.columns if name not in present]
-    return build_board(scored.drop(*absent), Layers(spark, out_dir))
-
-
-def build_board(rows: DataFrame, layers: Layers) -> DataFrame:
+def triage_board(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int | None = None,
+    list_length: int = PRIORITY_LIST_LENGTH,
+    forest: ForestSettings = RISK_FOREST,
+) -> DataFrame:
+    """The whole triage run on the scored table, or on stored gold if there is none. Returns the board."""
+    rows = read_scored_or_gold(spark, data_dir)
+    return build_board(rows, Layers(spark, out_dir), year, list_length, forest).drop(LABEL)
+
+
+def ingest_then_triage(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    year: int | None = None,
+    list_length: int = PRIORITY_LIST_LENGTH,
+    rule: RiskRule = DEFAULT_RULE,
+    forest: ForestSettings = RISK_FOREST,
+) -> DataFrame:
+    """Ingest the raw sources and triage the stored gold at once, without a modelling run.
+
+    Returns the board, with ``posicao`` numbering the priority list of ``year``, by default the latest. A scored
+    layer in the output folder is triaged instead of gold.
+    """
+    _check_length(list_length)
+    layers = Layers(spark, out_dir)
+    ingest_bronze_to_gold(spark, data_dir, layers.root, rule)
+    rows = read_scored_or_gold(spark, layers.root)
+    board = build_board(rows, layers, year or rows.agg(F.max(YEAR)).first()[0], list_length, forest)
+    places = layers.report("priority_list").read().select(*KEY, "posicao")
+    return board.join(F.broadcast(places), KEY, "left").drop("score_risco_pct", "tem_target_real")
+
+
+def build_board(
+    rows: DataFrame,
+    layers: Layers,
+    year: int | None = None,
+    list_length: int = PRIORITY_LIST_LENGTH,
+    forest: ForestSettings = RISK_FOREST,
+) -> DataFrame:
     """Give every row of a scored or labelled table a status, an action and its main factor.
 
-    Also writes the yearly key figures, the priority lists, and each student's factors and cards.
-    A table without outcomes gets no explanations.
+    Also writes each student's factors and cards, and the key figures and priority list of ``year``, or else of
+    every year. A table without outcomes gets no explanations.
     """
+    _check_length(list_length)
     require_triage_columns(rows)
     types = {field.name: field.dataType for field in SCORED if field.name != SCORE or SCORE in rows.columns}
     rows = conform(rows, types)
-    explainer, statistics = run_together(layers.spark, lambda: Explainer.fit(rows), lambda: _statistics(rows))
+    explainer, statistics = run_together(
+        layers.spark, lambda: Explainer.fit(rows, forest), lambda: _statistics(rows)
+    )
     triaged = triage.with_status(explainer.ensure_scores(rows))
     factors = explain.factors_from(statistics, explainer.importances())
     board = triaged.select(
         *KEY,
         triage.student_label(),
+        LABEL,
         SCORE,
         "score_risco_pct",
         *STATUS_COLUMNS,
@@ -118,8 +168,8 @@ def build_board(rows: DataFrame, layers: Layers) -> DataFrame:
     reports = layers.write_reports(
         {
             "triage_board": lambda: board,
-            "cohort_kpis": lambda: triage.yearly_key_figures(triaged),
-            "priority_list": lambda: triage.priority_list(triaged),
+            "cohort_kpis": lambda: triage.yearly_key_figures(_of_year(triaged, year)),
+            "priority_list": lambda: triage.priority_list(_of_year(triaged, year), list_length),
             "top_factors": lambda: explain.top_factors(triaged, factors, limit=len(factors)),
             "factor_cards": lambda: explain.factor_cards(triaged, factors),
         }
@@ -127,6 +177,15 @@ def build_board(rows: DataFrame, layers: Layers) -> DataFrame:
     return reports["triage_board"]
 
 
+def _check_length(list_length: int) -> None:
+    if list_length not in LIST_LENGTHS:
+        raise InputError(f"a priority list has {LIST_LENGTHS[0]} to {LIST_LENGTHS[-1]} students")
+
+
+def _of_year(rows: DataFrame, year: int | None) -> DataFrame:
+    return rows if year is None else in_years(rows, [year])
+
+
 def _statistics(scored: DataFrame) -> DataFrame:
     return explain.group_statistics(scored.where(dataset.training_slice(scored)))
 

@@ -4,27 +4,33 @@
 large delivery, because Spark splits their files over the cluster.
 """
 
+import csv
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from cohortwatch import filesystem
 from cohortwatch.errors import InputError, require_columns
-from cohortwatch.functions.parsing import parse_number, parse_whole_number
+from cohortwatch.functions.parsing import parse_long, parse_number, parse_whole_number
 from cohortwatch.functions.text import fold_header
 from cohortwatch.layouts import EXPORT_COLUMNS, LEGACY_COLUMNS
 from cohortwatch.operators.joins import broadcast_if_small
 from cohortwatch.operators.ranking import running_totals
-from cohortwatch.schema import INT, NUMBER
+from cohortwatch.operators.reshape import stack
+from cohortwatch.runtime import checkpoint, stage
+from cohortwatch.schema import INT, KEY, LONG, NUMBER, TEXT, struct_of
 from cohortwatch.sources.codecs import MISSING
 from cohortwatch.sources.inbox import camel_case, export_columns, resolve_exports
 from cohortwatch.sources.inputs import SCHEMAS
+from cohortwatch.sources.store import CSV_OPTIONS
 
 FILE_KINDS = ["workbook", "legacy", "export"]
 
 _GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+_PARSERS = {TEXT: F.col, NUMBER: parse_number, INT: parse_whole_number, LONG: parse_long}
 
 
 def read_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +48,7 @@ def read_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_legacy_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
-    """Semicolon-separated legacy files with equal headers, as text columns and a sortable ``line_no``.
+    """Semicolon-separated legacy files with equal headers, as text columns and a ``line_no`` from 1.
 
     Set ``quoted_line_breaks`` if fields may span lines; each file is then read by a single task.
     """
@@ -50,9 +56,14 @@ def read_legacy_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = F
     (folded,) = spark.range(1).select(F.transform(F.lit(text.columns), fold_header)).first()
     require_columns(folded, ["nome"], f"the legacy base at {path}")
     leftmost = dict(reversed(list(zip(folded, text.columns))))
-    line_no = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block")
     fields = [_field(text, leftmost.get(name)).alias(name) for name in LEGACY_COLUMNS]
-    return text.select(line_no.alias("line_no"), *fields)
+    lines = stage(text.select(block, F.monotonically_increasing_id().alias("_id"), *fields))
+    # Ids count up within a block of a file, so only the blocks have to be put in order.
+    blocks = checkpoint(lines.groupBy("_block").agg(F.count("*").alias("lines"), F.min("_id").alias("first")))
+    starts = running_totals(blocks.select("*", "_block.*"), [], ["file_path", "file_block_start"], ["lines"])
+    numbered = lines.join(broadcast_if_small(starts.selectExpr("_block", "lines_before - first AS _shift")), "_block")
+    return numbered.selectExpr("_id + _shift + 1 AS line_no", *LEGACY_COLUMNS)
 
 
 def read_export_folder(
@@ -67,23 +78,38 @@ def read_export_folder(
     def read(table: str) -> DataFrame:
         if not chosen.get(camel_case(table)):
             raise InputError(f"the export at {folder} lacks table {camel_case(table)}")
-        literal_path = _GLOB_CHARACTERS.sub(r"\\\g<0>", chosen[camel_case(table)])
-        text = _read_csv(spark, f"{folder}/{literal_path}", ",", quoted_line_breaks)
+        text = _read_csv(spark, f"{folder}/{chosen[camel_case(table)]}", ",", quoted_line_breaks)
         return text.select(*export_columns(table, lambda header: _field(text, header)))
 
     return {table: read(table) for table in EXPORT_COLUMNS}
 
 
 def read_layer_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A layer that another tool wrote as CSV. Columns are found by header, and an absent one is null."""
-    text = _read_csv(spark, path, ",", quoted_line_breaks=True)
-    parsers = {NUMBER: parse_number, INT: parse_whole_number}
+    """Those columns of ``schema`` that a CSV file or folder has, found by header and given their types.
+
+    Files may differ in column order and line ends. Text is kept exactly, except that empty text is null.
+    """
+    if not filesystem.exists(spark, path):
+        raise InputError(f"there is no file {path}")
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    lines = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("order"))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "order").alias("header"))
+    layouts = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
+
+    def read(header: str, files: list[str]) -> DataFrame:
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        require_columns(names, KEY, f"the file {path}")
+        options = CSV_OPTIONS | {"lineSep": "\r\n" if header.endswith("\r") else "\n"}
+        positional = struct_of(**{f"_{position}": TEXT for position in range(len(names))})
+        text = spark.read.options(**options).csv([_literal(unquote(file)) for file in files], positional)
+        present = [field for field in schema if field.name in names]
+        return text.select(*[_PARSERS[f.dataType](f"_{names.index(f.name)}").alias(f.name) for f in present])
+
+    return stack(read(*layout) for layout in layouts or [("", [])])
 
-    def column(field: StructField) -> Column:
-        value = _field(text, field.name)
-        return (parsers[field.dataType](value) if field.dataType in parsers else value).alias(field.name)
 
-    return text.select(*map(column, schema))
+def _literal(path: str) -> str:
+    return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
 
 
 def _files_under(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,15 +117,17 @@ def _files_under(spark: SparkSession, folder: str) -> DataFrame:
     if not filesystem.exists(spark, folder):
         raise InputError(f"there is no folder {folder}")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    relative = F.substr("path", F.lit(len(filesystem.qualified(spark, folder)) + 2))
+    # Unlike the column ``path``, this lets a filter on the path skip files before they are opened.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    relative = F.substr(path, F.lit(len(filesystem.qualified(spark, folder)) + 2))
     return files.select(relative.alias("file_path"), "modificationTime", F.col("content").alias("file_bytes"))
 
 
 def _read_csv(spark: SparkSession, path: str, separator: str, quoted_line_breaks: bool) -> DataFrame:
     """Every field as text. The headers are always taken from the first line alone."""
     options = {"sep": separator, "header": True, "escape": '"'}
-    schema = spark.read.csv(path, **options).schema
-    return spark.read.csv(path, schema, multiLine=quoted_line_breaks, **options)
+    schema = spark.read.csv(_literal(path), **options).schema
+    return spark.read.csv(_literal(path), schema, multiLine=quoted_line_breaks, **options)
 
 
 def _field(text: DataFrame, header: str | None) -> Column:

@@ -3,13 +3,27 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, TimestampType
 
 from cohortwatch import filesystem
 from cohortwatch.errors import InputError, require_columns
 from cohortwatch.layouts import EXPORT_COLUMNS, LEGACY_COLUMNS
-from cohortwatch.schema import INT, LONG, NUMBER, NUMERIC_FEATURES, PANEL, PANEL_TYPES, TEXT, struct_of
-from cohortwatch.sources.store import Table
+from cohortwatch.schema import (
+    INT,
+    KEY,
+    LABEL_INPUTS,
+    LONG,
+    NUMBER,
+    NUMERIC_FEATURES,
+    PANEL,
+    PANEL_TYPES,
+    SCORE,
+    TEXT,
+    struct_of,
+)
+from cohortwatch.sources.layers import Layers
+from cohortwatch.sources.store import KeyedTable, Table
 
 SCHEMAS = {
     "sheet_rows": struct_of(
@@ -46,44 +60,59 @@ SCHEMAS = {
     ),
 }
 
-# One job's output folder can be the next job's input folder: these layers stand in for input tables.
-STAND_INS = {"student_years": "silver", "scored_students": "scored"}
 
+def read_input(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
+    """Read one table. A declared column that the files lack is null, unless it is ``required``.
 
-def input_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where table ``name`` lies: a Parquet file or folder, or else the layer that stands in for it."""
-    path = f"{data_dir}/{name}.parquet"
-    if filesystem.exists(spark, path):
-        return path
-    stand_in = Table(spark, f"{data_dir}/{STAND_INS[name]}").locations() if name in STAND_INS else []
-    if not stand_in:
-        raise InputError(f"table {name} is absent from {data_dir}")
-    return stand_in[0]
+    One job's output folder can be the next job's input folder. There, the scored layer stands in for
+    ``scored_students``, and whichever table of validated rows was written last for ``student_years``.
+    """
+    schema, layer = SCHEMAS[name], _stand_in(spark, data_dir, name)
+    path = layer.locations()[0] if layer else table_path(data_dir, name)
+    if required:
+        present = layer.stored_columns() if layer else spark.read.parquet(path).columns
+        require_columns(present, required, f"table {name}")
+    if isinstance(layer, KeyedTable):
+        return layer.read().select(*schema.names)
+    rows = spark.read.schema(schema).parquet(path)
+    # A partition column comes back last, wherever it was declared.
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
-def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
-    """The columns that the table's files really have."""
-    return spark.read.parquet(input_path(spark, data_dir, name)).columns
+def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lies, as a Parquet file or folder, unless a layer stands in for it."""
+    return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read one table. A declared column that the files lack is null, unless it is ``required``."""
-    if required:
-        require_columns(stored_columns(spark, data_dir, name), required, f"table {name}")
-    schema = SCHEMAS[name]
-    rows = spark.read.schema(schema).parquet(input_path(spark, data_dir, name))
-    # A partition column comes back last, wherever it was declared.
-    return rows if rows.columns == schema.names else rows.select(*schema.names)
+def input_version(spark: SparkSession, data_dir: str, names: Sequence[str]) -> int:
+    """A hash of the path, size and time of every file of these tables. No file is opened."""
+    for name in names:
+        _stand_in(spark, data_dir, name)
+    files = spark.read.load([table_path(data_dir, name) for name in names], "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def read_panel(spark: SparkSession, data_dir: str, required: Sequence[str] = LABEL_INPUTS) -> DataFrame:
+    """The stored panel: one validated row per student and year. It must have the key and ``required``."""
+    return read_input(spark, data_dir, "student_years", [*KEY, *required])
 
 
-def read_panel(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:
-    """The stored panel: one validated row per student and year."""
-    return read_input(spark, data_dir, "student_years", required)
+def read_scored(spark: SparkSession, data_dir: str, required: Sequence[str] = (SCORE,)) -> DataFrame:
+    """Features, risk scores and any known outcome per student and year, with the key and ``required``."""
+    return read_input(spark, data_dir, "scored_students", [*KEY, *required])
 
 
-def read_scored(spark: SparkSession, data_dir: str, required: Sequence[str] = ()) -> DataFrame:
-    """The scored table: features, risk scores and any known outcome per student and year."""
-    return read_input(spark, data_dir, "scored_students", required)
+def read_scored_or_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored table with just the columns that it really has, or else the folder's gold layer."""
+    layers, path = Layers(spark, data_dir), table_path(data_dir, "scored_students")
+    if filesystem.exists(spark, path):
+        scored = read_scored(spark, data_dir, required=())
+        present = spark.read.parquet(path).columns
+        return scored.select(*[name for name in scored.columns if name in present])
+    for layer in (layers.scored, layers.gold):
+        if layer.exists():
+            return layer.read().select(*layer.stored_columns())
+    raise InputError(f"table scored_students is absent from {data_dir}, and so are the scored and gold layers")
 
 
 def read_exports(
@@ -91,3 +120,15 @@ def read_exports(
 ) -> dict[str, DataFrame]:
     """The exports of the school system by table name; all six unless ``names`` says otherwise."""
     return {name: read_input(spark, data_dir, name) for name in names}
+
+
+def _stand_in(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """None if the folder has table ``name`` itself, else the layer to read instead. It must have either."""
+    if filesystem.exists(spark, table_path(data_dir, name)):
+        return None
+    layers = Layers(spark, data_dir)
+    stand_ins = {"student_years": [layers.panel, layers.live_silver, layers.silver], "scored_students": [layers.scored]}
+    finished = [table for table in stand_ins.get(name, []) if table.exists()]
+    if not finished:
+        raise InputError(f"table {name} is absent from {data_dir}")
+    return max(finished, key=Table.finished_at)

@@ -1,17 +1,28 @@
 """The tables that the jobs keep under one output folder."""
 
-from collections.abc import Callable, Mapping
+import json
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwatch.functions.literals import small_table
 from cohortwatch.runtime import output_folder, run_together
-from cohortwatch.schema import GOLD, PANEL, SCORED, YEAR
-from cohortwatch.sources.store import Table
+from cohortwatch.schema import GOLD, KEY, LONG, PANEL, PANEL_TYPES, SCORED, TEXT, YEAR, struct_of
+from cohortwatch.sources.store import KeyedTable, Table
+
+log = logging.getLogger(__name__)
+
+_MERGED_PANEL = struct_of(**PANEL_TYPES, merge_action=TEXT, merge_id=TEXT)
+_LIVE_SILVER = struct_of(**PANEL_TYPES, row_id=LONG)
 
 
 class Layers:
-    """Silver (validated), quarantine (rejected), gold (labelled) and scored rows, the model and reports."""
+    """Silver (validated), quarantine (rejected), gold (labelled) and scored rows, the model and reports.
+
+    ``panel`` and ``live_silver`` are validated rows too, kept current by merged deliveries and by a stream.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
@@ -20,6 +31,8 @@ class Layers:
         self.quarantine = Table(spark, self.path("quarantine"))
         self.gold = Table(spark, self.path("gold"), GOLD, partition_by=[YEAR])
         self.scored = Table(spark, self.path("scored"), SCORED, partition_by=[YEAR])
+        self.panel = KeyedTable(spark, self.path("panel"), _MERGED_PANEL, KEY)
+        self.live_silver = KeyedTable(spark, self.path("live_silver"), _LIVE_SILVER, KEY, ["row_id"])
         self.model_path = self.path("model")
 
     def path(self, name: str) -> str:
@@ -37,3 +50,23 @@ class Layers:
             return self.report(name).replace(reports[name]())
 
         return dict(zip(reports, run_together(self.spark, *[partial(write, name) for name in reports])))
+
+    def run_stage(
+        self, name: str, work: Callable[[], object], inputs: Mapping, outputs: Sequence[Table], resume: bool = True
+    ) -> None:
+        """Do ``work``, unless it has finished before on these ``inputs`` and its ``outputs`` are untouched since.
+
+        The record of both is withdrawn first and written last, so a stage that was stopped at any point is done again.
+        """
+        record = Table(self.spark, self.path(f"completed/{name}"), struct_of(inputs=TEXT, outputs=TEXT))
+
+        def state() -> tuple[str, str]:
+            return json.dumps(inputs, default=repr), json.dumps([table.locations() for table in outputs])
+
+        if record.exists():
+            if resume and record.read().first() == state():
+                log.info("%s is finished and its inputs are unchanged; skipping it", name)
+                return
+            record.replace(small_table(self.spark, [], record.schema))
+        work()
+        record.replace(small_table(self.spark, [state()], record.schema))

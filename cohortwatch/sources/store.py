@@ -5,10 +5,13 @@ numbered folder instead, and counts only once it holds Spark's ``_SUCCESS`` mark
 
     silver/v00000001-full/        replaced by the next full version
     silver/v00000002-full/        read
-    silver/v00000003-delta-7/     read: the changes of stream batch 7
-    silver/v00000004-delta-8/     no marker, so ignored
+    silver/v00000003-delta-6/     folded into version 5
+    silver/v00000004-delta-7/     folded into version 5
+    silver/v00000005-since3-7/    read: the changes of stream batches 6 and 7
+    silver/v00000006-delta-8/     no marker, so ignored
 
-A table has one writer at a time. Nothing is ever deleted; ``superseded`` lists what may be expired.
+A table has one writer at a time. Nothing is ever deleted; ``superseded`` lists what may be expired. A long
+history is kept in subfolders, of which only those with a current version are opened.
 """
 
 import logging
@@ -29,27 +32,28 @@ log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 
-_VERSION_NAME = re.compile(r"v(\d+)-(full|delta)(?:-(\d+))?")
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    # Padding, quotes and line breaks inside a value must come back as they were written.
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',
-        "lineSep": "\n",
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+# Padding, quotes and line breaks inside a value must come back as they were written.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
+VERSIONS_PER_FOLDER = 256
+COMPACT_AFTER = 16
+
+_VERSION_NAME = re.compile(r"v(\d+)-(full|delta|since(\d+))(?:-(\d+))?")
+_SUBFOLDER_NAME = re.compile(r"from(\d+)")
 
 
 class Version(NamedTuple):
-    """One write to a table."""
+    """One write to a table. It replaces all versions from number ``since`` on; a full one has 0 there."""
 
     number: int
-    is_full: bool
+    since: int
     batch_id: int | None
     path: str
 
@@ -64,12 +68,14 @@ class Table:
         schema: StructType | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        compact_after: int = COMPACT_AFTER,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -82,6 +88,13 @@ class Table:
             raise InputError(f"no finished table at {self.path}")
         return self._combine(live)
 
+    def stored_columns(self) -> list[str]:
+        """Those columns of ``read`` that the files really have; the others read as null."""
+        rows = self.read()
+        files = rows.inputFiles()
+        stored = self.spark.read.load(files[0], self.file_format, **self._options()) if files else rows
+        return [name for name in rows.columns if name in stored.columns or name in self.partition_by]
+
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it as read back."""
         if not self.holds_batch(batch_id):
@@ -89,9 +102,11 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table. Beyond ``compact_after`` current versions, the newer ones are folded."""
         if not self.holds_batch(batch_id):
             self._write(rows, "delta", batch_id)
+        if len(live := self._live()) > self.compact_after:
+            self._compact(live, batch_id)
 
     def holds_batch(self, batch_id: int | None) -> bool:
         """Whether this stream batch is already stored. Writes skip such a batch, so replays are harmless."""
@@ -102,9 +117,9 @@ class Table:
             raise InputError(f"{self.path} is ahead of its stream; was the stream's checkpoint lost?")
         return batch_id == latest
 
-    def is_newer_than(self, source: "Table") -> bool:
-        """Whether this table was finished after the table that it is derived from."""
-        return self.exists() and source.exists() and self._finished_at() >= source._finished_at()
+    def finished_at(self) -> int:
+        """When the last write finished, in milliseconds since 1970."""
+        return filesystem.modified_at(self.spark, f"{next(self._finished()).path}/_SUCCESS")
 
     def locations(self) -> list[str]:
         """The folders that make up the current table, oldest first."""
@@ -113,12 +128,19 @@ class Table:
     def superseded(self) -> list[str]:
         """The older folders, which new reads no longer open."""
         live = self._live()
-        return [version.path for version in self._versions() if live and version.number < live[0].number]
+        older = self._versions(below=live[-1].number) if live else []
+        return [version.path for version in sorted(older) if version not in live]
+
+    def _compact(self, live: Sequence[Version], batch_id: int | None) -> None:
+        """Rewrite a version only once the later ones together are as large, so that a row is rarely copied."""
+        sizes = [filesystem.bytes_in(self.spark, version.path) for version in live]
+        start = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(live) - 2)
+        self._write(self._combine(live[start:]), f"since{live[start].since}" if start else "full", batch_id)
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         self.schema = self.schema or rows.schema
-        number = max((version.number for version in self._versions()), default=0) + 1
-        folder = f"{self.path}/v{number:08d}-{kind}" + ("" if batch_id is None else f"-{batch_id}")
+        number = next((version.number for version in self._versions()), 0) + 1
+        folder = f"{self._folder_of(number)}/v{number:08d}-{kind}" + ("" if batch_id is None else f"-{batch_id}")
         (
             rows.select(*self.schema.names)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -137,32 +159,58 @@ class Table:
         return rows.select(*self.schema.names) if self.schema else rows
 
     def _options(self) -> dict[str, object]:
-        return _FORMAT_OPTIONS[self.file_format]
+        return CSV_OPTIONS if self.file_format == "csv" else {}
 
     def _live(self) -> list[Version]:
-        """The newest finished full version and the finished changes since."""
-        live = []
-        for version in self._finished():
+        """The finished versions that no later one replaces, oldest first."""
+        live, finished = [], self._finished()
+        while version := next(finished, None):
             live.insert(0, version)
-            if version.is_full:
-                break
+            if version.since < version.number:
+                finished = self._finished(below=version.since)
         return live
 
-    def _finished(self) -> Iterator[Version]:
-        """The finished versions, newest first."""
-        for version in reversed(self._versions()):
-            if filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
-                yield version
-
-    def _versions(self) -> list[Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, filesystem.names_in(self.spark, self.path)))
-        return sorted(
-            Version(int(name[1]), name[2] == "full", name[3] and int(name[3]), f"{self.path}/{name[0]}")
-            for name in names
-        )
+    def _finished(self, below: int | None = None) -> Iterator[Version]:
+        return (each for each in self._versions(below) if filesystem.exists(self.spark, f"{each.path}/_SUCCESS"))
 
-    def _finished_at(self) -> int:
-        return filesystem.modified_at(self.spark, f"{next(self._finished()).path}/_SUCCESS")
+    def _versions(self, below: int | None = None) -> Iterator[Version]:
+        """The versions with a number under ``below``, newest first. A folder is listed only when it is reached."""
+        if below is None:
+            subfolders = self._matches(self.path, _SUBFOLDER_NAME)
+            below = max((int(name[1]) for name in subfolders), default=0) + VERSIONS_PER_FOLDER
+        for folder in map(self._folder_of, reversed(range(0, below, VERSIONS_PER_FOLDER))):
+            for name in self._matches(folder, _VERSION_NAME):
+                since = 0 if name[2] == "full" else int(name[3] or name[1])
+                if int(name[1]) < below:
+                    yield Version(int(name[1]), since, name[4] and int(name[4]), f"{folder}/{name[0]}")
+
+    def _folder_of(self, number: int) -> str:
+        first = number - number % VERSIONS_PER_FOLDER
+        return f"{self.path}/from{first:08d}" if first else self.path
+
+    def _matches(self, folder: str, pattern: re.Pattern) -> Iterator[re.Match]:
+        return filter(None, map(pattern.fullmatch, sorted(filesystem.names_in(self.spark, folder), reverse=True)))
+
+
+class TallyTable(Table):
+    """A stored table with one row of counts per key. Appended counts add to those of their key.
+
+    Sums are taken on reading and when versions are folded, so adding never reads what is stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        super().append(self._summed(rows), batch_id)
+
+    def _combine(self, versions: Sequence[Version]) -> DataFrame:
+        return self._summed(super()._combine(versions))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        counts = {field.name: field.dataType for field in self.schema if field.name not in self.key}
+        return rows.groupBy(*self.key).agg(*[F.sum(name).cast(counts[name]).alias(name) for name in counts])
 
 
 class KeyedTable(Table):
@@ -170,7 +218,7 @@ class KeyedTable(Table):
 
     An upsert writes only the changed rows. Reading picks, per key, the row that is last by
     ``sequence`` and then by time of writing, so a late arrival with a low sequence changes nothing.
-    Every ``compact_after`` upserts are folded into a full version, which reads as a plain scan.
+    Withdrawn keys stay when versions are folded, to outrank late rows with a lower sequence.
     """
 
     def __init__(
@@ -180,12 +228,12 @@ class KeyedTable(Table):
         schema: StructType,
         key: Sequence[str],
         sequence: Sequence[str] = (),
-        compact_after: int = 16,
+        compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(spark, path, StructType([*schema.fields, StructField(DELETED, BooleanType())]))
+        flagged = StructType([*schema.fields, StructField(DELETED, BooleanType())])
+        super().__init__(spark, path, flagged, compact_after=compact_after)
         self.key = list(key)
         self.sequence = list(sequence)
-        self.compact_after = compact_after
 
     def read(self) -> DataFrame:
         return super().read().where(~F.col(DELETED)).drop(DELETED)
@@ -193,10 +241,6 @@ class KeyedTable(Table):
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace one row per key. A true ``DELETED`` column withdraws the key instead."""
         self.append(changes, batch_id)
-        live = self._live()
-        if len(live) > self.compact_after:
-            # Withdrawn keys stay in the full version, to outrank late rows with a lower sequence.
-            self._write(self._combine(live), "full", batch_id)
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> None:
         flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
@@ -207,7 +251,7 @@ class KeyedTable(Table):
         if not later:
             return oldest.drop("_version")
         changes, order = reduce(DataFrame.unionByName, later), [*self.sequence, "_version"]
-        if not versions[0].is_full:
+        if versions[0].since:
             return keep_last(oldest.unionByName(changes), self.key, order).drop("_version")
         # Of a full version, only the rows with a changed key have to be compared.
         unchanged = oldest.join(changes, self.key, "left_anti")

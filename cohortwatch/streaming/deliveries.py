@@ -11,7 +11,6 @@ from cohortwatch.sources import inbox
 from cohortwatch.sources.store import DELETED, KeyedTable
 from cohortwatch.streaming.job import StreamJob
 
-_SHEET_ROWS = struct_of(**PANEL_TYPES, row_id=LONG)
 _REJECTS = struct_of(**KEY_TYPES, row_id=LONG, **ERROR_TYPES)
 _WORKBOOK_ROWS = struct_of(**PANEL_TYPES, file_id=LONG)
 
@@ -27,22 +26,23 @@ class SheetsToSilver(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.silver = KeyedTable(spark, self.layers.path("live_silver"), _SHEET_ROWS, KEY, ["row_id"])
+        self.silver = self.layers.live_silver
         self.quarantine = KeyedTable(spark, self.layers.path("live_quarantine"), _REJECTS, KEY, ["row_id"])
         self.refused = self.layers.report("live_refused_sheets")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        records, refused = harmonize.records_and_refusals(batch)
         run_together(
             self.spark,
-            lambda: self._store_rows(batch, batch_id),
-            lambda: self.refused.append(harmonize.refused_sheets(batch), batch_id),
+            lambda: self._store_rows(records, batch_id),
+            lambda: self.refused.append(refused, batch_id),
         )
 
     def result(self) -> DataFrame:
         return self.silver.read().select(*PANEL_COLUMNS)
 
-    def _store_rows(self, batch: DataFrame, batch_id: int) -> None:
-        latest = keep_last(harmonize.sheet_records(batch), KEY, ["row_id"]).select(*_SHEET_ROWS.names)
+    def _store_rows(self, records: DataFrame, batch_id: int) -> None:
+        latest = keep_last(records, KEY, ["row_id"]).select(*PANEL_COLUMNS, "row_id")
         checked = checkpoint(validate.with_errors(validate.tidy_codes(latest)))
         is_valid = F.col("error_count") == 0
         run_together(

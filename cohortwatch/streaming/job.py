@@ -2,14 +2,16 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortwatch.sources.inputs import SCHEMAS, input_path, read_input
+from cohortwatch import filesystem
+from cohortwatch.errors import require_columns
+from cohortwatch.sources.inputs import SCHEMAS, read_input, table_path
 from cohortwatch.sources.layers import Layers
 from cohortwatch.sources.store import Table
 
@@ -24,6 +26,7 @@ class StreamJob(ABC):
     """
 
     source: ClassVar[str]
+    required: ClassVar[Sequence[str]] = ()
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         self.spark = spark
@@ -35,7 +38,7 @@ class StreamJob(ABC):
         return cls(spark, out_dir)
 
     def settings(self) -> dict[str, str]:
-        """Spark settings for this stream, used where the session has none of its own."""
+        """Spark settings for this stream alone."""
         return {}
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -53,7 +56,12 @@ class StreamJob(ABC):
     def start(
         self, landing_dir: str, files_per_batch: int = 1000, interval: str | None = None
     ) -> StreamingQuery:
-        """Process the files in ``landing_dir`` and stop; with ``interval``, keep looking for new ones."""
+        """Process the files in ``landing_dir`` and stop; with ``interval``, keep looking for new ones.
+
+        The files that are there at the start must have the ``required`` columns.
+        """
+        if self.required and self.spark.read.schema(SCHEMAS[self.source]).parquet(landing_dir).inputFiles():
+            require_columns(self.spark.read.parquet(landing_dir).columns, self.required, f"table {self.source}")
         deliveries = (
             self.spark.readStream.schema(SCHEMAS[self.source])
             .option("maxFilesPerTrigger", files_per_batch)
@@ -62,7 +70,7 @@ class StreamJob(ABC):
             .parquet(landing_dir)
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaulting_to(self.spark, self.settings()):
+        with _set_briefly(self.spark, self.settings()):
             return (
                 self.prepare(deliveries)
                 .writeStream.outputMode("update")
@@ -76,11 +84,11 @@ class StreamJob(ABC):
         """Run the job over a stored input table in several batches, and return the result.
 
         A table of many files is streamed where it lies. A batch takes whole files, so a table with too
-        few of them is first copied into more.
+        few of them is first copied into more, and so is a layer that stands in for a table.
         """
-        rows = read_input(self.spark, data_dir, self.source)
-        landing_dir, files = input_path(self.spark, data_dir, self.source), len(rows.inputFiles())
-        if files < batches:
+        rows = read_input(self.spark, data_dir, self.source, self.required)
+        landing_dir, files = table_path(data_dir, self.source), len(rows.inputFiles())
+        if files < batches or not filesystem.exists(self.spark, landing_dir):
             copy = Table(self.spark, self.layers.path(f"backfill/{self.source}"), rows.schema)
             if not copy.exists():
                 copy.replace(rows.repartition(batches * max(1, rows.rdd.getNumPartitions())))
@@ -90,13 +98,16 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _set_briefly(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are set only for that moment."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.ml import dataset
-from cohortwatch.ml.forest import Forest, fit_forest
+from cohortwatch.ml.forest import RISK_FOREST, Forest, ForestSettings
 from cohortwatch.operators import labels, triage
+from cohortwatch.operators.labels import DEFAULT_RULE, RiskRule
 from cohortwatch.operators.reshape import stack
-from cohortwatch.runtime import checkpoint
+from cohortwatch.plans.modelling import saved_forest
 from cohortwatch.schema import (
     DELTAS,
     INT,
@@ -18,12 +19,12 @@ from cohortwatch.schema import (
     LABEL,
     LABEL_INPUTS,
     NUMBER,
+    SCORE,
     STUDENT,
     TEXT,
     YEAR,
     struct_of,
 )
-from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
 from cohortwatch.sources.store import DELETED, KeyedTable, Table
 from cohortwatch.streaming.job import StreamJob
@@ -36,7 +37,14 @@ _SCORES = struct_of(
     **KEY_TYPES, fase_analitica=TEXT, score_risco=NUMBER, pred_risco_threshold=INT, situacao=TEXT
 )
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# One entry per student would outgrow the executors' heaps, so by default the state is kept on their disks.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class RiskLabels(StreamJob):
@@ -44,24 +52,40 @@ class RiskLabels(StreamJob):
 
     The stream's state is each student's timeline, three numbers per year. Whenever a timeline changes,
     all of its years are labelled again and upserted, or withdrawn if they have no label.
+
+    The first start fixes ``state_partitions`` for good, so choose it for the students to come: about one per
+    five million. It defaults to the session's shuffle partitions, never to the cores that happen to be there.
     """
 
     source = "student_years"
+    required = (*KEY, *LABEL_INPUTS)
 
     def __init__(
-        self, spark: SparkSession, out_dir: str | None = None, rule: labels.RiskRule = labels.DEFAULT_RULE
+        self,
+        spark: SparkSession,
+        out_dir: str | None = None,
+        rule: RiskRule = DEFAULT_RULE,
+        state_partitions: int | None = None,
     ):
         super().__init__(spark, out_dir)
         self.rule = rule
+        self.state_partitions = state_partitions or int(spark.conf.get(_PARTITIONS))
         self.labels = KeyedTable(spark, self.layers.path("risk_labels"), _LABELS, KEY)
 
+    @classmethod
+    def create(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        rule: RiskRule = DEFAULT_RULE,
+        state_partitions: int | None = None,
+    ) -> Self:
+        return cls(spark, out_dir, rule, state_partitions)
+
     def settings(self) -> dict[str, str]:
-        # One entry per student would outgrow the executors' heaps, so the state is kept on their disks.
-        return {
-            "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-        }
+        store = {name: self.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        return store | {_PARTITIONS: str(self.state_partitions)}
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         timeline = F.sort_array(F.collect_set(F.struct(YEAR, *LABEL_INPUTS)))
@@ -91,6 +115,7 @@ class PriorityList(StreamJob):
     """Keeps ``live_priority_list``: each batch competes with the twenty students listed for each year."""
 
     source = "scored_students"
+    required = (*KEY, SCORE)
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
@@ -108,6 +133,7 @@ class ModelScoring(StreamJob):
     """Appends a score and a status to ``live_scores`` for each arriving row of the year to be scored."""
 
     source = "student_years"
+    required = tuple(KEY)
 
     def __init__(
         self,
@@ -122,25 +148,28 @@ class ModelScoring(StreamJob):
         self.scores = Table(spark, self.layers.path("live_scores"), _SCORES)
 
     @classmethod
-    def create(cls, spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Self:
-        """Score with the model and the threshold that the modelling run left in the output folder.
+    def create(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        forest: ForestSettings = RISK_FOREST,
+        trained_threshold: bool = False,
+    ) -> Self:
+        """Score with the model in the output folder; without one, a forest is fitted on the panel and saved.
 
-        Without such a run, a forest is fitted on the panel and saved once, and the default threshold applies.
+        The threshold is 0.4, unless ``trained_threshold`` asks for the one that the modelling run picked.
         """
-        layers = Layers(spark, out_dir)
-        if not Forest.is_saved(spark, layers.model_path):
-            training = checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
-            fit_forest(training).save(spark, layers.model_path)
-        selected = layers.report("selected_threshold")
-        threshold = selected.read().first().threshold if selected.exists() else triage.DEFAULT_THRESHOLD
-        return cls(spark, Forest.load(spark, layers.model_path), layers.root, threshold)
+        layers, threshold = Layers(spark, out_dir), triage.DEFAULT_THRESHOLD
+        if trained_threshold:
+            threshold = layers.report("selected_threshold").read().first().threshold
+        return cls(spark, saved_forest(layers, data_dir, forest), layers.root, threshold)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        scored = self.model.score(dataset.current_cohort(rows))
-        return triage.with_status(scored, self.threshold).select(*_SCORES.names)
+        return dataset.current_cohort(rows)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.append(batch, batch_id)
+        self.scores.append(triage.with_status(self.model.score(batch), self.threshold), batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read()
@@ -156,6 +185,8 @@ def stream_priority_list(spark: SparkSession, data_dir: str, out_dir: str | None
     return PriorityList(spark, out_dir).backfill(data_dir)
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forest: ForestSettings = RISK_FOREST
+) -> DataFrame:
     """The current year's scores after the panel has been streamed through the saved and reloaded forest."""
-    return ModelScoring.create(spark, data_dir, out_dir).backfill(data_dir)
+    return ModelScoring.create(spark, data_dir, out_dir, forest).backfill(data_dir)

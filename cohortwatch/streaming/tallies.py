@@ -3,32 +3,19 @@
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from cohortwatch.operators import harmonize, relational, validate
-from cohortwatch.operators.joins import broadcast_if_small
-from cohortwatch.runtime import checkpoint, run_together, stage
+from cohortwatch.runtime import run_together, stage
 from cohortwatch.schema import KEY, KEY_TYPES, LONG, struct_of
 from cohortwatch.sources.inputs import read_input
-from cohortwatch.sources.store import KeyedTable
+from cohortwatch.sources.store import TallyTable
 from cohortwatch.streaming.job import StreamJob
 
 _DAILY_COUNTS = struct_of(dia=DateType(), linhas=LONG, **dict.fromkeys(validate.OUTCOMES, LONG))
 _ATTENDANCE = struct_of(**KEY_TYPES, **dict.fromkeys(relational.ATTENDANCE_TALLIES, LONG))
 
 
-def add_to_counts(table: KeyedTable, counts: DataFrame, batch_id: int) -> None:
-    """Add a batch's counts to the stored ones. Only the keys that it touches are shuffled and rewritten."""
-    sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.key]
-    totals = counts.groupBy(*table.key).agg(*sums)
-    if table.exists():
-        arrived = checkpoint(totals)
-        earlier = table.read().join(broadcast_if_small(arrived.select(*table.key)), table.key, "left_semi")
-        totals = arrived.unionByName(earlier).groupBy(*table.key).agg(*sums)
-    table.upsert(totals, batch_id)
-
-
 class DeliveryQuality(StreamJob):
     """Keeps ``delivery_quality``: per day of receipt, the sheet rows refused, keyless, invalid and valid."""
 
@@ -36,10 +23,10 @@ class DeliveryQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, out_dir: str | None = None):
         super().__init__(spark, out_dir)
-        self.days = KeyedTable(spark, self.layers.path("delivery_quality"), _DAILY_COUNTS, ["dia"])
+        self.days = TallyTable(spark, self.layers.path("delivery_quality"), _DAILY_COUNTS, ["dia"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        add_to_counts(self.days, validate.daily_outcomes(harmonize.align_sheets(batch)), batch_id)
+        self.days.append(validate.daily_outcomes(harmonize.align_sheets(batch)), batch_id)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -57,7 +44,7 @@ class AttendanceFeatures(StreamJob):
         self, spark: SparkSession, lessons: DataFrame, students: DataFrame, out_dir: str | None = None
     ):
         super().__init__(spark, out_dir)
-        self.features = KeyedTable(spark, self.layers.path("attendance_features"), _ATTENDANCE, KEY)
+        self.features = TallyTable(spark, self.layers.path("attendance_features"), _ATTENDANCE, KEY)
         self.lesson_years, self.student_keys = run_together(
             spark,
             lambda: stage(relational.lesson_years(lessons)),
@@ -71,7 +58,7 @@ class AttendanceFeatures(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         tallies = relational.attendance_tallies(batch, self.lesson_years).join(self.student_keys, "id_aluno")
-        add_to_counts(self.features, tallies.drop("id_aluno"), batch_id)
+        self.features.append(tallies, batch_id)
 
     def result(self) -> DataFrame:
         return self.features.read().groupBy(*KEY).agg(*relational.attendance_measures())
