@@ -62,6 +62,11 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None
         assert all(_close(*pair) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def roc_auc(scores: pd.Series, labels: pd.Series) -> float:
     """Exact ROC-AUC by mid-ranks, over the rows that have a score."""
     labels, ranks = labels[scores.notna()], scores.dropna().rank()

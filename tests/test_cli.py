@@ -5,8 +5,23 @@ import shutil
 import pytest
 
 from cohortwatch import cli
+from cohortwatch.errors import InputError
+from cohortwatch.ml.forest import Forest
+from cohortwatch.schema import KEY, LABEL, SCORE
 from cohortwatch.sources.layers import Layers
-from tests.support import assert_same_table
+from tests.support import assert_same_table, rows_of
+
+FEW_TREES = "--trees 8 --max-depth 4"
+
+
+@pytest.fixture
+def command(spark):
+    """Run a command line from one folder into another, and return its table."""
+
+    def run(line, data, out):
+        return cli.run(spark, cli.build_parser().parse_args([*line.split(), "--data", str(data), "--out", str(out)]))
+
+    return run
 
 
 def test_help_lists_every_command(capsys):
@@ -44,3 +59,42 @@ def test_bad_input_ends_with_one_line(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["run-all", "--rebuild", "--data", str(tmp_path), "--out", str(tmp_path)])
     assert capsys.readouterr().err.endswith(f"is absent from {tmp_path}\n")
+
+
+def test_a_report_reads_what_an_upsert_has_merged(spark, command, small_dir, tmp_path):
+    published = command("publish", small_dir, tmp_path).count()
+    merged = command("upsert", small_dir, tmp_path).where("ano_referencia >= 2022").count()
+    command(f"report {FEW_TREES}", tmp_path, tmp_path)
+    assert Layers(spark, tmp_path).report("dataset_overview").read().first().registros_silver == merged > published
+
+
+def test_triage_follows_ingestion_with_the_chosen_rule_year_and_length(spark, command, small_dir, tmp_path):
+    gold = command("ingest --ida-fall 2 --ian-rise 9", small_dir, tmp_path)
+    assert gold.where(f"{LABEL} != int((delta_ida_next <= -2 OR delta_defasagem_next > 0) <=> true)").isEmpty()
+    board = command(f"triage --year 2022 --list-length 7 {FEW_TREES}", tmp_path, tmp_path)
+    assert rows_of(board, *KEY) == rows_of(gold, *KEY)
+    assert rows_of(Layers(spark, tmp_path).report("priority_list").read(), "ano_referencia") == [(2022,)] * 7
+
+    at_once = command(f"ingest-triage --ida-fall 2 --ian-rise 9 {FEW_TREES}", small_dir, tmp_path / "at once")
+    shared = [name for name in at_once.columns if name in board.columns]
+    assert rows_of(at_once, *shared) == rows_of(board, *shared)
+    latest = at_once.where("ano_referencia = 2023").toPandas().sort_values([SCORE, "ra"], ascending=[False, True])
+    assert list(latest.posicao[:20]) == list(range(1, 21)) and at_once.dropna(subset="posicao").count() == 20
+    with pytest.raises(InputError, match="5 to 50"):
+        command("triage --list-length 51", tmp_path, tmp_path)
+
+
+def test_every_layer_goes_out_as_csv_and_comes_back(spark, command, small_dir, tmp_path):
+    first, second = Layers(spark, tmp_path / "first"), Layers(spark, tmp_path / "second")
+    assert command(f"run-all --by-student --list-length 9 {FEW_TREES}", small_dir, first.root).count() == 9
+    assert Forest.load(spark, first.model_path).trees_per_part == [8]
+    with pytest.raises(InputError, match="no file"):
+        command("import-csv", tmp_path / "csv", second.root)
+    for _ in range(2):
+        command("export-csv", first.root, tmp_path / "csv")
+    command("import-csv", tmp_path / "csv", second.root)
+    for layer in ("silver", "quarantine", "gold", "scored"):
+        # CSV cannot tell empty text from none.
+        assert rows_of(getattr(second, layer).read()) == rows_of(getattr(first, layer).read().replace("", None))
+    for query in ("query risk_rate", "query priority_list"):
+        assert_same_table(command(query, second.root, second.root), command(query, first.root, first.root))

@@ -1,6 +1,8 @@
 """Tables written into XLSX and CSV files load to what the tables themselves give."""
 
+import io
 import os
+import random
 from contextlib import suppress
 from itertools import groupby, product
 
@@ -12,7 +14,7 @@ from cohortwatch.operators import harmonize, relational
 from cohortwatch.operators.ranking import keep_last
 from cohortwatch.plans import exports_sql, inbox, ingestion_sql
 from cohortwatch.schema import KEY, PANEL_COLUMNS, SCORED
-from cohortwatch.sources import folders
+from cohortwatch.sources import codecs, folders
 from cohortwatch.sources.codecs import DECODING_ERRORS, MISSING, read_xlsx
 from cohortwatch.sources.inbox import camel_case, load_exports, resolve_exports
 from cohortwatch.sources.layers import Layers
@@ -250,9 +252,61 @@ def test_a_legacy_csv_keeps_its_line_order_when_it_is_split(spark, tmp_path):
 
 
 def test_a_layer_written_by_another_tool_is_read_by_its_headers(spark, tmp_path):
-    grid = [["score_risco", "other", "target_risco", "ra", "nome"], ["0.25", "x", "1.0", "007", "a,\nb"], [1]]
-    (tmp_path / "scored.csv").write_bytes(csv_file(grid))
-    scored = folders.read_layer_csv(spark, str(tmp_path / "scored.csv"), SCORED)
-    assert scored.schema == SCORED
-    found = rows_of(scored, "ra", "nome", "target_risco", "score_risco", "ida")
-    assert found == [("007", "a,\nb", 1, 0.25, None), (None, None, None, 1.0, None)]
+    headers = ["score_risco", "other", "target_risco", "ra", "nome", "ano_referencia"]
+    (tmp_path / "a [1].csv").write_bytes(csv_file([headers, ["0.25", "x", "1.0", "007", "a,\nb", 2023], [1]]))
+    reordered = [["ano_referencia", "nome", "ra"], ["2024.0", "NA", " x "]]
+    (tmp_path / "b.csv").write_bytes(csv_file(reordered, line_end="\r\n", byte_order_mark=True))
+    scored = folders.read_layer_csv(spark, str(tmp_path), SCORED)
+    assert set(scored.schema) == {field for field in SCORED if field.name in headers}
+    assert rows_of(scored, "ra", "nome", "target_risco", "score_risco", "ano_referencia") == [
+        (" x ", "NA", None, None, 2024),
+        ("007", "a,\nb", 1, 0.25, 2023),
+        (None, None, None, 1.0, None),
+    ]
+    (tmp_path / "c.csv").write_bytes(csv_file([["ra"], ["no year"]]))
+    with pytest.raises(InputError, match="ano_referencia"):
+        folders.read_layer_csv(spark, str(tmp_path), SCORED)
+
+
+def test_a_large_site_loads_the_same_through_the_splitting_reader(spark, tmp_path):
+    lines = [[f"aluno-{number % 3}", number % 10] for number in range(3000)]
+    export = b"IdAluno,NomeAluno,AnoConclusao\n1,aluno-1,2022"
+    sent = {f"big/export/{camel_case(table)}.csv": export for table in EXPORT_COLUMNS}
+    sent["big/legacy/base.csv"] = csv_file([["NOME", "IDA_2022"], *lines], ";")
+    sent["small/legacy/base.csv"] = b"NOME\naluno-7\n"
+    for path, content in sent.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    with spark_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        split = inbox.ingest_folder_to_silver(spark, str(tmp_path), large_sites=["big"])
+    assert split.count() == 12
+    assert_same_table(split, inbox.ingest_folder_to_silver(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("block_bytes", [16, 2**20])
+def test_csv_read_in_bulk_equals_csv_read_record_by_record(monkeypatch, block_bytes):
+    def in_bulk(content):
+        rows = [row for numbers, cells in codecs.read_csv(content, ",") for row in zip(numbers, cells.to_pylist())]
+        return sorted(rows, key=lambda row: row[0])
+
+    def one_by_one(content):
+        return list(enumerate(codecs.csv_records(io.StringIO(content.decode("utf-8-sig"), newline=""), ","), 1))
+
+    def outcome(read, content):
+        with suppress(*DECODING_ERRORS):
+            return read(content)
+
+    # The files are made up, and some are damaged on purpose.
+    monkeypatch.setattr(codecs, "CSV_BLOCK_BYTES", block_bytes)
+    draw = random.Random(0)
+    fields = [b"", b"a", "é".encode(), b"NA", b'"NA"', b'""', b'"x,""\r\n\n"', b" ", b"\0", b"long" * 9] * 20
+    fields += [b'"', b'a"b', b'"a"b', b"\xff"]
+    for _ in range(3000):
+        records = [b",".join(draw.choices(fields, k=draw.choice([0, 1, 2, 2, 2, 3]))) for _ in range(draw.randrange(9))]
+        content = draw.choice([b"", b"\xef\xbb\xbf"]) + draw.choice([b"\n", b"\r\n", b"\r"]).join(records)
+        assert outcome(in_bulk, content) == outcome(one_by_one, content), content
+
+
+def test_well_formed_csv_leaves_python_after_its_header(monkeypatch):
+    monkeypatch.setattr(codecs, "csv_records", lambda *_: iter([["a", "b"]]))
+    assert sum(len(numbers) for numbers, _ in codecs.read_csv(b'a,"b"\n' * 500_000, ",")) == 500_000

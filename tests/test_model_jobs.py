@@ -7,14 +7,18 @@ import pytest
 
 from cohortwatch import wording
 from cohortwatch.errors import InputError
-from cohortwatch.ml.forest import Forest
+from cohortwatch.ml.dataset import current_cohort
+from cohortwatch.ml.forest import Forest, ForestSettings
 from cohortwatch.operators.metrics import CANDIDATE_THRESHOLDS
 from cohortwatch.plans import end_to_end, features_sql, modelling, panel_sql, questions, triage, triage_sql
 from cohortwatch.schema import FLAG, KEY, LABEL, LOOK_AHEAD, NUMERIC_FEATURES, SCORE, SCORED, THRESHOLD
+from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
 from tests.awkward_tables import awkward_tables
 from tests.support import arrow_table, assert_same_table, roc_auc, rows_of, run_sql, write_tables
 
+FEW_TREES = ForestSettings(trees=8, max_depth=4)
+
 
 def with_features(scores, data_dir, query=features_sql.MODEL_INPUT):
     features = run_sql(data_dir, query).to_pandas()[["ra", *NUMERIC_FEATURES]]
@@ -159,3 +163,50 @@ def test_the_whole_run_resumes_from_its_finished_layers(spark, small_dir, tmp_pa
     layers.gold.replace(layers.gold.read())
     with pytest.raises(InterruptedError):
         end_to_end.raw_to_priority_list(spark, small_dir, out_dir)
+
+
+def test_a_run_stopped_at_any_point_is_completed_and_never_answers_for_other_input(spark, tmp_path, monkeypatch):
+    data_dir = write_tables(tmp_path / "in", **awkward_tables(seed=4))
+    layers, write_reports = Layers(spark, str(tmp_path / "out")), Layers.write_reports
+
+    def run():
+        return end_to_end.raw_to_priority_list(spark, data_dir, layers.root, forest=FEW_TREES)
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    def stop_before(report):
+        return lambda self, reports: stop() if report in reports else write_reports(self, reports)
+
+    for stopping in [
+        (Layers, "write_reports", stop_before("stage_counts")),
+        (Forest, "save", stop),
+        (Layers, "write_reports", stop_before("score_summary")),
+    ]:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(*stopping)
+            run()
+    assert not run().isEmpty() and Forest.is_saved(spark, layers.model_path)
+    reports = "stage_counts lineage_counts refused_sheets score_summary feature_audit look_ahead_columns"
+    assert all(layers.report(name).exists() for name in reports.split())
+
+    monkeypatch.setattr(end_to_end, "ingest_bronze_to_gold", stop)
+    run()
+    write_tables(tmp_path / "in", **awkward_tables(seed=5))
+    with pytest.raises(InterruptedError):
+        run()
+
+
+def test_a_delivery_is_scored_by_the_saved_model(spark, small_dir, tmp_path, monkeypatch):
+    changes = modelling.rescore_after_delivery(spark, small_dir, str(tmp_path), FEW_TREES)
+    merged = run_sql(small_dir, f"FROM ({panel_sql.MERGED_PANEL}) WHERE ano_referencia = 2024")
+    assert rows_of(changes, *KEY, "nome", "merge_action") == rows_of(merged, *KEY, "nome", "merge_action")
+    model = Forest.load(spark, Layers(spark, str(tmp_path)).model_path)
+    for folder, column in {small_dir: "score_antes", str(tmp_path): SCORE}.items():
+        expected = model.score(current_cohort(read_panel(spark, folder)))
+        assert rows_of(changes.dropna(subset=column), "ra", column) == rows_of(expected, "ra", SCORE)
+    assert changes.where("(mudanca = 'novo') != (merge_action = 'inserted')").isEmpty()
+
+    monkeypatch.setattr(modelling, "fit_forest", None)
+    again = modelling.rescore_after_delivery(spark, small_dir, str(tmp_path))
+    assert set(rows_of(again, "mudanca")) == {("igual",)}

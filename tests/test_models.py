@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import small_table
 from cohortwatch.ml import dataset
-from cohortwatch.ml.baseline import fit_baseline
+from cohortwatch.ml.baseline import MAX_NEWTON_WIDTH, fit_baseline
 from cohortwatch.ml.dataset import SIDE, TEST, TRAIN
 from cohortwatch.ml.explainer import Explainer
-from cohortwatch.ml.forest import Forest, ForestSettings, fit_forest, regression_importances
+from cohortwatch.ml.forest import RISK_FOREST, Forest, ForestSettings, fit_forest, regression_importances
 from cohortwatch.ml.preparation import VECTOR, Preparation
 from cohortwatch.plans import features, features_sql, modelling
+from cohortwatch.runtime import checkpoint
 from cohortwatch.schema import INT, KEY, LABEL, NUMBER, SCORE, TEXT, struct_of
 from cohortwatch.sources.layers import Layers
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_table, roc_auc, rows_of, run_sql, write_tables
+from tests.support import assert_same_table, plan_of, roc_auc, rows_of, run_sql, write_tables
 
 ROWS = struct_of(
     ra=TEXT, ano_referencia=INT, ida=NUMBER, ieg=NUMBER, ipp=NUMBER, ian=NUMBER, pedra=TEXT, target_risco=INT
@@ -83,6 +84,18 @@ def test_the_student_split_keeps_a_student_on_one_side(planted):
     assert sides.first().value_counts().to_dict() == {TRAIN: 1125, TEST: 375}
 
 
+def test_the_student_split_gives_each_kind_of_student_its_share(spark, medium_dir, tmp_path):
+    split = features.student_level_split(spark, medium_dir, str(tmp_path)).toPandas()
+    assert len(split) == run_sql(medium_dir, features_sql.CLASS_WEIGHTS).num_rows
+    students = split.groupby(["ra", SIDE])[LABEL].agg(["size", "sum"]).reset_index()
+    is_drawn = students[SIDE] == TEST
+    assert students.ra.is_unique and is_drawn.sum() == math.ceil(len(students) / 4)
+    kinds = is_drawn.groupby([students["size"], students["sum"]])
+    assert (kinds.sum() - kinds.size() * is_drawn.mean()).abs().max() < 1
+    summary = Layers(spark, str(tmp_path)).report("split_summary").read()
+    assert dict(rows_of(summary, SIDE, "alunos")) == students[SIDE].value_counts().to_dict()
+
+
 def test_the_training_slice_widens_only_if_the_training_years_lack_a_class(spark):
     def years_used(*labels_by_year):
         rows = labelled(spark, *labels_by_year)
@@ -124,6 +137,28 @@ def test_the_forest_ranks_unseen_rows_better_than_any_single_feature(planted, fo
     assert roc_auc(scored[SCORE], scored[LABEL]) > roc_auc(-scored.ida, scored[LABEL]) > 0.85
 
 
+def test_the_default_depth_finds_an_interaction_that_seven_levels_cannot(spark):
+    draw, names = np.random.default_rng(0), [f"x{number}" for number in range(10)]
+    values = (draw.random((6000, 10)) < 0.93).astype(float)
+    rows = [(f"RA-{n}", 2022 + n % 2, *row, int(all(row))) for n, row in enumerate(values.tolist())]
+    columns = struct_of(ra=TEXT, ano_referencia=INT, **dict.fromkeys(names, NUMBER), target_risco=INT)
+    training, unseen = (small_table(spark, rows[side::2], columns) for side in (0, 1))
+
+    def worst_miss(settings):
+        scored = fit_forest(training, names, [], settings).score(unseen)
+        return scored.agg(F.max(F.abs(F.col(SCORE) - F.col(LABEL)))).first()[0]
+
+    settings = RISK_FOREST._replace(trees=20)
+    assert worst_miss(settings) < 0.01 and worst_miss(settings._replace(max_depth=7)) > 0.2
+
+
+def test_a_well_partitioned_table_is_scored_where_it_lies(spark, planted, forest):
+    cores = spark.sparkContext.defaultParallelism
+    scored = forest.score(checkpoint(planted.repartition(3 * cores)))
+    assert "Exchange" not in plan_of(scored) and scored.rdd.getNumPartitions() == 3 * cores
+    assert forest.score(planted.coalesce(1)).rdd.getNumPartitions() == cores
+
+
 def test_importances_find_the_planted_signal(forest):
     shares = dict(rows_of(forest.importances()))
     assert sum(part.getNumTrees for part in forest.parts) == FEW_TREES.trees
@@ -188,6 +223,18 @@ def test_the_baseline_says_when_it_has_not_converged(planted, caplog):
     assert "did not converge" in caplog.text
 
 
+@pytest.mark.parametrize("categories", [5, 600])
+def test_converged_means_a_flat_objective_with_any_vocabulary(planted, categories):
+    rows = planted.withColumn("pedra", (F.crc32("ra") % categories).cast("string"))
+    fitted = fit_baseline(rows, NUMERIC, CATEGORICAL)
+    assert fitted.solution.converged and (fitted.preparation.encoder.width > MAX_NEWTON_WIDTH) == (categories > 5)
+    scored = fitted.score(rows).toPandas()
+    weights = len(scored) / 2 / scored.groupby(LABEL)[LABEL].transform("size")
+    pulls = (weights * (scored[SCORE] - scored[LABEL])).groupby(scored.pedra).sum()
+    assert np.abs(pulls + fitted.solution.coefficients[len(NUMERIC) : -1]).max() < 1e-6 * len(scored)
+    assert not fit_baseline(rows, NUMERIC, CATEGORICAL, max_iterations=3).solution.converged
+
+
 def test_triage_needs_a_score_or_a_label(planted):
     with pytest.raises(InputError, match="neither a score"):
         Explainer.fit(planted.drop(LABEL))

@@ -4,9 +4,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from cohortwatch.ml.forest import ForestSettings
 from cohortwatch.plans import (
     evaluation,
     evaluation_sql,
+    exchange,
+    exchange_sql,
     exports,
     exports_sql,
     features,
@@ -15,6 +18,7 @@ from cohortwatch.plans import (
     inbox_sql,
     ingestion,
     ingestion_sql,
+    modelling,
     panel,
     panel_sql,
     quality,
@@ -28,7 +32,7 @@ from cohortwatch.plans import (
 )
 from cohortwatch.streaming import deliveries, results_sql, risk, tallies
 from tests.awkward_tables import awkward_tables, flat_tables
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, run_sql, spark_settings, write_tables
 
 EXPECTED = {
     ingestion.normalize_sheets: ingestion_sql.SHEET_PANEL,
@@ -56,6 +60,7 @@ EXPECTED = {
     panel.publish_panel_layer: panel_sql.PUBLISHED_PANEL,
     panel.upsert_panel: panel_sql.MERGED_PANEL,
     panel.refresh_risk_labels: panel_sql.LABEL_CHANGES,
+    exchange.exchange_layers_csv: exchange_sql.ALL_LAYERS,
     quality.null_profile: quality_sql.NULL_PROFILE,
     quality.label_input_nulls: quality_sql.LABEL_INPUT_NULLS,
     quality.key_audit: quality_sql.KEY_AUDIT,
@@ -63,6 +68,7 @@ EXPECTED = {
     quality.layer_coverage: quality_sql.LAYER_COVERAGE,
     quality.risk_rate: quality_sql.RISK_RATE,
     quality.risk_reasons: quality_sql.RISK_REASONS,
+    quality.risk_rule_sensitivity: quality_sql.RULE_SENSITIVITY,
     quality.student_retention: quality_sql.RETENTION,
     quality.decompose_phase: quality_sql.PHASE_PARTS,
     quality.phase_quality: quality_sql.PHASE_QUALITY,
@@ -89,6 +95,7 @@ EXPECTED = {
     story.cohort_story_report: story_sql.HEADLINE_FACTS,
     features.model_input: features_sql.MODEL_INPUT,
     features.feature_audit: features_sql.FEATURE_AUDIT,
+    features.feature_drift: features_sql.FEATURE_DRIFT,
     features.class_weights: features_sql.CLASS_WEIGHTS,
     features.impute_features: features_sql.IMPUTED_FEATURES,
     features.standard_scale: features_sql.SCALED_FEATURES,
@@ -125,6 +132,7 @@ SIZE_DEPENDENT = [
     questions.indicator_quartiles,
     questions.low_engagement_alerts,
     features.one_hot_encode,
+    features.feature_drift,
     evaluation.binary_metrics,
     evaluation.roc_pr_curves,
     triage.top_share_watchlist,
@@ -160,3 +168,16 @@ def test_result_matches_sql(comparisons, tables):
 @pytest.mark.parametrize("job", SIZE_DEPENDENT, ids=lambda job: job.__name__)
 def test_result_is_the_same_on_the_paths_for_huge_tables(spark, folders, as_if_huge, job):
     assert_same_table(job(spark, folders["awkward"]), run_sql(folders["awkward"], EXPECTED[job]))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_top_lists_are_numbered_without_adaptive_execution(spark, folders, ansi):
+    awkward, few_trees = folders["awkward"], ForestSettings(trees=3, max_depth=3)
+    exact = [quality.null_profile, quality.top_phase_values, questions.risk_class_contrast]
+    learned = [triage.explanation_importances, questions.ipv_driver_importances, modelling.forest_feature_importances]
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": ansi}):
+        for job in [*exact, questions.median_split_profiles, questions.risk_segments]:
+            assert_same_table(job(spark, folders["sample"]), run_sql(folders["sample"], EXPECTED[job]))
+        for job, folder in [*[(job, awkward) for job in learned], (learned[1], folders["empty"])]:
+            places = sorted(row.posicao for row in job(spark, folder, few_trees).collect())
+            assert places == list(range(1, len(places) + 1)) != []

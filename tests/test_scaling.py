@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.operators import relational, triage
+from cohortwatch.operators import joins, relational, sketches, triage
 from cohortwatch.operators.reshape import in_years
 from cohortwatch.plans import exports, ingestion, panel, quality, questions
 from cohortwatch.plans import triage as triage_jobs
 from cohortwatch.sources.inputs import read_exports, read_scored
-from tests.support import spark_settings
+from tests.support import plan_of, spark_settings
 
 # Make Spark treat small tables as large: no broadcasts, no merging of tasks, and a low bar for skew.
 NOTHING_FITS_IN_MEMORY = {
@@ -23,10 +23,6 @@ NOTHING_FITS_IN_MEMORY = {
 }
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def plan_after_running(rows: DataFrame) -> str:
     rows.collect()
     return plan_of(rows).split("== Initial Plan ==")[0]
@@ -79,7 +75,28 @@ def test_a_stored_layer_is_read_only_for_the_years_asked(spark, small_dir):
     assert re.search(r"PartitionFilters: \[ano_referencia#\d+ IN \(2022,2023\)", plan)
 
 
-@pytest.mark.parametrize("operator", [relational.attendance_features, relational.loss_audit])
+@pytest.mark.parametrize("job", [quality.risk_rate, quality.dataset_overview, quality.risk_rule_sensitivity])
+def test_the_panel_is_labelled_once(spark, small_dir, job):
+    plan = plan_of(job(spark, small_dir))
+    assert plan.count("Window [") == plan.count("FileScan") == 1
+
+
+def test_sheet_headers_are_not_scanned_again_for_the_common_layouts(spark, small_dir):
+    assert plan_of(ingestion.normalize_sheets(spark, small_dir)).count("FileScan") == 1
+
+
+def test_a_few_heavy_rows_are_measured_before_they_are_fetched(spark, monkeypatch):
+    heavy = spark.range(50).select(F.repeat(F.col("id").cast("string"), 2**20).alias("text"))
+    fetched, fetch = [], type(heavy).toArrow
+    monkeypatch.setattr(type(heavy), "toArrow", lambda rows: fetched.append(fetch(rows)) or fetched[-1])
+    assert joins.fetch_if_small(heavy) is None and fetched[0].nbytes < 1000
+
+
+def students_reached(tables):
+    return sketches.students_reached(tables["tb_diario_frequencia"], tables["tb_diario_aula"])
+
+
+@pytest.mark.parametrize("operator", [relational.attendance_features, relational.loss_audit, students_reached])
 def test_a_hot_lesson_is_split_over_tasks_when_nothing_can_be_broadcast(spark, small_dir, operator):
     tables = read_exports(spark, small_dir)
     lesson = tables["tb_diario_aula"].dropna().first().id_diario_aula

@@ -8,11 +8,12 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortwatch import runtime
+from cohortwatch import filesystem, runtime
 from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import small_table
 from cohortwatch.schema import INT, NUMBER, TEXT, struct_of
-from cohortwatch.sources.store import DELETED, KeyedTable, Table
+from cohortwatch.sources import store
+from cohortwatch.sources.store import DELETED, KeyedTable, Table, TallyTable
 from tests.support import rows_of, spark_settings
 
 PAIRS = struct_of(key=TEXT, value=INT)
@@ -73,6 +74,32 @@ def test_the_highest_sequence_wins_also_after_compaction(spark, tmp_path, pairs,
     assert len(table.locations()) == min(compact_after, 3)
 
 
+@pytest.mark.parametrize("kind", [Table, TallyTable, KeyedTable])
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path, pairs, monkeypatch, kind):
+    monkeypatch.setattr(store, "VERSIONS_PER_FOLDER", 4)
+    table = kind(spark, str(tmp_path), PAIRS, [] if kind is Table else ["key"])
+    table.compact_after = 3
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "100 AS value"))
+    for batch_id in [*range(8), 7]:
+        table.append(pairs(**{"0": 1, f"new{batch_id}": 1}), batch_id)
+
+    assert len(table.locations()) <= 3 and table.locations()[0].endswith("v00000001-full")
+    expected = {Table: [1] * 8 + [100], TallyTable: [108], KeyedTable: [1]}[kind]
+    assert sorted(value for _, value in rows_of(table.read().where("key = '0'"))) == expected
+    assert table.read().where("key != '0'").count() == 19_999 + 8
+    assert len(table.superseded()) + len(table.locations()) == len(list(tmp_path.rglob("_SUCCESS")))
+
+
+def test_a_long_history_is_not_listed(spark, tmp_path, monkeypatch):
+    for folder in ["v00000001-full", "from00000256/v00000300-delta", "from00512000/v00512001-since2"]:
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "_SUCCESS").touch()
+    listed, names_in = set(), filesystem.names_in
+    monkeypatch.setattr(filesystem, "names_in", lambda _, path: listed.add(path) or names_in(spark, path))
+    assert len(Table(spark, str(tmp_path)).locations()) == 2
+    assert listed == {str(tmp_path), str(tmp_path / "from00512000")}
+
+
 @given(st.lists(st.tuples(st.text(min_size=1), st.floats(allow_nan=False)), min_size=30))
 @example([(text, 0.1) for text in HARD_FOR_CSV])
 @example([(None, None), ("\ufeffa", 5e-324), ("3.0", -0.0), ('"\x00', 1e23)])

@@ -9,14 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from cohortwatch.ml import dataset
 from cohortwatch.ml.forest import fit_forest
-from cohortwatch.plans import exports_sql, inbox
+from cohortwatch.plans import exports_sql, inbox, modelling
 from cohortwatch.schema import FLAG, KEY, LABEL, SCORE
 from cohortwatch.sources.inputs import read_panel
 from cohortwatch.sources.layers import Layers
 from cohortwatch.streaming import deliveries, results_sql, risk, tallies
 from tests.awkward_tables import awkward_tables
 from tests.sent_files import xlsx_file
-from tests.support import arrow_table, assert_same_table, rows_of, run_sql, write_tables
+from tests.support import arrow_table, assert_same_table, frame, rows_of, run_sql, write_tables
 
 
 @pytest.fixture
@@ -111,12 +111,13 @@ def test_the_reloaded_model_scores_like_the_fitted_one_and_is_not_fitted_again(
     spark, small_dir, tmp_path, monkeypatch
 ):
     fitted = []
+    Layers(spark, str(tmp_path)).report("selected_threshold").replace(spark.sql("SELECT 0.3D AS threshold"))
 
-    def fit_and_remember(training):
-        fitted.append(fit_forest(training))
+    def fit_and_remember(training, settings):
+        fitted.append(fit_forest(training, settings=settings))
         return fitted[-1]
 
-    monkeypatch.setattr(risk, "fit_forest", fit_and_remember)
+    monkeypatch.setattr(modelling, "fit_forest", fit_and_remember)
     risk.stream_model_scoring(spark, small_dir, str(tmp_path))
     resumed = risk.stream_model_scoring(spark, small_dir, str(tmp_path))
 
@@ -124,7 +125,22 @@ def test_the_reloaded_model_scores_like_the_fitted_one_and_is_not_fitted_again(
     expected = forest.score(dataset.current_cohort(read_panel(spark, small_dir)))
     assert rows_of(resumed, *KEY, SCORE) == rows_of(expected, *KEY, SCORE) != []
     assert resumed.where(f"{FLAG} != int({SCORE} >= 0.4)").isEmpty()
+    assert not resumed.where(f"{SCORE} BETWEEN 0.3 AND 0.4").isEmpty()
+    assert risk.ModelScoring.create(spark, small_dir, str(tmp_path), trained_threshold=True).threshold == 0.3
 
-    chosen = spark.range(1).selectExpr("0.7D AS threshold")
-    Layers(spark, str(tmp_path)).report("selected_threshold").replace(chosen)
-    assert risk.ModelScoring.create(spark, small_dir, str(tmp_path)).threshold == 0.7
+
+def test_an_attendance_batch_does_not_read_the_stored_features(spark, tmp_path, deliver, monkeypatch):
+    tables = awkward_tables(seed=7)
+    folder = write_tables(tmp_path / "tables", **tables)
+    job, rows = tallies.AttendanceFeatures.create(spark, folder, folder), tables["tb_diario_frequencia"]
+    deliver(job, rows[::2])
+    with monkeypatch.context() as patch:
+        patch.setattr(job.features, "_scan", None)
+        job.store(frame(spark, job.source, rows[1::2]), 1)
+    assert_same_table(job.result(), run_sql(folder, exports_sql.ATTENDANCE_FEATURES))
+
+
+def test_the_state_has_the_partitions_asked_for(spark, tmp_path, deliver):
+    deliver(risk.RiskLabels(spark, str(tmp_path), state_partitions=3), [{"ra": "a", "ano_referencia": 2022}])
+    assert len(list(tmp_path.glob("checkpoints/RiskLabels/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
