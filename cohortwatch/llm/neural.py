@@ -100,7 +100,9 @@ def lstm(weights: Weights, name: str, inputs: np.ndarray, mask: np.ndarray, lear
     return states[1:], backward
 
 
-def _gradients(name: str, d_given: np.ndarray, d_recalled: np.ndarray, inputs: np.ndarray, states: np.ndarray) -> Weights:
+def _gradients(
+    name: str, d_given: np.ndarray, d_recalled: np.ndarray, inputs: np.ndarray, states: np.ndarray
+) -> Weights:
     return {
         f"{name}.input": (d_given @ inputs.swapaxes(1, 2)).sum(axis=0),
         f"{name}.state": (d_recalled @ states[:-1].swapaxes(1, 2)).sum(axis=0),

@@ -101,10 +101,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
         return share(ordered == behind(ordered))
 
     pairs = scramble(behind(hashes)) ^ hashes
+    triples = scramble(behind(pairs)) ^ hashes
     byte_counts = np.array([np.bincount(np.frombuffer(each, np.uint8), minlength=256) for each in utf8(texts)])
     byte_shares = byte_counts / np.maximum(byte_counts.sum(axis=1, keepdims=True), 1)
     shapes = [share(words.lengths) / 4, share(words.lengths == 1), share(words.lengths <= 3), share(words.lengths > 15)]
-    repetition = [share(hashes == behind(hashes)), repeated(hashes), repeated(pairs), repeated(scramble(behind(pairs)) ^ pairs)]
+    repetition = [share(hashes == behind(hashes)), repeated(hashes), repeated(pairs), repeated(triples)]
     columns = [np.log1p(count) / 10, *shapes, *repetition, np.sqrt(byte_shares @ _KIND_OF_BYTE)]
     return np.minimum(np.column_stack(columns), 1).astype(np.float32)
 

@@ -20,7 +20,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cohortwatch.llm.arrays import bounds_of, owners, ranges, reduce_runs, slices
-from cohortwatch.llm.neural import Adam, Backward, Weights, bidirectional, gru, random_matrix, recurrent_weights, sigmoid
+from cohortwatch.llm.neural import (
+    Adam,
+    Backward,
+    Weights,
+    bidirectional,
+    gru,
+    random_matrix,
+    recurrent_weights,
+    sigmoid,
+)
 from cohortwatch.llm.words import SPACE_AND_PUNCTUATION, shingle_hashes, split_words
 
 WINDOW_WORDS, WINDOW_STRIDE = 32, 26
@@ -237,7 +246,8 @@ class _Examples:
         return windows, rows, bounds
 
     def _choose(self, badness: np.ndarray) -> None:
-        self.worst = np.array([start + badness[start:end].argmax() for start, end in pairwise(self.bounds) if end > start])
+        texts = [(start, end) for start, end in pairwise(self.bounds) if end > start]
+        self.worst = np.array([start + badness[start:end].argmax() for start, end in texts])
 
 
 def _learn(

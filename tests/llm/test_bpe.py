@@ -37,7 +37,8 @@ def expected_ids(vocabulary):
 
 
 def test_documents_encode_as_the_library_does_and_decode_again(spark, vocabulary, expected_ids):
-    rows = [*enumerate(AWKWARD), (10, None), (None, "no id"), (11, "twice"), (11, "twice"), (12, prose(Random(8), 99_000))]
+    rows = [*enumerate(AWKWARD), (10, None), (None, "no id"), (11, "twice"), (11, "twice")]
+    rows.append((12, prose(Random(8), 99_000)))
     encoded = encode_documents(documents(spark, rows), vocabulary, round_trip=True)
     expected = [(n, len(expected_ids(text)) // 4, expected_ids(text), (text or "").encode()) for n, text in rows]
     assert bag(encoded) == bag(expected)

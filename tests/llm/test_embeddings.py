@@ -33,7 +33,8 @@ def test_default_recall_holds_just_above_the_threshold_and_nothing_links_below(s
     across = unit(noise - first * (noise * first).sum(axis=1, keepdims=True))
     cosine = np.repeat([0.9501, 0.9499], 1000)[:, None]
     vectors = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * across])
-    links = near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist())))).toPandas().sort_values("vec_id").n_links
+    found = near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist()))))
+    links = found.toPandas().sort_values("vec_id").n_links
     assert links[:1000].mean() >= 0.985 and links[1000:2000].sum() == 0
 
 
@@ -41,7 +42,8 @@ def test_odd_vectors_have_defined_fates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2e-300]), (23, [1.0, 2.0, 0.0])]
     found = near_duplicate_vectors(table(spark, [*enumerate(unusable), *rows, (None, [1.0, 2.0])], "double"))
-    expected = [(20, 3, 20, True)] * 2 + [(21, 3, 20, False), (22, 3, 20, False), (23, 0, 23, True), (None, 0, None, True)]
+    expected = [(20, 3, 20, True)] * 2 + [(21, 3, 20, False), (22, 3, 20, False)]
+    expected += [(23, 0, 23, True), (None, 0, None, True)]
     assert bag(found) == bag([(n, 0, n, True) for n in range(len(unusable))] + expected)
 
 

@@ -50,7 +50,8 @@ def test_articles_are_extracted_exactly(labeller, layout):
 
 def test_odd_and_very_long_pages_keep_their_rows(spark, labeller):
     short, long = page(Random(24), "trained", 1), page(Random(25), "trained", 20_000)
-    rows = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", ""), (None, *short), (4, *short), (4, *short), (5, *long)]
+    rows = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", "")]
+    rows += [(None, *short), (4, *short), (4, *short), (5, *long)]
     stale = pages(spark, [(page_id, html, "stale") for page_id, html, _ in rows])
     assert bag(with_main_text(stale, labeller)) == bag(pages(spark, rows))
 

@@ -41,7 +41,8 @@ def rows():
     ordinary = [(n * 7 - 90, "\n".join(random.choices(pool, k=random.randint(1, 9)))) for n in range(120)]
     very_long = "\n".join(LICENCE if n % 63 == 0 or n % 64 == 0 else f"line {n}" for n in range(20_000))
     twice = "A line that two documents hold, one in two rows"
-    odd = [(1, None), (2, ""), (3, very_long), (None, LICENCE), (4, twice), (4, twice), (5, twice), (4, f"x\n{LICENCE}\n")]
+    odd = [(1, None), (2, ""), (3, very_long), (None, LICENCE)]
+    odd += [(4, twice), (4, twice), (5, twice), (4, f"x\n{LICENCE}\n")]
     return ordinary + odd
 
 

@@ -31,7 +31,8 @@ def test_the_gru_with_attention():
     logits, backward = attend(values, values["inputs"], MASK, learn=True)
     d_inputs, gradients = backward(2 * logits)
     assert not d_inputs.swapaxes(1, 2)[~MASK].any()
-    assert_gradients(lambda at: (attend(at, at["inputs"], MASK)[0] ** 2).sum(), values, gradients | {"inputs": d_inputs})
+    gradients["inputs"] = d_inputs
+    assert_gradients(lambda at: (attend(at, at["inputs"], MASK)[0] ** 2).sum(), values, gradients)
 
 
 def test_the_lstm_block_labeller():
@@ -42,7 +43,8 @@ def test_the_lstm_block_labeller():
 
     def loss(at):
         inputs = np.maximum(features @ at["embedding"].T + at["bias"], 0).swapaxes(1, 2)
-        logits = at["output"] @ np.concatenate([bidirectional(lstm, at, inputs, MASK)[0], inputs], axis=1) + at["offset"]
+        states, _ = bidirectional(lstm, at, inputs, MASK)
+        logits = at["output"] @ np.concatenate([states, inputs], axis=1) + at["offset"]
         return (np.logaddexp(0, logits) - labels * logits)[MASK].sum() / (BATCH_BLOCKS // 2)
 
     assert_gradients(loss, values, loss_gradients(values, features, labels, MASK))

@@ -53,7 +53,8 @@ def test_windows_overlap_and_cover_every_word(length):
 
 
 def test_filtering_keeps_odd_clean_rows_with_all_their_columns(spark, model):
-    table = documents(spark, [(1, None), (2, ""), (3, "?!"), (None, "ba ce", None), (4, "di"), (4, "di"), (5, "ba blargh")])
+    rows = [(1, None), (2, ""), (3, "?!"), (None, "ba ce", None), (4, "di"), (4, "di"), (5, "ba blargh")]
+    table = documents(spark, rows)
     assert bag(drop_toxic(table, model, 0.7)) == bag(table.filter("NOT doc_id <=> 5"))
     assert drop_toxic(table, model, 0.0).collect() == []
     assert with_toxicity(documents(spark, []), model).collect() == []
