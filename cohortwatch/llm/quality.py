@@ -116,7 +116,11 @@ def train_quality(trusted: np.ndarray, unlabelled: np.ndarray, seed: int) -> Qua
     if not len(trusted) or not len(unlabelled):
         return QualityModel(0.5, _starting_weights(random))
     prior = estimate_prior(trusted, unlabelled, random)
-    return QualityModel(prior, _minimise_risk(trusted, unlabelled, prior, random))
+    # Too high a prior lets a whole kind of junk pass, while one slightly too low merely softens good scores.
+    # The risk therefore takes the estimate less its standard error.
+    error = np.sqrt(prior * (1 - prior) * (1 / len(trusted) + 1 / len(unlabelled)))
+    cautious = float(max(prior - error, PRIOR_BOUNDS[0]))
+    return QualityModel(prior, _minimise_risk(trusted, unlabelled, cautious, random))
 
 
 def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray, random: np.random.Generator) -> float:
