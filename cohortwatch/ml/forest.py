@@ -34,6 +34,7 @@ class ForestSettings(NamedTuple):
     """The size of a forest. Each further level of depth costs a pass over the rows and doubles the model.
 
     The default depth and bins lie where the risk model's hold-out AUC stops rising, and apply at any size.
+    ``pass_megabytes`` bounds the split statistics that a task gathers in one pass; more means fewer passes.
     """
 
     trees: int = 500
@@ -42,6 +43,7 @@ class ForestSettings(NamedTuple):
     bins: int = 128
     seed: int = SEED
     trees_per_part: int = 64
+    pass_megabytes: int = 64
 
     def parts(self) -> list[dict[str, Any]]:
         """MLlib parameters for the smaller forests that together are this one. Each learns from all rows.
@@ -57,6 +59,7 @@ class ForestSettings(NamedTuple):
                 "minInstancesPerNode": self.min_rows_per_leaf,
                 "maxBins": self.bins,
                 "seed": seeds.getrandbits(31),
+                "maxMemoryInMB": self.pass_megabytes,
                 "cacheNodeIds": True,
             }
             for part in range(count)
