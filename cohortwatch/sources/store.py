@@ -91,9 +91,10 @@ class Table:
     def stored_columns(self) -> list[str]:
         """Those columns of ``read`` that the files really have; the others read as null."""
         rows = self.read()
-        files = rows.inputFiles()
-        stored = self.spark.read.load(files[0], self.file_format, **self._options()) if files else rows
-        return [name for name in rows.columns if name in stored.columns or name in self.partition_by]
+        if not rows.inputFiles():
+            return rows.columns
+        stored = self.spark.read.load(self.locations()[0], self.file_format, **self._options())
+        return [name for name in rows.columns if name in stored.columns]
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it as read back."""

@@ -138,18 +138,18 @@ def test_the_forest_ranks_unseen_rows_better_than_any_single_feature(planted, fo
 
 
 def test_the_default_depth_finds_an_interaction_that_seven_levels_cannot(spark):
-    draw, names = np.random.default_rng(0), [f"x{number}" for number in range(10)]
-    values = (draw.random((6000, 10)) < 0.93).astype(float)
-    rows = [(f"RA-{n}", 2022 + n % 2, *row, int(all(row))) for n, row in enumerate(values.tolist())]
-    columns = struct_of(ra=TEXT, ano_referencia=INT, **dict.fromkeys(names, NUMBER), target_risco=INT)
-    training, unseen = (small_table(spark, rows[side::2], columns) for side in (0, 1))
-
-    def worst_miss(settings):
-        scored = fit_forest(training, names, [], settings).score(unseen)
-        return scored.agg(F.max(F.abs(F.col(SCORE) - F.col(LABEL)))).first()[0]
-
-    settings = RISK_FOREST._replace(trees=20)
-    assert worst_miss(settings) < 0.01 and worst_miss(settings._replace(max_depth=7)) > 0.2
+    # Risk is a random pattern over a grid of two features, and neither says anything alone.
+    draw = np.random.default_rng(0)
+    pattern, cells = draw.integers(2, size=(20, 20)), draw.integers(20, size=(12_000, 2)).tolist()
+    rows = [(f"RA-{n}", 2022, ida, ieg, None, None, None, int(pattern[ida, ieg])) for n, (ida, ieg) in enumerate(cells)]
+    training, unseen = (small_table(spark, rows[side::2], ROWS) for side in (0, 1))
+
+    def error_rate(settings):
+        scored = fit_forest(training, ["ida", "ieg"], [], settings).score(unseen)
+        return scored.where(f"int({SCORE} >= 0.5) != {LABEL}").count() / unseen.count()
+
+    settings = RISK_FOREST._replace(trees=40)
+    assert error_rate(settings) < 0.03 and error_rate(settings._replace(max_depth=7)) > 0.1
 
 
 def test_a_well_partitioned_table_is_scored_where_it_lies(spark, planted, forest):
