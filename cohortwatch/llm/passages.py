@@ -10,6 +10,7 @@ only the shingle and its circle's number are shuffled. A shingle that is everywh
 chunk, and no task ever lists its holders.
 """
 
+from collections.abc import Generator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -69,31 +70,37 @@ def shingle_sets(documents: DataFrame, shingle_words: int, chunk_bytes: int) ->
 
 
 def _post_shingles(shingle_words: int, chunk_bytes: int, buckets: int, batches: Batches) -> Batches:
-    """Per chunk, a row for each text and a packed row of distinct shingles for each range of hashes."""
     first_circle = TaskContext.get().partitionId() << 32
-    for batch in slices(batches, max_bytes=chunk_bytes):
-        digests, sets = _distinct_sets(batch, shingle_words)
-        shingles, postings, circles = _form_circles(list(sets.values()))
-        circles_of = dict(zip(sets, circles))
-        yield batch_of(
-            _POSTED,
-            bucket=scramble(first_circle + np.arange(len(batch))) % np.uint64(buckets),
-            doc_id=batch["doc_id"],
-            digest=digests,
-            size=[len(sets[digest]) for digest in digests],
-            circles=[circles_of[digest] + first_circle for digest in digests],
-        )
-        bucket = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-        bounds = run_bounds(bucket)
-        postings["step"] = np.diff(shingles, prepend=np.uint64(0))
-        postings["step"][bounds[:-1]] = shingles[bounds[:-1]]
-        yield batch_of(
-            _POSTED,
-            bucket=bucket[bounds[:-1]],
-            first_circle=np.full(len(bounds) - 1, first_circle),
-            postings=[_pack(postings[start:end]) for start, end in pairwise(bounds)],
-        )
-        first_circle += max(len(batch), int(postings["circle"].max(initial=0)) + 1)
+    for chunk in slices(batches, max_bytes=chunk_bytes):
+        first_circle += yield from _post_chunk(chunk, shingle_words, buckets, first_circle)
+
+
+def _post_chunk(
+    chunk: pa.RecordBatch, shingle_words: int, buckets: int, first_circle: int
+) -> Generator[pa.RecordBatch, None, int]:
+    """A row for each text, and a packed row of shingles for each range of hashes. Returns the circles formed."""
+    digests, sets = _distinct_sets(chunk, shingle_words)
+    shingles, postings, circles = _form_circles(list(sets.values()))
+    circles_of = dict(zip(sets, circles))
+    yield batch_of(
+        _POSTED,
+        bucket=scramble(first_circle + np.arange(len(chunk))) % np.uint64(buckets),
+        doc_id=chunk["doc_id"],
+        digest=digests,
+        size=[len(sets[digest]) for digest in digests],
+        circles=[circles_of[digest] + first_circle for digest in digests],
+    )
+    bucket = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    bounds = run_bounds(bucket)
+    np.subtract(shingles[1:], shingles[:-1], out=postings["step"][1:])
+    postings["step"][bounds[:-1]] = shingles[bounds[:-1]]
+    yield batch_of(
+        _POSTED,
+        bucket=bucket[bounds[:-1]],
+        first_circle=np.full(len(bounds) - 1, first_circle),
+        postings=[_pack(postings[start:end]) for start, end in pairwise(bounds)],
+    )
+    return max(int(own[-1]) for own in circles) + 1
 
 
 def _distinct_sets(batch: pa.RecordBatch, shingle_words: int) -> tuple[list[bytes], dict[bytes, np.ndarray]]:
@@ -115,22 +122,24 @@ def _form_circles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[
     Circle ``i`` is set ``i`` alone. Circles of several sets are numbered after those.
     """
     shingles = np.concatenate(sets)
-    order = shingles.argsort()
-    shingles, holder = shingles[order], owners(bounds_of([len(each) for each in sets]))[order]
+    holder = np.repeat(np.arange(len(sets), dtype=np.int32), [len(each) for each in sets])[shingles.argsort()]
+    shingles.sort()
     runs = run_bounds(shingles)
+    shingles = shingles[runs[:-1]]
     postings = np.empty(len(runs) - 1, _POSTING)
     postings["circle"], postings["holders"] = holder[runs[:-1]], np.diff(runs)
 
     shared = np.flatnonzero(postings["holders"] > 1)
-    signatures = reduce_runs(np.add, scramble(np.arange(len(sets)))[holder], runs)[shared]
+    sizes = postings["holders"][shared].astype(np.int64)
+    signatures = reduce_runs(np.add, scramble(holder[ranges(runs[shared], sizes)]), bounds_of(sizes))
     _, examples, numbers = np.unique(signatures, return_index=True, return_inverse=True)
     postings["circle"][shared] = len(sets) + numbers
 
-    sizes = postings["holders"][shared[examples]].astype(np.int64)
+    sizes = sizes[examples]
     members = np.concatenate([np.arange(len(sets)), holder[ranges(runs[shared[examples]], sizes)]])
     circles = np.concatenate([np.arange(len(sets)), len(sets) + owners(bounds_of(sizes))])
     by_member = members.argsort(kind="stable")
-    return shingles[runs[:-1]], postings, np.split(circles[by_member], run_bounds(members[by_member])[1:-1])
+    return shingles, postings, np.split(circles[by_member], run_bounds(members[by_member])[1:-1])
 
 
 def _count_bucket(rows: pa.Table) -> Batches:
