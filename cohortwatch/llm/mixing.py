@@ -17,8 +17,8 @@ from cohortwatch.runtime import stage
 
 # Expected copies are fixed-point integers, so their sums do not depend on the order of addition.
 FRACTION_BITS = 22
-# Documents of one source and size are summed in this many separate windows.
-SALTS = 4096
+# Documents of one source and size are split this many ways, and each part as many ways again.
+SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -111,12 +111,13 @@ def _draw(documents: DataFrame, mix: Mix) -> DataFrame:
         {
             "expected": F.round(rate * one).cast("long"),
             "salt": F.pmod(lot, F.lit(SALTS)),
+            "finer_salt": F.pmod(lot, F.lit(SALTS * SALTS)),
             "tie": F.struct(lot.alias("lot"), "doc_id", "content"),
         }
     )
     start = F.col("before") + F.pmod(F.xxhash64(F.lit(mix.seed), "source"), F.lit(one))
     crossed = F.shiftright(start + F.col("expected"), FRACTION_BITS) - F.shiftright(start, FRACTION_BITS)
-    summed = _with_sum_before(laid_out, ["source_no", "size", "salt", "tie"])
+    summed = _with_sum_before(laid_out, ["source_no", "size", "salt", "finer_salt", "tie"])
     return summed.withColumn("copies", crossed.cast("int"))
 
 
