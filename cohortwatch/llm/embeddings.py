@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cohortwatch.llm.arrays import batch_of, owners, scramble, unnest
 from cohortwatch.llm.components import connected_components
-from cohortwatch.llm.frames import Batches, long_id, map_batches, map_groups
-from cohortwatch.llm.neighbourhoods import TILE_KEY, deal_tiles, find_anchors
+from cohortwatch.llm.frames import Batches, long_id, map_batches
+from cohortwatch.llm.neighbourhoods import deal_tiles, find_anchors, map_packed_tiles, tile_bounds
 from cohortwatch.runtime import stage
 
 # A projection is cut into cells this many times as wide as the greatest distance that links.
@@ -92,7 +92,7 @@ def near_duplicate_vectors(embeddings: DataFrame, join: CosineJoin = CosineJoin(
     members = stage(distinct.join(anchors, "id")).select("*", F.posexplode("all").alias("place", "anchor"))
     members = members.withColumn("earlier", F.slice("all", 1, F.col("place"))).drop("all", "place")
     tiles = deal_tiles(members, F.lit(True), F.lit(1 / join.tile_rows))
-    found = stage(map_groups(tiles, TILE_KEY, partial(_check_tile, join.threshold), _FOUND))
+    found = stage(map_packed_tiles(tiles, partial(_check_tiles, join.threshold), _FOUND))
 
     totals = distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
@@ -141,25 +141,27 @@ def _hash_vectors(join: CosineJoin, tables: int, projections: int, batches: Batc
                 yield batch_of(_BUCKETS, item=items, bucket=scramble(keys.ravel()).view(np.int64))
 
 
-def _check_tile(threshold: float, tile: pa.Table) -> Batches:
+def _check_tiles(threshold: float, tiles: pa.Table) -> Batches:
     """Per linked vector, the rows that it links with here for the first time and the least id that it reaches."""
-    is_left, is_right = tile["left"].to_numpy(), tile["right"].to_numpy()
-    for rows, units in _unit_vectors(tile["vector"]):
+    is_left, is_right = tiles["left"].to_numpy(), tiles["right"].to_numpy()
+    tile = owners(tile_bounds(tiles))
+    for rows, units in _unit_vectors(tiles["vector"]):
         left, right = np.nonzero(units[is_left[rows]] @ units[is_right[rows]].T >= threshold)
         left, right = rows[is_left[rows]][left], rows[is_right[rows]][right]
-        left, right = left[left != right], right[left != right]
+        meet = (left != right) & (tile[left] == tile[right])
+        left, right = left[meet], right[meet]
         if not len(left):
             continue
-        new_rows = tile["copies"].to_numpy()[right] * ~_met_earlier(tile["earlier"], left, right)
-        links = np.zeros(len(tile), np.int64)
+        new_rows = tiles["copies"].to_numpy()[right] * ~_met_earlier(tiles["earlier"], left, right)
+        links = np.zeros(len(tiles), np.int64)
         np.add.at(links, left, new_rows)
-        ids = tile["id"].to_numpy()
+        ids = tiles["id"].to_numpy()
         roots = ids.copy()
         while (roots[left] != roots[right]).any():
             np.minimum.at(roots, left, roots[right])
             np.minimum.at(roots, right, roots[left])
         told = np.flatnonzero((links > 0) | (roots != ids))
-        yield batch_of(_FOUND, key=tile["key"].take(told), id=ids[told], root=roots[told], links=links[told])
+        yield batch_of(_FOUND, key=tiles["key"].take(told), id=ids[told], root=roots[told], links=links[told])
 
 
 def _met_earlier(earlier: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

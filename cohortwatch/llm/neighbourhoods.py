@@ -6,12 +6,20 @@ neighbourhood, yet an item's payload travels once per anchor and not once per bu
 compared in tiles of bounded size, so a huge one spreads over the cluster.
 """
 
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwatch.llm.arrays import run_bounds
+from cohortwatch.llm.frames import Batches, map_batches
 from cohortwatch.runtime import stage
 
 TILE_KEY = ("anchor", "tile_row", "tile_column")
+_PACKED_ROWS = 128
 
 
 def find_anchors(entries: DataFrame) -> DataFrame:
@@ -47,3 +55,26 @@ def deal_tiles(members: DataFrame, probing: Column, load: Column) -> DataFrame:
         .withColumn("right", F.col("tile_column") == own_column)
         .drop("probing", "load", "tile_rows")
     )
+
+
+def map_packed_tiles(tiles: DataFrame, work: Callable[[pa.Table], Batches], schema: pa.Schema) -> DataFrame:
+    """Apply ``work`` to runs of whole tiles. Most tiles are tiny, and a call for each would cost more than they do."""
+
+    def pack(batches: Batches) -> Batches:
+        held = []
+        for batch in batches:
+            rows = pa.Table.from_batches([*held, batch]).combine_chunks()
+            starts = tile_bounds(rows)[:-1]
+            cuts = starts[run_bounds(starts // _PACKED_ROWS)[:-1]]
+            for start, end in pairwise(cuts):
+                yield from work(rows.slice(start, end - start))
+            held = rows.slice(cuts[-1]).to_batches()
+        if held:
+            yield from work(pa.Table.from_batches(held))
+
+    return map_batches(tiles.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY), pack, schema)
+
+
+def tile_bounds(rows: pa.Table) -> np.ndarray:
+    """Where each tile of a run starts, and where the last one ends."""
+    return run_bounds(*(rows[name].to_numpy() for name in TILE_KEY))

@@ -5,6 +5,7 @@ import pytest
 
 from cohortwatch.llm.embeddings import CosineJoin, near_duplicate_vectors
 from tests.llm.corpora import bag, least_reachable, with_clashes
+from tests.support import spark_settings
 
 
 def table(spark, rows, element="float"):
@@ -24,7 +25,8 @@ def test_links_are_counted_once_and_equal_brute_force(spark, tile_rows):
     least = least_reachable(range(450), np.argwhere(linked).tolist())
     expected = [(n, int(linked[n].sum()), least[n], least[n] == n) for n in range(450)]
     join = CosineJoin(recall=1 - 1e-7, tile_rows=tile_rows)
-    assert bag(near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist()))), join)) == bag(expected)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "97"}):
+        assert bag(near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist()))), join)) == bag(expected)
 
 
 def test_default_recall_holds_just_above_the_threshold_and_nothing_links_below(spark):
