@@ -74,7 +74,7 @@ def similarity_components(documents: DataFrame, join: JaccardJoin = JaccardJoin(
     rest = deal_tiles(marked, F.col("loose").isNotNull(), _load(join))
     far = map_groups(rest, TILE_KEY, partial(_connect, join), _ROOTS)
 
-    components = connected_components(near.union(far).select("id", "root").union(_copies(texts, sets)))
+    components = connected_components(near.union(far).select("id", "root").union(stage(_copies(texts, sets))))
     return texts.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
