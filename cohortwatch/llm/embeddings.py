@@ -16,18 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.llm.arrays import batch_of, owners, scramble, unnest
+from cohortwatch.llm.arrays import batch_of, owners, unnest
+from cohortwatch.llm.buckets import elect_anchors
 from cohortwatch.llm.components import connected_components
-from cohortwatch.llm.frames import Batches, long_id, map_batches
-from cohortwatch.llm.neighbourhoods import deal_tiles, find_anchors, map_packed_tiles, tile_bounds
+from cohortwatch.llm.frames import Batches, long_id
+from cohortwatch.llm.neighbourhoods import deal_tiles, map_packed_tiles, tile_bounds
 from cohortwatch.runtime import stage
 
 # A projection is cut into cells this many times as wide as the greatest distance that links.
 CELL_WIDTH = 4.0
-_PROJECTIONS_AT_ONCE = 1 << 20
+_KEYS_AT_ONCE, _PROJECTIONS_AT_ONCE = 1 << 20, 1 << 17
 
 _KEY = pa.struct({"high": pa.int64(), "low": pa.int64()})
-_BUCKETS = pa.schema({"item": pa.int64(), "bucket": pa.int64()})
 _FOUND = pa.schema({"key": _KEY, "id": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
 
@@ -85,9 +85,10 @@ def near_duplicate_vectors(embeddings: DataFrame, join: CosineJoin = CosineJoin(
         .groupBy("key")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    hashing = partial(_hash_vectors, join, *join.layout(distinct.count()))
-    entries = map_batches(distinct.select("id", "vector"), hashing, _BUCKETS)
-    anchors = find_anchors(entries.withColumns({"leader": F.col("item"), "members": F.lit(1)}))
+    vectors = distinct.count()
+    tables, projections = join.layout(vectors)
+    hashing = partial(_hash_vectors, join, tables, projections)
+    anchors = elect_anchors(distinct.select("id", "vector"), hashing, vectors * tables).distinct()
     anchors = anchors.groupBy(F.col("item").alias("id")).agg(F.sort_array(F.collect_list("anchor")).alias("all"))
     members = stage(distinct.join(anchors, "id")).select("*", F.posexplode("all").alias("place", "anchor"))
     members = members.withColumn("earlier", F.slice("all", 1, F.col("place"))).drop("all", "place")
@@ -125,20 +126,22 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndar
         yield np.flatnonzero(lengths == length), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _hash_vectors(join: CosineJoin, tables: int, projections: int, batches: Batches) -> Batches:
-    step = max(1, _PROJECTIONS_AT_ONCE // (tables * projections))
-    for batch in batches:
-        ids = batch["id"].to_numpy()
-        for rows, units in _unit_vectors(batch["vector"]):
-            random = np.random.default_rng([join.seed, units.shape[1]])
-            directions = random.standard_normal((units.shape[1], tables * projections)) / join.cell
-            shifts = random.random(tables * projections)
-            factors = random.integers(2**63, size=(tables, projections + 1))
-            for start in range(0, len(rows), step):
-                cells = np.floor(units[start : start + step] @ directions + shifts).astype(np.int64)
-                keys = (cells.reshape(-1, tables, projections) * factors[:, 1:]).sum(axis=2) + factors[:, 0]
-                items = np.repeat(ids[rows[start : start + step]], tables)
-                yield batch_of(_BUCKETS, item=items, bucket=scramble(keys.ravel()).view(np.int64))
+def _hash_vectors(
+    join: CosineJoin, tables: int, projections: int, batch: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of ids, with the bucket key of each in every table."""
+    ids, step = batch["id"].to_numpy(), max(1, _KEYS_AT_ONCE // tables)
+    for rows, units in _unit_vectors(batch["vector"]):
+        random = np.random.default_rng([join.seed, units.shape[1]])
+        directions = random.standard_normal((units.shape[1], tables * projections)) / join.cell
+        shifts = random.random(tables * projections)
+        factors = random.integers(2**63, size=(tables, projections + 1))
+        for start in range(0, len(rows), step):
+            run, keys = units[start : start + step], []
+            for part in np.array_split(run, len(run) * tables * projections // _PROJECTIONS_AT_ONCE + 1):
+                cells = np.floor(part @ directions + shifts).astype(np.int64).reshape(-1, tables, projections)
+                keys.append(np.einsum("vtp,tp->vt", cells, factors[:, 1:]) + factors[:, 0])
+            yield ids[rows[start : start + step]], np.concatenate(keys)
 
 
 def _check_tiles(threshold: float, tiles: pa.Table) -> Batches:
