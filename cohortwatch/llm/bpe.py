@@ -25,6 +25,15 @@ from cohortwatch.llm.merges import MergeTable, merge_pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The letters and numerals that Unicode has gained since version 16, in hexadecimal. The regex module knows
+# them and tiktoken does not, so they are split as symbols, as it splits them.
+NEWER_THAN_UNICODE_16 = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split()
+_NEWER = "[" + "".join(regex.sub(r"\w+", r"\\x{\g<0>}", span) for span in NEWER_THAN_UNICODE_16) + "]"
+
 # The new pre-tokens of this much text share one run of the merge loop.
 MERGE_BYTES = 6 << 20
 # A task forgets the pre-tokens that it has merged once their tokens number more than this.
@@ -81,7 +90,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._merges = vocabulary.merges
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._forget()
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -89,7 +98,8 @@ class Encoder:
         if len(self._ids) > MAX_REMEMBERED_TOKENS:
             self._forget()
         known = len(self._numbers)
-        numbered = [self._number_pieces(text) for text in texts]
+        has_newer = pc.match_substring_regex(pa.array(texts, pa.large_string()), _NEWER).to_pylist()
+        numbered = list(map(self._number_pieces, texts, has_newer))
         new_pieces = [piece.encode() for piece in islice(self._numbers, known, None)]
         ids, lengths = merge_pieces(new_pieces, self._merges)
         self._ids = np.concatenate([self._ids, ids.astype("<u4")])
@@ -97,8 +107,12 @@ class Encoder:
         starts = bounds_of(self._lengths)
         return [self._ids[ranges(starts[pieces], self._lengths[pieces])].tobytes() for pieces in numbered]
 
-    def _number_pieces(self, text: str) -> np.ndarray:
-        pieces = self._split(text, concurrent=False)
+    def _number_pieces(self, text: str, has_newer: bool) -> np.ndarray:
+        if has_newer:
+            masked = pc.replace_substring_regex(text, _NEWER, "\N{REPLACEMENT CHARACTER}").as_py()
+            pieces = [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+        else:
+            pieces = self._pattern.findall(text, concurrent=False)
         return np.fromiter(map(self._numbers.__getitem__, pieces), np.int32, len(pieces))
 
     def _forget(self) -> None:

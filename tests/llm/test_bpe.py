@@ -1,6 +1,6 @@
 """Byte-level BPE against the tiktoken library and against the plain merge loop."""
 
-from itertools import product
+from itertools import batched, product
 from random import Random
 
 import numpy as np
@@ -52,6 +52,13 @@ def test_any_text_encodes_as_the_library_does(vocabulary, expected_ids, texts):
     assert Encoder(vocabulary).encode(texts) == [expected_ids(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(vocabulary, expected_ids):
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"{chr(point)}'s" for point in part) for part in batched(points, 64)]
+    encoded = Encoder(vocabulary).encode(texts)
+    assert [hex(ord(text[0])) for text, ids in zip(texts, encoded) if ids != expected_ids(text)] == []
+
+
 def test_remembering_and_forgetting_pre_tokens_changes_nothing(vocabulary, expected_ids, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_REMEMBERED_TOKENS", 300)
     random, encoder = Random(9), Encoder(vocabulary)
