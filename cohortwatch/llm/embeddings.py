@@ -3,6 +3,10 @@
 On the unit sphere a cosine bound is a distance bound. Each hash table quantises several Gaussian projections
 of the normalised vectors, and vectors that agree in all of them share a bucket. Only ids and bucket keys are
 shuffled per table; a vector itself moves only to where it has a bucket-mate.
+
+Vectors within half the linking angle of one bucket-mate form a *clique*: by the triangle inequality they all
+link with one another. Their links are counted and not checked pair by pair, so a mass of near copies costs time
+in proportion to its size.
 """
 
 import math
@@ -13,7 +17,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.arrays import batch_of, owners, unnest
@@ -85,15 +89,10 @@ def near_duplicate_vectors(embeddings: DataFrame, join: CosineJoin = CosineJoin(
         .groupBy("key")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
-    vectors = distinct.count()
-    tables, projections = join.layout(vectors)
-    hashing = partial(_hash_vectors, join, tables, projections)
-    anchors = elect_anchors(distinct.select("id", "vector"), hashing, vectors * tables).distinct()
-    anchors = anchors.groupBy(F.col("item").alias("id")).agg(F.sort_array(F.collect_list("anchor")).alias("all"))
-    members = stage(distinct.join(anchors, "id")).select("*", F.posexplode("all").alias("place", "anchor"))
-    members = members.withColumn("earlier", F.slice("all", 1, F.col("place"))).drop("all", "place")
-    tiles = deal_tiles(members, F.lit(True), F.lit(1 / join.tile_rows))
-    found = stage(map_packed_tiles(tiles, partial(_check_tiles, join.threshold), _FOUND))
+    members = _with_cliques(_with_anchors(distinct, join), join.threshold)
+    tiles = deal_tiles(_by_anchor(members), ~F.col("settled"), F.lit(1 / join.tile_rows))
+    checked = map_packed_tiles(tiles, partial(_check_tiles, join.threshold), _FOUND)
+    found = stage(checked.unionByName(_links_within_cliques(members)))
 
     totals = distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
     n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
@@ -115,6 +114,70 @@ def _with_keys(embeddings: DataFrame) -> DataFrame:
     return rows.withColumn("key", F.when(usable, key))
 
 
+def _with_anchors(distinct: DataFrame, join: CosineJoin) -> DataFrame:
+    """The vectors that have a bucket-mate, with ``all`` their anchors.
+
+    The ``centre`` is the anchor met most often, or null if each was met only once, as strangers are.
+    """
+    vectors = distinct.count()
+    tables, projections = join.layout(vectors)
+    hashing = partial(_hash_vectors, join, tables, projections)
+    elected = elect_anchors(distinct.select("id", "vector"), hashing, vectors * tables)
+    met = elected.groupBy(F.col("item").alias("id"), "anchor").agg(F.count("*").alias("times"))
+    centre = F.when(F.max("times") > 1, _commonest("anchor"))
+    anchors = met.groupBy("id").agg(F.sort_array(F.collect_list("anchor")).alias("all"), centre.alias("centre"))
+    return stage(distinct.join(anchors, "id"))
+
+
+def _with_cliques(members: DataFrame, threshold: float) -> DataFrame:
+    """Replace ``centre`` by ``clique``, which is null unless the vector lies close enough to that centre."""
+    hopeful = members.dropna(subset="centre")
+    centres = hopeful.filter(F.array_contains("all", F.col("id"))).groupBy(F.col("id").alias("centre"))
+    paired = hopeful.join(stage(centres.agg(F.min("vector").alias("middle"))), "centre", "left")
+    comparable = F.size("middle") == F.size("vector")
+    cosine = _cosine(F.col("vector"), F.when(comparable, F.col("middle")).otherwise(F.col("vector")))
+    # The margin leaves every pair that rounding could decide to the exact check.
+    inside = comparable & (cosine >= math.sqrt((1 + threshold) / 2) + 1e-9)
+    judged = stage(paired.withColumn("clique", F.when(inside, F.col("centre"))).drop("middle"))
+    return judged.unionByName(members.filter(F.isnull("centre")), allowMissingColumns=True).drop("centre")
+
+
+def _by_anchor(members: DataFrame) -> DataFrame:
+    """A row per vector and anchor. Those of the anchor's largest clique are ``settled`` among themselves."""
+    placed = members.select("*", F.posexplode("all").alias("place", "anchor"))
+    placed = placed.withColumn("earlier", F.slice("all", 1, F.col("place"))).drop("all", "place")
+    tied = placed.filter(F.isnotnull("clique"))
+    sizes = tied.groupBy("anchor", "clique").agg(F.count("*").alias("times"))
+    largest = stage(sizes.groupBy("anchor").agg(_commonest("clique").alias("largest")))
+    tied = tied.join(largest, "anchor").withColumn("settled", F.col("clique") == F.col("largest")).drop("largest")
+    return tied.unionByName(placed.filter(F.isnull("clique")).withColumn("settled", F.lit(False)))
+
+
+def _links_within_cliques(members: DataFrame) -> DataFrame:
+    tied = members.filter(F.isnotnull("clique"))
+    sizes = stage(tied.groupBy("clique").agg(F.sum("copies").alias("rows")))
+    links = F.col("rows") - F.col("copies")
+    return tied.join(sizes, "clique").select("key", "id", F.col("clique").alias("root"), links.alias("links"))
+
+
+def _commonest(column: str) -> Column:
+    """The least of a group's values with the most ``times``."""
+    return F.min_by(column, F.struct(-F.col("times"), column))
+
+
+def _cosine(first: Column, second: Column) -> Column:
+    """The cosine of two usable vectors of one length."""
+
+    @F.arrow_udf("double")
+    def cosines(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = np.empty(len(left))
+        for (rows, own), (_, other) in zip(_unit_vectors(left), _unit_vectors(right)):
+            found[rows] = (own * other).sum(axis=1)
+        return pa.array(found)
+
+    return cosines(first, second)
+
+
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of vector, the rows that have it and their normalised matrix."""
     values, bounds = unnest(vectors)
@@ -147,17 +210,21 @@ def _hash_vectors(
 def _check_tiles(threshold: float, tiles: pa.Table) -> Batches:
     """Per linked vector, the rows that it links with here for the first time and the least id that it reaches."""
     is_left, is_right = tiles["left"].to_numpy(), tiles["right"].to_numpy()
-    tile = owners(tile_bounds(tiles))
+    tile, copies = owners(tile_bounds(tiles)), tiles["copies"].to_numpy()
+    clique, is_loose = tiles["clique"].fill_null(0).to_numpy(), tiles["clique"].is_null().to_numpy()
     for rows, units in _unit_vectors(tiles["vector"]):
         left, right = np.nonzero(units[is_left[rows]] @ units[is_right[rows]].T >= threshold)
         left, right = rows[is_left[rows]][left], rows[is_right[rows]][right]
-        meet = (left != right) & (tile[left] == tile[right])
+        uncounted = is_loose[left] | is_loose[right] | (clique[left] != clique[right])
+        meet = (left != right) & (tile[left] == tile[right]) & uncounted
         left, right = left[meet], right[meet]
         if not len(left):
             continue
-        new_rows = tiles["copies"].to_numpy()[right] * ~_met_earlier(tiles["earlier"], left, right)
+        is_new = ~_met_earlier(tiles["earlier"], left, right)
         links = np.zeros(len(tiles), np.int64)
-        np.add.at(links, left, new_rows)
+        np.add.at(links, left, copies[right] * is_new)
+        # A settled vector is never on the left, so its partner counts the link for both.
+        np.add.at(links, right, copies[left] * (is_new & tiles["settled"].to_numpy()[right]))
         ids = tiles["id"].to_numpy()
         roots = ids.copy()
         while (roots[left] != roots[right]).any():

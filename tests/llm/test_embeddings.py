@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from cohortwatch.llm import embeddings
 from cohortwatch.llm.embeddings import CosineJoin, near_duplicate_vectors
+from cohortwatch.llm.neighbourhoods import deal_tiles
 from tests.llm.corpora import bag, least_reachable, with_clashes
 from tests.support import spark_settings
 
@@ -40,6 +42,17 @@ def test_default_recall_holds_just_above_the_threshold_and_nothing_links_below(s
     assert links[:1000].mean() >= 0.985 and links[1000:2000].sum() == 0
 
 
+def test_a_mass_of_near_copies_is_counted_exactly_without_checking_its_pairs(spark, monkeypatch):
+    random, size, dealt = np.random.default_rng(12), 3000, []
+    spread = np.where(np.arange(size) % 100 == 99, 0.035, 0.005)[:, None]
+    vectors = unit(random.standard_normal(64)) + random.standard_normal((size, 64)) * spread
+    monkeypatch.setattr(embeddings, "deal_tiles", lambda *given: dealt.append(deal_tiles(*given)) or dealt[0])
+    found = near_duplicate_vectors(table(spark, [*enumerate(vectors.tolist())], "double"), CosineJoin(recall=1 - 1e-9))
+    links = found.toPandas().sort_values("vec_id").n_links
+    assert links.tolist() == ((unit(vectors) @ unit(vectors).T >= 0.95).sum(axis=1) - 1).tolist()
+    assert {row.id % 100 for row in dealt[0].filter("left").select("id").distinct().collect()} == {99}
+
+
 def test_odd_vectors_have_defined_fates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1e-300, 2e-300]), (23, [1.0, 2.0, 0.0])]
