@@ -39,18 +39,22 @@ _PAIRS = pa.schema({"doc_id": pa.int64(), "other_id": pa.int64(), "similarity":
 class JaccardJoin:
     """What links: sets of ``shingle_words``-word shingles with a similarity of ``threshold`` or more.
 
-    The other two settings only size the work. A task shingles or counts ``chunk_bytes`` of text at a time, in
-    about 15 times that memory; raise it with the corpus. A tile compares ``tile_rows`` sets with as many.
+    The other settings only size the work. A task shingles or counts ``chunk_bytes`` of text at a time, in about
+    15 times that memory. It sends them to ``fan_out`` buckets or fewer, so by default shingles are shuffled once
+    up to 128 GiB of text and twice up to 2 PiB. A tile compares ``tile_rows`` sets with as many.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     chunk_bytes: int = 8 << 20
     tile_rows: int = 256
+    fan_out: int = 1 << 14
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles take a word or more, and the threshold lies in (0, 1]")
+        if min(self.chunk_bytes, self.tile_rows) < 1 or self.fan_out < 2:
+            raise ValueError("chunks and tiles must hold something, and the fan-out is at least 2")
 
     def reaches(self, part: Column | np.ndarray, whole: Column | np.ndarray) -> Column | np.ndarray:
         """Whether ``part / whole`` is at least the threshold, decided in integers."""
@@ -100,7 +104,7 @@ def drop_near_duplicates(documents: DataFrame, join: JaccardJoin = JaccardJoin()
 
 
 def _describe(documents: DataFrame, join: JaccardJoin) -> ShingleSets:
-    return shingle_sets(documents, join.shingle_words, join.chunk_bytes)
+    return shingle_sets(documents, join.shingle_words, join.chunk_bytes, join.fan_out)
 
 
 def _copies(texts: DataFrame, sets: DataFrame) -> DataFrame:

@@ -18,21 +18,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.llm.arrays import batch_of, bounds_of, owners, ranges, reduce_runs, run_bounds, scramble, slices
 from cohortwatch.llm.frames import Batches, ids_and_texts, map_batches, map_groups, shuffle_partitions
+from cohortwatch.llm.postings import POSTING, Leg, plan_legs, receive, relay, send
 from cohortwatch.llm.words import shingle_hashes
 from cohortwatch.runtime import stage
 
 # A text's row rides through the shuffle beside the shingles, so that texts are shingled only once.
 _TEXT_FIELDS = {"doc_id": pa.int64(), "digest": pa.binary(), "size": pa.int64(), "circles": pa.list_(pa.int64())}
-_POSTED = pa.schema({"bucket": pa.int64(), "first_circle": pa.int64(), "postings": pa.binary(), **_TEXT_FIELDS})
+_POSTED = pa.schema({"bucket": pa.int64(), "postings": pa.binary(), **_TEXT_FIELDS})
 _COUNTED = pa.schema({name: pa.int64() for name in ("circle", "passage", "frequency", "weight")} | _TEXT_FIELDS)
-_POSTING = np.dtype([("step", "<u8"), ("circle", "<u4"), ("holders", "<u4")])
 
 
 class ShingleSets(NamedTuple):
@@ -46,13 +45,16 @@ class ShingleSets(NamedTuple):
     sets: DataFrame
 
 
-def shingle_sets(documents: DataFrame, shingle_words: int, chunk_bytes: int) -> ShingleSets:
+def shingle_sets(documents: DataFrame, shingle_words: int, chunk_bytes: int, fan_out: int) -> ShingleSets:
     """Describe all texts. A task works on the shingles of about ``chunk_bytes`` of text at a time."""
     text_bytes = documents.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     buckets = max(4 * shuffle_partitions(documents.sparkSession), text_bytes // chunk_bytes)
+    legs = plan_legs(buckets, fan_out)
     # A fixed order lets a repeated task form and number the same circles.
     texts = ids_and_texts(documents).sortWithinPartitions("doc_id", F.xxhash64("text"))
-    posted = map_batches(texts, partial(_post_shingles, shingle_words, chunk_bytes, buckets), _POSTED)
+    posted = map_batches(texts, partial(_post_shingles, shingle_words, chunk_bytes, legs[0]), _POSTED)
+    for arrived, onward in pairwise(legs):
+        posted = map_groups(posted, ["bucket"], partial(relay, arrived, onward), _POSTED)
     counted = stage(map_groups(posted, ["bucket"], _count_bucket, _COUNTED))
 
     described = counted.dropna(subset="size")
@@ -69,37 +71,29 @@ def shingle_sets(documents: DataFrame, shingle_words: int, chunk_bytes: int) ->
     return ShingleSets(described.select("doc_id", "digest", "size"), stage(sets))
 
 
-def _post_shingles(shingle_words: int, chunk_bytes: int, buckets: int, batches: Batches) -> Batches:
+def _post_shingles(shingle_words: int, chunk_bytes: int, leg: Leg, batches: Batches) -> Batches:
     first_circle = TaskContext.get().partitionId() << 32
     for chunk in slices(batches, max_bytes=chunk_bytes):
-        first_circle += yield from _post_chunk(chunk, shingle_words, buckets, first_circle)
+        first_circle += yield from _post_chunk(chunk, shingle_words, leg, first_circle)
 
 
 def _post_chunk(
-    chunk: pa.RecordBatch, shingle_words: int, buckets: int, first_circle: int
+    chunk: pa.RecordBatch, shingle_words: int, leg: Leg, first_circle: int
 ) -> Generator[pa.RecordBatch, None, int]:
     """A row for each text, and a packed row of shingles for each range of hashes. Returns the circles formed."""
     digests, sets = _distinct_sets(chunk, shingle_words)
     shingles, postings, circles = _form_circles(list(sets.values()))
-    circles_of = dict(zip(sets, circles))
+    circles_of, lots = dict(zip(sets, circles)), scramble(first_circle + np.arange(len(chunk)))
     yield batch_of(
         _POSTED,
-        bucket=scramble(first_circle + np.arange(len(chunk))) % np.uint64(buckets),
+        bucket=lots % np.uint64(leg.ranges * leg.teams),
         doc_id=chunk["doc_id"],
         digest=digests,
         size=[len(sets[digest]) for digest in digests],
         circles=[circles_of[digest] + first_circle for digest in digests],
     )
-    bucket = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-    bounds = run_bounds(bucket)
-    np.subtract(shingles[1:], shingles[:-1], out=postings["step"][1:])
-    postings["step"][bounds[:-1]] = shingles[bounds[:-1]]
-    yield batch_of(
-        _POSTED,
-        bucket=bucket[bounds[:-1]],
-        first_circle=np.full(len(bounds) - 1, first_circle),
-        postings=[_pack(postings[start:end]) for start, end in pairwise(bounds)],
-    )
+    postings["circle"] += first_circle
+    yield send(shingles, postings, leg, int(lots[0]), _POSTED)
     return max(int(own[-1]) for own in circles) + 1
 
 
@@ -126,7 +120,7 @@ def _form_circles(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[
     shingles.sort()
     runs = run_bounds(shingles)
     shingles = shingles[runs[:-1]]
-    postings = np.empty(len(runs) - 1, _POSTING)
+    postings = np.empty(len(runs) - 1, POSTING)
     postings["circle"], postings["holders"] = holder[runs[:-1]], np.diff(runs)
 
     shared = np.flatnonzero(postings["holders"] > 1)
@@ -146,21 +140,13 @@ def _count_bucket(rows: pa.Table) -> Batches:
     """Count one range of hashes over the whole corpus, and tell each circle its part of each passage."""
     texts = rows.filter(rows["size"].is_valid())
     yield batch_of(_COUNTED, **{name: texts[name] for name in _TEXT_FIELDS})
-    rows = rows.filter(rows["postings"].is_valid())
-    if not len(rows):
-        return
-    chunks = [_unpack(packed.as_py()) for packed in rows["postings"]]
-    shingles = np.concatenate([chunk["step"].cumsum() for chunk in chunks])
-    holders = np.concatenate([chunk["holders"] for chunk in chunks], dtype=np.int64)
-    circles = np.concatenate([chunk["circle"] + first for chunk, first in zip(chunks, rows["first_circle"].to_numpy())])
-    del chunks
-
-    order = shingles.argsort()
-    runs = run_bounds(shingles[order])
-    frequency = reduce_runs(np.add, holders[order], runs)
+    shingles, postings = receive(rows)
+    runs = run_bounds(shingles)
+    frequency = reduce_runs(np.add, postings["holders"].astype(np.int64), runs)
     shared = np.flatnonzero(frequency > 1)
     lengths = np.diff(runs)[shared]
-    circles = circles[order[ranges(runs[shared], lengths)]]
+    circles = postings["circle"][ranges(runs[shared], lengths)]
+    del shingles, postings
     # A passage is named by an order-free hash of the circles that hold it.
     passages = np.repeat(reduce_runs(np.add, scramble(circles), bounds_of(lengths)).view(np.int64), lengths)
 
@@ -169,13 +155,3 @@ def _count_bucket(rows: pa.Table) -> Batches:
     first = order[runs[:-1]]
     frequency = np.repeat(frequency[shared], lengths)[first]
     yield batch_of(_COUNTED, circle=circles[first], passage=passages[first], frequency=frequency, weight=np.diff(runs))
-
-
-def _pack(postings: np.ndarray) -> bytes:
-    """Compress postings byte plane by byte plane, where the high bytes of small numbers form long runs."""
-    return zstandard.compress(postings.view(np.uint8).reshape(len(postings), -1).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(_POSTING.itemsize, -1)
-    return planes.T.copy().view(_POSTING).ravel()

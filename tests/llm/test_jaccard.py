@@ -44,7 +44,13 @@ def all_links(rows, join):
 
 @pytest.mark.parametrize(
     "join",
-    [JaccardJoin(4, 0.85), JaccardJoin(4, 0.85, chunk_bytes=9000, tile_rows=6), JaccardJoin(2, 0.5, tile_rows=20)],
+    [
+        JaccardJoin(4, 0.85),
+        JaccardJoin(4, 0.85, chunk_bytes=9000, tile_rows=6),
+        JaccardJoin(4, 0.85, chunk_bytes=9000, fan_out=5),
+        JaccardJoin(2, 0.5, tile_rows=20),
+    ],
+    ids=["plain", "small tiles", "relayed", "loose"],
 )
 def test_components_equal_brute_force_with_any_chunks_and_tiles(spark, rows, join):
     least = least_reachable(dict(rows), [link[:2] for link in all_links(rows, join)])
