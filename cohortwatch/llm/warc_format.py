@@ -33,6 +33,9 @@ _REQUIRED_BY_TYPE = {
 }
 _HEADER_NAME = re.compile(r"[!#$%&'*+.^_`|~0-9A-Za-z-]+")
 _FOLD = re.compile(r"\r\n[ \t]+")
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_START = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class ArchiveError(ValueError):
@@ -40,7 +43,7 @@ class ArchiveError(ValueError):
 
 
 class Record(NamedTuple):
-    """A record's headers, by lower-case name, and its payload: the block without any HTTP headers."""
+    """A record's headers, by lower-case name, and its payload: the block without HTTP headers or chunking."""
 
     headers: dict[str, str]
     payload: bytes
@@ -71,11 +74,11 @@ def parse_record(data: bytes) -> Record:
     if not rest.endswith(_END) or headers["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
         raise ArchiveError("Content-Length does not reach exactly to the record's end")
     is_http = headers.get("content-type", "").startswith("application/http")
-    payload = block.partition(_END)[2] if is_http else block
+    payload, as_sent = _http_body(block) if is_http else (block, block)
     _check_digest(headers, "warc-block-digest", block)
     # In these records the payload digest describes bytes that lie elsewhere, in whole or in part.
     if headers["warc-type"] != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}:
-        _check_digest(headers, "warc-payload-digest", payload)
+        _check_digest(headers, "warc-payload-digest", payload, as_sent)
     return Record(headers, payload)
 
 
@@ -96,10 +99,33 @@ def parse_digest(stated: str) -> tuple[str, bytes]:
         raise ArchiveError(f"unreadable digest {stated[:80]!r}") from error
 
 
-def _check_digest(headers: Mapping[str, str], name: str, data: bytes) -> None:
+def _http_body(message: bytes) -> tuple[bytes, bytes]:
+    """An HTTP message's body with its chunks joined, and as it was sent. Crawlers state the digest of either."""
+    end = _HTTP_HEAD_END.search(message)
+    if end is None:
+        return b"", b""
+    body = message[end.end() :]
+    return _join_chunks(body) if _CHUNKED.search(message, 0, end.end()) else body, body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """A chunked body without its framing. One that is cut off, or was stored already joined, stays as it is."""
+    chunks, place = [], 0
+    while start := _CHUNK_START.match(body, place):
+        end = start.end() + int(start[1], 16)
+        if end == start.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[start.end() : end])
+        place = end + 2
+    return body
+
+
+def _check_digest(headers: Mapping[str, str], name: str, *readings: bytes) -> None:
     if name in headers:
         algorithm, stated = parse_digest(headers[name])
-        if hashlib.new(algorithm, data).digest() != stated:
+        if all(hashlib.new(algorithm, data).digest() != stated for data in readings):
             raise ArchiveError(f"{name} does not match the bytes")
 
 
