@@ -6,8 +6,10 @@ declares, and a few hashed ones for all other class names. Markup may be broken
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # The HTML elements that start a new block, those without content, and the open ones that a start tag closes.
@@ -48,6 +50,8 @@ REGION_TAGS = {
     "form": ["form", "button", "label"],
 }
 HASHED_NAMES = 16
+# An element that is named like furniture needs more text than this to pass for the page's wrapper.
+MIN_WRAPPED_CHARS = 200
 _REGIONS = [f".{kind}" for kind in (*CLASS_WORDS, "furniture")]
 BITS = {name: 1 << place for place, name in enumerate([*BLOCK_TAGS, "a", "label", *_REGIONS])}
 PATH_BITS = len(BITS) + HASHED_NAMES
@@ -57,6 +61,8 @@ _HIDDEN = 1 << PATH_BITS
 _KIND_BITS = {kind: BITS[f".{kind}"] | BITS[".furniture"] * (kind != "content") for kind in CLASS_WORDS}
 _WORD_BITS = {word: _KIND_BITS[kind] for kind, words in CLASS_WORDS.items() for word in words}
 _TAG_BITS = BITS | {tag: BITS[tag] | _KIND_BITS[kind] for kind, tags in REGION_TAGS.items() for tag in tags}
+_FURNITURE_BITS = sum(BITS[name] for name in ("form", *_REGIONS) if name != ".content")
+_WRAPPING_TAGS = {"article", "div", "form", "main", "section", "table", "td"}
 _MARKUP = re.compile(
     r"""<(?:!--(?:-?>|.*?(?:-->|\Z))
     |[!?][^>]*+>?
@@ -90,7 +96,14 @@ class _Element(NamedTuple):
 
 def leaf_blocks(html: str) -> list[Block]:
     """The visible, non-blank blocks in page order, with each run of white space made one space."""
-    page, end = _Page(), 0
+    page = _read_page(html, wrappers=set())
+    if wrappers := page.find_wrappers():
+        page = _read_page(html, wrappers)
+    return page.blocks
+
+
+def _read_page(html: str, wrappers: set[int]) -> "_Page":
+    page, end = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > end:
             page.add_text(html[end : markup.start()])
@@ -102,14 +115,15 @@ def leaf_blocks(html: str) -> list[Block]:
             page.open(tag.lower(), attributes, end)
     page.add_text(html[end:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 class _Page:
-    """The open elements, the block being read and the finished blocks."""
+    """The open elements, the block being read and the finished blocks. ``wrappers`` are never furniture."""
 
-    def __init__(self):
+    def __init__(self, wrappers: set[int]):
         self.blocks: list[Block] = []
+        self._wrappers, self._furniture_starts, self._furniture_ends = wrappers, {}, {}
         self._stack, self._open = [_Element("", 0, 0, 0)], Counter()
         self._runs, self._path, self._linked = [], -1, 0
 
@@ -139,6 +153,10 @@ class _Page:
             own = _TAG_BITS.get(tag, 0)
             if attributes and tag not in ("html", "body"):
                 own |= _attribute_bits(attributes)
+            if number in self._wrappers:
+                own &= ~_FURNITURE_BITS
+            elif own & BITS[".furniture"] and tag in _WRAPPING_TAGS:
+                self._furniture_starts[number] = len(self.blocks)
             depth = stack[-1].block_depth if closes is None else len(stack)
             stack.append(_Element(tag, _extend_path(stack[-1].path, own), depth, number))
             self._open[tag] += 1
@@ -148,8 +166,27 @@ class _Page:
             self.end_block()
         closed = None
         while self._open[tag] and closed != tag:
-            closed = self._stack.pop().tag
+            closed, _, _, number = self._stack.pop()
             self._open[closed] -= 1
+            if number in self._furniture_starts:
+                self._furniture_ends[number] = len(self.blocks)
+
+    def find_wrappers(self) -> set[int]:
+        """The elements whose names, such as "content-sidebar-wrap", describe the layout and not a region.
+
+        They are looked for if every headline seems to be furniture, and hold one with most of the unlinked text.
+        """
+        headlines = [place for place, block in enumerate(self.blocks) if block.path & BITS["h1"]]
+        if not headlines or not all(self.blocks[place].path & BITS[".furniture"] for place in headlines):
+            return set()
+        before = [0, *accumulate(len(block.text) * (1 - block.linked) for block in self.blocks)]
+
+        def wraps(number: int) -> bool:
+            start, end = self._furniture_starts[number], self._furniture_ends.get(number, len(self.blocks))
+            has_headline = bisect_left(headlines, start) < bisect_left(headlines, end)
+            return has_headline and before[end] - before[start] > max(before[-1] / 2, MIN_WRAPPED_CHARS)
+
+        return set(filter(wraps, self._furniture_starts))
 
 
 def _extend_path(path: int, own: int) -> int:

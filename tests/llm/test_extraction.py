@@ -20,6 +20,12 @@ LAYOUTS = {
         <div class="comment-list"><div><p>{junk}</p></div></div><div id="sidebar"><p>{junk}</p>{links}</div></div>
         <div id="footer">{junk}</div>""",
     "unnamed": "<body><div>{links}</div><div>{story}</div><div>{links}<p>© All rights reserved.</p></div>",
+    "wrapped": """<body><header><h1>Site</h1></header><div class="content-sidebar-wrap">
+        <article class="post comments-open">{story}</article><aside><p>{junk}</p></aside></div>""",
+    "left open": """<body><div class="layout sidebar-right"><div id="content">{story}</div>
+        <div id="sidebar"><p>{junk}</p></div>""",
+    "in a form": """<body><form id="page"><div id="menu">{links}</div><div id="content">{story}</div>
+        <div id="footer">{junk}</div></form>""",
 }
 
 
@@ -48,6 +54,15 @@ def test_articles_are_extracted_exactly(labeller, layout):
     assert sum(got == wanted for got, wanted in zip(extracted, expected)) >= 49
 
 
+def test_furniture_with_a_headline_and_most_of_the_text_is_no_wrapper(labeller):
+    random = Random(28)
+    html, expected = page(random, "trained", 2)
+    comments = f'<div id="comments"><h1>Replies</h1><p>{prose(random, 900)}</p></div>'
+    masthead = f'<body><div id="masthead"><h1>Site</h1>{LINKS}</div>'
+    aside = f"<body><aside><h1>About</h1><p>{prose(random, 90)}</p></aside>"
+    assert labeller.main_texts(list(map(leaf_blocks, [html + comments, masthead, aside]))) == [expected, "", ""]
+
+
 def test_odd_and_very_long_pages_keep_their_rows(spark, labeller):
     short, long = page(Random(24), "trained", 1), page(Random(25), "trained", 20_000)
     rows = [(1, None, ""), (2, "", ""), (3, f"<nav>{LINKS}</nav>", "")]
