@@ -1 +1 @@
-"""Feature preparation and risk models, on MLlib."""
+"""Feature preparation and risk models."""

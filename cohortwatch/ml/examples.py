@@ -31,17 +31,10 @@ def balanced_examples(preparation: Preparation, training: DataFrame, counts: Map
     return _laid_out(labelled, target, balanced_weight(counts), sum(counts.values()))
 
 
-def regression_examples(preparation: Preparation, training: DataFrame, outcome: str) -> DataFrame:
-    """Equally weighted examples of a numeric ``outcome``."""
-    target = F.col(outcome).alias(TARGET)
-    return _laid_out(preparation.transform(training), target, F.lit(1.0), training.count())
-
-
 def _laid_out(prepared: DataFrame, target: Column, weight: Column, row_count: int) -> DataFrame:
     """The examples partitioned and sorted by key, and checkpointed.
 
-    MLlib draws each tree's sample by partition and position. A fixed layout makes a model independent
-    of the input's order and the cluster's size, and a lost executor's rows return with the same draw.
+    A fixed layout makes each partition's sums independent of the input's order and the cluster's size.
     """
     few = min(FEW_PARTITIONS, math.ceil(row_count / MIN_ROWS_PER_PARTITION))
     partitions = max(few, math.ceil(row_count / MAX_ROWS_PER_PARTITION))

@@ -1,33 +1,36 @@
-"""Random forests on MLlib: the main risk model, and rankings of what explains an indicator."""
+"""Random forests: the main risk model, and rankings of what explains an indicator."""
 
 import math
-import random
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from typing import Any, NamedTuple, Self
+from functools import cached_property, partial
+from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cohortwatch.errors import InputError
 from cohortwatch.functions.literals import small_table
 from cohortwatch.ml.dataset import SEED, class_counts
-from cohortwatch.ml.examples import EXAMPLE_COLUMNS, balanced_examples, regression_examples
+from cohortwatch.ml.examples import TARGET
+from cohortwatch.ml.growing import Rules, grow
 from cohortwatch.ml.preparation import VECTOR, Preparation
+from cohortwatch.ml.trees import Bins, Tree, pick
 from cohortwatch.runtime import run_together, use_all_cores
-from cohortwatch.schema import CATEGORICAL_FEATURES, INT, NUMBER, NUMERIC_FEATURES, SCORE, TEXT, struct_of
+from cohortwatch.schema import CATEGORICAL_FEATURES, INT, KEY, LABEL, NUMBER, NUMERIC_FEATURES, SCORE, TEXT, struct_of
 from cohortwatch.sources.store import Table
 
-# Per class, the sum of the probabilities that a forest's trees give it.
-_VOTES = "_votes"
-_OUTPUTS = {"rawPredictionCol": _VOTES, "probabilityCol": "_probability", "predictionCol": "_class"}
+_TREES = struct_of(
+    input=ArrayType(INT), cut=ArrayType(INT), left=ArrayType(INT), value=ArrayType(NUMBER), depth=INT, tree=INT
+)
+_CUTS = struct_of(position=INT, cut=NUMBER)
+_SHARES = struct_of(position=INT, importancia=NUMBER)
 
 
 class ForestSettings(NamedTuple):
@@ -35,6 +38,7 @@ class ForestSettings(NamedTuple):
 
     The default depth and bins lie where the risk model's hold-out AUC stops rising, and apply at any size.
     ``pass_megabytes`` bounds the split statistics that a task gathers in one pass; more means fewer passes.
+    ``trees_per_part`` trees are stored together.
     """
 
     trees: int = 500
@@ -45,57 +49,71 @@ class ForestSettings(NamedTuple):
     trees_per_part: int = 64
     pass_megabytes: int = 64
 
-    def parts(self) -> list[dict[str, Any]]:
-        """MLlib parameters for the smaller forests that together are this one. Each learns from all rows.
-
-        Trees are independent, so the parts grow side by side. Their split statistics then fit the
-        processor's cache, which those of hundreds of trees do not.
-        """
-        count, seeds = math.ceil(self.trees / self.trees_per_part), random.Random(self.seed)
-        return [
-            {
-                "numTrees": len(range(part, self.trees, count)),
-                "maxDepth": self.max_depth,
-                "minInstancesPerNode": self.min_rows_per_leaf,
-                "maxBins": self.bins,
-                "seed": seeds.getrandbits(31),
-                "maxMemoryInMB": self.pass_megabytes,
-                "cacheNodeIds": True,
-            }
-            for part in range(count)
-        ]
-
 
 RISK_FOREST = ForestSettings()
 REGRESSION_FOREST = ForestSettings(trees=300, min_rows_per_leaf=1, trees_per_part=38)
 
 
+@dataclass(frozen=True)
+class Part:
+    """Some of a forest's trees, which are stored as one table."""
+
+    trees: Sequence[Tree]
+
+    @property
+    def getNumTrees(self) -> int:
+        """How many trees there are, under the name that MLlib's ensembles use."""
+        return len(self.trees)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store a row per tree."""
+        columns = [*map(list, zip(*self.trees)), list(range(len(self.trees)))]
+        Table(spark, path).replace(spark.createDataFrame(pa.table(columns, _TREES.names), _TREES))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read what ``save`` stored."""
+        *nodes, depths, _ = Table(spark, path, _TREES).read().toArrow().sort_by("tree").columns
+        arrays = [[entry.values.to_numpy() for entry in column] for column in nodes]
+        return cls(list(map(Tree, *arrays, depths.to_pylist())))
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest and the preparation that it was fitted behind. Each tree of each part has one vote."""
 
     preparation: Preparation
-    parts: Sequence[Model]
+    bins: Bins
+    parts: Sequence[Part]
+    shares: dict[int, float]
 
     @property
     def trees_per_part(self) -> list[int]:
         """How many trees each part has."""
         return [part.getNumTrees for part in self.parts]
 
+    @cached_property
+    def _broadcast_trees(self) -> Broadcast:
+        context = self.preparation.encoder.vocabulary.sparkSession.sparkContext
+        return context.broadcast([tree for part in self.parts for tree in part.trees])
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the probability of risk to a table or a stream. It is never null."""
-        scored = self.preparation.transform(use_all_cores(rows)).withColumn(SCORE, F.lit(0.0))
-        for part in self.parts:
-            votes_so_far = F.col(SCORE) + vector_to_array(F.col(_VOTES))[1]
-            scored = part.transform(scored).withColumn(SCORE, votes_so_far).drop(*_OUTPUTS.values())
-        return scored.withColumn(SCORE, F.col(SCORE) / sum(self.trees_per_part)).drop(VECTOR)
+        bins, trees = self.bins, self._broadcast_trees
+
+        @F.arrow_udf(NUMBER)
+        def mean_vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            voters = [(tree.router(), tree.value) for tree in trees.value]
+            for batch in batches:
+                read = bins.reader(bins.unfold(bins.codes(batch)), np.arange(len(batch)))
+                yield pa.array(sum(pick(values, route(read)) for route, values in voters) / len(voters))
+
+        return self.preparation.compact(use_all_cores(rows)).withColumn(SCORE, mean_vote(VECTOR)).drop(VECTOR)
 
     def importances(self) -> DataFrame:
         """Each input's (``feature``) share of the forest's impurity reduction (``importancia``)."""
         inputs = self.preparation.encoder.input_names()
-        shares = np.dot(self.trees_per_part, [part.featureImportances.toArray() for part in self.parts])
-        used = [(int(position), float(shares[position] / shares.sum())) for position in shares.nonzero()[0]]
-        weights = small_table(inputs.sparkSession, used, struct_of(position=INT, importancia=NUMBER))
+        weights = small_table(inputs.sparkSession, list(self.shares.items()), _SHARES)
         named = inputs.join(weights, "position", "left").select(F.col("name").alias("feature"), "importancia")
         return named.fillna({"importancia": 0.0})
 
@@ -103,7 +121,10 @@ class Forest:
         """Store the forest and its preparation. They replace an earlier one only once all is written."""
         name = f"fit-{uuid.uuid4().hex}"
         folder = f"{path}/{name}"
-        saves = [partial(part.save, f"{folder}/trees-{index}") for index, part in enumerate(self.parts)]
+        saves = [partial(part.save, spark, f"{folder}/trees-{index}") for index, part in enumerate(self.parts)]
+        cuts = [(position, cut) for position, own in enumerate(self.bins.cuts) for cut in own]
+        for table, rows, schema in [("cuts", cuts, _CUTS), ("shares", list(self.shares.items()), _SHARES)]:
+            saves.append(partial(Table(spark, f"{folder}/{table}").replace, small_table(spark, rows, schema)))
         run_together(spark, partial(self.preparation.save, spark, folder), *saves)
         manifest = manifest_of(spark, path)
         manifest.replace(small_table(spark, [(name, len(self.parts))], manifest.schema))
@@ -117,10 +138,16 @@ class Forest:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the risk forest that ``save`` stored."""
         name, count = manifest_of(spark, path).read().first()
-        folder, load_trees = f"{path}/{name}", RandomForestClassificationModel.load
-        loads = [partial(load_trees, f"{folder}/trees-{index}") for index in range(count)]
-        preparation, *parts = run_together(spark, partial(Preparation.load, spark, folder), *loads)
-        return cls(preparation, parts)
+        folder = f"{path}/{name}"
+        tables = [Table(spark, f"{folder}/cuts", _CUTS), Table(spark, f"{folder}/shares", _SHARES)]
+        if not tables[0].exists():
+            raise InputError(f"the model in {path} has an earlier format; train it again")
+        loads = [table.read().collect for table in tables]
+        loads += [partial(Part.load, spark, f"{folder}/trees-{index}") for index in range(count)]
+        preparation, cuts, shares, *parts = run_together(spark, partial(Preparation.load, spark, folder), *loads)
+        numbers = range(len(preparation.encoder.numeric))
+        per_number = [sorted(row.cut for row in cuts if row.position == position) for position in numbers]
+        return cls(preparation, Bins.of(preparation.encoder, per_number), parts, dict(shares))
 
 
 def fit_forest(
@@ -134,8 +161,9 @@ def fit_forest(
     if not counts:
         raise InputError("there are no labelled rows to learn from")
     preparation = Preparation.fit(training, numeric, categorical)
-    learner = RandomForestClassifier(featureSubsetStrategy="sqrt", **EXAMPLE_COLUMNS, **_OUTPUTS)
-    return Forest(preparation, _grow(learner, settings, balanced_examples(preparation, training, counts)))
+    labelled, row_count = training.where(F.col(LABEL).isin(0, 1)), sum(counts.values())
+    weights = tuple(row_count / len(counts) / counts.get(label, row_count) for label in (0, 1))
+    return _grow(preparation, labelled, F.col(LABEL).cast("tinyint"), row_count, settings, weights, min(counts))
 
 
 def regression_importances(
@@ -143,21 +171,42 @@ def regression_importances(
 ) -> DataFrame:
     """Each feature's share (``importancia``) of the error in ``outcome`` that a regression forest removes."""
     training = rows.where(F.isnotnull(outcome))
-    if training.isEmpty():
+    row_count, lowest, highest = training.agg(F.count("*"), F.min(outcome), F.max(outcome)).first()
+    if row_count and not math.isfinite(highest - lowest):
+        raise InputError(f"{outcome} has values that are not finite")
+    if lowest == highest:
         nothing = [(name, 0.0) for name in numeric]
         return small_table(rows.sparkSession, nothing, struct_of(feature=TEXT, importancia=NUMBER))
     preparation = Preparation.fit(training, numeric, [])
-    learner = RandomForestRegressor(featureSubsetStrategy="all", **EXAMPLE_COLUMNS)
-    parts = _grow(learner, settings, regression_examples(preparation, training, outcome))
-    return Forest(preparation, parts).importances()
+    # Whole numbers sum exactly in any order. These are the finest whose sum over a bootstrap fits 64 bits.
+    steps = float(2 ** (60 - row_count.bit_length()))
+    target = F.rint((F.col(outcome) - lowest) / (highest - lowest) * steps).cast("long")
+    return _grow(preparation, training, target, row_count, settings).importances()
 
 
-def _grow(learner: Estimator, settings: ForestSettings, examples: DataFrame) -> list[Model]:
-    """Fit the parts. Each caches its own copy of the rows, so only enough to fill the cores run at once."""
-    spark = examples.sparkSession
-    fits = [partial(learner.copy().setParams(**part).fit, examples) for part in settings.parts()]
-    at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / examples.rdd.getNumPartitions())
-    return run_together(spark, *fits, at_once=at_once)
+def _grow(
+    preparation: Preparation,
+    training: DataFrame,
+    target: Column,
+    row_count: int,
+    settings: ForestSettings,
+    class_weights: tuple[float, float] | None = None,
+    fallback: float = 0.0,
+) -> Forest:
+    """Fit the trees. A tree whose bootstrap of a tiny table is empty predicts ``fallback``."""
+    examples = preparation.compact(training).select(*KEY, VECTOR, target.alias(TARGET))
+    bins, width = Bins.fit(preparation.encoder, examples, settings.bins), preparation.encoder.width
+    inputs_per_node = math.ceil(math.sqrt(width)) if class_weights else width
+    rules = Rules(bins, inputs_per_node, settings.min_rows_per_leaf, settings.seed % 2**64, class_weights)
+    saplings = grow(examples, row_count, rules, settings.trees, settings.max_depth, settings.pass_megabytes * 2**20)
+    trees, shares = [], Counter()
+    for sapling in saplings:
+        trees.append(sapling.tree._replace(value=np.nan_to_num(sapling.tree.value, copy=False, nan=fallback)))
+        gained = sum(sapling.gains.values())
+        shares.update({position: gain / gained for position, gain in sapling.gains.items()})
+    count, total = math.ceil(settings.trees / settings.trees_per_part), shares.total()
+    parts = [Part(trees[part::count]) for part in range(count)]
+    return Forest(preparation, bins, parts, {position: share / total for position, share in shares.items()})
 
 
 def manifest_of(spark: SparkSession, path: str) -> Table:

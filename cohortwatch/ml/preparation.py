@@ -140,6 +140,11 @@ class Encoder:
         """The length of the vector."""
         return len(self.numeric) + sum(map(len, self.categorical.values()))
 
+    @property
+    def is_dense(self) -> bool:
+        """Whether the vector is short enough to be spelled out for every row."""
+        return self.width <= MAX_DENSE_WIDTH
+
     def input_names(self) -> DataFrame:
         """Each input's ``position`` and ``name``: the feature, followed by ``_`` and the category if any."""
         return self.vocabulary.withColumn("name", F.concat_ws("_", "feature", "value"))
@@ -151,7 +156,24 @@ class Encoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector to rows without null numbers. An unseen category sets no input."""
-        return self._dense(rows) if self.width <= MAX_DENSE_WIDTH else self._sparse(rows)
+        return self._dense(rows) if self.is_dense else self._sparse(rows)
+
+    def compact(self, rows: DataFrame) -> DataFrame:
+        """Add the vector as a short array: the numbers, then each category's position, or the width if unseen."""
+        if self.is_dense:
+            values = dict(self.vocabulary.select("position", "value").collect()) if self.categorical else {}
+            indexes = [
+                F.array_position(constant([values[position] for position in span], "array<string>"), F.col(name)) - 1
+                for name, span in self.categorical.items()
+            ]
+        else:
+            rows, names = self._indexed(rows)
+            indexes = map(F.col, names)
+        positions = [
+            F.when(index.between(0, len(span) - 1), index + span.start).otherwise(self.width)
+            for span, index in zip(self.categorical.values(), indexes)
+        ]
+        return rows.withColumn(VECTOR, F.array(*self.numeric, *positions).cast("array<double>"))
 
     def with_weighted_sum(self, rows: DataFrame, weights: Sequence[float], output: str) -> DataFrame:
         """Add the dot product of each row's feature vector with ``weights``, without building the vector."""
@@ -234,6 +256,10 @@ class Preparation:
         """Add the feature vector. The rows' own columns keep their values, nulls included."""
         return self.encoder.transform(self._ready_to_encode(rows)).select("_row.*", VECTOR)
 
+    def compact(self, rows: DataFrame) -> DataFrame:
+        """Like ``transform``, but add the vector in the encoder's compact form."""
+        return self.encoder.compact(self._ready_to_encode(rows)).select("_row.*", VECTOR)
+
     def with_weighted_sum(self, rows: DataFrame, weights: Sequence[float], output: str) -> DataFrame:
         """Like ``transform``, but add only the vector's dot product with ``weights``."""
         summed = self.encoder.with_weighted_sum(self._ready_to_encode(rows), weights, output)
