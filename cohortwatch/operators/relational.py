@@ -52,11 +52,17 @@ def attendance_tallies(attendance: DataFrame, dated_lessons: DataFrame) -> DataF
     marks = attendance.withColumn("status", F.when(typed == "P", typed).otherwise(F.upper(strip(typed))))
     status = F.col("status")
     counted = [F.isnotnull("id_diario_frequencia"), status.isNotNull(), status == "P", status.startswith("F")]
+    bits = {name: 1 << index for index, name in enumerate(ATTENDANCE_TALLIES)}
+    flags = sum(F.when(holds, bit).otherwise(0) for holds, bit in zip(counted, bits.values(), strict=True))
+    flagged = marks.select("id_diario_aula", "id_aluno", flags.alias("flags"))
     tallies = [
-        F.sum(F.when(holds, F.col("listings")).otherwise(0)).alias(name)
-        for name, holds in zip(ATTENDANCE_TALLIES, counted, strict=True)
+        F.sum(F.when(F.col("flags").bitwiseAND(bit) > 0, F.col("listings")).otherwise(0)).alias(name)
+        for name, bit in bits.items()
     ]
-    return marks.join(dated_lessons, "id_diario_aula").groupBy("id_aluno", YEAR).agg(*tallies)
+    # A task holds only its share of the lessons. A merge join would sort its far more numerous records in
+    # memory, and a broadcast would give it every lesson.
+    dated = flagged.join(dated_lessons.hint("shuffle_hash"), "id_diario_aula")
+    return dated.groupBy("id_aluno", YEAR).agg(*tallies)
 
 
 def term_grade_tallies(grades: DataFrame, class_events: DataFrame, once_per_year: bool = False) -> DataFrame:

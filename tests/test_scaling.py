@@ -110,6 +110,21 @@ def test_a_hot_lesson_is_split_over_tasks_when_nothing_can_be_broadcast(spark, s
         assert re.search(r"Join\(skew=true\) \[id_diario_aula", plan_after_running(operator(tables)))
 
 
+@pytest.mark.parametrize("settings", [{}, NOTHING_FITS_IN_MEMORY], ids=["small", "huge"])
+def test_attendance_meets_its_lessons_without_a_sort_or_a_broadcast(spark, settings):
+    lessons = spark.range(10).selectExpr("id % 5 AS id_diario_aula", "'2023-03-01' AS data_aula")
+    attendance = spark.range(5).selectExpr(
+        "nullif(id, 0) AS id_diario_frequencia",
+        "id AS id_diario_aula",
+        "7L AS id_aluno",
+        "array(' p', 'F', 'FJ', 'X', NULL)[id] AS st_presenca_falta",
+    )
+    with spark_settings(spark, settings):
+        tallies = relational.attendance_tallies(attendance, relational.lesson_years(lessons))
+        assert not re.search("Sort|Broadcast", plan_after_running(tallies))
+        assert tallies.collect() == [(7, 2023, 8, 8, 2, 4)]
+
+
 def test_a_much_requested_student_is_split_over_tasks(spark, small_dir):
     label = F.when(F.col("id") % 3 == 0, "RA-1 | Ana").otherwise((F.col("id") % 400).cast("string"))
     requests = spark.range(90_000).select(
