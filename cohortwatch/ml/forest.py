@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import batched
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,11 +22,14 @@ from cohortwatch.ml.dataset import SEED, class_counts
 from cohortwatch.ml.examples import TARGET
 from cohortwatch.ml.growing import Rules, grow
 from cohortwatch.ml.preparation import VECTOR, Preparation
-from cohortwatch.ml.trees import Bins, Tree, pick
+from cohortwatch.ml.trees import Bins, Router, Tree
 from cohortwatch.runtime import run_together, use_all_cores
 from cohortwatch.schema import CATEGORICAL_FEATURES, INT, KEY, LABEL, NUMBER, NUMERIC_FEATURES, SCORE, TEXT, struct_of
 from cohortwatch.sources.store import Table
 
+# Each tree is fetched into the processor's cache once for this many batches of rows.
+_BATCHES_PER_VOTE = 3
+
 _TREES = struct_of(
     input=ArrayType(INT), cut=ArrayType(INT), left=ArrayType(INT), value=ArrayType(NUMBER), depth=INT, tree=INT
 )
@@ -103,10 +107,12 @@ class Forest:
 
         @F.arrow_udf(NUMBER)
         def mean_vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            voters = [(tree.router(), tree.value) for tree in trees.value]
-            for batch in batches:
-                read = bins.reader(bins.unfold(bins.codes(batch)), np.arange(len(batch)))
-                yield pa.array(sum(pick(values, route(read)) for route, values in voters) / len(voters))
+            router = Router(bins, trees.value)
+            voters = [router.through(tree, tree.value) for tree in trees.value]
+            for batch in map(pa.concat_arrays, batched(batches, _BATCHES_PER_VOTE)):
+                unfolded, everyone = bins.unfold(bins.codes(batch)), np.arange(len(batch))
+                answers, read = router.answers(unfolded), bins.reader(unfolded, everyone)
+                yield pa.array(sum(vote(answers, everyone, read) for vote in voters) / len(voters))
 
         return self.preparation.compact(use_all_cores(rows)).withColumn(SCORE, mean_vote(VECTOR)).drop(VECTOR)
 

@@ -8,6 +8,7 @@ Tallies are whole numbers and draws depend on a row's content, so the partitioni
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +18,21 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortwatch.ml.examples import TARGET
+from cohortwatch.ml.histograms import Bundles, Histograms, Packing
 from cohortwatch.ml.preparation import VECTOR
-from cohortwatch.ml.trees import LEAF_CUT, Bins, Tree, pick
+from cohortwatch.ml.trees import LEAF_CUT, Bins, Router, Tree, pick
 from cohortwatch.runtime import shared_folder
 
 # A block takes a byte per row and feature. Each block sends its own tallies, so larger blocks shuffle less.
 ROWS_PER_BLOCK = 2_000_000
 MAX_TASKS_PER_BLOCK = 16
 
-_ROWS_IN_CACHE = 16_384
+_TASKS_PER_CORE = 3
+_ROWS_IN_CACHE = 56_000
+_CELLS_IN_CACHE = 65_536
+_MAX_TREES_TOGETHER = 8
+_ROWS_PER_BUNDLED_CELL = 4
+_SORTING_LEVELS = (3, 8)
 _BYTES_PER_CELL = 16
 
 # How often a row is drawn, by 16 random bits: the Poisson distribution with mean 1.
@@ -46,6 +53,11 @@ class Rules(NamedTuple):
     seed: int
     class_weights: tuple[float, float] | None
 
+    @property
+    def takes_all_inputs(self) -> bool:
+        """Whether every node may split on every input."""
+        return self.inputs_per_node == len(self.bins.sizes)
+
 
 class Sapling(NamedTuple):
     """A growing tree, its leaves that may still split, and the error that each input has removed so far."""
@@ -75,14 +87,20 @@ def grow(examples: DataFrame, row_count: int, rules: Rules, trees: int, depth: i
     bytes_per_node = rules.inputs_per_node * rules.bins.sizes.mean() * _BYTES_PER_CELL
     root = Tree(*np.array([[0], [LEAF_CUT], [0]], np.int32), np.zeros(1), 0)
     saplings = [Sapling(number, root, np.zeros(1, np.int32), {}) for number in range(trees)]
-    for _ in range(max(depth, 1)):
+    arranged = blocks
+    for level in range(max(depth, 1)):
         growing = [sapling for sapling in saplings if len(sapling.open)]
+        if growing and rules.takes_all_inputs and level in _SORTING_LEVELS:
+            # Such trees are alike, so rows that share a leaf in one of them fall into few cells in all.
+            arranged.unpersist()
+            arranged = blocks.map(partial(_sorted_by_leaf, tree=growing[0].tree, bins=rules.bins))
+            arranged.persist(StorageLevel.MEMORY_AND_DISK).count()
         nodes = sum(len(sapling.open) for sapling in growing)
         passes = math.ceil(min(nodes * bytes_per_node / pass_bytes, len(growing)) / tasks)
         for first in range(passes):
-            for number, splits in _split_level(blocks, growing[first::passes], rules, tasks):
+            for number, splits in _split_level(arranged, growing[first::passes], rules, tasks):
                 saplings[number] = _extended(saplings[number], splits, depth)
-    blocks.unpersist()
+    arranged.unpersist()
     return saplings
 
 
@@ -116,8 +134,13 @@ def _split_level(blocks: RDD, saplings: Sequence[Sapling], rules: Rules, tasks:
     tasks = min(tasks, len(bare))
     groups = [blocks.context.broadcast(bare[task::tasks]) for task in range(tasks)]
     group_of = {sapling.number: index % tasks for index, sapling in enumerate(bare)}
-    tiles = blocks.cartesian(blocks.context.parallelize(range(tasks), tasks))
-    tallies = tiles.flatMap(lambda tile: _tally(tile[0], groups[tile[1]].value, rules))
+    # A task first prepares its block. With blocks enough to keep all cores busy, it serves several groups.
+    needed = min(math.ceil(_TASKS_PER_CORE * blocks.context.defaultParallelism / blocks.getNumPartitions()), tasks)
+    shares = next(count for count in range(needed, tasks + 1) if tasks % count == 0)
+    tiles = blocks.cartesian(blocks.context.parallelize(range(shares), shares))
+    tallies = tiles.flatMap(
+        lambda tile: _tally(tile[0], [own for group in groups[tile[1] :: shares] for own in group.value], rules)
+    )
     chosen = tallies.partitionBy(tasks, group_of.get).mapPartitionsWithIndex(
         lambda task, arriving: _sum_and_choose(arriving, groups[task].value, rules)
     )
@@ -144,33 +167,60 @@ def _cells(sapling: Sapling, rules: Rules) -> tuple[np.ndarray, np.ndarray, int]
 def _tally(block: np.ndarray, saplings: Sequence[Sapling], rules: Rules) -> Iterator[tuple[int, tuple]]:
     """Per tree, which cells the block's drawn rows fall into, with their count and the sum of their targets."""
     bins, two_classes = rules.bins, rules.class_weights is not None
-    takes_all, most_bins = rules.inputs_per_node == len(bins.sizes), bins.sizes.max()
-    pieces = [block[start : start + _ROWS_IN_CACHE] for start in range(0, len(block), _ROWS_IN_CACHE)]
-    pieces = [(piece["draw"].copy(), piece["target"].copy(), bins.unfold(piece["codes"].copy())) for piece in pieces]
-    for sapling in saplings:
-        route, (open_inputs, open_starts, length) = sapling.tree.router(), _cells(sapling, rules)
-        # Rows in closed leaves fall into spare cells after the last.
-        shape = len(open_inputs), len(sapling.tree.left)
-        inputs, starts = np.zeros(shape, np.intp), np.full(shape, length)
-        inputs[:, sapling.open], starts[:, sapling.open] = open_inputs, open_starts
-        totals = np.zeros((1 if two_classes else 2, length + most_bins), np.int64)
-        mask, factor = np.random.default_rng([rules.seed, sapling.number]).integers(2**32, size=2, dtype=np.uint32)
-        for draws, targets, codes in pieces:
-            times = pick(_TIMES_DRAWN, ((draws ^ mask) * (factor | 1)) >> 16)
-            rows = np.flatnonzero(times > 0)
-            counts, read = pick(times, rows).astype(np.int64), bins.reader(codes, rows)
-            sums, nodes = counts * pick(targets, rows), route(read)
-            # With two classes, a block's count and sum fit one number.
-            amounts = [counts + (sums << 32)] if two_classes else [counts, sums]
-            for slot in range(len(inputs)):
-                cells = pick(starts[slot], nodes)
-                cells += read(slot if takes_all else pick(inputs[slot], nodes))
-                for total, amount in zip(totals, amounts):
-                    np.add.at(total, cells, amount)
-        is_filled = totals[0, :length] > 0
-        filled = totals.take(np.flatnonzero(is_filled), axis=1)
-        amounts = (filled[0] & (2**32 - 1), filled[0] >> 32) if two_classes else filled
-        yield sapling.number, (np.packbits(is_filled), *map(_narrowed, amounts))
+    leaves = max(len(sapling.open) for sapling in saplings) + 1
+    router, bundles = Router(bins, [sapling.tree for sapling in saplings]), _bundles(len(block), leaves, rules)
+    packing, pieces = Packing.of(len(block) * int(_TIMES_DRAWN.max()), is_wide=not two_classes), []
+    for piece in _pieces(block):
+        unfolded, combinations = bins.unfold(piece["codes"]), bundles.combinations(piece["codes"])
+        units = packing.pack(piece["target"])
+        pieces.append((piece["draw"].copy(), units, unfolded, router.answers(unfolded), combinations))
+    least_drawn = int(np.searchsorted(_TIMES_DRAWN, 1)) << 16
+
+    def start(sapling: Sapling) -> tuple:
+        histograms = Histograms(bundles, _cells(sapling, rules)[0], packing.dtype)
+        places = np.full(len(sapling.tree.left), len(sapling.open))
+        places[sapling.open] = histograms.places
+        keys = np.random.default_rng([rules.seed, sapling.number]).integers(2**32, size=2, dtype=np.uint32)
+        return histograms, router.through(sapling.tree, places), *keys
+
+    # Trees with small tallies take turns on a piece, which then stays in the processor's cache.
+    cells = leaves * max(bundles.stride, int(bins.sizes.max()))
+    for together in batched(saplings, min(max(_CELLS_IN_CACHE // cells, 1), _MAX_TREES_TOGETHER)):
+        started = list(map(start, together))
+        for draws, units, unfolded, answers, combinations in pieces:
+            for histograms, route, mask, factor in started:
+                lots = (draws ^ mask) * (factor | 1)
+                rows = np.flatnonzero(lots >= least_drawn)
+                amounts = pick(units, rows)
+                amounts *= pick(_TIMES_DRAWN, pick(lots, rows) >> 16)
+                histograms.add(unfolded, combinations, rows, route(answers, rows, bins.reader(unfolded, rows)), amounts)
+        for sapling, (histograms, *_) in zip(together, started):
+            totals = histograms.sums()
+            is_filled = totals.real > 0
+            amounts = packing.unpack(pick(totals, np.flatnonzero(is_filled)))
+            yield sapling.number, (np.packbits(is_filled), *map(_narrowed, amounts))
+
+
+def _pieces(block: np.ndarray) -> list[np.ndarray]:
+    return [block[start : start + _ROWS_IN_CACHE] for start in range(0, len(block), _ROWS_IN_CACHE)]
+
+
+def _bundles(rows: int, leaves: int, rules: Rules) -> Bundles:
+    """The columns to tally for every leaf: all if all are needed, else the categories of a short vocabulary."""
+    bins, limit = rules.bins, rows // leaves // _ROWS_PER_BUNDLED_CELL
+    if rules.takes_all_inputs:
+        return Bundles(bins, range(bins.columns), limit)
+    categorical = range(len(bins.cuts), bins.columns) if bins.dense else []
+    return Bundles(bins, categorical, min(limit, max(_ROWS_IN_CACHE // leaves // 4, bins.sizes.max())))
+
+
+def _sorted_by_leaf(block: np.ndarray, tree: Tree, bins: Bins) -> np.ndarray:
+    router, leaves = Router(bins, [tree]), [np.zeros(0, np.uint8)]
+    route = router.through(tree, np.arange(len(tree.left), dtype=np.min_scalar_type(len(tree.left))))
+    for piece in _pieces(block):
+        unfolded, rows = bins.unfold(piece["codes"]), np.arange(len(piece))
+        leaves.append(route(router.answers(unfolded), rows, bins.reader(unfolded, rows)))
+    return pick(block, np.argsort(np.concatenate(leaves), kind="stable"))
 
 
 def _narrowed(amounts: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Decision trees over binned inputs, and the way of rows through them."""
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
@@ -15,6 +16,11 @@ from cohortwatch.runtime import checkpoint
 # No bin lies above the cut of a leaf.
 LEAF_CUT = 2**31 - 1
 
+# The work on bits doubles with each level, and a path's number has to fit a byte.
+MAX_BITWISE_LEVELS = 7
+# A question takes a bit of memory per row.
+MAX_QUESTIONS = 1024
+
 # Given one input per row, the bin of each row in that input.
 BinReader = Callable[[np.ndarray], np.ndarray]
 
@@ -68,24 +74,29 @@ class Bins(NamedTuple):
         return np.stack([*binned, *values[len(binned) :]], axis=1, dtype=self.code_type, casting="unsafe")
 
     def unfold(self, codes: np.ndarray) -> np.ndarray:
-        """``codes`` as ``reader`` takes them: with a column per input, unless there are too many inputs."""
+        """``codes`` transposed, as ``reader`` takes them: with a line per input, unless there are too many inputs."""
+        columns, numbers = np.ascontiguousarray(codes.T), len(self.cuts)
         if not (self.dense and self.categories):
-            return codes
-        numbers = len(self.cuts)
-        unfolded = np.zeros((len(codes), len(self.sizes) + 1), codes.dtype)
-        unfolded[:, :numbers] = codes[:, :numbers]
-        np.put_along_axis(unfolded, codes[:, numbers:], 1, axis=1)
-        return unfolded
+            return columns
+        hot = columns[numbers:].repeat(self.categories, axis=0)
+        positions = np.arange(numbers, numbers + len(hot), dtype=codes.dtype)
+        return np.concatenate([columns[:numbers], (hot == positions[:, None]).view(np.uint8)])
 
     def reader(self, unfolded: np.ndarray, rows: np.ndarray) -> BinReader:
         """A reader of the bins of these ``rows``."""
-        cells, starts, numbers = unfolded.ravel(), rows * unfolded.shape[1], len(self.cuts)
+
+        def look_up(lines: np.ndarray) -> np.ndarray:
+            cells = lines * unfolded.shape[1]
+            cells += rows
+            return pick(unfolded, cells)
+
         if self.dense:
-            return lambda inputs: pick(cells, starts + inputs)
+            return look_up
+        numbers = len(self.cuts)
         columns = np.repeat(np.arange(self.columns), [1] * numbers + list(self.categories))
 
         def read(inputs: np.ndarray) -> np.ndarray:
-            found = pick(cells, starts + pick(columns, inputs))
+            found = look_up(pick(columns, inputs))
             return np.where(inputs < numbers, found, found == inputs)
 
         return read
@@ -103,24 +114,87 @@ class Tree(NamedTuple):
     value: np.ndarray
     depth: int
 
-    def router(self) -> Callable[[BinReader], np.ndarray]:
-        """A function that finds the leaf of each row of a reader."""
-        inputs = self.input.astype(np.intp)
+    def top(self, levels: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Per level, the question (input and cut in one number) that each path meets, and where the paths end.
+
+        Bit k of a path's number is set if it turns right at level k.
+        """
+        nodes, questions = np.zeros(1, np.intp), []
+        for _ in range(min(levels, self.depth)):
+            cuts, left = self.cut[nodes], self.left[nodes]
+            questions.append((self.input[nodes].astype(np.int64) << 31) + cuts)
+            nodes = np.concatenate([left, left + (cuts != LEAF_CUT)], dtype=np.intp)
+        return questions, nodes
+
+
+class Router:
+    """Finds the leaves of rows in many trees.
+
+    Near their roots, trees keep asking the same few questions. A batch of rows answers each of them once, in a
+    bit per row, and passes those levels 64 rows at a time. Further down, each row looks up its own node's input.
+    """
+
+    def __init__(self, bins: Bins, trees: Sequence[Tree]):
+        self.bins = bins
+        tops = [tree.top(MAX_BITWISE_LEVELS)[0] for tree in trees]
+        self.levels, self.questions = 0, np.zeros(0, np.int64)
+        for level in range(MAX_BITWISE_LEVELS):
+            asked = np.unique(np.concatenate([self.questions, *[top[level] for top in tops if level < len(top)]]))
+            if len(asked) > MAX_QUESTIONS:
+                break
+            self.levels, self.questions = level + 1, asked
+
+    def answers(self, unfolded: np.ndarray) -> np.ndarray:
+        """Per question, a bit for each of these rows, which is set if the row turns right."""
+        rows, inputs = unfolded.shape[1], self.questions >> 31
+        read = self.bins.reader(unfolded, np.arange(rows))
+        bits = np.zeros((len(inputs), math.ceil(rows / 64) * 8), np.uint8)
+        for position in np.unique(inputs):
+            own = np.flatnonzero(inputs == position)
+            found = unfolded[position] if self.bins.dense else read(position)
+            cuts = np.minimum(self.questions[own] & LEAF_CUT, np.iinfo(found.dtype).max).astype(found.dtype)
+            bits[own, : math.ceil(rows / 8)] = np.packbits(found > cuts[:, None], axis=1)
+        return bits.view(np.uint64)
+
+    def through(self, tree: Tree, labels: np.ndarray) -> Callable[[np.ndarray, np.ndarray, BinReader], np.ndarray]:
+        """A function from a batch's answers, some of its rows and their reader to the ``labels`` of their leaves."""
+        questions, ends = tree.top(self.levels)
+        asked = [np.searchsorted(self.questions, level) for level in questions]
+        if len(asked) == tree.depth:
+            reached = labels[ends]
+            return lambda answers, rows, _: pick(reached, pick(_paths(answers, asked), rows))
+        inputs = tree.input.astype(np.intp)
         # Adding a bin above the cut carries into the upper bits, which turns the left child into the right one.
-        steps = (self.left.astype(np.int64) << 31) + (LEAF_CUT - self.cut)
+        steps = (tree.left.astype(np.int64) << 31) + (LEAF_CUT - tree.cut)
 
-        def route(read: BinReader) -> np.ndarray:
-            nodes = (steps[0] + read(inputs[0])) >> 31
-            for _ in range(1, self.depth):
+        def route(answers: np.ndarray, rows: np.ndarray, read: BinReader) -> np.ndarray:
+            nodes = pick(ends, pick(_paths(answers, asked), rows))
+            for _ in range(len(asked), tree.depth):
                 found = read(pick(inputs, nodes))
                 nodes = pick(steps, nodes)
                 nodes += found
                 nodes >>= 31
-            return nodes
+            return pick(labels, nodes)
 
         return route
 
 
+def _paths(answers: np.ndarray, asked: Sequence[np.ndarray]) -> np.ndarray:
+    """The number of each row's path, given which of the ``answers`` each path needs at each level."""
+    on_path = np.empty((2 ** len(asked), answers.shape[1]), np.uint64)
+    turns = np.empty_like(on_path[: len(asked)])
+    on_path[0] = 2**64 - 1
+    for questions, turn in zip(asked, turns):
+        left, right = on_path[: len(questions)], on_path[len(questions) : 2 * len(questions)]
+        answers.take(questions, axis=0, out=right, mode="wrap")
+        right &= left
+        left ^= right
+        np.bitwise_or.reduce(right, out=turn)
+    bytes_of_rows = np.unpackbits(turns.view(np.uint8), axis=1).view(np.uint64)
+    bytes_of_rows <<= np.arange(len(asked), dtype=np.uint64)[:, None]
+    return np.bitwise_or.reduce(bytes_of_rows).view(np.uint8)
+
+
 def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """``values[positions]``, faster, for positions that are known to be in range."""
     return values.take(positions, mode="wrap")

@@ -85,6 +85,16 @@ def test_many_blocks_and_a_long_vocabulary_give_the_same_forest(spark, students,
         assert rows_of(forest.score(others)) == expected
 
 
+def test_a_deep_regression_is_the_same_when_blocks_are_sorted_and_tasks_shared(students, monkeypatch):
+    deep = ForestSettings(trees=2, max_depth=9, min_rows_per_leaf=1)
+    with monkeypatch.context() as patch:
+        patch.setattr(growing, "_SORTING_LEVELS", ())
+        expected = rows_of(regression_importances(students, "ipv", NUMERIC, deep))
+    monkeypatch.setattr(growing, "ROWS_PER_BLOCK", 200)
+    monkeypatch.setattr(growing, "_TASKS_PER_CORE", 1e-6)
+    assert rows_of(regression_importances(students, "ipv", NUMERIC, deep)) == expected
+
+
 def test_more_trees_share_the_same_passes_over_the_rows(spark, students):
     context = spark.sparkContext
 
