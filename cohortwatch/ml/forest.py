@@ -110,9 +110,9 @@ class Forest:
             router = Router(bins, trees.value)
             voters = [router.through(tree, tree.value) for tree in trees.value]
             for batch in map(pa.concat_arrays, batched(batches, _BATCHES_PER_VOTE)):
-                unfolded, everyone = bins.unfold(bins.codes(batch)), np.arange(len(batch))
-                answers, read = router.answers(unfolded), bins.reader(unfolded, everyone)
-                yield pa.array(sum(vote(answers, everyone, read) for vote in voters) / len(voters))
+                codes, everyone = np.ascontiguousarray(bins.codes(batch)), np.arange(len(batch))
+                answers = router.answers(codes)
+                yield pa.array(sum(vote(answers, codes, everyone) for vote in voters) / len(voters))
 
         return self.preparation.compact(use_all_cores(rows)).withColumn(SCORE, mean_vote(VECTOR)).drop(VECTOR)
 

@@ -171,9 +171,8 @@ def _tally(block: np.ndarray, saplings: Sequence[Sapling], rules: Rules) -> Iter
     router, bundles = Router(bins, [sapling.tree for sapling in saplings]), _bundles(len(block), leaves, rules)
     packing, pieces = Packing.of(len(block) * int(_TIMES_DRAWN.max()), is_wide=not two_classes), []
     for piece in _pieces(block):
-        unfolded, combinations = bins.unfold(piece["codes"]), bundles.combinations(piece["codes"])
-        units = packing.pack(piece["target"])
-        pieces.append((piece["draw"].copy(), units, unfolded, router.answers(unfolded), combinations))
+        codes, units = _codes(piece), packing.pack(piece["target"])
+        pieces.append((piece["draw"].copy(), units, codes, router.answers(codes), bundles.combinations(codes)))
     least_drawn = int(np.searchsorted(_TIMES_DRAWN, 1)) << 16
 
     def start(sapling: Sapling) -> tuple:
@@ -187,13 +186,13 @@ def _tally(block: np.ndarray, saplings: Sequence[Sapling], rules: Rules) -> Iter
     cells = leaves * max(bundles.stride, int(bins.sizes.max()))
     for together in batched(saplings, min(max(_CELLS_IN_CACHE // cells, 1), _MAX_TREES_TOGETHER)):
         started = list(map(start, together))
-        for draws, units, unfolded, answers, combinations in pieces:
+        for draws, units, codes, answers, combinations in pieces:
             for histograms, route, mask, factor in started:
                 lots = (draws ^ mask) * (factor | 1)
                 rows = np.flatnonzero(lots >= least_drawn)
                 amounts = pick(units, rows)
                 amounts *= pick(_TIMES_DRAWN, pick(lots, rows) >> 16)
-                histograms.add(unfolded, combinations, rows, route(answers, rows, bins.reader(unfolded, rows)), amounts)
+                histograms.add(codes, combinations, rows, route(answers, codes, rows), amounts)
         for sapling, (histograms, *_) in zip(together, started):
             totals = histograms.sums()
             is_filled = totals.real > 0
@@ -205,6 +204,10 @@ def _pieces(block: np.ndarray) -> list[np.ndarray]:
     return [block[start : start + _ROWS_IN_CACHE] for start in range(0, len(block), _ROWS_IN_CACHE)]
 
 
+def _codes(piece: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(piece["codes"])
+
+
 def _bundles(rows: int, leaves: int, rules: Rules) -> Bundles:
     """The columns to tally for every leaf: all if all are needed, else the categories of a short vocabulary."""
     bins, limit = rules.bins, rows // leaves // _ROWS_PER_BUNDLED_CELL
@@ -218,8 +221,8 @@ def _sorted_by_leaf(block: np.ndarray, tree: Tree, bins: Bins) -> np.ndarray:
     router, leaves = Router(bins, [tree]), [np.zeros(0, np.uint8)]
     route = router.through(tree, np.arange(len(tree.left), dtype=np.min_scalar_type(len(tree.left))))
     for piece in _pieces(block):
-        unfolded, rows = bins.unfold(piece["codes"]), np.arange(len(piece))
-        leaves.append(route(router.answers(unfolded), rows, bins.reader(unfolded, rows)))
+        codes = _codes(piece)
+        leaves.append(route(router.answers(codes), codes, np.arange(len(piece))))
     return pick(block, np.argsort(np.concatenate(leaves), kind="stable"))
 
 

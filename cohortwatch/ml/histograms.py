@@ -11,7 +11,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from cohortwatch.ml.trees import Bins, pick
+from cohortwatch.ml.trees import Bins, look_up, pick
 
 # Picking out the rows of some leaves pays only if they are less than this share of the leaves.
 _WORTH_PICKING = 0.55
@@ -116,33 +116,39 @@ class Histograms:
         self.places = np.argsort(order)
         self.bundled = np.zeros((len(bundles.groups), span, bundles.stride), dtype)
         singles_first = np.take_along_axis(inputs, np.argsort(~self.is_single, axis=0, kind="stable"), axis=0)
-        self.turns = []
+        self.turns, column_of = [], bundles.bins.column_of
         for turn in range(singles.max()):
             wanted = np.count_nonzero(singles > turn)
             span = wanted if wanted < _WORTH_PICKING * min(span, len(order)) else span
-            self.turns.append((np.append(singles_first[turn, order], 0)[:span], np.zeros(span * self.stride, dtype)))
+            own = np.append(singles_first[turn, order[:wanted]], np.zeros(span - wanted, np.intp))
+            self.turns.append((own, column_of[own], np.zeros(span * self.stride, dtype)))
 
     def add(
-        self, unfolded: np.ndarray, combinations: np.ndarray, rows: np.ndarray, places: np.ndarray, amounts: np.ndarray
+        self, codes: np.ndarray, combinations: np.ndarray, rows: np.ndarray, places: np.ndarray, amounts: np.ndarray
     ) -> None:
         """Add the ``amounts`` of some ``rows`` of a batch, which have reached the leaves at ``places``."""
-        starts, span, read = places * self.bundles.stride, len(self.places) + 1, None
+        span, firsts = len(self.places) + 1, None
+        starts = places * self.bundles.stride if len(combinations) else None
         for sums, combination in zip(self.bundled, combinations):
-            _add(sums.ravel(), starts + pick(combination, rows), amounts)
-        for inputs, sums in self.turns:
+            _add(sums.ravel(), starts, pick(combination, rows), amounts)
+        for inputs, columns, sums in self.turns:
             if len(inputs) < span:
-                span, read = len(inputs), None
+                span, firsts = len(inputs), None
                 kept = np.flatnonzero(places < span)
                 rows, places, amounts = pick(rows, kept), pick(places, kept), pick(amounts, kept)
-            if read is None:
-                starts, read = places * self.stride, self.bundles.bins.reader(unfolded, rows)
-            _add(sums, starts + read(pick(inputs, places)), amounts)
+            if firsts is None:
+                starts, firsts = places * self.stride, rows * codes.shape[1]
+            found = look_up(codes, firsts, columns, places)
+            if not self.bundles.bins.dense:
+                positions = pick(inputs, places)
+                found = np.where(positions < self.bundles.numbers, found, found == positions)
+            _add(sums, starts, found, amounts)
 
     def sums(self) -> np.ndarray:
         """The bins of all ``inputs``, one after the other."""
         bundles, sizes = self.bundles, self.bundles.sizes[self.inputs].ravel()
         bundled = bundles.by_input(self.bundled[:, :-1])
-        parts = [bundled.ravel(), *[sums for _, sums in self.turns]]
+        parts = [bundled.ravel(), *[sums for *_, sums in self.turns]]
         first_bin = np.zeros(len(bundles.sizes), np.intp)
         first_bin[bundles.inputs] = bundles.sizes[bundles.inputs].cumsum() - bundles.sizes[bundles.inputs]
         part_starts = np.cumsum([0, *map(len, parts)])
@@ -156,7 +162,9 @@ class Histograms:
         return pick(np.concatenate(parts) if self.turns else parts[0], cells)
 
 
-def _add(sums: np.ndarray, cells: np.ndarray, amounts: np.ndarray) -> None:
+def _add(sums: np.ndarray, starts: np.ndarray, codes: np.ndarray, amounts: np.ndarray) -> None:
+    cells = codes.astype(np.intp)
+    cells += starts
     # Counting is faster per row, but takes only real numbers and fills a new array each time.
     if sums.dtype == float and len(sums) < len(cells):
         sums += np.bincount(cells, amounts, len(sums))

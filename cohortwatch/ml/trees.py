@@ -21,8 +21,7 @@ MAX_BITWISE_LEVELS = 7
 # A question takes a bit of memory per row.
 MAX_QUESTIONS = 1024
 
-# Given one input per row, the bin of each row in that input.
-BinReader = Callable[[np.ndarray], np.ndarray]
+_QUESTIONS_IN_CACHE = 8
 
 
 class Bins(NamedTuple):
@@ -62,6 +61,11 @@ class Bins(NamedTuple):
         """The length of a compact vector."""
         return len(self.cuts) + len(self.categories)
 
+    @property
+    def column_of(self) -> np.ndarray:
+        """For each input, its column in a compact vector."""
+        return np.repeat(np.arange(self.columns), [1] * len(self.cuts) + list(self.categories))
+
     @property
     def code_type(self) -> np.dtype:
         """The smallest type that holds every bin and every position."""
@@ -73,34 +77,6 @@ class Bins(NamedTuple):
         binned = [np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, values)]
         return np.stack([*binned, *values[len(binned) :]], axis=1, dtype=self.code_type, casting="unsafe")
 
-    def unfold(self, codes: np.ndarray) -> np.ndarray:
-        """``codes`` transposed, as ``reader`` takes them: with a line per input, unless there are too many inputs."""
-        columns, numbers = np.ascontiguousarray(codes.T), len(self.cuts)
-        if not (self.dense and self.categories):
-            return columns
-        hot = columns[numbers:].repeat(self.categories, axis=0)
-        positions = np.arange(numbers, numbers + len(hot), dtype=codes.dtype)
-        return np.concatenate([columns[:numbers], (hot == positions[:, None]).view(np.uint8)])
-
-    def reader(self, unfolded: np.ndarray, rows: np.ndarray) -> BinReader:
-        """A reader of the bins of these ``rows``."""
-
-        def look_up(lines: np.ndarray) -> np.ndarray:
-            cells = lines * unfolded.shape[1]
-            cells += rows
-            return pick(unfolded, cells)
-
-        if self.dense:
-            return look_up
-        numbers = len(self.cuts)
-        columns = np.repeat(np.arange(self.columns), [1] * numbers + list(self.categories))
-
-        def read(inputs: np.ndarray) -> np.ndarray:
-            found = look_up(pick(columns, inputs))
-            return np.where(inputs < numbers, found, found == inputs)
-
-        return read
-
 
 class Tree(NamedTuple):
     """Per node, a row goes to ``left`` if its bin of ``input`` is at most ``cut``, else to the node after that.
@@ -135,7 +111,7 @@ class Router:
     """
 
     def __init__(self, bins: Bins, trees: Sequence[Tree]):
-        self.bins = bins
+        self.bins, self.column_of = bins, bins.column_of
         tops = [tree.top(MAX_BITWISE_LEVELS)[0] for tree in trees]
         self.levels, self.questions = 0, np.zeros(0, np.int64)
         for level in range(MAX_BITWISE_LEVELS):
@@ -144,36 +120,46 @@ class Router:
                 break
             self.levels, self.questions = level + 1, asked
 
-    def answers(self, unfolded: np.ndarray) -> np.ndarray:
+    def answers(self, codes: np.ndarray) -> np.ndarray:
         """Per question, a bit for each of these rows, which is set if the row turns right."""
-        rows, inputs = unfolded.shape[1], self.questions >> 31
-        read = self.bins.reader(unfolded, np.arange(rows))
-        bits = np.zeros((len(inputs), math.ceil(rows / 64) * 8), np.uint8)
-        for position in np.unique(inputs):
-            own = np.flatnonzero(inputs == position)
-            found = unfolded[position] if self.bins.dense else read(position)
-            cuts = np.minimum(self.questions[own] & LEAF_CUT, np.iinfo(found.dtype).max).astype(found.dtype)
-            bits[own, : math.ceil(rows / 8)] = np.packbits(found > cuts[:, None], axis=1)
+        columns, inputs = np.ascontiguousarray(codes.T), self.questions >> 31
+        cuts = np.minimum(self.questions & LEAF_CUT, np.iinfo(codes.dtype).max).astype(codes.dtype)
+        bits = np.zeros((len(inputs), math.ceil(len(codes) / 64) * 8), np.uint8)
+        positions, starts = np.unique(inputs, return_index=True)
+        for position, start, stop in zip(positions.tolist(), starts, [*starts[1:], len(inputs)]):
+            found = columns[self.column_of[position]]
+            if position >= len(self.bins.cuts):
+                found = (found == position).view(np.uint8)
+            for first in range(start, stop, _QUESTIONS_IN_CACHE):
+                own = slice(first, min(first + _QUESTIONS_IN_CACHE, stop))
+                bits[own, : math.ceil(len(codes) / 8)] = np.packbits(found > cuts[own, None], axis=1)
         return bits.view(np.uint64)
 
-    def through(self, tree: Tree, labels: np.ndarray) -> Callable[[np.ndarray, np.ndarray, BinReader], np.ndarray]:
-        """A function from a batch's answers, some of its rows and their reader to the ``labels`` of their leaves."""
+    def through(self, tree: Tree, labels: np.ndarray) -> Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+        """A function from a batch's answers, its codes and some of its rows to the ``labels`` of their leaves."""
         questions, ends = tree.top(self.levels)
         asked = [np.searchsorted(self.questions, level) for level in questions]
         if len(asked) == tree.depth:
             reached = labels[ends]
-            return lambda answers, rows, _: pick(reached, pick(_paths(answers, asked), rows))
-        inputs = tree.input.astype(np.intp)
-        # Adding a bin above the cut carries into the upper bits, which turns the left child into the right one.
-        steps = (tree.left.astype(np.int64) << 31) + (LEAF_CUT - tree.cut)
-
-        def route(answers: np.ndarray, rows: np.ndarray, read: BinReader) -> np.ndarray:
-            nodes = pick(ends, pick(_paths(answers, asked), rows))
+            return lambda answers, _, rows: pick(reached, pick(_paths(answers, asked), rows))
+        columns, highest = self.column_of[tree.input], np.iinfo(self.bins.code_type).max
+        # Codes wrap around, so a shift that makes a node's category the highest code turns its test into a cut.
+        is_category = (tree.input >= len(self.bins.cuts)) & (tree.cut != LEAF_CUT)
+        shifts = np.where(is_category, highest - tree.input.astype(np.int64), 0).astype(self.bins.code_type)
+        cuts = np.where(is_category, highest - 1, tree.cut.astype(np.int64))
+        cuts[tree.cut == LEAF_CUT] = highest
+        # Adding a code above the cut carries into the upper bits, which turns the left child into the right one.
+        steps = (tree.left.astype(np.int64) << 32) + (2**32 - 1 - cuts)
+
+        def route(answers: np.ndarray, codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            nodes, firsts = pick(ends, pick(_paths(answers, asked), rows)), rows * codes.shape[1]
             for _ in range(len(asked), tree.depth):
-                found = read(pick(inputs, nodes))
+                found = look_up(codes, firsts, columns, nodes)
+                if self.bins.categories:
+                    found += pick(shifts, nodes)
                 nodes = pick(steps, nodes)
                 nodes += found
-                nodes >>= 31
+                nodes >>= 32
             return pick(labels, nodes)
 
         return route
@@ -195,6 +181,13 @@ def _paths(answers: np.ndarray, asked: Sequence[np.ndarray]) -> np.ndarray:
     return np.bitwise_or.reduce(bytes_of_rows).view(np.uint8)
 
 
+def look_up(codes: np.ndarray, firsts: np.ndarray, columns: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """For rows whose codes start at ``firsts``, the code in the column of each row's node."""
+    cells = pick(columns, nodes)
+    cells += firsts
+    return pick(codes, cells)
+
+
 def pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """``values[positions]``, faster, for positions that are known to be in range."""
     return values.take(positions, mode="wrap")

@@ -1,5 +1,6 @@
 """What a task does with a block of made-up binned rows, checked against plain loops."""
 
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -93,3 +94,15 @@ def test_one_addition_serves_several_inputs(kind, monkeypatch):
     additions = sum(len(call.args[1]) for call in add.at.call_args_list + count.call_args_list)
     per_row = additions / depth / np.count_nonzero(times_drawn(block, rules))
     assert 1 <= per_row < 0.6 * rules.inputs_per_node
+
+
+def test_categories_are_not_spelled_out_for_every_row():
+    rules = Rules(Bins(CUTS, [100, 100], True), 15, 2, 42, (0.8, 1.3))
+    block = block_of(rules, 300_000)
+    tracemalloc.start()
+    try:
+        list(levels(block, rules, 2))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak / len(block) < sum(rules.bins.categories) / 2
