@@ -2,11 +2,12 @@
 
 The rows are binned once and stored in blocks. For each level, tasks tally one block for a group of trees by
 node, input and bin; the tallies are shuffled by tree and summed, and only the chosen splits are collected.
+If all nodes take all inputs, only the smaller of two large siblings is tallied; the other is its parent less that.
 Tallies are whole numbers and draws depend on a row's content, so the partitioning never changes a tree.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -34,6 +35,8 @@ _MAX_TREES_TOGETHER = 8
 _ROWS_PER_BUNDLED_CELL = 4
 _SORTING_LEVELS = (3, 8)
 _BYTES_PER_CELL = 16
+# Keeping and subtracting a parent's tally pays only while a block has this many rows for each of its cells.
+_ROWS_PER_SUBTRACTED_CELL = 2
 
 # How often a row is drawn, by 16 random bits: the Poisson distribution with mean 1.
 _TIMES_DRAWN = np.searchsorted(
@@ -60,12 +63,16 @@ class Rules(NamedTuple):
 
 
 class Sapling(NamedTuple):
-    """A growing tree, its leaves that may still split, and the error that each input has removed so far."""
+    """A growing tree, its leaves that may still split, and the error that each input has removed so far.
+
+    ``smaller`` has the leaf with fewer rows from each pair of siblings with an open leaf, and at first the root.
+    """
 
     number: int
     tree: Tree
     open: np.ndarray
     gains: dict[int, float]
+    smaller: np.ndarray = np.zeros(1, np.int32)
 
 
 class _Splits(NamedTuple):
@@ -78,6 +85,12 @@ class _Splits(NamedTuple):
     values: np.ndarray
     stay_open: np.ndarray
     first_value: float
+    is_right_smaller: np.ndarray
+
+    @property
+    def has_open_child(self) -> np.ndarray:
+        """Per node, whether the tree may go on growing below it."""
+        return self.stay_open[::2] | self.stay_open[1::2]
 
 
 def grow(examples: DataFrame, row_count: int, rules: Rules, trees: int, depth: int, pass_bytes: int) -> list[Sapling]:
@@ -87,7 +100,8 @@ def grow(examples: DataFrame, row_count: int, rules: Rules, trees: int, depth: i
     bytes_per_node = rules.inputs_per_node * rules.bins.sizes.mean() * _BYTES_PER_CELL
     root = Tree(*np.array([[0], [LEAF_CUT], [0]], np.int32), np.zeros(1), 0)
     saplings = [Sapling(number, root, np.zeros(1, np.int32), {}) for number in range(trees)]
-    arranged = blocks
+    most_parents = row_count / blocks.getNumPartitions() / rules.bins.sizes.sum() / _ROWS_PER_SUBTRACTED_CELL
+    arranged, above, subtracts = blocks, context.emptyRDD(), rules.takes_all_inputs
     for level in range(max(depth, 1)):
         growing = [sapling for sapling in saplings if len(sapling.open)]
         if growing and rules.takes_all_inputs and level in _SORTING_LEVELS:
@@ -96,11 +110,18 @@ def grow(examples: DataFrame, row_count: int, rules: Rules, trees: int, depth: i
             arranged = blocks.map(partial(_sorted_by_leaf, tree=growing[0].tree, bins=rules.bins))
             arranged.persist(StorageLevel.MEMORY_AND_DISK).count()
         nodes = sum(len(sapling.open) for sapling in growing)
+        if growing and subtracts:
+            subtracts = level + 1 < depth and nodes <= most_parents * len(growing)
+            found, above = _subtract_level(arranged, above, growing, rules, pass_bytes, subtracts)
+            for number, splits in found:
+                saplings[number] = _extended(saplings[number], splits, depth)
+            continue
         passes = math.ceil(min(nodes * bytes_per_node / pass_bytes, len(growing)) / tasks)
         for first in range(passes):
             for number, splits in _split_level(arranged, growing[first::passes], rules, tasks):
                 saplings[number] = _extended(saplings[number], splits, depth)
     arranged.unpersist()
+    above.unpersist()
     return saplings
 
 
@@ -130,19 +151,17 @@ def _blocks(examples: DataFrame, row_count: int, bins: Bins) -> RDD:
 
 def _split_level(blocks: RDD, saplings: Sequence[Sapling], rules: Rules, tasks: int) -> list[tuple[int, _Splits]]:
     """One pass over all blocks, which finds the best split of every open leaf of these trees."""
-    bare = [sapling._replace(tree=sapling.tree._replace(value=None), gains=None) for sapling in saplings]
+    bare = list(map(_bare, saplings))
     tasks = min(tasks, len(bare))
     groups = [blocks.context.broadcast(bare[task::tasks]) for task in range(tasks)]
     group_of = {sapling.number: index % tasks for index, sapling in enumerate(bare)}
-    # A task first prepares its block. With blocks enough to keep all cores busy, it serves several groups.
-    needed = min(math.ceil(_TASKS_PER_CORE * blocks.context.defaultParallelism / blocks.getNumPartitions()), tasks)
-    shares = next(count for count in range(needed, tasks + 1) if tasks % count == 0)
+    shares = _tasks_per_block(blocks, tasks)
     tiles = blocks.cartesian(blocks.context.parallelize(range(shares), shares))
     tallies = tiles.flatMap(
         lambda tile: _tally(tile[0], [own for group in groups[tile[1] :: shares] for own in group.value], rules)
     )
     chosen = tallies.partitionBy(tasks, group_of.get).mapPartitionsWithIndex(
-        lambda task, arriving: _sum_and_choose(arriving, groups[task].value, rules)
+        lambda task, arriving: _sum_and_choose(arriving, groups[task].value if task < tasks else [], rules)
     )
     splits = chosen.collect()
     chosen.cleanShuffleDependencies()
@@ -151,6 +170,49 @@ def _split_level(blocks: RDD, saplings: Sequence[Sapling], rules: Rules, tasks:
     return splits
 
 
+def _subtract_level(
+    blocks: RDD, above: RDD, saplings: Sequence[Sapling], rules: Rules, pass_bytes: int, goes_on: bool
+) -> tuple[list[tuple[int, _Splits]], RDD]:
+    """Like ``_split_level``, but tally only the smaller siblings, and take their parents' tallies from ``above``.
+
+    Also returns what is ``above`` the next level, which has tallies only if subtracting ``goes_on`` there.
+    """
+    context = blocks.context
+    shared = context.broadcast(list(map(_bare, saplings)))
+    tasks = min(context.defaultParallelism, MAX_TASKS_PER_BLOCK, len(saplings))
+    shares = _tasks_per_block(blocks, tasks)
+    tallies = blocks.cartesian(context.parallelize(range(shares), shares)).flatMap(
+        lambda tile: _tally(tile[0], [own._replace(open=own.smaller) for own in shared.value[tile[1] :: shares]], rules)
+    )
+    cells = sum(len(sapling.smaller) for sapling in saplings) * rules.bins.sizes.sum()
+    sums = min(math.ceil(cells * _BYTES_PER_CELL / pass_bytes / tasks) * tasks, len(saplings))
+    task_of = {sapling.number: index % sums for index, sapling in enumerate(saplings)}
+    parents = above.filter(lambda own: own[0] in task_of).map(lambda own: (own[0], (True, own[2])))
+    chosen = (
+        tallies.mapValues(lambda tally: (False, tally))
+        .union(parents)
+        .partitionBy(sums, task_of.get)
+        .mapPartitions(lambda arriving: _subtract_and_choose(arriving, shared.value, rules, goes_on))
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    splits = chosen.map(lambda own: own[:2]).collect()
+    chosen.cleanShuffleDependencies()
+    above.unpersist()
+    # Not destroyed: tallies that are lost with an executor are computed again from it.
+    shared.unpersist()
+    return splits, chosen
+
+
+def _bare(sapling: Sapling) -> Sapling:
+    return sapling._replace(tree=sapling.tree._replace(value=None), gains=None)
+
+
+def _tasks_per_block(blocks: RDD, groups: int) -> int:
+    """A task first prepares its block. With blocks enough to keep all cores busy, it serves several groups."""
+    needed = min(math.ceil(_TASKS_PER_CORE * blocks.context.defaultParallelism / blocks.getNumPartitions()), groups)
+    return next(count for count in range(needed, groups + 1) if groups % count == 0)
+
+
 def _cells(sapling: Sapling, rules: Rules) -> tuple[np.ndarray, np.ndarray, int]:
     """The inputs that each open leaf (column) may split on, where their bins start in a tally, and its length."""
     sizes, nodes = rules.bins.sizes, len(sapling.open)
@@ -173,7 +235,7 @@ def _tally(block: np.ndarray, saplings: Sequence[Sapling], rules: Rules) -> Iter
     for piece in _pieces(block):
         codes, units = _codes(piece), packing.pack(piece["target"])
         pieces.append((piece["draw"].copy(), units, codes, router.answers(codes), bundles.combinations(codes)))
-    least_drawn = int(np.searchsorted(_TIMES_DRAWN, 1)) << 16
+    least_drawn, drops_siblings = int(np.searchsorted(_TIMES_DRAWN, 1)) << 16, rules.takes_all_inputs
 
     def start(sapling: Sapling) -> tuple:
         histograms = Histograms(bundles, _cells(sapling, rules)[0], packing.dtype)
@@ -190,9 +252,13 @@ def _tally(block: np.ndarray, saplings: Sequence[Sapling], rules: Rules) -> Iter
             for histograms, route, mask, factor in started:
                 lots = (draws ^ mask) * (factor | 1)
                 rows = np.flatnonzero(lots >= least_drawn)
+                places = route(answers, codes, rows)
+                if drops_siblings:
+                    kept = np.flatnonzero(places < len(histograms.places))
+                    rows, places = pick(rows, kept), pick(places, kept)
                 amounts = pick(units, rows)
                 amounts *= pick(_TIMES_DRAWN, pick(lots, rows) >> 16)
-                histograms.add(codes, combinations, rows, route(answers, codes, rows), amounts)
+                histograms.add(codes, combinations, rows, places, amounts)
         for sapling, (histograms, *_) in zip(together, started):
             totals = histograms.sums()
             is_filled = totals.real > 0
@@ -234,14 +300,58 @@ def _sum_and_choose(
     tallies: Iterable[tuple[int, tuple]], saplings: Sequence[Sapling], rules: Rules
 ) -> Iterator[tuple[int, _Splits]]:
     totals = {sapling.number: np.zeros((2, _cells(sapling, rules)[2]), np.int64) for sapling in saplings}
-    for number, (is_filled, *amounts) in tallies:
-        cells = np.flatnonzero(np.unpackbits(is_filled).view(bool))
-        for total, amount in zip(totals[number], amounts):
-            np.add.at(total, cells, amount.astype(np.int64))
+    for number, tally in tallies:
+        _add_tally(totals[number], tally)
     for sapling in saplings:
         yield sapling.number, _choose(sapling, totals.pop(sapling.number), rules)
 
 
+def _add_tally(totals: np.ndarray, tally: tuple) -> None:
+    is_filled, *amounts = tally
+    cells = np.flatnonzero(np.unpackbits(is_filled).view(bool))
+    for total, amount in zip(totals, amounts):
+        np.add.at(total, cells, amount.astype(np.int64))
+
+
+def _subtract_and_choose(
+    tallies: Iterable[tuple[int, tuple[bool, tuple]]], saplings: Sequence[Sapling], rules: Rules, goes_on: bool
+) -> Iterator[tuple[int, _Splits, tuple | None]]:
+    """Per tree among the ``tallies`` of parents and smaller siblings, its splits and the tally of the new parents."""
+    sizes, by_number = rules.bins.sizes, {sapling.number: sapling for sapling in saplings}
+    totals, parents = {}, {}
+    for number, (of_parents, tally) in tallies:
+        if of_parents:
+            parents[number] = tally
+            continue
+        if number not in totals:
+            totals[number] = np.zeros((2, len(by_number[number].smaller) * sizes.sum()), np.int64)
+        _add_tally(totals[number], tally)
+    for number in list(totals):
+        sapling = by_number[number]
+        totals_of = _with_siblings(sapling, totals.pop(number), parents.pop(number, None), sizes)
+        splits, below = _choose(sapling, totals_of(sapling.open), rules), None
+        if goes_on:
+            kept = totals_of(splits.nodes[splits.has_open_child])
+            filled = np.flatnonzero(kept[0] > 0)
+            below = np.packbits(kept[0] > 0), *[_narrowed(pick(amounts, filled)) for amounts in kept]
+        yield number, splits, below
+
+
+def _with_siblings(
+    sapling: Sapling, smaller: np.ndarray, parents: tuple | None, sizes: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    """From the totals of the ``smaller`` leaves, a function to those of any of them and their siblings."""
+    pairs, lines, larger = len(sapling.smaller), np.zeros(len(sapling.tree.left), np.intp), -smaller
+    lines[sapling.smaller] = np.arange(pairs)
+    if sapling.tree.depth:
+        _add_tally(larger, parents)
+        # Left children have odd numbers.
+        lines[sapling.smaller + np.where(sapling.smaller % 2, 1, -1)] = np.arange(pairs, 2 * pairs)
+    by_input = zip(*[np.split(totals, sizes.cumsum()[:-1] * pairs, axis=1) for totals in (smaller, larger)])
+    tables = [np.concatenate(both, axis=1).reshape(2, 2 * pairs, -1) for both in by_input]
+    return lambda nodes: np.concatenate([table.take(lines[nodes], axis=1).reshape(2, -1) for table in tables], axis=1)
+
+
 def _choose(sapling: Sapling, totals: np.ndarray, rules: Rules) -> _Splits:
     """The best split of each open leaf that has one, from the count and the sum of each cell."""
     inputs, starts, length = _cells(sapling, rules)
@@ -273,6 +383,7 @@ def _choose(sapling: Sapling, totals: np.ndarray, rules: Rules) -> _Splits:
         values=weigh(children)[1],
         stay_open=(counts >= 2 * rules.min_rows_per_leaf) & ~is_pure,
         first_value=float(weigh(running[:, bounds[1]])[1]) if len(cells) else math.nan,
+        is_right_smaller=counts[1::2] < counts[::2],
     )
 
 
@@ -295,4 +406,5 @@ def _extended(sapling: Sapling, splits: _Splits, max_depth: int) -> Sapling:
     tree.input[splits.nodes], tree.cut[splits.nodes], tree.left[splits.nodes] = splits.inputs, splits.cuts, new[::2]
     gained = np.bincount(splits.inputs, splits.gains)
     gains = {used: sapling.gains.get(used, 0.0) + float(gained[used]) for used in np.flatnonzero(gained).tolist()}
-    return Sapling(sapling.number, tree, new[splits.stay_open], sapling.gains | gains)
+    smaller = (new[::2] + splits.is_right_smaller)[splits.has_open_child]
+    return Sapling(sapling.number, tree, new[splits.stay_open], sapling.gains | gains, smaller)

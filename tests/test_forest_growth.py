@@ -114,3 +114,36 @@ def test_a_saved_forest_keeps_its_importances(spark, students, tmp_path):
     assert [len(cuts) for cuts in forest.bins.cuts] == [7, 7]
     forest.save(spark, str(tmp_path))
     assert rows_of(Forest.load(spark, str(tmp_path)).importances()) == rows_of(forest.importances())
+
+
+@pytest.mark.parametrize("rows_per_cell", [1e-6, 0.5], ids=["at every level", "near the root"])
+def test_larger_siblings_are_not_tallied_and_the_forest_is_the_same(spark, students, monkeypatch, rows_per_cell):
+    deep, tallied = ForestSettings(trees=3, max_depth=7, min_rows_per_leaf=5), spark.sparkContext.accumulator(0)
+
+    def tally(*arguments):
+        for number, (is_filled, counts, sums) in growing._tally(*arguments):
+            tallied.add(int(counts.sum()))
+            yield number, (is_filled, counts, sums)
+
+    def grown(rows_per_cell):
+        monkeypatch.setattr(growing, "_ROWS_PER_SUBTRACTED_CELL", rows_per_cell, raising=False)
+        tallied.value = 0
+        return rows_of(regression_importances(students, "ipv", NUMERIC, deep)), tallied.value
+
+    monkeypatch.setattr(growing, "_tally", tally)
+    monkeypatch.setattr(growing, "ROWS_PER_BLOCK", 300)
+    (expected, all_rows), (shares, fewer_rows) = grown(1e6), grown(rows_per_cell)
+    assert shares == expected
+    assert 0 < fewer_rows < 0.85 * all_rows
+
+
+def test_lost_tallies_of_parents_are_computed_again(students, monkeypatch):
+    monkeypatch.setattr(growing, "_ROWS_PER_SUBTRACTED_CELL", 1e-6)
+    expected, subtract = rows_of(regression_importances(students, "ipv", NUMERIC, SHALLOW)), growing._subtract_level
+
+    def subtract_and_lose(*arguments):
+        splits, above = subtract(*arguments)
+        return splits, above.unpersist(blocking=True)
+
+    monkeypatch.setattr(growing, "_subtract_level", subtract_and_lose)
+    assert rows_of(regression_importances(students, "ipv", NUMERIC, SHALLOW)) == expected
