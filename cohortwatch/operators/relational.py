@@ -195,7 +195,8 @@ def _term_grades(exports: Exports, once_per_year: bool) -> DataFrame:
 
 
 def _per_student_year(exports: Exports, tallies: DataFrame, measures: list[Column]) -> DataFrame:
-    keyed = tallies.join(student_keys(exports["tb_aluno"]), "id_aluno")
+    # A broadcast would give one task every student, and leave it to sum a whole export's tallies into wide rows.
+    keyed = tallies.join(student_keys(exports["tb_aluno"]).hint("shuffle_hash"), "id_aluno")
     if "subjects" in tallies.columns:
         amounts = tallies.drop("id_aluno", YEAR, "subject_block", "subjects").columns
         merged = [F.bit_or("subjects").alias("subjects"), *[F.sum(name).alias(name) for name in amounts]]

@@ -133,3 +133,20 @@ def test_a_much_requested_student_is_split_over_tasks(spark, small_dir):
     with spark_settings(spark, NOTHING_FITS_IN_MEMORY):
         answers = triage.answer_requests(requests, triage.with_status(read_scored(spark, small_dir)))
         assert "Join(skew=true)" in plan_after_running(answers)
+
+
+def test_tallies_meet_their_students_without_a_broadcast(spark):
+    ids = spark.range(4).selectExpr("id AS id_aluno")
+    tables = {
+        "tb_aluno": ids.selectExpr("*", "concat('Aluno-', id_aluno % 2) AS nome_aluno"),
+        "tb_historico_notas": ids.selectExpr(
+            "*",
+            "id_aluno * 50 AS id_disciplina",
+            "'2023' AS ano_conclusao",
+            "string(id_aluno) AS nota_final",
+            "'3' AS quantidade_faltas_anual",
+        ),
+    }
+    features = relational.final_grade_features(tables)
+    assert not re.search("Sort|Broadcast", plan_after_running(features))
+    assert sorted(features.collect()) == [("RA-0", 2023, 1.0, 3.0, 2), ("RA-1", 2023, 2.0, 3.0, 2)]
