@@ -41,7 +41,7 @@ class ForestSettings(NamedTuple):
     """The size of a forest. Each further level of depth costs a pass over the rows and doubles the model.
 
     The default depth and bins lie where the risk model's hold-out AUC stops rising, and apply at any size.
-    ``pass_megabytes`` bounds the split statistics that a task gathers in one pass; more means fewer passes.
+    ``pass_megabytes`` bounds the split statistics that a task gathers in one pass; more means fewer tasks.
     ``trees_per_part`` trees are stored together.
     """
 

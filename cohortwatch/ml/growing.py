@@ -96,30 +96,27 @@ class _Splits(NamedTuple):
 def grow(examples: DataFrame, row_count: int, rules: Rules, trees: int, depth: int, pass_bytes: int) -> list[Sapling]:
     """Grow trees on compact vectors and their targets. A task gathers about ``pass_bytes`` of tallies at most."""
     context, blocks = examples.sparkSession.sparkContext, _blocks(examples, row_count, rules.bins)
-    tasks = min(context.defaultParallelism, MAX_TASKS_PER_BLOCK)
-    bytes_per_node = rules.inputs_per_node * rules.bins.sizes.mean() * _BYTES_PER_CELL
     root = Tree(*np.array([[0], [LEAF_CUT], [0]], np.int32), np.zeros(1), 0)
     saplings = [Sapling(number, root, np.zeros(1, np.int32), {}) for number in range(trees)]
     most_parents = row_count / blocks.getNumPartitions() / rules.bins.sizes.sum() / _ROWS_PER_SUBTRACTED_CELL
     arranged, above, subtracts = blocks, context.emptyRDD(), rules.takes_all_inputs
     for level in range(max(depth, 1)):
         growing = [sapling for sapling in saplings if len(sapling.open)]
-        if growing and rules.takes_all_inputs and level in _SORTING_LEVELS:
-            # Such trees are alike, so rows that share a leaf in one of them fall into few cells in all.
+        if not growing:
+            break
+        if level in _SORTING_LEVELS:
+            # Rows that share a leaf in one tree fall into fewer cells in all, which then stay in the processor's cache.
             arranged.unpersist()
             arranged = blocks.map(partial(_sorted_by_leaf, tree=growing[0].tree, bins=rules.bins))
             arranged.persist(StorageLevel.MEMORY_AND_DISK).count()
-        nodes = sum(len(sapling.open) for sapling in growing)
-        if growing and subtracts:
+        if subtracts:
+            nodes = sum(len(sapling.open) for sapling in growing)
             subtracts = level + 1 < depth and nodes <= most_parents * len(growing)
             found, above = _subtract_level(arranged, above, growing, rules, pass_bytes, subtracts)
-            for number, splits in found:
-                saplings[number] = _extended(saplings[number], splits, depth)
-            continue
-        passes = math.ceil(min(nodes * bytes_per_node / pass_bytes, len(growing)) / tasks)
-        for first in range(passes):
-            for number, splits in _split_level(arranged, growing[first::passes], rules, tasks):
-                saplings[number] = _extended(saplings[number], splits, depth)
+        else:
+            found = _split_level(arranged, growing, rules, pass_bytes)
+        for number, splits in found:
+            saplings[number] = _extended(saplings[number], splits, depth)
     arranged.unpersist()
     above.unpersist()
     return saplings
@@ -149,19 +146,22 @@ def _blocks(examples: DataFrame, row_count: int, bins: Bins) -> RDD:
     return blocks
 
 
-def _split_level(blocks: RDD, saplings: Sequence[Sapling], rules: Rules, tasks: int) -> list[tuple[int, _Splits]]:
+def _split_level(blocks: RDD, saplings: Sequence[Sapling], rules: Rules, pass_bytes: int) -> list[tuple[int, _Splits]]:
     """One pass over all blocks, which finds the best split of every open leaf of these trees."""
     bare = list(map(_bare, saplings))
-    tasks = min(tasks, len(bare))
+    tasks = min(blocks.context.defaultParallelism, MAX_TASKS_PER_BLOCK, len(bare))
     groups = [blocks.context.broadcast(bare[task::tasks]) for task in range(tasks)]
-    group_of = {sapling.number: index % tasks for index, sapling in enumerate(bare)}
+    cells = sum(len(sapling.open) for sapling in bare) * rules.inputs_per_node * rules.bins.sizes.mean()
+    # A group whose tallies are too large for one task is summed in several parts.
+    parts = math.ceil(min(cells * _BYTES_PER_CELL / pass_bytes, len(bare)) / tasks)
+    task_of = {sapling.number: index % (parts * tasks) for index, sapling in enumerate(bare)}
     shares = _tasks_per_block(blocks, tasks)
     tiles = blocks.cartesian(blocks.context.parallelize(range(shares), shares))
     tallies = tiles.flatMap(
         lambda tile: _tally(tile[0], [own for group in groups[tile[1] :: shares] for own in group.value], rules)
     )
-    chosen = tallies.partitionBy(tasks, group_of.get).mapPartitionsWithIndex(
-        lambda task, arriving: _sum_and_choose(arriving, groups[task].value if task < tasks else [], rules)
+    chosen = tallies.partitionBy(parts * tasks, task_of.get).mapPartitionsWithIndex(
+        lambda task, arriving: _sum_and_choose(arriving, groups[task % tasks].value[task // tasks :: parts], rules)
     )
     splits = chosen.collect()
     chosen.cleanShuffleDependencies()

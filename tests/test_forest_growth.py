@@ -1,5 +1,7 @@
 """Forests grown from tallies, checked against brute force on made-up rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ def students(spark):
     return small_table(spark, rows, schema)
 
 
+def nodes_of(forest):
+    return [[np.asarray(field).tolist() for field in tree] for part in forest.parts for tree in part.trees]
+
+
 def brute_force_tree(inputs, target, weight, depth, gains):
     """Each row's leaf value in the best greedy tree with two rows or more per leaf. Adds to ``gains``."""
 
@@ -147,3 +153,25 @@ def test_lost_tallies_of_parents_are_computed_again(students, monkeypatch):
 
     monkeypatch.setattr(growing, "_subtract_level", subtract_and_lose)
     assert rows_of(regression_importances(students, "ipv", NUMERIC, SHALLOW)) == expected
+
+
+def test_a_deep_classifier_reads_rows_ordered_by_leaf_and_is_the_same(spark, students, monkeypatch):
+    deep, ordered = ForestSettings(trees=2, max_depth=5), spark.sparkContext.accumulator(0)
+
+    def sorted_by_leaf(block, **arguments):
+        ordered.add(len(block))
+        return growing._sorted_by_leaf(block, **arguments)
+
+    monkeypatch.setattr(growing, "_sorted_by_leaf", sorted_by_leaf)
+    forest = fit_forest(students, NUMERIC, CATEGORICAL, deep)
+    assert ordered.value == 600
+    monkeypatch.setattr(growing, "_SORTING_LEVELS", ())
+    assert nodes_of(forest) == nodes_of(fit_forest(students, NUMERIC, CATEGORICAL, deep))
+
+
+def test_large_tallies_take_more_tasks_but_no_more_passes(students, monkeypatch):
+    many = ForestSettings(trees=2 * growing.MAX_TASKS_PER_BLOCK + 3, max_depth=2)
+    expected, passes = nodes_of(fit_forest(students, NUMERIC, [], many)), Mock(wraps=growing._split_level)
+    monkeypatch.setattr(growing, "_split_level", passes)
+    assert nodes_of(fit_forest(students, NUMERIC, [], many._replace(pass_megabytes=1e-6))) == expected
+    assert passes.call_count == many.max_depth
