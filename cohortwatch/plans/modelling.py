@@ -13,7 +13,7 @@ from cohortwatch.operators.ranking import top
 from cohortwatch.operators.reshape import complete_cases, in_years
 from cohortwatch.plans.features import read_cohorts
 from cohortwatch.plans.panel import upsert_panel
-from cohortwatch.runtime import checkpoint, run_together
+from cohortwatch.runtime import checkpoint, run_together, stage
 from cohortwatch.schema import (
     CATEGORICAL_FEATURES,
     COHORT,
@@ -197,7 +197,7 @@ def _top_inputs(forest: Forest) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
+    return stage(dataset.labelled_cohort(labels.gold_rows(read_panel(spark, data_dir))))
 
 
 def _split(labelled: DataFrame, by_student: bool) -> DataFrame:
