@@ -9,7 +9,7 @@ from cohortwatch.errors import InputError, require_columns
 from cohortwatch.functions.literals import small_table
 from cohortwatch.ml.dataset import training_slice
 from cohortwatch.ml.forest import RISK_FOREST, Forest, ForestSettings, fit_forest
-from cohortwatch.runtime import checkpoint
+from cohortwatch.runtime import stage
 from cohortwatch.schema import KEY, LABEL, NUMBER, NUMERIC_FEATURES, SCORE, TEXT, struct_of
 
 
@@ -51,4 +51,4 @@ class Explainer:
             return rows
         if self.forest is None:
             raise InputError("the table to triage has no score, and no labelled row to learn one from")
-        return checkpoint(self.forest.score(rows))
+        return stage(self.forest.score(rows))

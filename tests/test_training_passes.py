@@ -1,11 +1,13 @@
 """Fitting takes many passes over the same rows. Each reads only what it needs."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortwatch.ml import forest
-from cohortwatch.schema import LABEL, YEAR
+from cohortwatch.ml.explainer import Explainer
+from cohortwatch.schema import LABEL, SCORE, YEAR
 from cohortwatch.streaming import risk
-from tests.support import plan_of, write_tables
+from tests.support import assert_same_table, frame, plan_of, write_tables
 from tests.test_scaling import read_columns
 
 # Made up for these tests: eight students over three years, every second with falling results.
@@ -14,6 +16,7 @@ STUDENTS = [
     for number in range(8)
     for year in (2022, 2023, 2024)
 ]
+STUMPS = forest.ForestSettings(trees=2, max_depth=1)
 
 
 class FitBegan(Exception):
@@ -47,3 +50,11 @@ def assert_labels_are_read_alone(training):
 
 def test_the_model_of_a_stream_learns_from_rows_stored_by_column(spark, panel_dir, training_rows_of):
     assert_labels_are_read_alone(training_rows_of(risk.stream_model_scoring, spark, panel_dir))
+
+
+def test_new_scores_are_read_without_the_rest_of_their_rows(spark):
+    gold = frame(spark, "student_years", STUDENTS).withColumn(LABEL, (F.col("ieg") % 2).cast("int"))
+    explainer = Explainer.fit(gold, STUMPS)
+    scored = explainer.ensure_scores(gold)
+    assert_same_table(scored, explainer.forest.score(gold))
+    assert "FileScan" in plan_of(scored) and read_columns(plan_of(scored.select(SCORE))) == {SCORE}
