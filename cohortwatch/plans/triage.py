@@ -13,7 +13,7 @@ from cohortwatch.operators.ranking import top
 from cohortwatch.operators.reshape import conform, in_years
 from cohortwatch.operators.triage import LIST_LENGTHS, PRIORITY_LIST_LENGTH
 from cohortwatch.plans.ingestion import ingest_bronze_to_gold
-from cohortwatch.runtime import checkpoint, run_together
+from cohortwatch.runtime import run_together, stage
 from cohortwatch.schema import FLAG, KEY, LABEL, NUMERIC_FEATURES, SCORE, SCORED, STUDENT, THRESHOLD, YEAR
 from cohortwatch.sources.inputs import read_input, read_panel, read_scored, read_scored_or_gold
 from cohortwatch.sources.layers import Layers
@@ -91,7 +91,7 @@ def score_unscored_gold(
         scored = stored.read()
     else:
         gold = labels.gold_rows(read_panel(spark, data_dir))
-        gold = checkpoint(gold.select(STUDENT, *NUMERIC_FEATURES, LABEL))
+        gold = stage(gold.select(STUDENT, *NUMERIC_FEATURES, LABEL))
         scored = Explainer.fit(gold, forest).ensure_scores(gold)
     used = dataset.training_slice(scored).alias("usado_no_treino")
     return triage.with_status(scored).select(*KEY, LABEL, used, SCORE, FLAG, "situacao")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.ml import forest
 from cohortwatch.ml.explainer import Explainer
+from cohortwatch.plans import triage
 from cohortwatch.schema import LABEL, SCORE, YEAR
 from cohortwatch.streaming import risk
 from tests.support import assert_same_table, frame, plan_of, write_tables
@@ -58,3 +59,7 @@ def test_new_scores_are_read_without_the_rest_of_their_rows(spark):
     scored = explainer.ensure_scores(gold)
     assert_same_table(scored, explainer.forest.score(gold))
     assert "FileScan" in plan_of(scored) and read_columns(plan_of(scored.select(SCORE))) == {SCORE}
+
+
+def test_unscored_gold_is_learned_from_rows_stored_by_column(spark, panel_dir, training_rows_of):
+    assert_labels_are_read_alone(training_rows_of(triage.score_unscored_gold, spark, panel_dir))
