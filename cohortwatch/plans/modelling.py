@@ -130,7 +130,7 @@ def train_and_score(
     The hold-out reports show what to expect of the model. The stored scores of the labelled cohort
     are in-sample, and look better than that.
     """
-    rows = checkpoint(dataset.both_cohorts(silver, gold))
+    rows = stage(dataset.both_cohorts(silver, gold))
     labelled = complete_cases(rows, [LABEL])
     threshold, model = run_together(
         layers.spark,

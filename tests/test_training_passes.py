@@ -1,11 +1,13 @@
 """Fitting takes many passes over the same rows. Each reads only what it needs."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from cohortwatch.ml import forest
 from cohortwatch.ml.explainer import Explainer
-from cohortwatch.plans import triage
+from cohortwatch.plans import modelling, triage
 from cohortwatch.schema import LABEL, SCORE, YEAR
 from cohortwatch.streaming import risk
 from tests.support import assert_same_table, frame, plan_of, write_tables
@@ -63,3 +65,8 @@ def test_new_scores_are_read_without_the_rest_of_their_rows(spark):
 
 def test_unscored_gold_is_learned_from_rows_stored_by_column(spark, panel_dir, training_rows_of):
     assert_labels_are_read_alone(training_rows_of(triage.score_unscored_gold, spark, panel_dir))
+
+
+def test_the_modelling_run_learns_from_rows_stored_by_column(spark, panel_dir, training_rows_of, monkeypatch):
+    monkeypatch.setattr(modelling, "_evaluate", Mock())
+    assert_labels_are_read_alone(training_rows_of(modelling.train_and_score_cohorts, spark, panel_dir))
