@@ -39,10 +39,13 @@ class Explainer:
         learned = dict(self.forest.importances().collect()) if self.forest else {}
         return {name: learned.get(name, 0.0) for name in NUMERIC_FEATURES}
 
+    def medians(self) -> dict[str, float]:
+        """The exact median, over the training slice, of each feature that has values there."""
+        return self.forest.preparation.imputer.medians if self.forest else {}
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """Each feature with the median that fills its gaps and its importance."""
-        medians = self.forest.preparation.imputer.medians if self.forest else {}
-        rows = [(name, medians.get(name), weight) for name, weight in self.importances().items()]
+        rows = [(name, self.medians().get(name), weight) for name, weight in self.importances().items()]
         return small_table(spark, rows, struct_of(feature=TEXT, median=NUMBER, importance=NUMBER))
 
     def ensure_scores(self, rows: DataFrame) -> DataFrame:

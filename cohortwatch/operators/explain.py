@@ -71,9 +71,14 @@ class Factor(NamedTuple):
         return F.when(gain < -tolerance, _ATTENTION).when(gain > tolerance, _POSITIVE).otherwise(_NEUTRAL)
 
 
-def group_statistics(training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
-    """Per feature: count, exact median, sample deviation (1 if there is none) and correlation with risk."""
-    median = constant(medians(training, features), "map<string,double>")
+def group_statistics(
+    training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, known_medians: dict[str, float] | None = None
+) -> DataFrame:
+    """Per feature: count, exact median, sample deviation (1 if there is none) and correlation with risk.
+
+    The ``known_medians`` of the same rows save a pass over them.
+    """
+    median = constant(medians(training, features) if known_medians is None else known_medians, "map<string,double>")
     values = complete_cases(melt(training, features, [LABEL], "feature", "value"), ["value"])
     return (
         with_every(values, "feature", features)

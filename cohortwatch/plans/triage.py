@@ -13,7 +13,7 @@ from cohortwatch.operators.ranking import top
 from cohortwatch.operators.reshape import conform, in_years
 from cohortwatch.operators.triage import LIST_LENGTHS, PRIORITY_LIST_LENGTH
 from cohortwatch.plans.ingestion import ingest_bronze_to_gold
-from cohortwatch.runtime import run_together, stage
+from cohortwatch.runtime import stage
 from cohortwatch.schema import FLAG, KEY, LABEL, NUMERIC_FEATURES, SCORE, SCORED, STUDENT, THRESHOLD, YEAR
 from cohortwatch.sources.inputs import read_input, read_panel, read_scored, read_scored_or_gold
 from cohortwatch.sources.layers import Layers
@@ -149,11 +149,9 @@ def build_board(
     require_triage_columns(rows)
     types = {field.name: field.dataType for field in SCORED if field.name != SCORE or SCORE in rows.columns}
     rows = conform(rows, types)
-    explainer, statistics = run_together(
-        layers.spark, lambda: Explainer.fit(rows, forest), lambda: _statistics(rows)
-    )
+    explainer = Explainer.fit(rows, forest)
     triaged = triage.with_status(explainer.ensure_scores(rows))
-    factors = explain.factors_from(statistics, explainer.importances())
+    factors = explain.factors_from(_statistics(rows, explainer.medians()), explainer.importances())
     board = triaged.select(
         *KEY,
         triage.student_label(),
@@ -186,8 +184,8 @@ def _of_year(rows: DataFrame, year: int | None) -> DataFrame:
     return rows if year is None else in_years(rows, [year])
 
 
-def _statistics(scored: DataFrame) -> DataFrame:
-    return explain.group_statistics(scored.where(dataset.training_slice(scored)))
+def _statistics(scored: DataFrame, medians: dict[str, float] | None = None) -> DataFrame:
+    return explain.group_statistics(scored.where(dataset.training_slice(scored)), known_medians=medians)
 
 
 def _triaged(spark: SparkSession, data_dir: str) -> DataFrame:

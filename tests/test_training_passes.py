@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortwatch.ml import forest
 from cohortwatch.ml.explainer import Explainer
+from cohortwatch.operators import quantiles
 from cohortwatch.plans import modelling, triage
 from cohortwatch.schema import LABEL, SCORE, YEAR
+from cohortwatch.sources.layers import Layers
 from cohortwatch.streaming import risk
 from tests.support import assert_same_table, frame, plan_of, write_tables
 from tests.test_scaling import read_columns
@@ -70,3 +72,13 @@ def test_unscored_gold_is_learned_from_rows_stored_by_column(spark, panel_dir, t
 def test_the_modelling_run_learns_from_rows_stored_by_column(spark, panel_dir, training_rows_of, monkeypatch):
     monkeypatch.setattr(modelling, "_evaluate", Mock())
     assert_labels_are_read_alone(training_rows_of(modelling.train_and_score_cohorts, spark, panel_dir))
+
+
+def test_the_board_finds_its_medians_once(spark, tmp_path, monkeypatch):
+    scored = [row | {SCORE: 0.5, LABEL: int(row["ieg"]) % 2 if row["ieg"] < 6 else None} for row in STUDENTS]
+    searches, out_dir = Mock(wraps=quantiles.quantiles), str(tmp_path / "out")
+    monkeypatch.setattr(quantiles, "quantiles", searches)
+    triage.triage_board(spark, write_tables(tmp_path / "in", scored_students=scored), out_dir, forest=STUMPS)
+    factors = Layers(spark, out_dir).report("top_factors").read()
+    assert set(factors.select("feature", "mediana_base").collect()) == {("ida", 8.0), ("ieg", 2.5)}
+    assert searches.call_count == 1
