@@ -102,7 +102,7 @@ def rescore_after_delivery(
     layers = Layers(spark, out_dir)
     model = saved_forest(layers, data_dir, forest)
     before = layers.panel.read() if layers.panel.exists() else read_panel(spark, data_dir)
-    merged = checkpoint(in_years(upsert_panel(spark, data_dir, layers.root), [SCORING_YEAR]))
+    merged = stage(in_years(upsert_panel(spark, data_dir, layers.root), [SCORING_YEAR]))
     # A row that the merge kept has the same score on both sides, so only replaced rows are scored twice.
     replaced = before.join(merged.where(F.col("merge_action") == "replaced"), KEY, "left_semi")
     now = model.score(dataset.current_cohort(merged, carry={"merge_action": TEXT}))

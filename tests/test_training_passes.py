@@ -82,3 +82,11 @@ def test_the_board_finds_its_medians_once(spark, tmp_path, monkeypatch):
     factors = Layers(spark, out_dir).report("top_factors").read()
     assert set(factors.select("feature", "mediana_base").collect()) == {("ida", 8.0), ("ieg", 2.5)}
     assert searches.call_count == 1
+
+
+def test_rescoring_learns_from_and_scores_rows_stored_by_column(spark, panel_dir, training_rows_of, monkeypatch):
+    assert_labels_are_read_alone(training_rows_of(modelling.rescore_after_delivery, spark, panel_dir))
+    score = Mock(side_effect=lambda rows: rows.withColumn(SCORE, F.lit(0.5)))
+    monkeypatch.setattr(modelling, "saved_forest", lambda *_: Mock(score=score))
+    assert [row.mudanca for row in modelling.rescore_after_delivery(spark, panel_dir).collect()] == ["igual"] * 8
+    assert read_columns(plan_of(score.call_args_list[0].args[0].select("ida"))) == {"ida", YEAR}
