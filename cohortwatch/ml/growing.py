@@ -208,9 +208,13 @@ def _bare(sapling: Sapling) -> Sapling:
 
 
 def _tasks_per_block(blocks: RDD, groups: int) -> int:
-    """A task first prepares its block. With blocks enough to keep all cores busy, it serves several groups."""
-    needed = min(math.ceil(_TASKS_PER_CORE * blocks.context.defaultParallelism / blocks.getNumPartitions()), groups)
-    return next(count for count in range(needed, groups + 1) if groups % count == 0)
+    """A task first prepares its block, so it serves as many groups as still leave all cores about equally busy."""
+    cores, partitions = blocks.context.defaultParallelism, blocks.getNumPartitions()
+    for count in range(1, groups):
+        tasks = count * partitions
+        if groups % count == 0 and (tasks % cores == 0 or tasks >= _TASKS_PER_CORE * cores):
+            return count
+    return groups
 
 
 def _cells(sapling: Sapling, rules: Rules) -> tuple[np.ndarray, np.ndarray, int]:

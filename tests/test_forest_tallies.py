@@ -106,3 +106,9 @@ def test_categories_are_not_spelled_out_for_every_row():
     finally:
         tracemalloc.stop()
     assert peak / len(block) < sum(rules.bins.categories) / 2
+
+
+@pytest.mark.parametrize(("partitions", "tasks"), [(1, 12), (2, 6), (5, 12), (6, 2), (7, 6), (37, 1)])
+def test_a_block_is_prepared_only_as_often_as_the_cores_need(partitions, tasks):
+    blocks = Mock(context=Mock(defaultParallelism=12), getNumPartitions=lambda: partitions)
+    assert growing._tasks_per_block(blocks, 12) == tasks
