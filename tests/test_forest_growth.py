@@ -171,7 +171,7 @@ def test_a_deep_classifier_reads_rows_ordered_by_leaf_and_is_the_same(spark, stu
 
 def test_large_tallies_take_more_tasks_but_no_more_passes(students, monkeypatch):
     many = ForestSettings(trees=2 * growing.MAX_TASKS_PER_BLOCK + 3, max_depth=2)
-    expected, passes = nodes_of(fit_forest(students, NUMERIC, [], many)), Mock(wraps=growing._split_level)
+    expected, passes = nodes_of(fit_forest(students, NUMERIC, CATEGORICAL, many)), Mock(wraps=growing._split_level)
     monkeypatch.setattr(growing, "_split_level", passes)
-    assert nodes_of(fit_forest(students, NUMERIC, [], many._replace(pass_megabytes=1e-6))) == expected
+    assert nodes_of(fit_forest(students, NUMERIC, CATEGORICAL, many._replace(pass_megabytes=1e-6))) == expected
     assert passes.call_count == many.max_depth
